@@ -1,0 +1,72 @@
+"""What the four-table join keeps, loses and multiplies, worked out from row counts per key.
+
+Nothing is joined here. Keys are counted and the counts multiplied, so an audit stays cheap even
+where repeated keys would make the join itself explode.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from panelweave.functions.sql import exprs
+from panelweave.operators.assemble import Roles
+from panelweave.operators.columns import pool
+from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, Role
+
+_ROLE_COUNTS = {
+    Role.PERSON_ROSTER: "n_roster",
+    Role.PERSON_SURVEY: "n_person_survey",
+    Role.HOUSEHOLD_SURVEY: "n_household_survey",
+    Role.HOUSEHOLD_REGISTER: "n_register",
+}
+
+
+def household_row_counts(roles: Roles) -> DataFrame:
+    """Per household-year, nulls included: its rows in each role and the panel rows they give."""
+    marks = {
+        role: roles[role].selectExpr(
+            *(MEMBER_YEAR if role.lists_people else HOUSEHOLD_YEAR), f"1L AS {count}"
+        )
+        for role, count in _ROLE_COUNTS.items()
+    }
+    members = _sums(pool([marks[Role.PERSON_ROSTER], marks[Role.PERSON_SURVEY]]), MEMBER_YEAR)
+    members = members.drop("individual_id").selectExpr(
+        "*",
+        "n_roster * greatest(n_person_survey, 1) AS n_member_rows",
+        "IF(n_roster = 0, n_person_survey, 0) AS n_survey_off_roster",
+        "IF(n_person_survey = 0, n_roster, 0) AS n_roster_no_survey",
+    )
+    everything = pool([members, marks[Role.HOUSEHOLD_SURVEY], marks[Role.HOUSEHOLD_REGISTER]])
+    return _sums(everything, HOUSEHOLD_YEAR).selectExpr(
+        "*", "n_register * greatest(n_member_rows * greatest(n_household_survey, 1), 1) AS n_panel"
+    )
+
+
+def table_sizes(roles: Roles) -> DataFrame:
+    """Rows per wave in each role and in the panel, and a row ``total`` that sums them."""
+    counts = household_row_counts(roles).select("wave", *_ROLE_COUNTS.values(), "n_panel")
+    return with_total_row(_sums(counts, ("wave",)))
+
+
+def with_total_row(per_wave: DataFrame) -> DataFrame:
+    """Add a row with the wave ``total`` to a table of counts by wave."""
+    return pool([per_wave, _sums(per_wave.drop("wave"), ()).selectExpr("'total' AS wave", "*")])
+
+
+def join_loss_audit(roles: Roles) -> DataFrame:
+    """Per wave, the stored rows that find no partner in another role, each counted once."""
+    losses = household_row_counts(roles).selectExpr(
+        "wave",
+        "n_survey_off_roster",
+        "n_roster_no_survey",
+        "IF(n_household_survey = 0, n_roster, 0) AS n_roster_no_household",
+        "IF(n_register = 0, n_roster, 0) AS n_roster_unregistered",
+        "IF(n_roster = 0 OR n_register = 0, n_household_survey, 0) AS n_household_unused",
+        "IF(n_roster = 0, n_register, 0) AS n_household_only",
+    )
+    return _sums(losses, ("wave",))
+
+
+def _sums(counts: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in counts.columns if name not in key)
+    return counts.groupBy(*key).agg(*exprs(*sums))
