@@ -54,8 +54,7 @@ def rename_from_codebook(frame: DataFrame, rename_map: DataFrame) -> DataFrame:
 def parse_value_labels(variable_sheet: DataFrame) -> DataFrame:
     """Split lists like ``1 = Yes | 2 = No`` into one row per sheet row and integer code.
 
-    Pieces that are no such pair are skipped. Of a repeated code the last label holds, and
-    ``position`` is where the code first stands.
+    Pieces that are no such pair are skipped. Of a repeated code the last label holds.
     """
     return (
         variable_sheet.selectExpr(
@@ -71,7 +70,7 @@ def parse_value_labels(variable_sheet: DataFrame) -> DataFrame:
         )
         .where("value_code IS NOT NULL")
         .groupBy("row_no", "value_code")
-        .agg(*exprs("max_by(value_label, position) AS value_label", "min(position) AS position"))
+        .agg(*exprs("max_by(value_label, position) AS value_label"))
     )
 
 
@@ -91,10 +90,11 @@ def variable_dictionary(variable_sheet: DataFrame) -> DataFrame:
             "max(row_no) AS row_no",
         )
     )
+    in_code_order = "struct(double(value_code), value_code, value_label)"
     labels = (
         parse_value_labels(variable_sheet)
         .groupBy("row_no")
-        .agg(*exprs("sort_array(collect_list(struct(position, value_code, value_label))) AS pairs"))
+        .agg(*exprs(f"sort_array(collect_list({in_code_order})) AS pairs"))
         .selectExpr(
             "row_no",
             "map_from_arrays(pairs.value_code, pairs.value_label) AS value_labels",

@@ -69,6 +69,15 @@ def type_role(raw: DataFrame, role: Role, spec: PanelSpec) -> DataFrame:
     return align_keys(apply_types(raw, spec.types, spec.missing_tokens), role, spec)
 
 
+def has_key(role: Role, spec: PanelSpec) -> str:
+    """Whether a role's text row will have all its keys once it is typed."""
+    keys = (
+        cells.typed(identifier(code), spec.type_of(code), spec.missing_tokens)
+        for code in spec.key_names(role)
+    )
+    return "(" + " AND ".join(f"{key} IS NOT NULL" for key in keys) + ")"
+
+
 def name_measures(frame: DataFrame, spec: PanelSpec) -> DataFrame:
     """Give the variables that analyses use their readable names."""
     return rename(frame, {code: name for name, code in spec.measures.items()})

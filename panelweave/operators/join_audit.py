@@ -48,6 +48,12 @@ def table_sizes(roles: Roles) -> DataFrame:
     return with_total_row(_sums(counts, ("wave",)))
 
 
+def rows_per_household(roles: Roles) -> DataFrame:
+    """Each household's rows in each role, over all waves and years."""
+    marks = (roles[role].selectExpr("household_id", f"1L AS {n}") for role, n in _ROLE_COUNTS.items())
+    return _sums(pool(marks), ("household_id",))
+
+
 def with_total_row(per_wave: DataFrame) -> DataFrame:
     """Add a row with the wave ``total`` to a table of counts by wave."""
     return pool([per_wave, _sums(per_wave.drop("wave"), ()).selectExpr("'total' AS wave", "*")])

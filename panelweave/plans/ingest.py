@@ -6,12 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import exprs
 from panelweave.operators.columns import align_keys, pool
 from panelweave.operators.lines import accepted_rows, rejected_lines
-from panelweave.runtime import concurrently
+from panelweave.runtime import cached, concurrently
 from panelweave.sources.delivery import Delivery
 from panelweave.sources.storage import store_table
 from panelweave.spec import PanelSpec, Role
@@ -44,17 +44,10 @@ def ingest(delivery: Delivery, spec: PanelSpec, folder: str, strict: bool = Fals
     """
     if strict and (absent := delivery.absent_files()):
         raise FileNotFoundError(f"not delivered: {', '.join(file.name for file in absent)}")
-    parsed = concurrently(delivery.spark, {role: partial(delivery.parse, role, spec) for role in Role})
-    return store_parsed(delivery.spark, parsed, folder, strict)
-
-
-def store_parsed(
-    spark: SparkSession, parsed: Mapping[Role, DataFrame], folder: str, strict: bool = False
-) -> Loaded:
-    """Store parsed lines as role tables and a quarantine, parsing each line once for both."""
-    cached = {role: lines.persist() for role, lines in parsed.items()}
-    try:
-        rejected = pool(rejected_lines(lines, role) for role, lines in cached.items())
+    spark = delivery.spark
+    parsed = {role: delivery.parse(role, spec) for role in Role}
+    with cached(*parsed.values()):
+        rejected = pool(rejected_lines(lines, role) for role, lines in parsed.items())
         quarantine = store_table(rejected, f"{folder}/{QUARANTINE}.parquet")
         if strict and (line := quarantine.first()):
             cell = f" in {line.variable_code}" if line.variable_code else ""
@@ -63,12 +56,9 @@ def store_parsed(
             )
         writes = {
             role: partial(store_table, accepted_rows(lines), f"{folder}/{role.table}.parquet")
-            for role, lines in cached.items()
+            for role, lines in parsed.items()
         }
         return Loaded(concurrently(spark, writes), quarantine)
-    finally:
-        for lines in cached.values():
-            lines.unpersist()
 
 
 def load_report(loaded: Loaded, delivery: Delivery) -> DataFrame:

@@ -9,6 +9,7 @@ from panelweave.operators.columns import align_keys, pool
 from panelweave.operators.lines import accepted_rows, rejected_lines
 from panelweave.operators.records import current_records
 from panelweave.operators.versions import upsert
+from panelweave.runtime import cached
 from panelweave.sources.commits import VersionedTable
 from panelweave.sources.delivery import TableDelivery
 from panelweave.spec import PanelSpec, Role
@@ -28,8 +29,8 @@ def apply_reissue(
     ``action`` tells what this reissue did to it, judged by the ``compared`` columns. Lines that are
     rejected or lack a key go to a new table at ``quarantine_path``.
     """
-    parsed = delivery.parse(role, spec).persist()
-    try:
+    parsed = delivery.parse(role, spec)
+    with cached(parsed):
         accepted = align_keys(accepted_rows(parsed), role, spec)
         keyless = accepted.where(f"NOT {all_present(role.record_key)}").selectExpr(
             "record_id AS line_id", "wave", f"'{role.value}' AS file_role", "'no_key' AS reason"
@@ -39,5 +40,3 @@ def apply_reissue(
         set_aside.write.parquet(quarantine_path)
         incoming = current_records(accepted, role.record_key)
         table.replace(upsert(table.read().drop("action"), incoming, role.record_key, compared))
-    finally:
-        parsed.unpersist()

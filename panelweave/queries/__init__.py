@@ -3,3 +3,24 @@
 Each takes a session and that folder and returns a DataFrame. A job that also stores something
 takes an ``output`` folder, which defaults to a new one under ``spark.checkpoint.dir``.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        if not entry.ispkg:
+            module = importlib.import_module(f"{__name__}.{entry.name}")
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == module.__name__ and not name.startswith("_"):
+                    found[name] = function
+    return found

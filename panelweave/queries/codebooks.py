@@ -12,9 +12,7 @@ from panelweave.operators.columns import coded_variables
 from panelweave.runtime import checkpointed, collect_small, concurrently, work_folder
 from panelweave.sources.storage import store_table
 from panelweave.sources.warehouse import Warehouse
-from panelweave.spec import Role
-
-_SURVEYS = (Role.PERSON_SURVEY, Role.HOUSEHOLD_SURVEY)
+from panelweave.spec import SURVEYS, Role
 
 
 def codebook_rename_map(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,8 +22,7 @@ def codebook_rename_map(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_value_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Turn the codebook's ``code = label`` lists into one row per answer code."""
-    sheet = Warehouse(spark, tables).table("codebook_variables")
-    return codebook.parse_value_labels(sheet).drop("position")
+    return codebook.parse_value_labels(Warehouse(spark, tables).table("codebook_variables"))
 
 
 def variable_dictionary(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,7 +41,7 @@ def labelled_frequencies(spark: SparkSession, tables: str) -> DataFrame:
 
 def answer_distribution_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how far each variable's answers move between waves, to reveal silent recoding."""
-    counts = answers.answer_counts(Warehouse(spark, tables).typed_roles(_SURVEYS))
+    counts = answers.answer_counts(Warehouse(spark, tables).typed_roles(SURVEYS))
     return answers.answer_distribution_drift(counts)
 
 
@@ -57,7 +54,7 @@ def harmonise_value_codes(
     """
     data = Warehouse(spark, tables)
     folder = output or work_folder(spark, "harmonised")
-    surveys = data.typed_roles(_SURVEYS)
+    surveys = data.typed_roles(SURVEYS)
     coded = [code for table in surveys.values() for code in coded_variables(table)]
     sheet = data.table("codebook_values").where(is_one_of("variable_code", coded))
     crosswalk = checkpointed(answers.code_crosswalk(sheet))
@@ -68,5 +65,5 @@ def harmonise_value_codes(
         recoded = answers.recode_answers(surveys[role], crosswalk, codes)
         store_table(recoded, f"{folder}/{role.table}.parquet")
 
-    concurrently(spark, {role: partial(store_recoded, role) for role in _SURVEYS})
+    concurrently(spark, {role: partial(store_recoded, role) for role in SURVEYS})
     return answers.recoding_report(answers.answer_counts(surveys), crosswalk)

@@ -44,6 +44,10 @@ class Role(Enum):
         return PERSON_YEAR if self.lists_people else HOUSEHOLD_YEAR
 
 
+# The roles that hold answers, as opposed to tracking who was visited.
+SURVEYS = (Role.PERSON_SURVEY, Role.HOUSEHOLD_SURVEY)
+
+
 @dataclass(frozen=True)
 class PanelSpec:
     """What the library needs to know about a questionnaire.
