@@ -42,7 +42,7 @@ def overlap_conflicts(roster: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def person_history_conflicts(roster: DataFrame, spec: PanelSpec) -> DataFrame:
     """The visits at which sex or year of birth changed, or age did not keep pace with the years."""
-    earlier = "OVER (PARTITION BY wave, individual_id ORDER BY survey_year)"
+    earlier = "OVER (PARTITION BY individual_id, wave ORDER BY survey_year)"
     compared = ("survey_year", "sex", "birth_year", "age")
     return (
         mask_incomparable(roster, "age", spec.banded_age_waves)

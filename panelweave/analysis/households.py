@@ -55,7 +55,7 @@ def household_composition(roster_rows: DataFrame, spec: PanelSpec) -> DataFrame:
     )
     for by_age in ("n_children", "n_elderly"):
         counts = mask_incomparable(counts, by_age, spec.banded_age_waves)
-    earlier = "OVER (PARTITION BY wave, household_id ORDER BY survey_year)"
+    earlier = "OVER (PARTITION BY household_id, wave ORDER BY survey_year)"
     return counts.selectExpr(
         "*",
         f"""CASE WHEN lag(survey_year) {earlier} = survey_year - 1

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from panelweave.analysis.income import WAVE_YEAR, poverty_rates
 from panelweave.functions.sql import exprs
-from panelweave.runtime import checkpointed
+from panelweave.runtime import checkpointed, shuffle_partitions
 
 REPLICATES = 200
 
@@ -35,7 +35,7 @@ def bootstrap_poverty_intervals(
 
     Returns one row per wave, year and ``statistic``, with the ``estimate`` from the sample itself.
     """
-    partitions = int(distribution.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(distribution.sparkSession)
     slices = checkpointed(_income_slices(distribution, partitions))
     groups = ["replicate", *WAVE_YEAR]
     poverty = poverty_rates(_resampled(slices, replicates, seed), groups)

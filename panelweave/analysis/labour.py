@@ -36,8 +36,8 @@ def activity_spells(person_survey: DataFrame) -> DataFrame:
     ``start_seen`` and ``end_seen`` tell whether the month before and the month after were observed.
     Records are shuffled as years, not months, and only the months that bring a change are kept.
     """
-    by_year = "OVER (PARTITION BY wave, individual_id ORDER BY survey_year)"
-    by_month = "OVER (PARTITION BY wave, individual_id ORDER BY month_no)"
+    by_year = "OVER (PARTITION BY individual_id, wave ORDER BY survey_year)"
+    by_month = "OVER (PARTITION BY individual_id, wave ORDER BY month_no)"
     # Month 13 is a change to "unknown" that closes the last spell before a year without a record.
     calendar = ["last_december", *MONTHS, f"IF(continues, {MONTHS[-1]}, NULL)"]
     steps = ", ".join(f"{m}, {calendar[m - 1]}, {calendar[m]}" for m in range(1, len(calendar)))

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import all_present, exprs
-from panelweave.operators.assemble import Roles
 from panelweave.operators.columns import melt, pool
-from panelweave.spec import PERSON_YEAR, PanelSpec
+from panelweave.spec import PERSON_YEAR, PanelSpec, Roles
 
 MONEY = ("wage", "business_income", "pension", "personal_income", "rent", "shared_income", "hh_income")
 

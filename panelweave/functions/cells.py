@@ -21,7 +21,9 @@ _SURELY_FINITE = r"-?[0-9]{1,38}+(?:\.[0-9]*+)?"
 
 
 def _matches(cell: str, number: str) -> str:
-    return rf"({cell} RLIKE r'\A\s*+{number}\s*+\z')"
+    # Most cells are a single digit or a dot, and need no regular expression.
+    pattern = rf"r'\A\s*+{number}\s*+\z'"
+    return f"IF(octet_length({cell}) = 1, contains('0123456789', {cell}), {cell} RLIKE {pattern})"
 
 
 def is_missing(cell: str, tokens: Sequence[str]) -> str:

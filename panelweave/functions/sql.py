@@ -11,15 +11,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark replaces ${name} by a setting or an environment variable, even within quotes.
+SUBSTITUTION = "${"
+
 
 def identifier(name: str) -> str:
-    """A column name, whatever characters it holds."""
+    """A column name, which may hold any characters but :data:`SUBSTITUTION`."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(text: str) -> str:
     """A string constant, whatever characters it holds."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace(SUBSTITUTION, "$\\{")
+    return f"'{escaped}'"
 
 
 def is_one_of(value: str, texts: Iterable[str]) -> str:

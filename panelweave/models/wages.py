@@ -23,7 +23,7 @@ def wage_fixed_effects(person_survey: DataFrame) -> DataFrame:
     Subtracting each person's means removes their intercept. What is left is one set of sums of
     products per wave, and three equations. The slopes are null if these have no single solution.
     """
-    person = "OVER (PARTITION BY wave, individual_id)"
+    person = "OVER (PARTITION BY individual_id, wave)"
     # Measuring from the person's lowest value first makes a constant term exactly zero.
     shifted = (f"double({v}) - min(double({v})) {person} AS {name}" for name, v in _TERMS.items())
     products = (f"sum({a} * {b}) AS {a}_{b}" for a, b in product(_REGRESSORS, _TERMS))

@@ -9,21 +9,29 @@ from pyspark.sql import DataFrame
 from panelweave.functions import cells
 from panelweave.functions.sql import exprs, identifier, literal
 from panelweave.functions.text import ascii_lower
-from panelweave.operators.assemble import Roles
 from panelweave.operators.codebook import entries_by_code
 from panelweave.operators.columns import coded_variables, melt, pool, rewrite
 from panelweave.operators.joins import join_on
 from panelweave.runtime import broadcast_if_small
+from panelweave.spec import PanelSpec, Roles
 
 
-def answer_counts(roles: Roles) -> DataFrame:
-    """Cells per table, coded variable, wave and ``answer``, the null answer included."""
-    answers = pool(
-        melt(table, [f"'{role.table}' AS table_name", "wave"], coded_variables(table), "answer")
-        for role, table in roles.items()
+def answer_counts(raw_roles: Roles, spec: PanelSpec) -> DataFrame:
+    """Cells per table, coded variable, wave and ``answer``, the null answer included.
+
+    Cells are counted as text, so that only each variable's few distinct spellings are typed.
+    """
+    groups = ["table_name", "variable_code", "wave"]
+    spellings = pool(
+        melt(raw, [f"'{role.table}' AS table_name", "wave"], coded_variables(raw, spec), "cell")
+        for role, raw in raw_roles.items()
+    )
+    return (
+        spellings.groupBy(*groups, "cell")
+        .count()
+        .groupBy(*groups, *exprs(f"{cells.typed('cell', 'tinyint', spec.missing_tokens)} answer"))
+        .agg(*exprs("sum(count) AS n_cells"))
     )
-    groups = answers.groupBy("table_name", "variable_code", "wave", "answer")
-    return groups.agg(*exprs("count(*) AS n_cells"))
 
 
 def labelled_frequencies(counts: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -8,18 +8,21 @@ report both afterwards.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Set
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelweave.functions.sql import identifier, is_one_of
 from panelweave.operators.columns import mask_incomparable, pool, rename
-from panelweave.operators.joins import join_on
-from panelweave.operators.people import row_panel_length, with_person_facts
-from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, PanelSpec, Role
+from panelweave.operators.joins import hot_keys, join_on, salted_join
+from panelweave.operators.people import person_facts, row_panel_length, with_person_facts
+from panelweave.operators.row_counts import person_year_counts
+from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, PanelSpec, Role, Roles
 
-Roles = Mapping[Role, DataFrame]
+# The hot keys of a join's left and right side.
+Hot = tuple[Set[int], Set[int]]
+NONE_HOT: Hot = (frozenset(), frozenset())
 
 # The panel's keys, its derived columns and the measures that most users start from.
 HEADLINE_COLUMNS = (
@@ -58,19 +61,22 @@ def separate_shared_variables(roles: Roles) -> dict[Role, DataFrame]:
     return {role: rename(table, names[role]) for role, table in tables.items()}
 
 
-def join_roster(roster: DataFrame, person_survey: DataFrame) -> DataFrame:
+def join_roster(roster: DataFrame, person_survey: DataFrame, hot: Hot = NONE_HOT) -> DataFrame:
     """Attach personal answers to the roster. Answers of people who are not on it are lost."""
-    return join_on(roster, person_survey, MEMBER_YEAR, "left")
+    # The answers grow like the roster, so they are never broadcast, however small their files look.
+    return salted_join(roster, person_survey.hint("merge"), MEMBER_YEAR, "left", *hot)
 
 
-def join_household(rows: DataFrame, household_survey: DataFrame) -> DataFrame:
+def join_household(rows: DataFrame, household_survey: DataFrame, hot: Hot = NONE_HOT) -> DataFrame:
     """Copy a household's answers onto each of its rows."""
-    return join_on(rows, household_survey, HOUSEHOLD_YEAR, "left")
+    return salted_join(rows, household_survey, HOUSEHOLD_YEAR, "left", *hot)
 
 
-def join_register(people: DataFrame, register: DataFrame, how: str = "inner") -> DataFrame:
+def join_register(
+    people: DataFrame, register: DataFrame, how: str = "inner", hot: Hot = NONE_HOT
+) -> DataFrame:
     """Attach the register to people. Only a ``left`` join keeps unregistered households."""
-    return join_on(people, register, HOUSEHOLD_YEAR, how)
+    return salted_join(people, register, HOUSEHOLD_YEAR, how, *hot)
 
 
 def memberless_households(register: DataFrame, roster: DataFrame) -> DataFrame:
@@ -82,17 +88,16 @@ def assemble_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
     """Join typed roles into person-year rows of registered households, with ``row_length``.
 
     The result is that of left-joining both surveys to the roster and right-joining the register:
-    a memberless household gives a row with only its register values. Spark cannot split a hot key
-    on the optional side of an outer join, and collective dwellings are such a key. Members are
-    therefore joined with an inner join and the memberless rows are added to them. The two household
-    tables meet first, so that person rows are shuffled by household only once.
+    a memberless household gives a row with only its register values. Members are joined with an
+    inner join and the memberless rows are added to them, because a register row must be copied to
+    spread a collective dwelling over several tasks. The two household tables meet first, so that
+    person rows are shuffled by household only once.
     """
-    tables = _prepare(roles, spec)
+    tables, people, hot = _people_with_answers(roles, spec)
     roster, register = tables[Role.PERSON_ROSTER], tables[Role.HOUSEHOLD_REGISTER]
-    members = join_register(
-        join_roster(roster, tables[Role.PERSON_SURVEY]),
-        join_household(register, tables[Role.HOUSEHOLD_SURVEY]),
-    )
+    hot_homes = hot[Role.HOUSEHOLD_REGISTER], hot[Role.HOUSEHOLD_SURVEY]
+    homes = join_household(register, tables[Role.HOUSEHOLD_SURVEY], hot_homes)
+    members = join_register(people, homes, "inner", (_hot_people(hot), set().union(*hot_homes)))
     order = dict.fromkeys([*MEMBER_YEAR, *(c for table in tables.values() for c in table.columns)])
     rows = pool([members, memberless_households(register, roster)])
     return rows.selectExpr(*map(identifier, order))
@@ -103,10 +108,12 @@ def assemble_keeping_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
 
     ``registered`` tells whether the register has the row's household.
     """
-    tables = _prepare(roles, spec)
-    people = join_roster(tables[Role.PERSON_ROSTER], tables[Role.PERSON_SURVEY])
+    tables, people, hot = _people_with_answers(roles, spec)
+    crowded, repeated = _hot_people(hot), hot[Role.HOUSEHOLD_SURVEY]
+    housed = join_household(people, tables[Role.HOUSEHOLD_SURVEY], (crowded, repeated))
     register = tables[Role.HOUSEHOLD_REGISTER].withColumn("registered", F.lit(True))
-    rows = join_register(join_household(people, tables[Role.HOUSEHOLD_SURVEY]), register, "left")
+    hot_sides = crowded | repeated, hot[Role.HOUSEHOLD_REGISTER]
+    rows = join_register(housed, register, "left", hot_sides)
     return rows.withColumn("registered", F.expr("registered IS NOT NULL"))
 
 
@@ -120,9 +127,15 @@ def registered_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
     return join_on(roster, households, HOUSEHOLD_YEAR, "left_semi")
 
 
+def flagged_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
+    """:func:`build_panel` with ``duplicate_in_wave``, from which flags can be settled anew."""
+    facts = person_facts(person_year_counts(roles, spec))
+    return with_person_facts(assemble_panel(roles, spec), facts)
+
+
 def build_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
     """The full-width panel with ``max_panel_length`` and ``is_duplicate``, under source codes."""
-    return with_person_facts(assemble_panel(roles, spec)).drop("duplicate_in_wave")
+    return flagged_panel(roles, spec).drop("duplicate_in_wave")
 
 
 def person_rows(panel: DataFrame) -> DataFrame:
@@ -137,6 +150,19 @@ def split_age_bands(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     return mask_incomparable(both, "age", spec.banded_age_waves)
 
 
-def _prepare(roles: Roles, spec: PanelSpec) -> dict[Role, DataFrame]:
+def _people_with_answers(
+    roles: Roles, spec: PanelSpec
+) -> tuple[Roles, DataFrame, dict[Role, set[int]]]:
+    """The roles ready to be joined, the first join, and each role's hot household-years."""
     roster = row_panel_length(roles[Role.PERSON_ROSTER], spec)
-    return separate_shared_variables({**roles, Role.PERSON_ROSTER: roster})
+    tables = separate_shared_variables({**roles, Role.PERSON_ROSTER: roster})
+    sides = (Role.PERSON_ROSTER, Role.PERSON_SURVEY)
+    keys = [*((role, MEMBER_YEAR) for role in sides), *((role, HOUSEHOLD_YEAR) for role in Role)]
+    hot = hot_keys({(role, key): roles[role].selectExpr(*key) for role, key in keys})
+    hot_members = hot[Role.PERSON_ROSTER, MEMBER_YEAR], hot[Role.PERSON_SURVEY, MEMBER_YEAR]
+    people = join_roster(tables[Role.PERSON_ROSTER], tables[Role.PERSON_SURVEY], hot_members)
+    return tables, people, {role: hot[role, HOUSEHOLD_YEAR] for role in Role}
+
+
+def _hot_people(hot_households: dict[Role, set[int]]) -> set[int]:
+    return hot_households[Role.PERSON_ROSTER] | hot_households[Role.PERSON_SURVEY]

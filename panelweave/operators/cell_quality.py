@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from panelweave.functions import cells
 from panelweave.functions.sql import exprs, identifier, literal
-from panelweave.operators.assemble import Roles
 from panelweave.operators.columns import melt, pool, variables
-from panelweave.spec import PanelSpec, Role
+from panelweave.spec import PanelSpec, Role, Roles
 
 
 def missing_token_profile(raw_roles: Roles, spec: PanelSpec) -> DataFrame:

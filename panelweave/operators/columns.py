@@ -18,9 +18,14 @@ def variables(frame: DataFrame) -> list[str]:
     return [name for name in frame.columns if name not in LOAD_COLUMNS]
 
 
-def coded_variables(frame: DataFrame) -> list[str]:
-    """The variables of a typed table whose values are answer codes."""
-    return [name for name, data_type in frame.dtypes if data_type == "tinyint"]
+def coded_variables(frame: DataFrame, spec: PanelSpec) -> list[str]:
+    """The variables whose values are answer codes."""
+    return [code for code in frame.columns if spec.type_of(code) == "tinyint"]
+
+
+def ids_first(key: Sequence[str]) -> list[str]:
+    """A key with its ids in front. A sort is fast only if its first column tells rows apart."""
+    return sorted(key, key=lambda name: not name.endswith("_id"))
 
 
 def rewrite(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

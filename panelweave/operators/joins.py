@@ -1,13 +1,25 @@
-"""The one equi-join that the library uses between tables that grow."""
+"""Equi-joins between tables that grow, in which one key may hold a large part of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence, Set
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelweave.operators.columns import rename
+from panelweave.operators.columns import ids_first, pool, rename
+from panelweave.runtime import shuffle_partitions
+
+Name = TypeVar("Name", bound=Hashable)
+
+_SAMPLE_SHARE = 0.01
+
+# A key with fewer rows than this is not worth splitting, whatever its share.
+_MIN_HOT_ROWS = 10_000
+
+# Beyond the heaviest keys of this number, a key has at most a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,8 +28,69 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     Put the side that may have a hot key on the left: adaptive execution can split that side of
     an inner, left, semi or anti join across tasks. It does so only where both sides come straight
     from a shuffle. The null-safe comparison ensures that, even if ``right`` was just grouped by the
-    same key.
+    same key. If ``right`` can repeat a key too, use :func:`salted_join`.
     """
-    aliases = {name: f"_right_{name}" for name in key}
+    aliases = {name: f"_right_{name}" for name in ids_first(key)}
     condition = " AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items())
     return left.join(rename(right, aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def hot_keys(keys: Mapping[Name, DataFrame]) -> dict[Name, set[int]]:
+    """For each table of key columns, hashes of the keys that would overload a shuffle partition.
+
+    One job samples all tables. The answer only steers :func:`salted_join`, whose result is the same
+    whichever keys are found.
+    """
+    names = list(keys)
+    sample = pool(
+        table.sample(_SAMPLE_SHARE, seed=0).selectExpr(f"{side} side", f"{_hash(table.columns)} hash")
+        for side, table in enumerate(keys.values())
+    )
+    counts = sample.groupingSets([["side", "hash"], []], "side", "hash").count()
+    heaviest = counts.orderBy(F.desc("count"), "side").take(_MAX_HOT_KEYS + 1)
+    total = heaviest.pop(0)["count"] if heaviest else 0
+    even_share = total / len(names) / shuffle_partitions(sample.sparkSession)
+    found: dict[Name, set[int]] = {name: set() for name in names}
+    for side, key_hash, count in heaviest:
+        if count > max(even_share, _MIN_HOT_ROWS * _SAMPLE_SHARE):
+            found[names[side]].add(key_hash)
+    return found
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    how: str,
+    hot_left: Set[int],
+    hot_right: Set[int],
+) -> DataFrame:
+    """An ``inner`` or ``left`` :func:`join_on` that spreads each side's :func:`hot_keys`.
+
+    Every task sends its rows of a hot key to a partition of its own, and the other side's rows of
+    that key go to all of them. Unlike a random salt, this is the same when a lost task is run again.
+    """
+    if not hot_left and not hot_right:
+        return join_on(left, right, key, how)
+    hot_right = hot_right - hot_left
+    partners = _salted(right, key, hot_right, hot_left).withColumn("_matched", F.lit(True))
+    joined = join_on(_salted(left, key, hot_left, hot_right), partners, [*key, "_salt"], how)
+    # A key that is hot on the right has partners, so a copy that met none is not an unmatched row.
+    return joined.where(f"_matched OR NOT {_is_among(key, hot_right)}").drop("_salt", "_matched")
+
+
+def _salted(rows: DataFrame, key: Sequence[str], spread: Set[int], copied: Set[int]) -> DataFrame:
+    ways = shuffle_partitions(rows.sparkSession)
+    salts = f"""CASE WHEN {_is_among(key, spread)} THEN array(_task % {ways})
+        WHEN {_is_among(key, copied)} THEN sequence(0, {ways - 1}) ELSE array(0) END"""
+    numbered = rows.withColumn("_task", F.spark_partition_id())
+    return numbered.selectExpr("*", f"explode({salts}) AS _salt").drop("_task")
+
+
+def _hash(key: Sequence[str]) -> str:
+    # The hash skips nulls, so it has to be told in which column they are.
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in sorted(key))})"
+
+
+def _is_among(key: Sequence[str], hashes: Set[int]) -> str:
+    return f"({_hash(key)} IN ({', '.join(map(str, sorted(hashes)))}))" if hashes else "false"

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelweave.functions import cells, delimited
-from panelweave.functions.sql import identifier
+from panelweave.functions.sql import SUBSTITUTION, identifier, literal
 from panelweave.runtime import local_table
 from panelweave.spec import LOAD_COLUMNS, MEMBER_YEAR, PanelSpec, Role
 
@@ -34,7 +35,7 @@ _RESERVED = (
 )
 
 _BROKEN = delimited.has_broken_quoting("pieces")
-_TOO_LONG = f"{delimited.field_count('pieces')} > size(header)"
+_TOO_LONG = f"{delimited.field_count('pieces')} > n_columns"
 
 # A column of a header: its name, and how many columns before it have that name too.
 Heading = tuple[str, int]
@@ -81,10 +82,12 @@ def parse_lines(
         for index, data_type in enumerate(types)
         if data_type != "string"
     )
+    codes = ", ".join(literal(code) for code, _ in names)
+    bad_variable = f"array({codes})[array_position(positions, first_bad) - 1]"
     rejection = f"""CASE
         WHEN {_BROKEN} THEN {_rejection("broken_quoting")}
         WHEN {_TOO_LONG} THEN {_rejection("too_many_fields")}
-        WHEN first_bad IS NOT NULL THEN {_rejection("bad_cell", "header[first_bad]")}
+        WHEN first_bad IS NOT NULL THEN {_rejection("bad_cell", bad_variable)}
     END"""
     return (
         _split(lines, layouts, list(names))
@@ -121,14 +124,14 @@ def pick_cells(lines: DataFrame, layouts: Sequence[FileLayout], codes: Sequence[
 
 
 def _split(lines: DataFrame, layouts: Sequence[FileLayout], wanted: list[Heading]) -> DataFrame:
-    """Add each line's ``pieces``, its file's ``header`` and the ``positions`` of wanted columns."""
+    """Add each line's ``pieces``, its file's width and the ``positions`` of the wanted columns."""
     files = local_table(
         lines.sparkSession,
         (
-            (f.file_id, f.wave, f.separator, f.header, list(map(f.positions().get, wanted)))
+            (f.file_id, f.wave, f.separator, len(f.header), list(map(f.positions().get, wanted)))
             for f in layouts
         ),
-        "file_id long, wave string, separator string, header array<string>, positions array<int>",
+        "file_id long, wave string, separator string, n_columns int, positions array<int>",
     )
     pieces = _computed_once(delimited.pieces("line_text", "separator"))
     filled = lines.where("line_text != ''")
@@ -160,11 +163,10 @@ def _column_names(layouts: Sequence[FileLayout], role: Role, spec: PanelSpec) ->
         headings.update(dict.fromkeys(layout.positions()))
     taken = {"", *_RESERVED}
     names = {}
-    for heading in sorted(headings, key=lambda h: h[0] not in keys and h[0] not in spec.types):
-        name, number = heading[0], 0
-        while name.lower() in taken:
-            number += 1
-            name = f"{heading[0]}.{number}"
-        taken.add(name.lower())
-        names[heading] = name
+    declared = {(code, 0) for code in [*keys, *spec.types, *spec.measures.values()]}
+    for heading in sorted(headings, key=lambda heading: heading not in declared):
+        stem = heading[0].replace(SUBSTITUTION, "{")
+        candidates = chain([stem], (f"{stem}.{number}" for number in count(1)))
+        names[heading] = next(name for name in candidates if name.lower() not in taken)
+        taken.add(names[heading].lower())
     return {heading: names[heading] for heading in headings}

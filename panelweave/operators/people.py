@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import exprs, identifier
 from panelweave.operators.joins import join_on
-from panelweave.spec import PANEL_KEY, PANEL_LENGTHS, PERSON_YEAR, PanelSpec
+from panelweave.spec import PANEL_KEY, PANEL_LENGTHS, PanelSpec
 
-_PERSON_IN_WAVE = ("wave", "individual_id")
-_KEY_COUNTS = ("count(*) AS n_rows", "count(DISTINCT household_id) AS n_households")
-_PERSON_LENGTH = "CASE WHEN individual_id IS NOT NULL THEN max(row_length) END AS max_panel_length"
+_PERSON_IN_WAVE = ("individual_id", "wave")
 
 
 def row_panel_length(roster: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -30,37 +28,27 @@ def row_panel_length(roster: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def max_panel_length(rows: DataFrame) -> DataFrame:
     """One row per wave and person with their highest ``row_length``. The null id has none."""
-    return rows.groupBy(*_PERSON_IN_WAVE).agg(*exprs(_PERSON_LENGTH))
+    return rows.groupBy(*_PERSON_IN_WAVE).agg(*exprs(_person_length()))
 
 
-def with_panel_length(rows: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
-    """Replace ``row_length`` by ``max_panel_length``.
-
-    Pass ``lengths``, taken from all rows, when ``rows`` is only a part of them.
-    """
-    lengths = max_panel_length(rows) if lengths is None else lengths
-    return join_on(rows.drop("row_length"), lengths, _PERSON_IN_WAVE, "left")
-
-
-def person_facts(rows: DataFrame) -> DataFrame:
+def person_facts(person_years: DataFrame) -> DataFrame:
     """One row per wave and person with their panel length and duplicate flags.
 
-    ``duplicate_in_wave`` is true if two of their rows in that wave share a year. ``is_duplicate``
-    is true if that happens in any wave. All rows without an id count as one person.
+    ``person_years`` has one row per wave, person and year, with ``n_rows`` and ``row_length``.
+    ``duplicate_in_wave`` is true if two of the person's rows in that wave share a year, and
+    ``is_duplicate`` if that happens in any wave. All rows without an id count as one person.
     """
     return (
-        rows.groupBy(*PERSON_YEAR)
-        .agg(*exprs("count(*) AS n_rows", "max(row_length) AS row_length"))
-        .repartition("individual_id")
+        person_years.repartition("individual_id")
         .groupBy(*_PERSON_IN_WAVE)
-        .agg(*exprs(_PERSON_LENGTH, "max(n_rows) > 1 AS duplicate_in_wave"))
+        .agg(*exprs(_person_length(), "max(n_rows) > 1 AS duplicate_in_wave"))
         .selectExpr("*", "max(duplicate_in_wave) OVER (PARTITION BY individual_id) AS is_duplicate")
     )
 
 
-def with_person_facts(rows: DataFrame) -> DataFrame:
-    """Replace ``row_length`` by the columns of :func:`person_facts`."""
-    return join_on(rows.drop("row_length"), person_facts(rows), _PERSON_IN_WAVE, "left")
+def with_person_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Replace ``row_length`` by the columns of :func:`person_facts` or :func:`max_panel_length`."""
+    return join_on(rows.drop("row_length"), facts, _PERSON_IN_WAVE, "left")
 
 
 def key_counts(panel: DataFrame) -> DataFrame:
@@ -68,20 +56,15 @@ def key_counts(panel: DataFrame) -> DataFrame:
 
     Every check of keys and sample sizes reads this narrow table instead of the panel.
     """
-    return panel.groupBy(*PANEL_KEY).agg(*exprs(*_KEY_COUNTS))
+    counts = exprs("count(*) AS n_rows", "count(DISTINCT household_id) AS n_households")
+    return panel.groupBy(*PANEL_KEY).agg(*counts)
 
 
-def key_counts_of_join(rows: DataFrame) -> DataFrame:
-    """:func:`key_counts` straight from assembled rows, without giving each row its length."""
-    return (
-        rows.groupBy(*PERSON_YEAR)
-        .agg(*exprs(_PERSON_LENGTH, *_KEY_COUNTS))
-        .selectExpr(
-            "wave",
-            "max(max_panel_length) OVER (PARTITION BY wave, individual_id) AS max_panel_length",
-            "survey_year",
-            "individual_id",
-            "n_rows",
-            "n_households",
-        )
-    )
+def as_key_counts(person_years: DataFrame) -> DataFrame:
+    """:func:`key_counts` without a panel, from the same counts by wave, person and year."""
+    length = _person_length("OVER (PARTITION BY individual_id, wave)")
+    return person_years.selectExpr("*", length).select(*PANEL_KEY, "n_rows", "n_households")
+
+
+def _person_length(window: str = "") -> str:
+    return f"IF(individual_id IS NULL, NULL, max(row_length) {window}) AS max_panel_length"

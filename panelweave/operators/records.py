@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import all_present, exprs, identifier
+from panelweave.operators.columns import ids_first
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -16,7 +17,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame
     window, so a key with very many rows shrinks before the shuffle and unused columns are not read.
     """
     others = [identifier(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*exprs(*(f"max_by({c}, {order}) AS {c}" for c in others)))
+    latest = exprs(*(f"max_by({name}, {order}) AS {name}" for name in others))
+    return rows.groupBy(*ids_first(key)).agg(*latest).selectExpr(*key, *others)
 
 
 def current_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:

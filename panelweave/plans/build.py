@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelweave.functions.sql import exprs
 from panelweave.operators.codebook import codebook_rename_map, rename_from_codebook
 from panelweave.operators.columns import rename
-from panelweave.operators.join_audit import with_total_row
-from panelweave.sources.storage import store_table
+from panelweave.operators.row_counts import sums_by_wave_and_total
+from panelweave.sources.storage import store_table, write_table
 from panelweave.spec import PanelSpec, Role
 
 
@@ -34,6 +33,6 @@ def store_panel(panel: DataFrame, value_sheet: DataFrame, spec: PanelSpec, folde
     """
     readable = with_readable_names(panel, value_sheet, spec)
     stored = store_table(readable, f"{folder}/panel.parquet").toDF(*panel.columns)
-    per_wave = stored.groupBy("wave").agg(*exprs("count(*) AS n_rows"))
-    store_table(with_total_row(per_wave), f"{folder}/row_counts.parquet")
+    counts = sums_by_wave_and_total(stored.selectExpr("wave", "1L AS n_rows"))
+    write_table(counts, f"{folder}/row_counts.parquet")
     return stored

@@ -8,12 +8,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from panelweave.operators.assemble import HEADLINE_COLUMNS, Roles
+from panelweave.operators.assemble import HEADLINE_COLUMNS
 from panelweave.operators.columns import select_measures
 from panelweave.operators.versions import diff_versions
 from panelweave.runtime import broadcast_if_small, concurrently
 from panelweave.sources.storage import Storage, store_table
-from panelweave.spec import MEMBER_YEAR, PanelSpec
+from panelweave.spec import MEMBER_YEAR, PanelSpec, Roles
 
 _KINDS = ("added", "removed", "changed")
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelweave.functions.sql import exprs, is_one_of
-from panelweave.operators.assemble import Roles, assemble_panel
+from panelweave.operators.assemble import flagged_panel
 from panelweave.operators.keys import flag_duplicate_ids
-from panelweave.operators.people import with_person_facts
 from panelweave.runtime import collect_small
 from panelweave.sources.commits import Commit, CommitLog
-from panelweave.sources.storage import Storage, read_tables
-from panelweave.spec import PanelSpec, Role
+from panelweave.sources.storage import Storage, read_tables, write_table
+from panelweave.spec import PanelSpec, Role, Roles
 
 WAVES_PER_STEP = 6
 
@@ -95,7 +94,7 @@ class PanelStore:
 
     def _join(self, commit: Commit, roles: Roles, waves: Sequence[str], run: int) -> Commit:
         selected = {role: table.where(is_one_of("wave", waves)) for role, table in roles.items()}
-        rows = with_person_facts(assemble_panel(selected, self._spec))
+        rows = flagged_panel(selected, self._spec)
         fields = {field.name: field for field in [*_schema(commit), *rows.schema]}
         others = {wave: folder for wave, folder in _joined(commit).items() if wave not in waves}
         return self._log.commit(
@@ -124,7 +123,7 @@ class PanelStore:
         # The folders go by a copy of the label, so that `wave` stays in the files as text.
         folder = self._log.new_folder()
         path = self._log.path(folder)
-        rows.selectExpr("*", "wave AS wave_label").write.partitionBy("wave_label").parquet(path)
+        write_table(rows.selectExpr("*", "wave AS wave_label"), path, partition_by="wave_label")
         names = Storage(self._spark, path).names(path)
         return {name.removeprefix("wave_label="): f"{folder}/{name}" for name in names}
 

@@ -12,6 +12,7 @@ from panelweave.operators.versions import upsert
 from panelweave.runtime import cached
 from panelweave.sources.commits import VersionedTable
 from panelweave.sources.delivery import TableDelivery
+from panelweave.sources.storage import write_table
 from panelweave.spec import PanelSpec, Role
 
 
@@ -37,6 +38,6 @@ def apply_reissue(
         )
         texts = delivery.lines(role).select("line_id", "line_text")
         set_aside = pool([rejected_lines(parsed, role), keyless.join(texts, "line_id")])
-        set_aside.write.parquet(quarantine_path)
+        write_table(set_aside, quarantine_path)
         incoming = current_records(accepted, role.record_key)
         table.replace(upsert(table.read().drop("action"), incoming, role.record_key, compared))

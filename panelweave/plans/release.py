@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelweave.operators.assemble import Roles, build_panel
+from panelweave.operators.assemble import build_panel
 from panelweave.operators.codebook import annotate_columns, variable_dictionary
 from panelweave.plans import manifest
 from panelweave.plans.build import with_readable_names
@@ -27,8 +27,8 @@ from panelweave.sources.checksums import compare_checksums, file_checksums, fold
 from panelweave.sources.commits import CommitLog
 from panelweave.sources.delivery import FileDelivery, expected_files, scan_roster_keys
 from panelweave.sources.sheets import Codebook, write_codebook
-from panelweave.sources.storage import Storage, literal_path, store_table
-from panelweave.spec import PanelSpec
+from panelweave.sources.storage import Storage, literal_path, store_table, write_table
+from panelweave.spec import PanelSpec, Roles
 
 PANEL = "panel"
 DATA_CHECKSUMS = "data_checksums"
@@ -100,7 +100,7 @@ def current_release(spark: SparkSession, output_folder: str) -> Release:
 def write_release(panel: DataFrame, output_folder: str) -> Release:
     """Publish a table as it is, with its checksums but no checks, codebook or manifest."""
     draft = _Draft(panel, output_folder)
-    panel.write.parquet(draft.release.path(PANEL), compression="snappy")
+    write_table(panel, draft.release.path(PANEL))
     draft.record_checksums()
     return draft.commit()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelweave.operators import assemble, drift, findings, keys, people, sizes
+from panelweave.operators import assemble, drift, findings, keys, people, row_counts, sizes
 from panelweave.operators.columns import select_measures
 from panelweave.plans.validate import quality_report
 from panelweave.queries import panel
@@ -49,14 +49,13 @@ def describe_findings(spark: SparkSession, tables: str) -> DataFrame:
 
 def out_of_range_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Find the waves that have rows from years outside their label."""
-    rows = _joined(Warehouse(spark, tables))
-    return keys.out_of_range_counts(rows.selectExpr("wave", "survey_year", "1L AS n_rows"))
+    return keys.out_of_range_counts(_person_years(Warehouse(spark, tables)))
 
 
 def reconcile_raw_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Check that the join lost nobody: people per wave and year in the panel and on the roster."""
     data = Warehouse(spark, tables)
-    return sizes.reconcile_raw_counts(_joined(data), data.raw_roster_keys())
+    return sizes.reconcile_raw_counts(_person_years(data), data.raw_roster_keys())
 
 
 def panel_length_pivot(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,11 +132,15 @@ def metric_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def _joined(data: Warehouse) -> DataFrame:
     rows = assemble.assemble_panel(data.headline_roles(), data.spec)
-    return select_measures(rows, [*MEMBER_YEAR, "row_length", *drift.PROFILE_MEASURES], data.spec)
+    return select_measures(rows, [*MEMBER_YEAR, *drift.PROFILE_MEASURES], data.spec)
+
+
+def _person_years(data: Warehouse) -> DataFrame:
+    return row_counts.person_year_counts(data.headline_roles(), data.spec)
 
 
 def _key_counts(data: Warehouse) -> DataFrame:
-    return people.key_counts_of_join(_joined(data))
+    return people.as_key_counts(_person_years(data))
 
 
 def _person_lengths(data: Warehouse) -> DataFrame:

@@ -36,12 +36,14 @@ def labelled_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Tabulate every coded variable by wave with its labels, exposing codes that have none."""
     data = Warehouse(spark, tables)
     dictionary = codebook.variable_dictionary(data.table("codebook_variables"))
-    return answers.labelled_frequencies(answers.answer_counts(data.typed_roles()), dictionary)
+    counts = answers.answer_counts(data.raw_roles(), data.spec)
+    return answers.labelled_frequencies(counts, dictionary)
 
 
 def answer_distribution_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how far each variable's answers move between waves, to reveal silent recoding."""
-    counts = answers.answer_counts(Warehouse(spark, tables).typed_roles(SURVEYS))
+    data = Warehouse(spark, tables)
+    counts = answers.answer_counts(data.raw_roles(SURVEYS), data.spec)
     return answers.answer_distribution_drift(counts)
 
 
@@ -55,7 +57,7 @@ def harmonise_value_codes(
     data = Warehouse(spark, tables)
     folder = output or work_folder(spark, "harmonised")
     surveys = data.typed_roles(SURVEYS)
-    coded = [code for table in surveys.values() for code in coded_variables(table)]
+    coded = [code for table in surveys.values() for code in coded_variables(table, data.spec)]
     sheet = data.table("codebook_values").where(is_one_of("variable_code", coded))
     crosswalk = checkpointed(answers.code_crosswalk(sheet))
     listed = collect_small(crosswalk.select("variable_code").distinct(), "the list of variables")
@@ -66,4 +68,5 @@ def harmonise_value_codes(
         store_table(recoded, f"{folder}/{role.table}.parquet")
 
     concurrently(spark, {role: partial(store_recoded, role) for role in SURVEYS})
-    return answers.recoding_report(answers.answer_counts(surveys), crosswalk)
+    counts = answers.answer_counts(data.raw_roles(SURVEYS), data.spec)
+    return answers.recoding_report(counts, crosswalk)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.analysis import households
-from panelweave.operators.join_audit import rows_per_household
+from panelweave.operators.row_counts import rows_per_household
 from panelweave.operators.joins import join_on
 from panelweave.runtime import concurrently, work_folder
 from panelweave.sources.storage import store_table

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.functions.sql import is_one_of
-from panelweave.operators import assemble, cell_quality, drift, join_audit, people, versions
+from panelweave.operators import assemble, cell_quality, drift, people, row_counts, versions
 from panelweave.operators.columns import select_measures, variables
 from panelweave.plans import changelog
 from panelweave.plans.build import store_panel, with_key_codes
 from panelweave.plans.panel_store import PanelStore, registered_waves, wave_summary
-from panelweave.runtime import work_folder
+from panelweave.runtime import checkpointed, work_folder
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import MEMBER_YEAR, Role
 
@@ -35,7 +35,7 @@ def panel_keeping_roster(spark: SparkSession, tables: str) -> DataFrame:
     lengths = people.max_panel_length(people.row_panel_length(roles[Role.PERSON_ROSTER], data.spec))
     rows = assemble.assemble_keeping_roster(roles, data.spec)
     columns = ["registered", "max_panel_length", "wage", "hh_income", "altorn_x", "altorn_y"]
-    panel = people.with_panel_length(rows, lengths)
+    panel = people.with_person_facts(rows, lengths)
     return select_measures(panel, [*MEMBER_YEAR, *columns], data.spec)
 
 
@@ -55,19 +55,19 @@ def latest_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     years = drift.latest_years(roles[Role.HOUSEHOLD_REGISTER])
     latest = {role: drift.latest_snapshot(table, years) for role, table in roles.items()}
     lengths = people.max_panel_length(assemble.registered_roster(roles, data.spec))
-    rows = people.with_panel_length(assemble.assemble_panel(latest, data.spec), lengths)
+    rows = people.with_person_facts(assemble.assemble_panel(latest, data.spec), lengths)
     columns = [*MEMBER_YEAR, "max_panel_length", *drift.PROFILE_MEASURES]
     return select_measures(rows, columns, data.spec)
 
 
 def table_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Count the rows of each role table and of the panel, per wave and in total."""
-    return join_audit.table_sizes(Warehouse(spark, tables).headline_roles())
+    return row_counts.table_sizes(Warehouse(spark, tables).headline_roles())
 
 
 def join_loss_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Count per wave the rows that the join loses, leaves unanswered or leaves without a person."""
-    return join_audit.join_loss_audit(Warehouse(spark, tables).headline_roles())
+    return row_counts.join_loss_audit(Warehouse(spark, tables).headline_roles())
 
 
 def variable_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,7 +75,7 @@ def variable_coverage(spark: SparkSession, tables: str) -> DataFrame:
     data = Warehouse(spark, tables)
     rows = assemble.assemble_panel(data.typed_roles(), data.spec).drop("row_length")
     coded = with_key_codes(rows, data.spec)
-    return cell_quality.variable_coverage(coded, variables(coded))
+    return checkpointed(cell_quality.variable_coverage(coded, variables(coded)))
 
 
 def panel_fingerprint(spark: SparkSession, tables: str) -> DataFrame:

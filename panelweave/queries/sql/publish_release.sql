@@ -1,11 +1,12 @@
--- uses: variable_coverage, panel, declared_types, codebook_rename_map, variable_dictionary
+-- uses: panel, declared_types, codebook_rename_map, variable_dictionary
 WITH stored AS (
-    SELECT variable_code, coalesce(any_value(declared_type), 'string') AS data_type,
-           sum(n_rows - n_filled)::BIGINT AS n_null
-    FROM variable_coverage
+    SELECT variable_code, coalesce(declared_type, 'string') AS data_type, n_rows - n_filled AS n_null
+    FROM (SELECT count(*) AS n_rows, count(individual_id) AS fkimlik, count(household_id) AS hkimlik,
+                 count(survey_year) AS fb010, count(COLUMNS('^altorn|^[fh][a-z][0-9]'))
+          FROM wide_rows)
+    UNPIVOT (n_filled FOR variable_code IN (COLUMNS(* EXCLUDE (n_rows))))
     LEFT JOIN (SELECT variable_code AS declared, declared_type FROM declared_types)
         ON declared = regexp_replace(variable_code, '_[xy]$', '')
-    GROUP BY variable_code
     UNION ALL SELECT 'wave', 'string', 0
     UNION ALL SELECT 'is_duplicate', 'boolean', 0
     UNION ALL SELECT 'max_panel_length', 'tinyint', count(*) - count(max_panel_length) FROM panel

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import panelweave
+from panelweave.settings import recommended_settings
 from panelweave.sources.storage import Storage
 
 # The few functions that run inside tasks travel with the job: executors need not install us.
@@ -45,6 +46,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/panelweave/{purpose}-{uuid.uuid4().hex}"
@@ -59,16 +65,18 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with recommended_settings(frame.sparkSession):
+        return frame.checkpoint()
 
 
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep frames that several writes read, for as long as the block runs."""
-    for frame in frames:
-        frame.persist()
     try:
-        yield
+        with recommended_settings(frames[0].sparkSession):
+            for frame in frames:
+                frame.persist()
+            yield
     finally:
         for frame in frames:
             frame.unpersist()
@@ -99,7 +107,7 @@ def concurrently(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
     """Submit independent Spark jobs together, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with recommended_settings(spark), ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = {
             key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()
         }

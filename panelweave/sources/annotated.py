@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from panelweave.functions.sql import identifier
 from panelweave.operators.codebook import METADATA_KEY
 from panelweave.runtime import local_table
+from panelweave.settings import recommended_settings
 from panelweave.sources.arrow_files import resolve
 from panelweave.sources.storage import Storage
 
@@ -39,8 +40,11 @@ def write_annotated(frame: DataFrame, folder: str, dataset_metadata: Mapping[str
         raise FileExistsError(folder)
     target = storage.qualified(folder)
     schema = _arrow_schema(frame.schema, dataset_metadata)
-    written = frame.mapInArrow(partial(_write_partition, target, schema), "n_rows long")
-    n_rows = written.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+    # Columns travel by position, because mapInArrow takes a dot in a name for a nested field.
+    numbered = frame.toDF(*(f"column_{position}" for position in range(len(schema))))
+    written = numbered.mapInArrow(partial(_write_partition, target, schema), "n_rows long")
+    with recommended_settings(frame.sparkSession):
+        n_rows = written.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
     if n_rows == 0:
         _write_file(target, 0, schema, iter([schema.empty_table()]))
     return n_rows
@@ -121,7 +125,7 @@ def _write_file(folder: str, number: int, schema: pa.Schema, groups: Iterator[pa
     draft, n_rows = f"{path}/.draft-{uuid.uuid4().hex}", 0
     with pq.ParquetWriter(draft, schema, filesystem=file_system, compression="snappy") as writer:
         while group is not None:
-            writer.write_table(group.cast(schema))
+            writer.write_table(group.rename_columns(schema.names).cast(schema))
             n_rows += group.num_rows
             group = next(groups, None)
     file_system.move(draft, f"{path}/part-{number:06d}.snappy.parquet")

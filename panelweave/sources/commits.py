@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelweave.sources.storage import Storage, read_tables
+from panelweave.sources.storage import Storage, read_tables, write_table
 
 
 @dataclass(frozen=True)
@@ -82,5 +82,5 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Put other rows in force. They may be derived from :meth:`read`."""
         base, folder = self._log.latest(), self._log.new_folder()
-        rows.write.parquet(self._log.path(folder), compression="snappy")
+        write_table(rows, self._log.path(folder))
         self._log.commit(base, folder=folder, schema=rows.schema.jsonValue())

@@ -10,6 +10,8 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelweave.settings import recommended_settings
+
 
 def literal_path(path: str) -> str:
     """A path with the characters escaped that Spark's readers take for a pattern."""
@@ -21,9 +23,15 @@ def read_tables(spark: SparkSession, paths: Sequence[str], schema: StructType) -
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a Snappy Parquet table to a path where there is nothing yet."""
+    with recommended_settings(frame.sparkSession):
+        frame.write.parquet(path, partitionBy=partition_by, compression="snappy")
+
+
 def store_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new Snappy Parquet table and return it as read from there."""
-    frame.write.parquet(path, compression="snappy")
+    """Write a new table and return it as read from there."""
+    write_table(frame, path)
     return read_tables(frame.sparkSession, [path], frame.schema)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from panelweave.operators.columns import name_measures, rewrite, select_measures
 from panelweave.operators.records import current_records
 from panelweave.operators.sizes import roster_keys
 from panelweave.presets import CORE
-from panelweave.runtime import collect_small
+from panelweave.runtime import collect_small, concurrently
 from panelweave.sources.delivery import TableDelivery
 from panelweave.sources.sheets import VALUE_SHEET, VARIABLE_SHEET, Codebook
 from panelweave.sources.storage import literal_path
@@ -46,9 +47,9 @@ class Warehouse:
             self._tables[name] = rewrite(stored, in_utc) if in_utc else stored
         return self._tables[name]
 
-    def raw_roles(self) -> dict[Role, DataFrame]:
-        """The four role tables as text."""
-        return {role: self.table(role.table) for role in Role}
+    def raw_roles(self, roles: Iterable[Role] = Role) -> dict[Role, DataFrame]:
+        """Several role tables as text, by default all four. Their files are listed side by side."""
+        return concurrently(self.spark, {role: partial(self.table, role.table) for role in roles})
 
     def typed(self, role: Role) -> DataFrame:
         """All rows of a role, typed, with aligned keys and variables under their codes."""
@@ -56,7 +57,7 @@ class Warehouse:
 
     def typed_roles(self, roles: Iterable[Role] = Role) -> dict[Role, DataFrame]:
         """:meth:`typed` for several roles, by default all four."""
-        return {role: self.typed(role) for role in roles}
+        return {role: self.typed(role) for role in self.raw_roles(roles)}
 
     def rows(self, role: Role) -> DataFrame:
         """All rows of a role, typed, with measures under their readable names."""

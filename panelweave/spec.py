@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
 
+from pyspark.sql import DataFrame
+
 PERSON_YEAR = ("wave", "individual_id", "survey_year")
 HOUSEHOLD_YEAR = ("wave", "household_id", "survey_year")
 MEMBER_YEAR = ("wave", "individual_id", "household_id", "survey_year")
@@ -44,6 +46,9 @@ class Role(Enum):
         return PERSON_YEAR if self.lists_people else HOUSEHOLD_YEAR
 
 
+# One table per role.
+Roles = Mapping[Role, DataFrame]
+
 # The roles that hold answers, as opposed to tracking who was visited.
 SURVEYS = (Role.PERSON_SURVEY, Role.HOUSEHOLD_SURVEY)
 

@@ -7,14 +7,13 @@ kept for good, in RocksDB, which holds it on disk rather than on the heap.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelweave.functions.sql import exprs
+from panelweave.settings import overriding, unless_chosen
 from panelweave.spec import PanelSpec
 
 _STATE_DEFAULTS = {
@@ -57,7 +56,7 @@ class StreamJob(ABC):
         ``state_partitions`` counts only at the first start, and defaults to the session's number of
         shuffle partitions.
         """
-        settings = {k: v for k, v in _STATE_DEFAULTS.items() if not self.spark.conf.get(k, None)}
+        settings = unless_chosen(self.spark, _STATE_DEFAULTS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
@@ -67,7 +66,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _session_settings(self.spark, settings):
+        with overriding(self.spark, settings):
             return writer.start()
 
 
@@ -85,19 +84,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelweave.sources.commits import Commit, CommitLog
-from panelweave.sources.storage import read_tables
+from panelweave.sources.storage import read_tables, write_table
 
 MAX_SEGMENTS = 16
 
@@ -63,6 +63,6 @@ class BatchTable:
 
     def _add_segment(self, base: Commit, kept: list[str], rows: DataFrame, batch_id: int) -> Commit:
         segment, folded = self._log.new_folder(), self._folded(rows)
-        folded.write.parquet(self._log.path(segment))
+        write_table(folded, self._log.path(segment))
         schema = folded.schema.jsonValue()
         return self._log.commit(base, segments=[*kept, segment], batch_id=batch_id, schema=schema)

@@ -9,6 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import odd_tables
+from tests.tables import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -16,6 +19,9 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn768m")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -30,3 +36,24 @@ def spark() -> Iterator[SparkSession]:
 def samples() -> Path:
     """The folder that holds the sample tables in three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples: Path) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def tables(request: pytest.FixtureRequest) -> str:
+    """In turn: the sample tables, tables full of defects, and tables without a row."""
+    return request.getfixturevalue(request.param)
