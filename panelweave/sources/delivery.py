@@ -21,6 +21,9 @@ from panelweave.spec import PanelSpec, Role
 # A file with more lines than this is laid out in parts, by several tasks.
 MAX_LINES_UNSPLIT = 5_000_000
 
+_COPIES_PER_ROW = 100_000
+_HEADERS = "file_id long, wave string, file_role string, field_sep string, header_line string"
+
 
 @dataclass(frozen=True)
 class ExpectedFile:
@@ -91,9 +94,6 @@ class Delivery(ABC):
         return parse_lines(self.lines(role), self.layouts[role], role, spec)
 
 
-_HEADERS = "file_id long, wave string, file_role string, field_sep string, header_line string"
-
-
 class FileDelivery(Delivery):
     """Files under their catalog paths below ``root``.
 
@@ -129,33 +129,49 @@ class FileDelivery(Delivery):
     def lines(self, role: Role) -> DataFrame:
         """The lines of a role's files, each file split across tasks.
 
-        Such a scan cannot number lines, so it cannot tell which is the first either. Instead, one
-        of each file's lines that equal its header is taken away.
+        Such a scan cannot number lines, so it cannot tell which is the first either. All lines that
+        equal their file's header are left out, and those repeated in mid-file are put back.
         """
         file_ids = [file_id for file_id in self.parts if self.expected[file_id].role is role]
-        headers = {i: self._first_lines[i].removeprefix(BYTE_ORDER_MARK) for i in file_ids}
+        body = self._scan(file_ids).where("NOT like_header").drop("like_header")
+        runs = (
+            (file_id, self._scanned_header(file_id), min(copies - done, _COPIES_PER_ROW))
+            for file_id, copies in self._header_copies.items()
+            if file_id in file_ids
+            for done in range(1, copies, _COPIES_PER_ROW)
+        )
+        repeats = local_table(self.spark, runs, "file_id long, header string, copies int")
+        return body.union(repeats.selectExpr("file_id", "explode(array_repeat(header, copies))"))
+
+    @cached_property
+    def _header_copies(self) -> dict[int, int]:
+        copies = self._scan(list(self.parts)).where("like_header").groupBy("file_id").count()
+        return dict(collect_small(copies, "the file list"))
+
+    def _scanned_header(self, file_id: int) -> str:
+        return self._first_lines[file_id].removeprefix(BYTE_ORDER_MARK)
+
+    def _scan(self, file_ids: list[int]) -> DataFrame:
         parts = local_table(
             self.spark,
-            ((self._storage.uri(part), i, headers[i]) for i in file_ids for part in self.parts[i]),
-            "uri string, file_id long, header_line string",
+            (
+                (self._storage.uri(part), file_id, self._scanned_header(file_id))
+                for file_id in file_ids
+                for part in self.parts[file_id]
+            ),
+            "uri string, file_id long, header string",
         )
         paths = [literal_path(self.expected[file_id].path(self.root)) for file_id in file_ids]
-        scanned = (
+        return (
             self.spark.read.text(paths)
             .selectExpr("_metadata.file_path AS uri", "value AS line_text")
             .join(F.broadcast(parts), "uri", "left")
             .selectExpr(
                 "coalesce(file_id, raise_error('a file came during the load: ' || uri)) AS file_id",
                 "line_text",
-                "line_text <=> header_line AS like_header",
+                "line_text <=> header AS like_header",
             )
         )
-        repeated_headers = (
-            scanned.where("like_header")
-            .drop("like_header")
-            .exceptAll(local_table(self.spark, headers.items(), "file_id long, line_text string"))
-        )
-        return scanned.where("NOT like_header").drop("like_header").union(repeated_headers)
 
 
 class TableDelivery(Delivery):
