@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from panelweave.analysis.income import WAVE_YEAR, poverty_rates
-from panelweave.functions.sql import exprs
+from panelweave.functions.sql import computed_once, exprs
 from panelweave.runtime import checkpointed, shuffle_partitions
 
 REPLICATES = 200
@@ -105,7 +105,7 @@ def _resampled(households: DataFrame, replicates: int, seed: int) -> DataFrame:
     draws = " + ".join(f"int(chance >= {bound!r}D)" for bound in _POISSON_CDF)
     return (
         households.selectExpr("*", f"explode(sequence(0, {replicates:d})) AS replicate")
-        .selectExpr("*", f"explode(array({chance})) AS chance")
+        .selectExpr("*", f"{computed_once(chance)} AS chance")
         .where(f"replicate = 0 OR chance >= {_POISSON_CDF[0]!r}D")
         .withColumn("weight", *exprs(f"weight * IF(replicate = 0, 1, {draws})"))
     )

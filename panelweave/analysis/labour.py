@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelweave.analysis.histories import in_year
 from panelweave.functions.sql import exprs
 from panelweave.functions.waves import WAVE_SPAN, YEAR_OF_WAVE
+from panelweave.spec import PERSON_YEAR
 
 MONTHS = tuple(f"month_{month}" for month in range(1, 13))
 
@@ -21,7 +24,7 @@ ACTIVITIES = {
     6: "retired",
     7: "other",
 }
-UNEMPLOYED = 4
+FULL_TIME, PART_TIME, OWN_BUSINESS, UNEMPLOYED, STUDYING, RETIRED, OTHER = ACTIVITIES
 
 
 def months_in(*activities: int) -> str:
@@ -36,29 +39,16 @@ def activity_spells(person_survey: DataFrame) -> DataFrame:
     ``start_seen`` and ``end_seen`` tell whether the month before and the month after were observed.
     Records are shuffled as years, not months, and only the months that bring a change are kept.
     """
-    by_year = "OVER (PARTITION BY individual_id, wave ORDER BY survey_year)"
     by_month = "OVER (PARTITION BY individual_id, wave ORDER BY month_no)"
-    # Month 13 is a change to "unknown" that closes the last spell before a year without a record.
-    calendar = ["last_december", *MONTHS, f"IF(continues, {MONTHS[-1]}, NULL)"]
-    steps = ", ".join(f"{m}, {calendar[m - 1]}, {calendar[m]}" for m in range(1, len(calendar)))
     return (
-        person_survey.selectExpr(
-            "wave",
-            "individual_id",
-            "int(survey_year) AS start_year",
-            *MONTHS,
-            f"""CASE WHEN lag(survey_year) {by_year} = survey_year - 1
-                THEN lag({MONTHS[-1]}) {by_year} END AS last_december""",
-            f"lead(survey_year) {by_year} = survey_year + 1 AS continues",
-        )
-        .selectExpr("*", f"stack({len(calendar) - 1}, {steps}) AS (start_month, before, activity)")
+        _monthly_steps(person_survey)
         .where("NOT (before <=> activity)")
-        .selectExpr("*", "12 * start_year + start_month AS month_no")
+        .selectExpr("*", "12 * survey_year + month AS month_no")
         .selectExpr(
             "wave",
             "individual_id",
-            "start_year",
-            "start_month",
+            "int(survey_year) AS start_year",
+            "month AS start_month",
             "activity",
             f"lead(month_no) {by_month} - month_no AS n_months",
             "before IS NOT NULL AS start_seen",
@@ -68,6 +58,27 @@ def activity_spells(person_survey: DataFrame) -> DataFrame:
     )
 
 
+def calendar_seam_effect(person_survey: DataFrame) -> DataFrame:
+    """Per wave and month of the year, how often the activity differs from the month before.
+
+    ``ratio`` sets a month's rate against that of the other eleven. January follows a month that was
+    reported at another visit, so a high ratio there measures errors of recall, not real changes.
+    """
+    others = "(sum({0}) OVER (PARTITION BY wave) - {0})"
+    other_rate = f"try_divide({others.format('n_changes')}, {others.format('n_pairs')})"
+    return (
+        _monthly_steps(person_survey)
+        .where(f"month <= {len(MONTHS)} AND before IS NOT NULL AND activity IS NOT NULL")
+        .groupBy("wave", "month")
+        .agg(*exprs("count(*) AS n_pairs", "count_if(before != activity) AS n_changes"))
+        .selectExpr(
+            "*",
+            "100 * n_changes / n_pairs AS pct_changed",
+            f"try_divide(n_changes / n_pairs, {other_rate}) AS ratio",
+        )
+    )
+
+
 def spell_survival(spells: DataFrame, activity: int = UNEMPLOYED) -> DataFrame:
     """Per wave, the Kaplan-Meier curve of one activity's spells whose start was observed."""
     up_to_here = Window.partitionBy("wave").orderBy("n_months")
@@ -114,3 +125,23 @@ def transition_matrix(people: DataFrame, origin: str, destination: str) -> DataF
         .agg(*exprs("count(*) AS n_people", "sum(weight) AS total_weight"))
         .selectExpr("*", f"total_weight / {from_origin} AS probability")
     )
+
+
+def _monthly_steps(person_survey: DataFrame) -> DataFrame:
+    """One row per record and ``month``, with its ``activity`` and that of the month ``before``.
+
+    A month 13 steps to an unknown activity if the next year has no record, which ends any spell.
+    """
+    by_year = "OVER (PARTITION BY individual_id, wave ORDER BY survey_year)"
+    calendar = ["last_december", *MONTHS, f"IF(continues, {MONTHS[-1]}, NULL)"]
+    steps = [f"{month}, {a}, {b}" for month, (a, b) in enumerate(pairwise(calendar), 1)]
+    years = person_survey.selectExpr(
+        *PERSON_YEAR,
+        *MONTHS,
+        f"""CASE WHEN lag(survey_year) {by_year} = survey_year - 1
+            THEN lag({MONTHS[-1]}) {by_year} END AS last_december""",
+        f"lead(survey_year) {by_year} = survey_year + 1 AS continues",
+    )
+    return years.selectExpr(
+        *PERSON_YEAR, f"stack({len(steps)}, {', '.join(steps)}) AS (month, before, activity)"
+    )

@@ -37,6 +37,11 @@ def all_present(columns: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{identifier(name)} IS NOT NULL" for name in columns) + ")"
 
 
+def computed_once(expression: str) -> str:
+    """Keep a later filter from being pushed below a costly expression and repeating it."""
+    return f"explode(array({expression}))"
+
+
 def exprs(*texts: str) -> list[Column]:
     """Parse several expressions, for ``agg`` and other methods that take only columns."""
     return [F.expr(text) for text in texts]

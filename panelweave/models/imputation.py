@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from panelweave.analysis.labour import months_in
+from panelweave.analysis.labour import FULL_TIME, OWN_BUSINESS, PART_TIME, RETIRED, months_in
 from panelweave.functions.sql import exprs
 from panelweave.models.features import LIVING_CONDITIONS, bounded, with_features
 from panelweave.operators.columns import rewrite
@@ -14,8 +14,8 @@ from panelweave.operators.joins import join_on
 from panelweave.runtime import broadcast_if_small, checkpointed
 from panelweave.spec import HOUSEHOLD_YEAR
 
-_WORK_YEARS = f"({months_in(1, 3)} + {months_in(2)} / 2) / 12"
-_PENSION_YEARS = f"{months_in(6)} / 12"
+_WORK_YEARS = f"({months_in(FULL_TIME, OWN_BUSINESS)} + {months_in(PART_TIME)} / 2) / 12"
+_PENSION_YEARS = f"{months_in(RETIRED)} / 12"
 
 FEATURES = {
     **LIVING_CONDITIONS,

@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from panelweave.analysis.labour import months_in
+from panelweave.analysis.labour import FULL_TIME, PART_TIME, months_in
 from panelweave.functions.sql import exprs
 from panelweave.functions.waves import IN_LABEL_YEARS
 
@@ -28,7 +28,7 @@ def wage_fixed_effects(person_survey: DataFrame) -> DataFrame:
     shifted = (f"double({v}) - min(double({v})) {person} AS {name}" for name, v in _TERMS.items())
     products = (f"sum({a} * {b}) AS {a}_{b}" for a, b in product(_REGRESSORS, _TERMS))
     sums = (
-        person_survey.selectExpr("*", f"{months_in(1, 2)} AS months")
+        person_survey.selectExpr("*", f"{months_in(FULL_TIME, PART_TIME)} AS months")
         .where(f"{IN_LABEL_YEARS} AND wage > 0 AND months > 0 AND weekly_hours IS NOT NULL")
         .selectExpr("wave", "individual_id", f"count(*) {person} AS n_years", *shifted)
         .where("n_years > 1")

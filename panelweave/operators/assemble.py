@@ -3,6 +3,9 @@
 The roles are pooled first and ``wave`` is part of every key, so the number of joins does not depend
 on the number of waves. Null keys match each other and repeated keys multiply rows; the checks
 report both afterwards.
+
+On the way through the joins each role's variables are packed into one struct. Spark copies a struct
+as a block of bytes, where it would otherwise read and write every column again at every step.
 """
 
 from __future__ import annotations
@@ -93,14 +96,7 @@ def assemble_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
     spread a collective dwelling over several tasks. The two household tables meet first, so that
     person rows are shuffled by household only once.
     """
-    tables, people, hot = _people_with_answers(roles, spec)
-    roster, register = tables[Role.PERSON_ROSTER], tables[Role.HOUSEHOLD_REGISTER]
-    hot_homes = hot[Role.HOUSEHOLD_REGISTER], hot[Role.HOUSEHOLD_SURVEY]
-    homes = join_household(register, tables[Role.HOUSEHOLD_SURVEY], hot_homes)
-    members = join_register(people, homes, "inner", (_hot_people(hot), set().union(*hot_homes)))
-    order = dict.fromkeys([*MEMBER_YEAR, *(c for table in tables.values() for c in table.columns)])
-    rows = pool([members, memberless_households(register, roster)])
-    return rows.selectExpr(*map(identifier, order))
+    return _unpacked(_assemble_packed(roles, spec))
 
 
 def assemble_keeping_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
@@ -114,7 +110,7 @@ def assemble_keeping_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
     register = tables[Role.HOUSEHOLD_REGISTER].withColumn("registered", F.lit(True))
     hot_sides = crowded | repeated, hot[Role.HOUSEHOLD_REGISTER]
     rows = join_register(housed, register, "left", hot_sides)
-    return rows.withColumn("registered", F.expr("registered IS NOT NULL"))
+    return _unpacked(rows.withColumn("registered", F.expr("registered IS NOT NULL")))
 
 
 def registered_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
@@ -130,7 +126,7 @@ def registered_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
 def flagged_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
     """:func:`build_panel` with ``duplicate_in_wave``, from which flags can be settled anew."""
     facts = person_facts(person_year_counts(roles, spec))
-    return with_person_facts(assemble_panel(roles, spec), facts)
+    return _unpacked(with_person_facts(_assemble_packed(roles, spec), facts))
 
 
 def build_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
@@ -150,12 +146,22 @@ def split_age_bands(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     return mask_incomparable(both, "age", spec.banded_age_waves)
 
 
+def _assemble_packed(roles: Roles, spec: PanelSpec) -> DataFrame:
+    tables, people, hot = _people_with_answers(roles, spec)
+    roster, register = tables[Role.PERSON_ROSTER], tables[Role.HOUSEHOLD_REGISTER]
+    hot_homes = hot[Role.HOUSEHOLD_REGISTER], hot[Role.HOUSEHOLD_SURVEY]
+    homes = join_household(register, tables[Role.HOUSEHOLD_SURVEY], hot_homes)
+    members = join_register(people, homes, "inner", (_hot_people(hot), set().union(*hot_homes)))
+    return pool([members, memberless_households(register, roster)])
+
+
 def _people_with_answers(
     roles: Roles, spec: PanelSpec
 ) -> tuple[Roles, DataFrame, dict[Role, set[int]]]:
     """The roles ready to be joined, the first join, and each role's hot household-years."""
     roster = row_panel_length(roles[Role.PERSON_ROSTER], spec)
-    tables = separate_shared_variables({**roles, Role.PERSON_ROSTER: roster})
+    separated = separate_shared_variables({**roles, Role.PERSON_ROSTER: roster})
+    tables = {role: _packed(table, role) for role, table in separated.items()}
     sides = (Role.PERSON_ROSTER, Role.PERSON_SURVEY)
     keys = [*((role, MEMBER_YEAR) for role in sides), *((role, HOUSEHOLD_YEAR) for role in Role)]
     hot = hot_keys({(role, key): roles[role].selectExpr(*key) for role, key in keys})
@@ -166,3 +172,15 @@ def _people_with_answers(
 
 def _hot_people(hot_households: dict[Role, set[int]]) -> set[int]:
     return hot_households[Role.PERSON_ROSTER] | hot_households[Role.PERSON_SURVEY]
+
+
+def _packed(table: DataFrame, role: Role) -> DataFrame:
+    loose = [name for name in (*MEMBER_YEAR, "row_length") if name in table.columns]
+    codes = ", ".join(identifier(name) for name in table.columns if name not in loose)
+    return table.selectExpr(*loose, f"struct({codes}) AS {role.table}")
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    packs = [role.table for role in Role]
+    derived = [name for name in rows.columns if name not in (*MEMBER_YEAR, *packs)]
+    return rows.selectExpr(*MEMBER_YEAR, *(f"{pack}.*" for pack in packs), *derived)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelweave.functions import cells, delimited
-from panelweave.functions.sql import SUBSTITUTION, identifier, literal
+from panelweave.functions.sql import SUBSTITUTION, computed_once, identifier, literal
 from panelweave.runtime import local_table
 from panelweave.spec import LOAD_COLUMNS, MEMBER_YEAR, PanelSpec, Role
 
@@ -76,28 +76,23 @@ def parse_lines(
         f"{cells.typed(_cell(index), data_type, spec.missing_tokens)} AS value_{index}"
         for index, data_type in enumerate(types)
     )
-    bad_positions = ", ".join(
-        f"IF({cells.is_bad(_cell(index), f'value_{index}', spec.missing_tokens)},"
-        f" positions[{index}], NULL)"
-        for index, data_type in enumerate(types)
-        if data_type != "string"
-    )
-    codes = ", ".join(literal(code) for code, _ in names)
-    bad_variable = f"array({codes})[array_position(positions, first_bad) - 1]"
-    rejection = f"""CASE
-        WHEN {_BROKEN} THEN {_rejection("broken_quoting")}
-        WHEN {_TOO_LONG} THEN {_rejection("too_many_fields")}
-        WHEN first_bad IS NOT NULL THEN {_rejection("bad_cell", bad_variable)}
+    reason = f"""CASE WHEN {_BROKEN} THEN 'broken_quoting' WHEN {_TOO_LONG} THEN 'too_many_fields'
+        END AS split_fault"""
+    rejection = """CASE
+        WHEN split_fault IS NOT NULL
+        THEN struct(split_fault AS reason, string(NULL) AS variable_code, line_text)
+        WHEN bad_variable IS NOT NULL
+        THEN struct('bad_cell' AS reason, bad_variable AS variable_code, line_text)
     END"""
     return (
         _split(lines, layouts, list(names))
         .selectExpr("*", *values)
-        .selectExpr("*", f"array_min(array({bad_positions})) AS first_bad")
+        .selectExpr("*", reason, f"{_leftmost_bad(list(names.values()), spec)} AS bad_variable")
         .selectExpr(
             *(["line_id AS record_id"] if "line_id" in lines.columns else []),
             "wave",
             *(f"value_{index} AS {identifier(name)}" for index, name in enumerate(names.values())),
-            f"{_computed_once(rejection)} AS rejection",
+            f"{computed_once(rejection)} AS rejection",
         )
     )
 
@@ -133,22 +128,24 @@ def _split(lines: DataFrame, layouts: Sequence[FileLayout], wanted: list[Heading
         ),
         "file_id long, wave string, separator string, n_columns int, positions array<int>",
     )
-    pieces = _computed_once(delimited.pieces("line_text", "separator"))
+    pieces = computed_once(delimited.pieces("line_text", "separator"))
     filled = lines.where("line_text != ''")
     return filled.join(F.broadcast(files), "file_id").selectExpr("*", f"{pieces} AS pieces")
 
 
-def _computed_once(expression: str) -> str:
-    """Keep a later filter from being pushed below a costly expression and repeating it."""
-    return f"explode(array({expression}))"
-
-
 def _cell(index: int) -> str:
     return f"get(pieces, positions[{index}])"
 
 
-def _rejection(reason: str, variable: str = "string(NULL)") -> str:
-    return f"struct('{reason}' AS reason, {variable} AS variable_code, line_text)"
+def _leftmost_bad(codes: Sequence[str], spec: PanelSpec) -> str:
+    """The code of the line's first cell that holds something although its typed value is null."""
+    bad_positions = ", ".join(
+        f"IF({cells.is_bad(_cell(i), f'value_{i}', spec.missing_tokens)}, positions[{i}], NULL)"
+        for i, code in enumerate(codes)
+        if code in spec.types
+    )
+    index = f"array_position(positions, array_min(array({bad_positions}))) - 1"
+    return f"get(array({', '.join(map(literal, codes))}), int({index}))"
 
 
 def _column_names(layouts: Sequence[FileLayout], role: Role, spec: PanelSpec) -> dict[Heading, str]:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import exprs, identifier
-from panelweave.operators.columns import align_keys, coerce_numeric, normalize_missing
-from panelweave.spec import PANEL_LENGTHS, PanelSpec, Role
+from panelweave.operators.columns import align_keys, coerce_numeric, normalize_missing, type_role
+from panelweave.operators.joins import join_on
+from panelweave.spec import HOUSEHOLD_YEAR, PANEL_LENGTHS, PanelSpec, Role
 
 
 def roster_keys(raw_roster: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -43,28 +44,69 @@ def reconcile_raw_counts(pooled: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def people_lost_in_join(raw_roster: DataFrame, register: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The people behind the mismatches of :func:`reconcile_raw_counts`, per wave and year.
+
+    ``cause`` is ``unreadable_year`` if only the lenient reading finds that year on their rows, and
+    otherwise ``unregistered_household``.
+    """
+    role = Role.PERSON_ROSTER
+    year = identifier(spec.years[role])
+    text = raw_roster.selectExpr("wave", *map(identifier, spec.key_names(role)), f"{year} AS raw_year")
+    rows = coerce_numeric(type_role(text, role, spec), "raw_year")
+    registered = register.select(*HOUSEHOLD_YEAR).distinct().selectExpr("*", "true AS registered")
+    return (
+        join_on(rows.dropna(subset=["individual_id", "raw_year"]), registered, HOUSEHOLD_YEAR, "left")
+        .groupBy("wave", "individual_id", "raw_year")
+        .agg(
+            *exprs(
+                "count(*) AS n_rows",
+                "count(survey_year) AS n_readable",
+                "count_if(survey_year IS NOT NULL AND registered) AS n_in_panel",
+            )
+        )
+        .where("n_in_panel = 0")
+        .selectExpr(
+            "wave",
+            "individual_id",
+            "raw_year AS survey_year",
+            "n_rows",
+            "IF(n_readable = 0, 'unreadable_year', 'unregistered_household') AS cause",
+        )
+    )
+
+
 def distinct_total(people: DataFrame) -> DataFrame:
     """One row: the distinct people of all waves, with or without a weight."""
     return people.selectExpr("count(DISTINCT individual_id) AS people_all_waves")
 
 
-def panel_length_pivot(people: DataFrame) -> DataFrame:
-    """People per wave with exactly each panel length. An empty cell is null."""
-    cells = [f"len_{length}" for length in PANEL_LENGTHS]
-    table = _people_by_length(people).selectExpr(
-        "wave", *(f"nullif({cell}, 0) AS {cell}" for cell in cells), f"{' + '.join(cells)} AS total"
+def people_by_length(people: DataFrame) -> DataFrame:
+    """Per wave, the people with exactly each panel length, null if none, and their ``total``."""
+    cells = (f"nullif(count_if(max_panel_length = {n}), 0) AS len_{n}" for n in PANEL_LENGTHS)
+    return (
+        people.where("max_panel_length IS NOT NULL")
+        .select("wave", "individual_id", "max_panel_length")
+        .distinct()
+        .groupBy("wave")
+        .agg(*exprs(*cells, "count(*) AS total"))
     )
-    return table.withColumn("people_all_waves", distinct_total(people).scalar())
 
 
-def cumulative_sample_sizes(people: DataFrame) -> DataFrame:
-    """People per wave who can be followed for at least each panel length."""
-    at_least = ", ".join(
-        f"{length}, " + " + ".join(f"len_{longer}" for longer in PANEL_LENGTHS if longer >= length)
-        for length in PANEL_LENGTHS
-    )
-    return _people_by_length(people).selectExpr(
-        "wave", f"stack({len(PANEL_LENGTHS)}, {at_least}) AS (panel_length, n_individuals)"
+def panel_length_pivot(people: DataFrame) -> DataFrame:
+    """:func:`people_by_length` with :func:`distinct_total` on every row."""
+    return people_by_length(people).withColumn("people_all_waves", distinct_total(people).scalar())
+
+
+def cumulative_sample_sizes(by_length: DataFrame) -> DataFrame:
+    """From :func:`people_by_length`, the people who can be followed for at least each length."""
+
+    def at_least(length: int) -> str:
+        return " + ".join(f"coalesce(len_{n}, 0)" for n in PANEL_LENGTHS if n >= length)
+
+    rows = ", ".join(f"{length}, {at_least(length)}" for length in PANEL_LENGTHS)
+    return by_length.selectExpr(
+        "wave", f"stack({len(PANEL_LENGTHS)}, {rows}) AS (panel_length, n_individuals)"
     )
 
 
@@ -75,14 +117,3 @@ def reconcile_published(sizes: DataFrame, published: DataFrame) -> DataFrame:
         .selectExpr("wave", "panel_length", "published", "coalesce(n_individuals, 0) AS observed")
         .selectExpr("*", "observed - published AS delta", "observed != published AS mismatch")
     )
-
-
-def _people_by_length(people: DataFrame) -> DataFrame:
-    counts = (f"count_if(max_panel_length = {length}) AS len_{length}" for length in PANEL_LENGTHS)
-    return (
-        people.where("max_panel_length IS NOT NULL")
-        .select("wave", "individual_id", "max_panel_length")
-        .distinct()
-        .groupBy("wave")
-        .agg(*exprs(*counts))
-    )

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from panelweave.functions.sql import exprs, identifier
-from panelweave.operators.columns import pool
+from panelweave.functions.sql import exprs, identifier, literal
+from panelweave.operators.columns import ids_first, pool, variables
 
 # No floating-point column is among these, so that any tool can reproduce a fingerprint.
 FINGERPRINT_COLUMNS = (
@@ -62,6 +62,27 @@ def diff_versions(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def cell_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per wave and stored variable, what :func:`upsert` would do to the rows that it replaces.
+
+    A cell is ``changed`` from one value to another, ``filled`` from null or ``blanked`` to null.
+    """
+    codes = [code for code in variables(stored) if code not in key]
+    outcomes = ", ".join(
+        f"""{literal(code)}, CASE WHEN old.{name} <=> new.{name} THEN 'same'
+            WHEN old.{name} IS NULL THEN 'filled' WHEN new.{name} IS NULL THEN 'blanked'
+            ELSE 'changed' END"""
+        for code, name in zip(codes, map(identifier, codes), strict=True)
+    )
+    kinds = (f"count_if(outcome = '{kind}') AS n_{kind}" for kind in ("changed", "filled", "blanked"))
+    return (
+        _side_by_side(stored, incoming, key, "inner")
+        .selectExpr("wave", f"stack({len(codes)}, {outcomes}) AS (variable_code, outcome)")
+        .groupBy("wave", "variable_code")
+        .agg(*exprs("count(*) AS n_compared", *kinds))
+    )
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
@@ -70,12 +91,9 @@ def upsert(
     Both sides have one row per key, and either may have columns that the other lacks. ``action``
     is ``inserted``, ``kept``, ``updated`` if a ``compared`` column changed, or ``unchanged``.
     """
-    old, new = pool([stored, incoming.limit(0)]), pool([stored.limit(0), incoming])
-    values = ", ".join(identifier(name) for name in old.columns if name not in key)
     same = " AND ".join(f"old.{name} <=> new.{name}" for name in map(identifier, compared))
     return (
-        old.selectExpr(*key, f"struct({values}) AS old")
-        .join(new.selectExpr(*key, f"struct({values}) AS new"), list(key), "full")
+        _side_by_side(stored, incoming, key, "full")
         .selectExpr(
             *key,
             "coalesce(new, old) AS merged",
@@ -84,3 +102,11 @@ def upsert(
         )
         .select(*key, "merged.*", "action")
     )
+
+
+def _side_by_side(stored: DataFrame, incoming: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Each key with both of its rows as the structs ``old`` and ``new``, which have equal fields."""
+    old, new = pool([stored, incoming.limit(0)]), pool([stored.limit(0), incoming])
+    values = ", ".join(identifier(name) for name in old.columns if name not in key)
+    before = old.selectExpr(*key, f"struct({values}) AS old")
+    return before.join(new.selectExpr(*key, f"struct({values}) AS new"), ids_first(key), how)

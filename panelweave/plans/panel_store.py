@@ -62,7 +62,7 @@ class PanelStore:
         return self._rows(commit, commit.state["visible"]).drop("duplicate_in_wave")
 
     def joined_in_run(self) -> dict[str, int]:
-        """For each finished wave, the run that joined it. Runs that joined nothing do not count."""
+        """For each finished wave, the run that joined it, counted from 1."""
         return self._log.latest().state.get("runs", {})
 
     def build(
@@ -81,6 +81,7 @@ class PanelStore:
         for start in range(0, len(now), waves_per_step):
             commit = self._join(commit, roles, now[start : start + waves_per_step], run)
         if not commit.state:
+            # With no wave to join, the table still gets its columns.
             commit = self._join(commit, roles, [], run)
         if now == pending:
             self._settle(commit)
@@ -101,6 +102,7 @@ class PanelStore:
             commit,
             joined=others | self._write_waves(rows),
             runs=commit.state.get("runs", {}) | dict.fromkeys(waves, run),
+            last_run=run,
             schema=StructType(list(fields.values())).jsonValue(),
         )
 
@@ -136,7 +138,7 @@ def _joined(commit: Commit) -> dict[str, str]:
 
 
 def _next_run(commit: Commit) -> int:
-    return max(commit.state.get("runs", {}).values(), default=0) + 1
+    return commit.state.get("last_run", 0) + 1
 
 
 def _schema(commit: Commit) -> StructType:

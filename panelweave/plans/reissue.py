@@ -4,16 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from panelweave.functions.sql import all_present
 from panelweave.operators.columns import align_keys, pool
 from panelweave.operators.lines import accepted_rows, rejected_lines
 from panelweave.operators.records import current_records
-from panelweave.operators.versions import upsert
+from panelweave.operators.versions import cell_changes, upsert
 from panelweave.runtime import cached
 from panelweave.sources.commits import VersionedTable
-from panelweave.sources.delivery import TableDelivery
+from panelweave.sources.delivery import TableDelivery, load_waves
 from panelweave.sources.storage import write_table
-from panelweave.spec import PanelSpec, Role
+from panelweave.spec import PanelSpec, Role, Roles
+
+
+def preview_reissue(stored: Roles, delivery: TableDelivery, spec: PanelSpec) -> DataFrame:
+    """Per role, wave and variable, the cells of current records that a reissue would alter."""
+    reissued = load_waves(delivery, spec)
+
+    def changes(role: Role) -> DataFrame:
+        sides = stored[role], align_keys(reissued[role], role, spec)
+        before, after = (current_records(rows, role.record_key) for rows in sides)
+        return cell_changes(before, after, role.record_key)
+
+    return pool(changes(role).selectExpr(f"'{role.value}' AS file_role", "*") for role in stored)
 
 
 def apply_reissue(

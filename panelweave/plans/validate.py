@@ -47,7 +47,7 @@ def quality_report(
 ) -> Validation:
     """Check a panel, and write the report, the findings and the summaries to a new folder.
 
-    The panel is shuffled once, into its key counts. The summaries are taken side by side from
+    The panel is first reduced to its key counts. The summaries are taken side by side from
     those and from narrow scans, and the comparisons read only the summaries.
 
     Args:
@@ -76,13 +76,14 @@ def quality_report(
                 counts, quality.example_count, quality.example_seed
             ),
             panel_lengths=lambda: sizes.panel_length_pivot(counts),
-            sample_sizes=lambda: sizes.cumulative_sample_sizes(counts),
             length_shares=lambda: drift.panel_length_shares(counts),
             wave_profile=lambda: drift.wave_profile(profiled, spec),
             snapshot_profile=lambda: drift.snapshot_profile(drift.latest_snapshot(profiled), spec),
         )
+    sample_sizes = sizes.cumulative_sample_sizes(summaries["panel_lengths"])
     tables = summaries | store_all(
-        published_sizes=lambda: sizes.reconcile_published(summaries["sample_sizes"], published),
+        sample_sizes=lambda: sample_sizes,
+        published_sizes=lambda: sizes.reconcile_published(sample_sizes, published),
         share_drift=lambda: drift.share_drift(summaries["length_shares"], quality.share_threshold),
         metric_drift=lambda: drift.metric_drift(summaries["wave_profile"], quality.metric_thresholds),
     )

@@ -11,7 +11,7 @@ from panelweave.queries import panel
 from panelweave.runtime import checkpointed, temporary_folder, work_folder
 from panelweave.sources.storage import store_table
 from panelweave.sources.warehouse import Warehouse
-from panelweave.spec import MEMBER_YEAR
+from panelweave.spec import MEMBER_YEAR, Role
 
 
 def validate_panel(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
@@ -21,8 +21,9 @@ def validate_panel(spark: SparkSession, tables: str, *, output: str | None = Non
     """
     data = Warehouse(spark, tables)
     folder = output or work_folder(spark, "validation")
+    built = assemble.build_panel(data.headline_roles(), data.spec)
     with temporary_folder(spark) as scratch:
-        stored = store_table(assemble.build_panel(data.headline_roles(), data.spec), f"{scratch}/panel")
+        stored = store_table(built, f"{scratch}/panel")
         report = quality_report(
             stored, data.raw_roster_keys(), data.table("published_sizes"), data.spec, folder
         ).report
@@ -35,7 +36,7 @@ def describe_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Word the findings on year ranges, published sizes, null keys and drift for the manifest."""
     data = Warehouse(spark, tables)
     counts = checkpointed(_key_counts(data).drop("n_households"))
-    observed = sizes.cumulative_sample_sizes(counts)
+    observed = sizes.cumulative_sample_sizes(sizes.people_by_length(counts))
     described = findings.describe_findings(
         {
             "wave_range": keys.out_of_range_counts(counts),
@@ -58,6 +59,13 @@ def reconcile_raw_counts(spark: SparkSession, tables: str) -> DataFrame:
     return sizes.reconcile_raw_counts(_person_years(data), data.raw_roster_keys())
 
 
+def people_lost_in_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Name the people whom the roster has in a year and the panel lacks, and say why."""
+    data = Warehouse(spark, tables)
+    register = data.typed(Role.HOUSEHOLD_REGISTER)
+    return sizes.people_lost_in_join(data.table("person_roster"), register, data.spec)
+
+
 def panel_length_pivot(spark: SparkSession, tables: str) -> DataFrame:
     """Tabulate people by wave and panel length, beside the number of people in all waves."""
     return sizes.panel_length_pivot(checkpointed(_person_lengths(Warehouse(spark, tables))))
@@ -65,7 +73,8 @@ def panel_length_pivot(spark: SparkSession, tables: str) -> DataFrame:
 
 def cumulative_sample_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Count the people whom each wave follows for at least two, three and four years."""
-    return sizes.cumulative_sample_sizes(_person_lengths(Warehouse(spark, tables)))
+    by_length = sizes.people_by_length(_person_lengths(Warehouse(spark, tables)))
+    return sizes.cumulative_sample_sizes(by_length)
 
 
 def reconcile_published(spark: SparkSession, tables: str) -> DataFrame:
@@ -99,7 +108,8 @@ def duplicate_case_files(spark: SparkSession, tables: str) -> DataFrame:
 
     Seeing a person's households and values side by side tells a move from a repeated record.
     """
-    rows = checkpointed(assemble.person_rows(Warehouse(spark, tables).headline_panel()).where("is_duplicate"))
+    flagged = Warehouse(spark, tables).headline_panel().where("is_duplicate")
+    rows = checkpointed(assemble.person_rows(flagged))
     sample = keys.sample_duplicate_ids(people.key_counts(rows))
     return keys.rows_for_ids(keys.mark_duplicate_rows(rows), sample).drop("is_duplicate")
 
@@ -116,7 +126,8 @@ def share_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Profile each wave's latest year by panel length, to show whom attrition removes."""
-    return drift.snapshot_profile(panel.latest_snapshot(spark, tables), Warehouse(spark, tables).spec)
+    snapshot = panel.latest_snapshot(spark, tables)
+    return drift.snapshot_profile(snapshot, Warehouse(spark, tables).spec)
 
 
 def wave_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,8 +8,8 @@ from panelweave.operators import cell_quality, headers, lines, sizes
 from panelweave.operators.columns import align_keys, pool, select_measures, with_filled_count
 from panelweave.operators.records import current_records
 from panelweave.plans.ingest import ingest, load_report
-from panelweave.plans.reissue import apply_reissue
-from panelweave.runtime import work_folder
+from panelweave.plans.reissue import apply_reissue, preview_reissue
+from panelweave.runtime import checkpointed, work_folder
 from panelweave.sources import checksums
 from panelweave.sources.commits import VersionedTable
 from panelweave.sources.delivery import scan_roster_keys
@@ -93,6 +93,15 @@ def bad_cell_report(spark: SparkSession, tables: str) -> DataFrame:
     return cell_quality.bad_cell_report(data.raw_roles(), data.spec)
 
 
+def reissue_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """Count per variable the stored cells that the delivered files would change, fill or blank.
+
+    A reissued line replaces the whole row, so a file that lacks a column would silently erase it.
+    """
+    data = Warehouse(spark, tables)
+    return checkpointed(preview_reissue(data.typed_roles(), data.delivery(), data.spec))
+
+
 def upsert_reissued_roster(
     spark: SparkSession, tables: str, *, output: str | None = None
 ) -> DataFrame:

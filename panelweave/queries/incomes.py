@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelweave.analysis import income, income_quality, inequality
+from panelweave.analysis import exclusion, income, income_quality, inequality
 from panelweave.runtime import checkpointed
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import PERSON_YEAR, Role
@@ -27,6 +27,17 @@ def poverty_rates(spark: SparkSession, tables: str) -> DataFrame:
     return income.poverty_rates(_distribution(spark, tables))
 
 
+def poverty_or_exclusion(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate who is poor, deprived or in a nearly jobless household, which income alone misses."""
+    data = Warehouse(spark, tables)
+    return exclusion.poverty_or_exclusion(
+        data.current(Role.PERSON_ROSTER),
+        data.current(Role.PERSON_SURVEY),
+        data.current(Role.HOUSEHOLD_SURVEY),
+        data.spec,
+    )
+
+
 def income_gini(spark: SparkSession, tables: str) -> DataFrame:
     """Measure the inequality of every wave and year with the weighted Gini coefficient."""
     return inequality.income_gini(_distribution(spark, tables))

@@ -95,8 +95,9 @@ def add_newest_wave(spark: SparkSession, tables: str, *, output: str | None = No
     store = PanelStore(spark, output or work_folder(spark, "panel-store"), data.spec)
     store.build(older, waves_per_step=max(len(waves), 1))
     before = wave_summary(store.read()).selectExpr("wave", "n_flagged AS n_flagged_before")
-    for newest in waves[-1:] * 2:
-        store.merge_wave(roles, newest)
+    if waves:
+        store.merge_wave(roles, waves[-1])
+        store.merge_wave(roles, waves[-1])
     return (
         wave_summary(store.read())
         .join(before, "wave", "left")

@@ -89,6 +89,11 @@ def activity_spells(spark: SparkSession, tables: str) -> DataFrame:
     return labour.activity_spells(Warehouse(spark, tables).current(Role.PERSON_SURVEY))
 
 
+def calendar_seam_effect(spark: SparkSession, tables: str) -> DataFrame:
+    """Show whether changes of activity heap at New Year, where two visits' reports are joined."""
+    return labour.calendar_seam_effect(Warehouse(spark, tables).current(Role.PERSON_SURVEY))
+
+
 def activity_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate the flows between labour-market states over each wave's last two years."""
     data = Warehouse(spark, tables)

@@ -1,4 +1,4 @@
-"""Jobs that publish the panel and read the release back."""
+"""Jobs that publish the panel and read the release back. ``info`` gives its version and date."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ DEFAULT_VERSION = "unversioned"
 
 
 def publish_release(
-    spark: SparkSession, tables: str, *, output: str | None = None, version: str = DEFAULT_VERSION
+    spark: SparkSession, tables: str, *, output: str | None = None, info: ReleaseInfo | None = None
 ) -> DataFrame:
     """Publish the panel of the role tables as self-describing Parquet, with checks and manifest.
 
@@ -34,25 +34,26 @@ def publish_release(
         waves=data.catalog_waves(),
     )
     folder = output or work_folder(spark, "release")
-    return describe_release(release.publish_release(source, ReleaseInfo(version), folder).table())
+    published = release.publish_release(source, info or ReleaseInfo(DEFAULT_VERSION), folder)
+    return describe_release(published.table())
 
 
 def release_from_files(
-    spark: SparkSession, tables: str, *, output: str | None = None, version: str = DEFAULT_VERSION
+    spark: SparkSession, tables: str, *, output: str | None = None, info: ReleaseInfo | None = None
 ) -> DataFrame:
     """Go from the delivered files to a published release, and return the rows read back from it."""
     data = Warehouse(spark, tables)
-    panel = _release_delivery(data, output, version).working_panel()
+    panel = _release_delivery(data, output, info).working_panel()
     measures = ["age", "sex", "wage", "urban_rural", "hh_income", "remark"]
     columns = [*MEMBER_YEAR, "max_panel_length", "is_duplicate", *measures]
     return select_measures(panel, columns, data.spec)
 
 
 def release_manifest(
-    spark: SparkSession, tables: str, *, output: str | None = None, version: str = DEFAULT_VERSION
+    spark: SparkSession, tables: str, *, output: str | None = None, info: ReleaseInfo | None = None
 ) -> DataFrame:
     """Publish the delivered files, and return the main figures of the manifest as read back."""
-    return manifest_summary(_release_delivery(Warehouse(spark, tables), output, version).manifest())
+    return manifest_summary(_release_delivery(Warehouse(spark, tables), output, info).manifest())
 
 
 def output_checksum(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
@@ -69,13 +70,15 @@ def output_checksum(spark: SparkSession, tables: str, *, output: str | None = No
     return recorded.withColumn("verified", intact.scalar())
 
 
-def _release_delivery(data: Warehouse, output: str | None, version: str) -> release.Release:
+def _release_delivery(
+    data: Warehouse, output: str | None, info: ReleaseInfo | None
+) -> release.Release:
     with temporary_folder(data.spark) as files:
         data.delivery().lay_out(files)
         return release.release_from_files(
             input_folder=files,
             output_folder=output or work_folder(data.spark, "release"),
-            info=ReleaseInfo(version),
+            info=info or ReleaseInfo(DEFAULT_VERSION),
             codebook=data.codebook(),
             catalog=data.table("wave_catalog"),
             published_sizes=data.table("published_sizes"),

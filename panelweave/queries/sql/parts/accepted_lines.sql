@@ -1,5 +1,5 @@
 -- uses: checked_lines
-SELECT line_id, wave, file_role, n_filled,
+SELECT line_id, wave, file_role, filled, n_filled,
        filled['fkimlik'] AS individual_id, filled['hkimlik'] AS household_id,
        try_cast(filled[rpad(file_role, 2, 'b') || '010'] AS SMALLINT) AS survey_year,
        try_cast(filled['fk070'] AS TINYINT) AS age, try_cast(filled['fk090'] AS TINYINT) AS sex,

@@ -34,7 +34,8 @@ class RosterCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec):
         super().__init__(spark, folder, spec)
-        self.counts = BatchTable(spark, f"{folder}/counts", _summed_by("wave", "survey_year"))
+        add_up = _summed_by("wave", "survey_year")
+        self.counts = BatchTable(spark, f"{folder}/counts", add_up, max_segments=1)
 
     def changes(self, roster: DataFrame) -> DataFrame:
         """Each record, and each person in a wave and year, when first seen."""
@@ -140,7 +141,8 @@ class DailyQuality(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec, catalog: DataFrame):
         super().__init__(spark, folder, spec)
         self._releases = catalog.select("wave", "released_at")
-        self.days = BatchTable(spark, f"{folder}/days", _summed_by("wave", "sent_date"))
+        add_up = _summed_by("wave", "sent_date")
+        self.days = BatchTable(spark, f"{folder}/days", add_up, max_segments=1)
 
     def changes(self, roster: DataFrame) -> DataFrame:
         """Each record when first seen, with 1 for each count that it adds to."""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelweave.sources.commits import Commit, CommitLog
+from panelweave.sources.commits import CommitLog
 from panelweave.sources.storage import read_tables, write_table
 
 MAX_SEGMENTS = 16
@@ -20,7 +20,8 @@ class BatchTable:
     table is the union of its segments. With it, rows of one key are merged, for instance by summing
     them or by taking the newest; folding rows that are already folded must change nothing. A batch
     then costs its own size, not the table's: segments are folded when they are read, and are
-    rewritten as one only when there are more than ``max_segments``.
+    rewritten as one only when there would be more than ``max_segments``. With a limit of 1, which
+    suits a small table, every batch stores the whole folded table.
     """
 
     def __init__(
@@ -42,9 +43,13 @@ class BatchTable:
             # Spark saves a stream's state only if the batch is computed to its end.
             rows.write.format("noop").mode("append").save()
             return
-        commit = self._add_segment(commit, commit.state.get("segments", []), rows, batch_id)
-        if self._fold and len(commit.state["segments"]) > self._max_segments:
-            self._add_segment(commit, [], self.unfolded(), batch_id)
+        kept = commit.state.get("segments", [])
+        if self._fold and len(kept) >= self._max_segments:
+            kept, rows = [], rows.unionByName(self.unfolded())
+        segment, folded = self._log.new_folder(), self._folded(rows)
+        write_table(folded, self._log.path(segment))
+        schema = folded.schema.jsonValue()
+        self._log.commit(commit, segments=[*kept, segment], batch_id=batch_id, schema=schema)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -60,9 +65,3 @@ class BatchTable:
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self._fold(rows) if self._fold else rows
-
-    def _add_segment(self, base: Commit, kept: list[str], rows: DataFrame, batch_id: int) -> Commit:
-        segment, folded = self._log.new_folder(), self._folded(rows)
-        write_table(folded, self._log.path(segment))
-        schema = folded.schema.jsonValue()
-        return self._log.commit(base, segments=[*kept, segment], batch_id=batch_id, schema=schema)

@@ -15,8 +15,9 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A local session that, like a cluster, tries a failed task again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn768m")

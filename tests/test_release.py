@@ -2,15 +2,20 @@
 
 import hashlib
 import json
+import time
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from panelweave import cli
+from panelweave.plans.manifest import ReleaseInfo
 from panelweave.plans.release import current_release, write_release
 from panelweave.queries import checks, releases
 from panelweave.queries.sql import statement
+from panelweave.sources import annotated
 from panelweave.sources.annotated import write_annotated
 from panelweave.sources.sheets import scan_codebook
 from tests.support import assert_matches, assert_rows, run_sql, stated
@@ -28,7 +33,8 @@ def digest_by_hand(release):
 @pytest.fixture(scope="module")
 def published(spark, sample, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("release"))
-    summary = releases.release_manifest(spark, sample, output=output, version="2.1").first()
+    info = ReleaseInfo("2.1", created_at=datetime(2026, 5, 1, tzinfo=UTC))
+    summary = releases.release_manifest(spark, sample, output=output, info=info).first()
     return current_release(spark, output), summary
 
 
@@ -55,7 +61,7 @@ def test_the_manifest_agrees_with_the_files(published, sample):
     release, summary = published
     panel, files = stated(sample, "release_from_files"), stated(sample, "file_checksums")
     duplicated = panel[panel.duplicated(["wave", "survey_year", "individual_id"], keep=False)]
-    assert summary.version == "2.1"
+    assert (summary.version, summary.release_date) == ("2.1", date(2026, 5, 1))
     assert summary.panel_waves.startswith("06070809 (2006–2009) | 08091011 (2008–2011) | ")
     assert summary.n_rows == len(panel)
     assert summary.n_files_hashed == files.n_bytes.count()
@@ -121,6 +127,19 @@ def test_a_release_is_replaced_only_by_one_that_was_finished(spark, tmp_path):
     assert current_release(spark, output).table().count() == 5
 
 
+def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tmp_path, monkeypatch):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            time.sleep(1)
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(annotated, "_ROW_GROUP_BYTES", 1)
+    rows = spark.range(0, 200_000, numPartitions=2).mapInArrow(die_once, "id long")
+    assert write_annotated(rows, str(tmp_path / "out"), {}) == 200_000
+    assert sorted(pq.read_table(tmp_path / "out")["id"].to_pylist()) == list(range(200_000))
+
+
 def test_annotated_files_never_go_into_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_annotated(spark.range(1), str(tmp_path), {})

@@ -94,7 +94,7 @@ def test_flags_can_be_derived_from_the_rows_alone(panel):
 def test_sample_sizes(panel):
     assert_rows(sizes.panel_length_pivot(panel), [(OLD, 2, None, None, 2, 5), (NEW, 1, 1, 1, 3, 5)])
     assert_rows(
-        sizes.cumulative_sample_sizes(panel),
+        sizes.cumulative_sample_sizes(sizes.people_by_length(panel)),
         [(OLD, 2, 2), (OLD, 3, 0), (OLD, 4, 0), (NEW, 2, 3), (NEW, 3, 2), (NEW, 4, 1)],
     )
 
