@@ -22,9 +22,12 @@ def overlap_conflicts(roster: DataFrame, spec: PanelSpec) -> DataFrame:
     codes = {"household_id": spec.household}
     codes |= {name: spec.measures[name] for name in ("age", "birth_year", "sex")}
     pairs = ", ".join(f"'{code}', string({name})" for name, code in codes.items())
+    same_year = "OVER (PARTITION BY individual_id, survey_year)"
+    disputed = " OR ".join(f"min({name}) {same_year} < max({name}) {same_year}" for name in codes)
     return (
         mask_incomparable(roster, "age", spec.banded_age_waves)
-        .repartition("individual_id", "survey_year")
+        .selectExpr("*", f"{disputed} AS disputed")
+        .where("disputed")
         .selectExpr(*PERSON_YEAR, f"stack({len(codes)}, {pairs}) AS (variable_code, value)")
         .where("value IS NOT NULL")
         .groupBy("individual_id", "survey_year", "variable_code")

@@ -62,36 +62,40 @@ class FileLayout:
 
 
 def parse_lines(
-    lines: DataFrame, layouts: Sequence[FileLayout], role: Role, spec: PanelSpec
+    lines: DataFrame,
+    layouts: Sequence[FileLayout],
+    role: Role,
+    spec: PanelSpec,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Type the non-empty lines of a role's files and pool them by column name.
 
     ``lines`` has ``file_id``, ``line_text`` and perhaps ``line_id``, which becomes ``record_id``.
     The result has the wave, every variable of any file, and ``rejection``, which is null on a line
     that can be loaded. Read it with :func:`accepted_rows` and :func:`rejected_lines`.
+    A sound line that lacks one of the ``required`` key variables is rejected as ``no_key``.
     """
     names = _column_names(layouts, role, spec)
-    types = [spec.type_of(name) for name in names.values()]
+    codes = list(names.values())
     values = (
-        f"{cells.typed(_cell(index), data_type, spec.missing_tokens)} AS value_{index}"
-        for index, data_type in enumerate(types)
+        f"{cells.typed(_cell(index), spec.type_of(code), spec.missing_tokens)} AS value_{index}"
+        for index, code in enumerate(codes)
     )
-    reason = f"""CASE WHEN {_BROKEN} THEN 'broken_quoting' WHEN {_TOO_LONG} THEN 'too_many_fields'
-        END AS split_fault"""
-    rejection = """CASE
-        WHEN split_fault IS NOT NULL
-        THEN struct(split_fault AS reason, string(NULL) AS variable_code, line_text)
-        WHEN bad_variable IS NOT NULL
-        THEN struct('bad_cell' AS reason, bad_variable AS variable_code, line_text)
+    split_fault = f"CASE WHEN {_BROKEN} THEN 'broken_quoting' WHEN {_TOO_LONG} THEN 'too_many_fields' END"
+    keyless = " OR ".join(["false", *(f"value_{codes.index(code)} IS NULL" for code in required)])
+    rejection = f"""CASE
+        WHEN split_fault IS NOT NULL THEN {_rejection("split_fault")}
+        WHEN bad_variable IS NOT NULL THEN {_rejection("'bad_cell'", "bad_variable")}
+        WHEN {keyless} THEN {_rejection("'no_key'")}
     END"""
     return (
         _split(lines, layouts, list(names))
         .selectExpr("*", *values)
-        .selectExpr("*", reason, f"{_leftmost_bad(list(names.values()), spec)} AS bad_variable")
+        .selectExpr("*", f"{split_fault} AS split_fault", f"{_leftmost_bad(codes, spec)} AS bad_variable")
         .selectExpr(
             *(["line_id AS record_id"] if "line_id" in lines.columns else []),
             "wave",
-            *(f"value_{index} AS {identifier(name)}" for index, name in enumerate(names.values())),
+            *(f"value_{index} AS {identifier(name)}" for index, name in enumerate(codes)),
             f"{computed_once(rejection)} AS rejection",
         )
     )
@@ -137,6 +141,10 @@ def _cell(index: int) -> str:
     return f"get(pieces, positions[{index}])"
 
 
+def _rejection(reason: str, variable: str = "string(NULL)") -> str:
+    return f"struct({reason} AS reason, {variable} AS variable_code, line_text)"
+
+
 def _leftmost_bad(codes: Sequence[str], spec: PanelSpec) -> str:
     """The code of the line's first cell that holds something although its typed value is null."""
     bad_positions = ", ".join(

@@ -6,19 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from panelweave.functions.sql import all_present, exprs, identifier
+from panelweave.functions.sql import all_present
 from panelweave.operators.columns import ids_first
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One whole row per key, nulls included: the one with the highest ``order``.
 
-    Rows of a key that tie in ``order`` must be copies. This is an aggregation rather than a ranking
-    window, so a key with very many rows shrinks before the shuffle and unused columns are not read.
+    Rows of a key that tie in ``order`` must be copies. Spark keeps only each task's first row of a
+    key before the shuffle, so a key with very many rows does not gather in one task.
     """
-    others = [identifier(name) for name in rows.columns if name not in key]
-    latest = exprs(*(f"max_by({name}, {order}) AS {name}" for name in others))
-    return rows.groupBy(*ids_first(key)).agg(*latest).selectExpr(*key, *others)
+    place = f"row_number() OVER (PARTITION BY {', '.join(ids_first(key))} ORDER BY {order} DESC)"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
 def current_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from panelweave.functions.sql import all_present
 from panelweave.operators.columns import align_keys, pool
 from panelweave.operators.lines import accepted_rows, rejected_lines
 from panelweave.operators.records import current_records
@@ -25,7 +24,8 @@ def preview_reissue(stored: Roles, delivery: TableDelivery, spec: PanelSpec) ->
     def changes(role: Role) -> DataFrame:
         sides = stored[role], align_keys(reissued[role], role, spec)
         before, after = (current_records(rows, role.record_key) for rows in sides)
-        return cell_changes(before, after, role.record_key)
+        counts = cell_changes(before, after, role.record_key)
+        return counts.replace("household_id", spec.household, "variable_code")
 
     return pool(changes(role).selectExpr(f"'{role.value}' AS file_role", "*") for role in stored)
 
@@ -44,14 +44,9 @@ def apply_reissue(
     ``action`` tells what this reissue did to it, judged by the ``compared`` columns. Lines that are
     rejected or lack a key go to a new table at ``quarantine_path``.
     """
-    parsed = delivery.parse(role, spec)
+    key_codes = [code for code, name in spec.key_names(role).items() if name in role.record_key]
+    parsed = delivery.parse(role, spec, required=key_codes)
     with cached(parsed):
-        accepted = align_keys(accepted_rows(parsed), role, spec)
-        keyless = accepted.where(f"NOT {all_present(role.record_key)}").selectExpr(
-            "record_id AS line_id", "wave", f"'{role.value}' AS file_role", "'no_key' AS reason"
-        )
-        texts = delivery.lines(role).select("line_id", "line_text")
-        set_aside = pool([rejected_lines(parsed, role), keyless.join(texts, "line_id")])
-        write_table(set_aside, quarantine_path)
-        incoming = current_records(accepted, role.record_key)
+        write_table(rejected_lines(parsed, role), quarantine_path)
+        incoming = current_records(align_keys(accepted_rows(parsed), role, spec), role.record_key)
         table.replace(upsert(table.read().drop("action"), incoming, role.record_key, compared))

@@ -7,7 +7,7 @@ streamed through one task, in constant memory and whatever its size.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelweave.runtime import local_table
 from panelweave.sources.arrow_files import resolve
 from panelweave.sources.delivery import FileDelivery
-from panelweave.sources.storage import Storage
+from panelweave.sources.storage import literal_path
 
 NOT_FOUND = "file-not-found"
 
@@ -30,17 +30,20 @@ def file_checksums(delivery: FileDelivery) -> DataFrame:
         ((f.wave, f.role.value, f.folder, f.name, f.separator) for f in delivery.expected),
         "wave string, file_role string, folder string, file_name string, field_sep string",
     )
-    parts = {delivery.expected[file_id].name: paths for file_id, paths in delivery.parts.items()}
-    return expected.join(_hash_files(spark, parts), "file_name", "left").selectExpr(
+    found = local_table(
+        spark,
+        ((delivery.expected[file_id].name, paths) for file_id, paths in delivery.parts.items()),
+        "file_name string, parts array<string>",
+    )
+    return expected.join(_hashed(found), "file_name", "left").selectExpr(
         *expected.columns, f"coalesce(sha256, '{NOT_FOUND}') AS sha256", "n_bytes"
     )
 
 
 def folder_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``sha256`` and ``n_bytes`` of each data file in a table's folder."""
-    storage = Storage(spark, folder)
-    qualified = storage.qualified(folder)
-    return _hash_files(spark, {name: [f"{qualified}/{name}"] for name in storage.names(folder)})
+    listing = spark.read.format("binaryFile").load(literal_path(folder))
+    return _hashed(listing.selectExpr("substring_index(path, '/', -1) AS file_name", "array(path) AS parts"))
 
 
 def output_checksum(checksums: DataFrame) -> DataFrame:
@@ -66,8 +69,7 @@ def compare_checksums(recorded: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _hash_files(spark: SparkSession, parts: Mapping[str, Sequence[str]]) -> DataFrame:
-    files = local_table(spark, parts.items(), "file_name string, parts array<string>")
+def _hashed(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_hash_batches, "file_name string, sha256 string, n_bytes long")
 
 

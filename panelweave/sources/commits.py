@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Any
@@ -47,11 +48,17 @@ class CommitLog:
         return [self.path(folder) for folder in folders]
 
     def latest(self) -> Commit:
-        """The state in force."""
-        names = self._storage.names(f"{self.root}/_commits")
-        if not names:
+        """The state in force. Numbers have no gaps, so the last is found without a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._storage.exists(self._record(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=is_free)
+        if not number:
             return Commit()
-        number = int(names[-1].removesuffix(".json"))
         return Commit(number, json.loads(self._storage.read_text(self._record(number))))
 
     def commit(self, base: Commit, **changes: Any) -> Commit:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +19,7 @@ from panelweave.sources.storage import Storage, literal_path
 from panelweave.spec import PanelSpec, Role
 
 # A file with more lines than this is laid out in parts, by several tasks.
-MAX_LINES_UNSPLIT = 5_000_000
+MAX_LINES_UNSPLIT = 500_000
 
 _COPIES_PER_ROW = 100_000
 _HEADERS = "file_id long, wave string, file_role string, field_sep string, header_line string"
@@ -89,9 +89,9 @@ class Delivery(ABC):
         came = {(file.wave, file.role) for files in self.layouts.values() for file in files}
         return [file for file in self.expected if (file.wave, file.role) not in came]
 
-    def parse(self, role: Role, spec: PanelSpec) -> DataFrame:
+    def parse(self, role: Role, spec: PanelSpec, required: Sequence[str] = ()) -> DataFrame:
         """All of a role's lines, typed or rejected."""
-        return parse_lines(self.lines(role), self.layouts[role], role, spec)
+        return parse_lines(self.lines(role), self.layouts[role], role, spec, required)
 
 
 class FileDelivery(Delivery):

@@ -12,6 +12,7 @@ from panelweave.operators.columns import type_role
 from panelweave.operators.joins import join_on
 from panelweave.operators.people import row_panel_length
 from panelweave.operators.records import latest_per_key
+from panelweave.runtime import broadcast_if_small
 from panelweave.spec import MEMBER_YEAR, PERSON_YEAR, PanelSpec, Role
 from panelweave.streaming.job import StreamJob, first_sightings
 from panelweave.streaming.tables import BatchTable
@@ -140,7 +141,7 @@ class DailyQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec, catalog: DataFrame):
         super().__init__(spark, folder, spec)
-        self._releases = catalog.select("wave", "released_at")
+        self._releases = broadcast_if_small(catalog.select("wave", "released_at"))
         add_up = _summed_by("wave", "sent_date")
         self.days = BatchTable(spark, f"{folder}/days", add_up, max_segments=1)
 

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
+# Hundreds of tiny jobs gain nothing from the optimising compiler, which would take half of the CPU.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn768m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -20,7 +23,7 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn768m")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")

@@ -30,8 +30,12 @@ def stated(tables: Path | str, name: str) -> pd.DataFrame:
 
 
 def assert_matches(frame: DataFrame, expected: pa.Table) -> None:
+    """A frame has the columns, types and bag of rows of a table."""
+    assert_same_table(frame.toArrow(), expected)
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and bag of rows."""
-    actual = frame.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     _assert_same_bag(_tuples(actual), _tuples(expected))
 

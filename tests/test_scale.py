@@ -99,6 +99,11 @@ def test_adaptive_execution_splits_a_collective_household(spark, capsys):
             assert "skew=true" in plan_of(frame, capsys)
 
 
+def test_copies_of_a_record_shrink_before_the_shuffle(spark, sample, capsys):
+    plan = plan_of(Warehouse(spark, sample).current(Role.PERSON_ROSTER), capsys)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
+
+
 def test_counting_people_reads_only_keys_and_weights(spark, sample, capsys):
     with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(checks.cumulative_sample_sizes(spark, sample), capsys)
