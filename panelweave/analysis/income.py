@@ -6,8 +6,6 @@ each with its members' summed weight, and a very large household is one row like
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from panelweave.analysis.histories import in_year
@@ -66,18 +64,18 @@ def income_deciles(distribution: DataFrame) -> DataFrame:
     )
 
 
-def poverty_lines(distribution: DataFrame, groups: Sequence[str] = WAVE_YEAR) -> DataFrame:
-    """The poverty line of each group of a stored distribution."""
-    medians = weighted_quantiles(distribution, groups, "income", "weight", {"median": 0.5})
-    return broadcast_if_small(medians.selectExpr(*groups, f"{POVERTY_SHARE}D * median poverty_line"))
+def poverty_lines(distribution: DataFrame) -> DataFrame:
+    """The poverty line of each wave and year of a stored distribution."""
+    medians = weighted_quantiles(distribution, WAVE_YEAR, "income", "weight", {"median": 0.5})
+    return broadcast_if_small(medians.selectExpr(*WAVE_YEAR, f"{POVERTY_SHARE}D * median AS poverty_line"))
 
 
-def poverty_rates(distribution: DataFrame, groups: Sequence[str] = WAVE_YEAR) -> DataFrame:
-    """Per group, the poverty line, the weighted percent below it and their mean shortfall."""
+def poverty_rates(distribution: DataFrame) -> DataFrame:
+    """Per wave and year, the poverty line, the weighted percent below it and their mean shortfall."""
     return (
-        join_on(distribution, poverty_lines(distribution, groups), groups)
+        join_on(distribution, poverty_lines(distribution), WAVE_YEAR)
         .selectExpr("*", "IF(income < poverty_line, weight, 0) AS poor_weight")
-        .groupBy(*groups)
+        .groupBy(*WAVE_YEAR)
         .agg(
             *exprs(
                 "sum(n_people) AS n_people",

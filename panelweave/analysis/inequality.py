@@ -1,95 +1,49 @@
-"""The Gini coefficient, and bootstrap intervals for it and for the poverty rate."""
+"""The weighted Gini coefficient, which sums the income gaps of all pairs, without forming a pair.
+
+In income order, the gaps between a row and all rows before it follow from two running sums. The same
+holds between a slice of rows and all slices before it, so no task sorts more than a slice.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelweave.analysis.income import WAVE_YEAR
+from panelweave.functions.sql import exprs
 
-from panelweave.analysis.income import WAVE_YEAR, poverty_rates
-from panelweave.functions.sql import computed_once, exprs
-from panelweave.runtime import checkpointed, shuffle_partitions
+_SUMS = [f"sum({name}) AS {name}" for name in ("n_people", "weight", "amount", "gaps")]
 
-REPLICATES = 200
 
-# Cumulative probabilities of the Poisson distribution with mean 1, as far as 53 bits tell them apart.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
+def in_income_ranges(distribution: DataFrame) -> DataFrame:
+    """Spread households evenly over partitions in the order of wave, year and income."""
+    return distribution.repartitionByRange(*WAVE_YEAR, "income", "household_id")
 
 
 def income_gini(distribution: DataFrame) -> DataFrame:
     """People, weighted mean income and Gini coefficient of each wave and year."""
-    return _gini(_income_slices(distribution), WAVE_YEAR)
-
-
-def bootstrap_poverty_intervals(
-    distribution: DataFrame, replicates: int = REPLICATES, level: float = 0.95, seed: int = 42
-) -> DataFrame:
-    """Percentile intervals and standard errors for the poverty line, poverty rate and Gini.
-
-    This is a Poisson bootstrap of households. In each replicate a household's weight is multiplied
-    by a count that depends only on its id, so it is drawn with all its members and years, and a
-    retried task draws the same. The line is estimated anew in every replicate. Replicates are
-    unfolded after the households have been shuffled, and are never stored.
-
-    Returns one row per wave, year and ``statistic``, with the ``estimate`` from the sample itself.
-    """
-    partitions = shuffle_partitions(distribution.sparkSession)
-    slices = checkpointed(_income_slices(distribution, partitions))
-    groups = ["replicate", *WAVE_YEAR]
-    poverty = poverty_rates(_resampled(slices, replicates, seed), groups)
-    gathered = slices.repartition(partitions, *WAVE_YEAR, "slice")
-    gini = _gini(_resampled(gathered, replicates, seed), groups).select(*groups, "gini")
-    tail = (1 - level) / 2
-    return (
-        poverty.join(gini, groups)
-        .selectExpr(
-            *groups,
-            """stack(3, 'poverty_line', poverty_line, 'pct_poor', pct_poor, 'gini', gini)
-               AS (statistic, value)""",
-        )
-        .selectExpr("*", "CASE WHEN replicate > 0 THEN value END AS drawn")
-        .groupBy(*WAVE_YEAR, "statistic")
-        .agg(
-            *exprs(
-                "max(CASE WHEN replicate = 0 THEN value END) AS estimate",
-                "stddev(drawn) AS standard_error",
-                f"percentile(drawn, {tail!r}D) AS lower_bound",
-                f"percentile(drawn, {1 - tail!r}D) AS upper_bound",
-                "int(count(drawn)) AS n_replicates",
-            )
-        )
+    parts = [*WAVE_YEAR, "slice"]
+    slices = (
+        in_income_ranges(distribution)
+        .selectExpr("*", "spark_partition_id() AS slice", "weight * income AS amount")
+        .selectExpr("*", f"{_gaps_to_earlier(parts, 'income')} AS gaps")
+        .groupBy(*parts)
+        .agg(*exprs(*_SUMS))
     )
+    return gini_of_slices(slices, WAVE_YEAR)
 
 
-def _income_slices(distribution: DataFrame, *partitions: int) -> DataFrame:
-    """Add ``slice``, which numbers equally large runs of rows in the order of their incomes."""
-    ranged = distribution.repartitionByRange(*partitions, *WAVE_YEAR, "income", "household_id")
-    return ranged.selectExpr("*", "spark_partition_id() AS slice")
-
-
-def _gini(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Sum the weighted income gaps of all pairs without forming one.
+def gini_of_slices(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Combine each group's slices, numbered in income order, into its mean income and Gini.
 
-    In income order, the gaps between a row and all rows before it follow from two running sums.
-    The same holds between a slice and all slices before it, so no task sorts more than a slice.
+    A slice has ``n_people``, ``weight``, ``amount`` (weight times income) and its own pairs' ``gaps``.
     """
-
-    def gaps_to_earlier(within: Sequence[str], order: str) -> str:
-        so_far = f"OVER (PARTITION BY {', '.join(within)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-        return f"amount * sum(weight) {so_far} - weight * sum(amount) {so_far}"
-
-    sums = exprs(*(f"sum({name}) AS {name}" for name in ("n_people", "weight", "amount", "gaps")))
-    parts = [*groups, "slice"]
     return (
-        slices.selectExpr(*parts, "income", "n_people", "weight", "weight * income AS amount")
-        .selectExpr("*", f"{gaps_to_earlier(parts, 'income')} AS gaps")
-        .groupBy(*parts)
-        .agg(*sums)
-        .withColumn("gaps", *exprs(f"gaps + ({gaps_to_earlier(groups, 'slice')})"))
+        slices.withColumn("gaps", F.expr(f"gaps + ({_gaps_to_earlier(groups, 'slice')})"))
         .groupBy(*groups)
-        .agg(*sums)
+        .agg(*exprs(*_SUMS))
         .selectExpr(
             *groups,
             "n_people",
@@ -99,13 +53,6 @@ def _gini(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _resampled(households: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """Each household in each replicate that draws it. Replicate 0 is the sample itself."""
-    chance = f"shiftrightunsigned(xxhash64(household_id, replicate, {seed:d}), 11) / {2**53}"
-    draws = " + ".join(f"int(chance >= {bound!r}D)" for bound in _POISSON_CDF)
-    return (
-        households.selectExpr("*", f"explode(sequence(0, {replicates:d})) AS replicate")
-        .selectExpr("*", f"{computed_once(chance)} AS chance")
-        .where(f"replicate = 0 OR chance >= {_POISSON_CDF[0]!r}D")
-        .withColumn("weight", *exprs(f"weight * IF(replicate = 0, 1, {draws})"))
-    )
+def _gaps_to_earlier(within: Sequence[str], order: str) -> str:
+    so_far = f"OVER (PARTITION BY {', '.join(within)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return f"amount * sum(weight) {so_far} - weight * sum(amount) {so_far}"

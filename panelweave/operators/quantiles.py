@@ -24,7 +24,7 @@ _SLICE_OF_RANGE = "floor(try_divide(value - low, high - low) * 4096)"
 _SUMMARY = ("sum(weight) AS weight", "count(*) AS n", "min(value) AS low", "max(value) AS high")
 
 # A running weight that meets a rank exactly may fall short of it by floating-point error.
-_SUM_ERROR = 1e-12
+SUM_ERROR = 1e-12
 
 
 def weighted_quantiles(
@@ -40,7 +40,7 @@ def weighted_quantiles(
     The result has one column per key of ``shares``. Weights must be positive. ``rows`` is read
     at least twice, so it should be a stored table.
     """
-    ranks = {name: f"total * {share * (1 - _SUM_ERROR)!r}D" for name, share in shares.items()}
+    ranks = {name: f"total * {share * (1 - SUM_ERROR)!r}D" for name, share in shares.items()}
     return _values_at_ranks(rows, groups, value, weight, ranks, max_sorted_rows)
 
 
@@ -60,6 +60,17 @@ def exact_median(
     return middle.selectExpr(*groups, f"lower / 2 + upper / 2 AS {name}")
 
 
+def running_weights(parts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Add the weight ``before`` and ``through`` each part of a group, and the group's ``total``."""
+    window = f"PARTITION BY {', '.join(groups)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
+    return parts.selectExpr(
+        "*",
+        f"coalesce(sum(weight) OVER ({window} AND 1 PRECEDING), 0) AS before",
+        f"sum(weight) OVER ({window} AND CURRENT ROW) AS through",
+        f"sum(weight) OVER ({window} AND UNBOUNDED FOLLOWING) AS total",
+    )
+
+
 def _values_at_ranks(
     rows: DataFrame,
     groups: Sequence[str],
@@ -87,16 +98,6 @@ def _values_at_ranks(
     return ranges.groupBy(*groups).agg(*exprs(*columns))
 
 
-def _running_weights(parts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
-    window = f"PARTITION BY {', '.join(groups)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
-    return parts.selectExpr(
-        "*",
-        f"coalesce(sum(weight) OVER ({window} AND 1 PRECEDING), 0) AS before",
-        f"sum(weight) OVER ({window} AND CURRENT ROW) AS through",
-        f"sum(weight) OVER ({window} AND UNBOUNDED FOLLOWING) AS total",
-    )
-
-
 def _holding_rank(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Keep the part in which each rank falls, and count the rank from that part's start."""
     return parts.where("before < least(rank, total) AND least(rank, total) <= through").selectExpr(
@@ -107,7 +108,7 @@ def _holding_rank(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _bins_holding(points: DataFrame, groups: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     histogram = points.groupBy(*groups, "bin").agg(*exprs(*_SUMMARY))
     targets = ", ".join(f"'{name}', {rank}" for name, rank in ranks.items())
-    wanted = _running_weights(histogram, groups, "bin").selectExpr(
+    wanted = running_weights(histogram, groups, "bin").selectExpr(
         "*", f"stack({len(ranks)}, {targets}) AS (target, rank)"
     )
     return _holding_rank(wanted, groups)
@@ -119,4 +120,4 @@ def _narrow(inside: DataFrame, groups: Sequence[str], part: str) -> DataFrame:
         .groupBy(*groups, "target", "bin", "rank", "part")
         .agg(*exprs(*_SUMMARY))
     )
-    return _holding_rank(_running_weights(parts, [*groups, "target"], "part"), groups)
+    return _holding_rank(running_weights(parts, [*groups, "target"], "part"), groups)

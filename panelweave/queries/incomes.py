@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelweave.analysis import exclusion, income, income_quality, inequality
+from panelweave.analysis import bootstrap, exclusion, income, income_quality, inequality
 from panelweave.runtime import checkpointed
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import PERSON_YEAR, Role
@@ -45,7 +45,7 @@ def income_gini(spark: SparkSession, tables: str) -> DataFrame:
 
 def bootstrap_poverty_intervals(spark: SparkSession, tables: str) -> DataFrame:
     """Give 95 percent intervals for poverty line, poverty rate and Gini by resampling households."""
-    return inequality.bootstrap_poverty_intervals(_distribution(spark, tables))
+    return bootstrap.bootstrap_poverty_intervals(_distribution(spark, tables))
 
 
 def persistent_poverty(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelweave.analysis.inequality import bootstrap_poverty_intervals
+from panelweave.analysis.bootstrap import bootstrap_poverty_intervals
 from panelweave.queries import incomes
 from tests.support import assert_rows, stated
 
@@ -31,7 +31,7 @@ def test_estimates_are_those_of_the_sample_itself(spark, tables):
     assert found.where("lower_bound > upper_bound OR n_replicates > 200").isEmpty()
 
 
-def test_intervals_agree_with_a_classical_bootstrap_and_ignore_row_order(spark):
+def test_intervals_agree_with_a_classical_bootstrap_however_rows_are_split(spark):
     random, size = np.random.default_rng(1), 400
     income, weight = random.lognormal(10, 0.7, size), random.uniform(1, 5, size)
     households = pd.DataFrame({"household_id": map(str, range(size)), "income": income, "weight": weight})
@@ -48,4 +48,4 @@ def test_intervals_agree_with_a_classical_bootstrap_and_ignore_row_order(spark):
         assert row.standard_error == pytest.approx(values.std(), rel=0.15)
         bounds = values.quantile([0.025, 0.975]).tolist()
         assert [row.lower_bound, row.upper_bound] == pytest.approx(bounds, abs=values.std() / 2)
-    assert_rows(bootstrap_poverty_intervals(frame.repartition(3), replicates=600), found)
+    assert_rows(bootstrap_poverty_intervals(frame.repartition(3), replicates=600, slice_rows=7), found)
