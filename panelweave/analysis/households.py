@@ -106,7 +106,7 @@ def household_lineages(roster_rows: DataFrame) -> DataFrame:
         .selectExpr("household_id", "at_home", "coalesce(component, household_id) AS component")
     )
     lineages = households.groupBy("component").agg(
-        *exprs("min(household_id) AS lineage_id", "count(*) AS n_households", "sum(at_home) n_people")
+        *exprs("min(household_id) AS lineage_id", "count(*) AS n_households", "sum(at_home) AS n_people")
     )
     return join_on(households, lineages, ["component"]).drop("at_home", "component")
 

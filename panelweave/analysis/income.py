@@ -81,7 +81,7 @@ def poverty_rates(distribution: DataFrame) -> DataFrame:
                 "sum(n_people) AS n_people",
                 "max(poverty_line) AS poverty_line",
                 "100 * sum(poor_weight) / sum(weight) AS pct_poor",
-                "try_divide(sum(poor_weight * (poverty_line - income)), sum(poor_weight)) mean_gap",
+                "try_divide(sum(poor_weight * (poverty_line - income)), sum(poor_weight)) AS mean_gap",
             )
         )
     )

@@ -76,7 +76,7 @@ def mean_income_standard_errors(roster: DataFrame, person_survey: DataFrame) ->
         sampled.select(*PERSON_YEAR, "household_id", "weight")
         .join(answers.select(*PERSON_YEAR, "personal_income"), list(PERSON_YEAR))
         .groupBy(*HOUSEHOLD_YEAR)
-        .agg(*exprs("count(*) AS n", "sum(weight) AS weight", "sum(weight * personal_income) amount"))
+        .agg(*exprs("count(*) AS n", "sum(weight) AS weight", "sum(weight * personal_income) AS amount"))
     )
     means = households.groupBy(*WAVE_YEAR).agg(*exprs("sum(amount) / sum(weight) AS mean_income"))
     squares = "sum(pow(amount - mean_income * weight, 2))"
@@ -88,7 +88,7 @@ def mean_income_standard_errors(roster: DataFrame, person_survey: DataFrame) ->
                 "sum(n) AS n_people",
                 "count(*) AS n_households",
                 "max(mean_income) AS mean_income",
-                f"sqrt(try_divide(count(*), count(*) - 1) * {squares}) / sum(weight) standard_error",
+                f"sqrt(try_divide(count(*), count(*) - 1) * {squares}) / sum(weight) AS standard_error",
             )
         )
     )

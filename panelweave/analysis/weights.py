@@ -51,7 +51,7 @@ def weight_diagnostics(roster: DataFrame) -> DataFrame:
         "median_weight",
         "max_weight",
         "n_positive * squares / total_weight / total_weight AS design_effect",
-        "total_weight / lag(total_weight) OVER (PARTITION BY panel_length ORDER BY wave) total_ratio",
+        "total_weight / lag(total_weight) OVER (PARTITION BY panel_length ORDER BY wave) AS total_ratio",
     )
 
 

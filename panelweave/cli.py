@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("--output", required=True, help="folder to publish to")
     release.add_argument("--version", required=True)
     release.add_argument("--previous-version", default="")
-    release.add_argument("--codebook", required=True, help="folder with the codebook's two sheets")
+    release.add_argument("--codebook", required=True, help="workbook, or folder with its two sheets")
     release.add_argument("--catalog", required=True, help="sheet that lists the waves")
     release.add_argument("--published", help="sheet of the agency's sample sizes")
     release.add_argument("--questionnaire", choices=PRESETS, default="core")

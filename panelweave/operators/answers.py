@@ -29,7 +29,7 @@ def answer_counts(raw_roles: Roles, spec: PanelSpec) -> DataFrame:
     return (
         spellings.groupBy(*groups, "cell")
         .count()
-        .groupBy(*groups, *exprs(f"{cells.typed('cell', 'tinyint', spec.missing_tokens)} answer"))
+        .groupBy(*groups, *exprs(f"{cells.typed('cell', 'tinyint', spec.missing_tokens)} AS answer"))
         .agg(*exprs("sum(count) AS n_cells"))
     )
 
@@ -52,7 +52,7 @@ def labelled_frequencies(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
             "variable_name",
             "value_labels[string(answer)] AS value_label",
             "n_cells",
-            "100 * n_cells / sum(n_cells) OVER (PARTITION BY table_name, variable_code, wave) pct",
+            "100 * n_cells / sum(n_cells) OVER (PARTITION BY table_name, variable_code, wave) AS pct",
         )
     )
 

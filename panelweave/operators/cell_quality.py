@@ -26,7 +26,7 @@ def missing_token_profile(raw_roles: Roles, spec: PanelSpec) -> DataFrame:
             "table_name",
             "wave",
             "variable_code",
-            "CASE WHEN cell IS NULL THEN '(null)' WHEN cell = '' THEN '(empty)' ELSE cell END token",
+            "CASE WHEN cell IS NULL THEN '(null)' WHEN cell = '' THEN '(empty)' ELSE cell END AS token",
             "count AS n_cells",
         )
     )

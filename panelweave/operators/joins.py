@@ -43,7 +43,7 @@ def hot_keys(keys: Mapping[Name, DataFrame]) -> dict[Name, set[int]]:
     """
     names = list(keys)
     sample = pool(
-        table.sample(_SAMPLE_SHARE, seed=0).selectExpr(f"{side} side", f"{_hash(table.columns)} hash")
+        table.sample(_SAMPLE_SHARE, seed=0).selectExpr(f"{side} AS side", f"{_hash(table.columns)} AS hash")
         for side, table in enumerate(keys.values())
     )
     counts = sample.groupingSets([["side", "hash"], []], "side", "hash").count()

@@ -23,7 +23,7 @@ def row_panel_length(roster: DataFrame, spec: PanelSpec) -> DataFrame:
         for length, code in reversed(weights.items())
         if code in roster.columns
     ]
-    return roster.selectExpr("*", f"tinyint(coalesce({', '.join([*lengths, 'NULL'])})) row_length")
+    return roster.selectExpr("*", f"tinyint(coalesce({', '.join([*lengths, 'NULL'])})) AS row_length")
 
 
 def max_panel_length(rows: DataFrame) -> DataFrame:

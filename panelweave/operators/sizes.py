@@ -34,10 +34,14 @@ def distinct_by_wave_year(rows: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_raw_counts(pooled: DataFrame, raw: DataFrame) -> DataFrame:
-    """People per wave and year in the panel and in the raw roster. One-sided years mismatch."""
+def reconcile_raw_counts(keys: DataFrame, raw: DataFrame) -> DataFrame:
+    """People per wave and year in the panel and in the raw roster. One-sided years mismatch.
+
+    ``keys`` has one row per wave, person and year of the panel, as its key counts do.
+    """
     key = ["wave", "survey_year"]
-    in_panel = distinct_by_wave_year(pooled).selectExpr(*key, "n_people AS n_pooled")
+    dated = keys.where("survey_year IS NOT NULL")
+    in_panel = dated.groupBy(*key).agg(*exprs("count(individual_id) AS n_pooled"))
     in_roster = distinct_by_wave_year(raw).selectExpr(*key, "n_people AS n_raw")
     return in_panel.join(in_roster, key, "full").selectExpr(
         "*", "n_pooled - n_raw AS delta", "NOT (n_pooled <=> n_raw) AS mismatch"

@@ -39,7 +39,7 @@ def diff_versions(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
 
     Equal rows of both versions are counted together, so no key's rows are ever paired or gathered.
     """
-    both = pool([before.selectExpr("*", "false is_after"), after.selectExpr("*", "true is_after")])
+    both = pool([before.selectExpr("*", "false AS is_after"), after.selectExpr("*", "true AS is_after")])
     return (
         both.groupBy(*map(identifier, before.columns))
         .agg(*exprs("count_if(NOT is_after) AS old_copies", "count_if(is_after) AS new_copies"))

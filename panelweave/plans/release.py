@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from panelweave.plans import manifest
 from panelweave.plans.build import with_readable_names
 from panelweave.plans.ingest import QUARANTINE, ingest, load_report
 from panelweave.plans.manifest import CODEBOOK_FOLDER, MANIFEST_FILE, ReleaseInfo
-from panelweave.plans.validate import DEFAULT_QUALITY, QualitySpec, quality_report
+from panelweave.plans.validate import DEFAULT_QUALITY, QualitySpec, Validation, quality_report
 from panelweave.presets import CORE
 from panelweave.runtime import concurrently, local_table, temporary_folder
 from panelweave.sources.annotated import read_dataset_metadata, write_annotated
@@ -31,6 +32,7 @@ from panelweave.sources.storage import Storage, literal_path, store_table, write
 from panelweave.spec import PanelSpec, Roles
 
 PANEL = "panel"
+VALIDATION = "validation"
 DATA_CHECKSUMS = "data_checksums"
 SOURCE_CHECKSUMS = "source_checksums"
 
@@ -117,50 +119,32 @@ def publish_release(
     The panel is written once, and the checks run on those very files before anyone can see them.
     ``attachments`` are stored beside it; ``source_checksums`` among them also enters the manifest.
     """
-    spec, codebook = source.spec, source.codebook
-    panel = build_panel(source.roles, spec)
-    spark, draft = panel.sparkSession, _Draft(panel, output_folder)
-    release = draft.release
-    readable = with_readable_names(panel, codebook.values, spec)
+    panel = build_panel(source.roles, source.spec)
+    readable = with_readable_names(panel, source.codebook.values, source.spec)
+    draft = _Draft(panel, output_folder)
+    spark, release = panel.sparkSession, draft.release
 
     def write_panel() -> int:
-        described = annotate_columns(readable, variable_dictionary(codebook.variables))
-        metadata = manifest.dataset_metadata(info, source.waves)
-        return write_annotated(described, release.path(PANEL), metadata)
-
-    written = concurrently(
-        spark,
-        {
-            PANEL: write_panel,
-            CODEBOOK_FOLDER: lambda: write_codebook(codebook, f"{release.folder}/{CODEBOOK_FOLDER}"),
-            **{
-                name: lambda name=name: store_table(attachments[name], release.path(name))
-                for name in attachments
-            },
-        },
-    )
-    examined = concurrently(
-        spark,
-        {
-            "validation": lambda: quality_report(
-                release.working_panel(),
-                source.raw_roster_keys,
-                source.published_sizes,
-                spec,
-                f"{release.folder}/validation",
-                quality,
-            ),
-            DATA_CHECKSUMS: draft.record_checksums,
-        },
-    )
+        described = annotate_columns(readable, variable_dictionary(source.codebook.variables))
+        return write_annotated(described, release.path(PANEL), manifest.dataset_metadata(info, source.waves))
+
+    def validate() -> Validation:
+        controls = source.raw_roster_keys, source.published_sizes
+        folder = f"{release.folder}/{VALIDATION}"
+        return quality_report(release.working_panel(), *controls, source.spec, folder, quality)
+
+    writes = {name: partial(store_table, table, release.path(name)) for name, table in attachments.items()}
+    copy_codebook = partial(write_codebook, source.codebook, f"{release.folder}/{CODEBOOK_FOLDER}")
+    written = concurrently(spark, {PANEL: write_panel, CODEBOOK_FOLDER: copy_codebook, **writes})
+    examined = concurrently(spark, {VALIDATION: validate, DATA_CHECKSUMS: draft.record_checksums})
     draft.record_manifest(
         manifest.release_manifest(
             info,
-            spec,
+            source.spec,
             source.waves,
             column_names=dict(zip(panel.columns, readable.columns, strict=True)),
             n_rows=written[PANEL],
-            validation=examined["validation"],
+            validation=examined[VALIDATION],
             data_checksums=examined[DATA_CHECKSUMS],
             source_checksums=written.get(SOURCE_CHECKSUMS),
         )

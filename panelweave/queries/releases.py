@@ -8,7 +8,7 @@ from panelweave.operators.assemble import build_panel
 from panelweave.operators.columns import select_measures
 from panelweave.plans import release
 from panelweave.plans.manifest import ReleaseInfo, manifest_summary
-from panelweave.runtime import temporary_folder, work_folder
+from panelweave.runtime import work_folder
 from panelweave.sources import checksums
 from panelweave.sources.annotated import describe_release
 from panelweave.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def publish_release(
     )
     folder = output or work_folder(spark, "release")
     published = release.publish_release(source, info or ReleaseInfo(DEFAULT_VERSION), folder)
-    return describe_release(published.table())
+    return describe_release(spark, published.path(release.PANEL))
 
 
 def release_from_files(
@@ -73,14 +73,13 @@ def output_checksum(spark: SparkSession, tables: str, *, output: str | None = No
 def _release_delivery(
     data: Warehouse, output: str | None, info: ReleaseInfo | None
 ) -> release.Release:
-    with temporary_folder(data.spark) as files:
-        data.delivery().lay_out(files)
-        return release.release_from_files(
-            input_folder=files,
-            output_folder=output or work_folder(data.spark, "release"),
-            info=info or ReleaseInfo(DEFAULT_VERSION),
-            codebook=data.codebook(),
-            catalog=data.table("wave_catalog"),
-            published_sizes=data.table("published_sizes"),
-            spec=data.spec,
-        )
+    files = data.delivery().lay_out(work_folder(data.spark, "delivery"))
+    return release.release_from_files(
+        input_folder=files.root,
+        output_folder=output or work_folder(data.spark, "release"),
+        info=info or ReleaseInfo(DEFAULT_VERSION),
+        codebook=data.codebook(),
+        catalog=data.table("wave_catalog"),
+        published_sizes=data.table("published_sizes"),
+        spec=data.spec,
+    )

@@ -66,7 +66,8 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
     with recommended_settings(frame.sparkSession):
-        return frame.checkpoint()
+        # Naming the columns anew lets Spark tell them from their origins when the two are joined.
+        return frame.toDF(*frame.columns).checkpoint()
 
 
 @contextmanager

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from panelweave.functions.sql import identifier
+from panelweave.functions.sql import exprs
 from panelweave.operators.codebook import METADATA_KEY
 from panelweave.runtime import local_table
 from panelweave.settings import recommended_settings
 from panelweave.sources.arrow_files import resolve
-from panelweave.sources.storage import Storage
+from panelweave.sources.storage import Storage, data_files, literal_path
 
 _SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -59,19 +59,24 @@ def read_dataset_metadata(spark: SparkSession, folder: str) -> dict[str, str]:
     return {key: value for key, value in pairs.items() if key != _SPARK_SCHEMA_KEY}
 
 
-def describe_release(stored: DataFrame) -> DataFrame:
-    """A data dictionary of a table as read back: each column's type, description and nulls."""
+def describe_release(spark: SparkSession, folder: str) -> DataFrame:
+    """A data dictionary of a written flat table: each column's type, description, rows and nulls.
+
+    All of it is in the files' footers, so the data itself is not read.
+    """
     columns = local_table(
-        stored.sparkSession,
+        spark,
         (
             (position, field.name, field.dataType.simpleString(), field.metadata.get(METADATA_KEY))
-            for position, field in enumerate(stored.schema)
+            for position, field in enumerate(spark.read.parquet(literal_path(folder)).schema)
         ),
-        "position int, column_name string, data_type string, description string",
+        "position long, column_name string, data_type string, description string",
     ).selectExpr("*", f"from_json(description, '{_ENTRY}') AS entry")
-    filled = ", ".join(f"count({identifier(name)})" for name in stored.columns)
-    counts = stored.selectExpr("count(*) AS n_rows", f"array({filled}) AS filled").selectExpr(
-        "n_rows", "posexplode(filled) AS (position, n_filled)"
+    counts = (
+        data_files(spark, folder)
+        .mapInArrow(_count_nulls, "position long, n_rows long, n_null long")
+        .groupBy("position")
+        .agg(*exprs("sum(n_rows) AS n_rows", "sum(n_null) AS n_null"))
     )
     return counts.join(columns, "position").selectExpr(
         "column_name",
@@ -81,10 +86,33 @@ def describe_release(stored: DataFrame) -> DataFrame:
         "entry.source_code",
         "coalesce(array_size(map_keys(entry.value_labels)), 0) AS n_value_labels",
         "n_rows",
-        "n_rows - n_filled AS n_null",
+        "n_null",
     )
 
 
+def _count_nulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_system, path in map(resolve, batch["path"].to_pylist()):
+            with pq.ParquetFile(path, filesystem=file_system) as file:
+                counts = [
+                    {"position": column, "n_rows": file.metadata.num_rows, "n_null": _nulls(file, column)}
+                    for column in range(file.metadata.num_columns)
+                ]
+            yield pa.RecordBatch.from_pylist(counts)
+
+
+def _nulls(file: pq.ParquetFile, column: int) -> int:
+    """A column's nulls by its statistics. A writer may leave those out; only then are values read."""
+    total = 0
+    for group in range(file.num_row_groups):
+        statistics = file.metadata.row_group(group).column(column).statistics
+        if statistics is not None and statistics.has_null_count:
+            total += statistics.null_count
+        else:
+            total += file.read_row_group(group, [file.schema_arrow.names[column]]).column(0).null_count
+    return total
+
+
 def _arrow_schema(schema: StructType, dataset_metadata: Mapping[str, str]) -> pa.Schema:
     fields = [
         pa.field(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelweave.runtime import local_table
 from panelweave.sources.arrow_files import resolve
 from panelweave.sources.delivery import FileDelivery
-from panelweave.sources.storage import literal_path
+from panelweave.sources.storage import data_files
 
 NOT_FOUND = "file-not-found"
 
@@ -42,7 +42,7 @@ def file_checksums(delivery: FileDelivery) -> DataFrame:
 
 def folder_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``sha256`` and ``n_bytes`` of each data file in a table's folder."""
-    listing = spark.read.format("binaryFile").load(literal_path(folder))
+    listing = data_files(spark, folder)
     return _hashed(listing.selectExpr("substring_index(path, '/', -1) AS file_name", "array(path) AS parts"))
 
 

@@ -12,6 +12,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ class CommitLog:
         self._storage = Storage(spark, root)
 
     def new_folder(self) -> str:
-        """A name for a data folder that no reader knows yet."""
-        return f"data/{uuid.uuid4().hex}"
+        """A name for a data folder that no reader knows yet. Such names sort by age."""
+        return f"data/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
 
     def path(self, folder: str) -> str:
         """The full path of a data folder."""
@@ -59,7 +60,7 @@ class CommitLog:
         number = bisect_left(range(1, beyond), True, key=is_free)
         if not number:
             return Commit()
-        return Commit(number, json.loads(self._storage.read_text(self._record(number))))
+        return Commit(number, json.loads(self._storage.read_bytes(self._record(number))))
 
     def commit(self, base: Commit, **changes: Any) -> Commit:
         """Put changes to ``base`` in force. Fails if another writer has already built on it."""

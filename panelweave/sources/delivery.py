@@ -146,7 +146,11 @@ class FileDelivery(Delivery):
     @cached_property
     def _header_copies(self) -> dict[int, int]:
         copies = self._scan(list(self.parts)).where("like_header").groupBy("file_id").count()
-        return dict(collect_small(copies, "the file list"))
+        counted = dict(collect_small(copies, "the file list"))
+        for file_id, parts in self.parts.items():
+            if self._scanned_header(file_id) and file_id not in counted:
+                raise OSError(f"Spark finds no header in {parts[0]}; it skips names that start with . or _")
+        return counted
 
     def _scanned_header(self, file_id: int) -> str:
         return self._first_lines[file_id].removeprefix(BYTE_ORDER_MARK)

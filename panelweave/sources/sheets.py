@@ -1,14 +1,17 @@
-"""The hand-kept tables that go with a delivery, as CSV or Parquet: codebook, catalog and figures."""
+"""The hand-kept tables that go with a delivery: codebook, catalog and figures."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from io import BytesIO
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.operators.columns import rename
-from panelweave.sources.storage import Storage, literal_path
+from panelweave.sources.storage import Storage, literal_path, write_table
 
 VALUE_SHEET = "codebook_values"
 VARIABLE_SHEET = "codebook_variables"
@@ -16,7 +19,8 @@ VARIABLE_SHEET = "codebook_variables"
 _VALUE_COLUMNS = ("variable_code", "variable_name", "wave", "value_code", "value_label")
 _VARIABLE_COLUMNS = ("variable_name", "variable_code", "variable_label", "topic", "value_labels")
 
-# Column headings of the codebook workbook, for sheets that were saved as CSV without editing.
+# Sheet titles and column headings of the codebook workbook. Sheets saved as CSV keep the headings.
+_WORKBOOK_TITLES = {VALUE_SHEET: "Value labels by wave", VARIABLE_SHEET: "Variable labels by wave"}
 _WORKBOOK_HEADINGS = {
     "Variable name": "variable_name",
     "Variable code": "variable_code",
@@ -47,23 +51,28 @@ def scan_sheet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(literal_path(path))
 
 
-def scan_codebook(spark: SparkSession, folder: str) -> Codebook:
-    """Both sheets from a folder that has them as ``codebook_values`` and ``codebook_variables``."""
-    storage = Storage(spark, folder)
+def scan_codebook(spark: SparkSession, path: str) -> Codebook:
+    """Both sheets, from a folder with ``codebook_values`` and ``codebook_variables`` or a workbook.
+
+    A workbook, whose name ends in ``.xlsx``, can be read only where ``openpyxl`` is installed.
+    """
+    storage = Storage(spark, path)
 
     def sheet(name: str, columns: Sequence[str]) -> DataFrame:
-        path = f"{folder}/{name}.parquet"
-        if not storage.exists(path):
-            path = f"{folder}/{name}.csv"
-        return _in_sheet_order(rename(scan_sheet(spark, path), _WORKBOOK_HEADINGS), columns)
+        if path.lower().endswith(".xlsx"):
+            cells = _workbook_sheet(spark, storage.read_bytes(path), _WORKBOOK_TITLES[name])
+        else:
+            extension = "parquet" if storage.exists(f"{path}/{name}.parquet") else "csv"
+            cells = scan_sheet(spark, f"{path}/{name}.{extension}")
+        return _in_sheet_order(rename(cells, _WORKBOOK_HEADINGS), columns)
 
     return Codebook(sheet(VALUE_SHEET, _VALUE_COLUMNS), sheet(VARIABLE_SHEET, _VARIABLE_COLUMNS))
 
 
 def write_codebook(codebook: Codebook, folder: str) -> None:
     """Store both sheets where :func:`scan_codebook` finds them again."""
-    codebook.values.write.parquet(f"{folder}/{VALUE_SHEET}.parquet")
-    codebook.variables.write.parquet(f"{folder}/{VARIABLE_SHEET}.parquet")
+    write_table(codebook.values, f"{folder}/{VALUE_SHEET}.parquet")
+    write_table(codebook.variables, f"{folder}/{VARIABLE_SHEET}.parquet")
 
 
 def scan_published_sizes(spark: SparkSession, path: str) -> DataFrame:
@@ -73,6 +82,12 @@ def scan_published_sizes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _workbook_sheet(spark: SparkSession, workbook: bytes, title: str) -> DataFrame:
+    cells = pd.read_excel(BytesIO(workbook), sheet_name=title, dtype=str).filter(_WORKBOOK_HEADINGS)
+    texts = {heading: pa.array(cells[heading], pa.string(), from_pandas=True) for heading in cells}
+    return spark.createDataFrame(pa.table({"row_no": range(1, len(cells) + 1), **texts}))
+
+
 def _in_sheet_order(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select a sheet's columns, and number its rows in file order unless it has ``row_no``."""
     if not {"variable_code", "variable_name"} <= set(sheet.columns):

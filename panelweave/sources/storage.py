@@ -23,6 +23,11 @@ def read_tables(spark: SparkSession, paths: Sequence[str], schema: StructType) -
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
+def data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The qualified ``path`` of each file of a table, in partitions of about equally many bytes."""
+    return spark.read.format("binaryFile").load(literal_path(folder)).select("path")
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a Snappy Parquet table to a path where there is nothing yet."""
     with recommended_settings(frame.sparkSession):
@@ -74,10 +79,10 @@ class Storage:
             reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
             return reader.readLine() or ""
 
-    def read_text(self, path: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         with closing(self._files.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all."""

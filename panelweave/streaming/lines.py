@@ -42,10 +42,9 @@ class LineIngest(StreamJob):
         parsed = concurrently(self.spark, {role: partial(parse, role) for role in Role})
         with cached(*parsed.values()):
             outputs = {self.tables[role]: accepted_rows(parsed[role]) for role in Role}
-            self.quarantine.merge(pool(rejected_lines(parsed[r], r) for r in Role), batch_id)
-            concurrently(
-                self.spark, {t: partial(t.merge, rows, batch_id) for t, rows in outputs.items()}
-            )
+            outputs[self.quarantine] = pool(rejected_lines(parsed[role], role) for role in Role)
+            merges = {table: partial(table.merge, rows, batch_id) for table, rows in outputs.items()}
+            concurrently(self.spark, merges)
 
     def result(self) -> DataFrame:
         """Per file: lines accepted and rejected, filled cells and distinct households."""

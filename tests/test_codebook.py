@@ -2,10 +2,12 @@
 
 import json
 
+import pandas as pd
 import pytest
 
 from panelweave.operators import codebook
 from panelweave.queries.codebooks import harmonise_value_codes
+from panelweave.sources.sheets import scan_codebook
 from tests.support import assert_rows
 from tests.tables import rows_of, write_tables
 
@@ -67,6 +69,20 @@ def test_a_column_is_described_by_name_or_else_by_the_last_added_name_of_its_cod
     assert schema["unknown"].metadata == {}
 
 
+def test_workbook_sheets_are_read_in_row_order(spark, tmp_path, monkeypatch):
+    # The workbook parser is an optional dependency, so made-up sheets stand in for its output.
+    names = {"Variable code": ["FK090", float("nan"), "FK090"], "Variable name": ["sex", "Title", "gender"]}
+    sheets = {
+        "Value labels by wave": pd.DataFrame({**names, 2024: ["a", "b", "c"]}),
+        "Variable labels by wave": pd.DataFrame({**names, "Topic": ["People", None, None]}),
+    }
+    monkeypatch.setattr(pd, "read_excel", lambda content, sheet_name, dtype: sheets[sheet_name])
+    (tmp_path / "book.xlsx").touch()
+    book = scan_codebook(spark, str(tmp_path / "book.xlsx"))
+    assert_rows(codebook.codebook_rename_map(book.values), [("FK090", "sex", 1, True)])
+    assert_rows(book.variables.select("row_no", "topic"), [(1, "People"), (2, None), (3, None)])
+
+
 def test_both_surveys_are_stored_in_the_newest_scheme(spark, tmp_path):
     old, header = "06070809", "variable_code,value_code,value_label"
     tables = write_tables(

@@ -90,6 +90,13 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
         assert_rows(rows.groupBy("hk900").count(), [("hk900", 99), ("x", 100)])
 
 
+def test_a_file_that_spark_takes_for_hidden_is_not_skipped_silently(spark, tmp_path):
+    file = ExpectedFile(WAVE, Role.HOUSEHOLD_REGISTER, "", "_", ",")
+    (tmp_path / file.name).write_text("hkimlik\n1\n")
+    with pytest.raises(OSError, match="finds no header"):
+        load_waves(FileDelivery(spark, str(tmp_path), [file]), CORE)
+
+
 def test_columns_whose_names_are_taken_are_kept_as_text(spark, tmp_path):
     lines = ["HK110,hkimlik,hk010,hk110,hk110,wave", "a,h,2024,1,b,c"]
     delivery = table_delivery(spark, tmp_path, {(WAVE, "hk"): lines})

@@ -6,6 +6,7 @@ import time
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -32,7 +33,7 @@ def digest_by_hand(release):
 
 @pytest.fixture(scope="module")
 def published(spark, sample, tmp_path_factory):
-    output = str(tmp_path_factory.mktemp("release"))
+    output = str(tmp_path_factory.mktemp("release") / "yayın [1] 100%20")
     info = ReleaseInfo("2.1", created_at=datetime(2026, 5, 1, tzinfo=UTC))
     summary = releases.release_manifest(spark, sample, output=output, info=info).first()
     return current_release(spark, output), summary
@@ -94,7 +95,7 @@ def test_codebook_and_quarantine_lie_beside_the_data(spark, published, sample):
 
 
 def test_output_checksum(spark, odd, tmp_path):
-    result = releases.output_checksum(spark, odd, output=str(tmp_path))
+    result = releases.output_checksum(spark, odd, output=tmp_path.as_uri())
     release = current_release(spark, str(tmp_path))
     sizes = [path.stat().st_size for path in data_files(release)]
     assert_rows(result, [(digest_by_hand(release), len(sizes), sum(sizes), True)])
@@ -104,6 +105,7 @@ def test_verification_names_altered_missing_and_added_files(spark, tmp_path):
     release = write_release(spark.range(0, 30, numPartitions=3), str(tmp_path))
     assert cli.main(["verify", str(tmp_path)]) == 0
     altered, renamed, intact = data_files(release)
+    # The damage is made up for the test.
     altered.write_bytes(altered.read_bytes()[::-1])
     renamed.rename(renamed.with_name("other.parquet"))
     assert dict(release.verify().select("file_name", "state").collect()) == {
@@ -140,12 +142,21 @@ def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tmp_path, monkeyp
     assert sorted(pq.read_table(tmp_path / "out")["id"].to_pylist()) == list(range(200_000))
 
 
+def test_nulls_are_counted_even_in_files_without_statistics(spark, tmp_path):
+    table = pa.table({"remark": ["x" * 10_000, None, None], "age": [1, 2, None]})
+    for with_statistics in (True, False):
+        pq.write_table(table, tmp_path / f"{with_statistics}.parquet", 2, write_statistics=with_statistics)
+    described = annotated.describe_release(spark, str(tmp_path))
+    assert_rows(described.select("column_name", "n_rows", "n_null"), [("remark", 6, 4), ("age", 6, 2)])
+
+
 def test_annotated_files_never_go_into_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_annotated(spark.range(1), str(tmp_path), {})
 
 
 def test_the_command_line_publishes_agency_files_with_csv_sheets(spark, tmp_path, capsys):
+    # This one-person delivery is made up for the test.
     files = {
         "raw/ilk dalga/Q06070809_fk.csv": "FKIMLIK;HKIMLIK;FK010;FK060_3;FK150\r\n0 1;01;2009;2;1999",
         "raw/ilk dalga/Q06070809_f.csv": "FB010;HKIMLIK;FKIMLIK;FG125\r\n2009;01;0 1;.\r\n",

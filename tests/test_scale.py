@@ -141,6 +141,11 @@ def test_jobs_leave_the_session_as_they_found_it(spark, odd):
         assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
 
 
+def test_results_do_not_depend_on_adaptive_execution_or_strict_arithmetic(spark, odd):
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}):
+        assert_matches(checks.snapshot_profile(spark, odd), run_sql(odd, statement("snapshot_profile")))
+
+
 def test_days_are_in_utc_whatever_the_session_says(spark, odd):
     zoned = {
         "spark.sql.session.timeZone": "Pacific/Honolulu",

@@ -131,6 +131,7 @@ def test_records_match_whichever_side_comes_first(spark, tmp_path):
 def test_no_line_is_stored_twice(spark, tmp_path):
     files = write_tables(tmp_path / "files", **delivery_of({(WAVE, "hk"): ["hkimlik,hk010"]}))
     job = LineIngest(spark, str(tmp_path / "job"), CORE, Warehouse(spark, files).delivery())
+    # The bad and the empty line are made up for the test.
     lines = [{"file_id": 0, "line_text": text} for text in ("h,2024", "h,2024", "h,never", "")]
     Feed(job, tmp_path / "in", "source_lines").send_and_crash_after_storing(lines)
     assert_rows(job.result(), [(WAVE, "hk", 2, 1, 4, 1)])
