@@ -1 +1,5 @@
-"""Statistics and extracts that researchers derive from the panel."""
+"""Statistics and extracts that researchers derive from the panel.
+
+The functions take typed role tables with readable measure names. An argument that ends in ``_rows``
+takes all of a role's rows; any other role table holds current records, one per key.
+"""

@@ -1,8 +1,4 @@
-"""Following people through the years and across overlapping waves.
-
-Here and in the sibling modules, tables have readable measure names. An argument that ends in
-``_rows`` takes all of a role's rows; any other role table holds current records, one per key.
-"""
+"""Following people through the years and across overlapping waves."""
 
 from __future__ import annotations
 

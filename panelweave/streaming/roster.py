@@ -6,13 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelweave.functions.sql import all_present, exprs
+from panelweave.functions.sql import all_present, exprs, is_one_of
 from panelweave.functions.waves import IN_LABEL_YEARS
-from panelweave.operators.columns import type_role
+from panelweave.operators.columns import ids_first, type_role
 from panelweave.operators.joins import join_on
 from panelweave.operators.people import row_panel_length
 from panelweave.operators.records import latest_per_key
-from panelweave.runtime import broadcast_if_small
+from panelweave.runtime import broadcast_if_small, collect_small
 from panelweave.spec import MEMBER_YEAR, PERSON_YEAR, PanelSpec, Role
 from panelweave.streaming.job import StreamJob, first_sightings
 from panelweave.streaming.tables import BatchTable
@@ -61,7 +61,7 @@ class DuplicateAlerts(StreamJob):
     """An alert for each person who stands in several households in one wave and year.
 
     An alert is stored by the batch that brings the second household, and again by each later batch
-    that changes it.
+    that changes it. To total a person-year, a batch reads the stored tallies of the waves it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec):
@@ -87,15 +87,18 @@ class DuplicateAlerts(StreamJob):
         self._tallies.merge(added, batch_id)
         tallies = self._tallies.unfolded()
         touched = tallies.where(f"batch_id = {batch_id}").select(*PERSON_YEAR)
-        totals = self._add_up(tallies.join(touched, list(PERSON_YEAR), "left_semi"))
+        waves = collect_small(touched.select("wave").distinct(), "the list of waves")
+        nearby = tallies.where(is_one_of("wave", (row.wave for row in waves)))
+        totals = self._add_up(nearby.join(touched, ids_first(PERSON_YEAR), "left_semi"))
         self.alerts.merge(totals.where("n_households > 1"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("batch_id")
+        households = ["n_households", "lowest_household", "highest_household"]
+        return self.alerts.read().select(*PERSON_YEAR, *households, "n_records")
 
     @staticmethod
     def _add_up(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(*PERSON_YEAR).agg(
+        return tallies.groupBy(*ids_first(PERSON_YEAR)).agg(
             *exprs(
                 "int(sum(n_households)) AS n_households",
                 "min(lowest_household) AS lowest_household",
