@@ -18,7 +18,7 @@ _SAMPLE_SHARE = 0.01
 # A key with fewer rows than this is not worth splitting, whatever its share.
 _MIN_HOT_ROWS = 10_000
 
-# Beyond the heaviest keys of this number, a key has at most a thousandth of the rows.
+# Only so many keys are salted. Any other has at most a thousandth of the rows, and is joined as usual.
 _MAX_HOT_KEYS = 1000
 
 

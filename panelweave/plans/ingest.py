@@ -45,21 +45,19 @@ def ingest(delivery: Delivery, spec: PanelSpec, folder: str, strict: bool = Fals
     if strict and (absent := delivery.absent_files()):
         raise FileNotFoundError(f"not delivered: {', '.join(file.name for file in absent)}")
     parsed = {role: delivery.parse(role, spec) for role in Role}
+    quarantine_path = f"{folder}/{QUARANTINE}.parquet"
     with cached(*parsed.values()):
         rejected = pool(rejected_lines(lines, role) for role, lines in parsed.items())
-        outputs = {role.table: accepted_rows(lines) for role, lines in parsed.items()}
-        writes = {
-            name: partial(store_table, rows, f"{folder}/{name}.parquet")
-            for name, rows in {**outputs, QUARANTINE: rejected}.items()
-        }
         if strict and not rejected.isEmpty():
-            line = writes[QUARANTINE]().first()
+            line = store_table(rejected, quarantine_path).first()
             cell = f" in {line.variable_code}" if line.variable_code else ""
-            raise RejectedLineError(
-                f"{line.reason}{cell} in file {line.file_role} of wave {line.wave}"
-            )
-        stored = concurrently(delivery.spark, writes)
-    return Loaded({role: stored[role.table] for role in Role}, stored[QUARANTINE])
+            raise RejectedLineError(f"{line.reason}{cell} in file {line.file_role} of wave {line.wave}")
+        writes = {
+            role: partial(store_table, accepted_rows(lines), f"{folder}/{role.table}.parquet")
+            for role, lines in parsed.items()
+        }
+        tables = concurrently(delivery.spark, writes)
+        return Loaded(tables, store_table(rejected, quarantine_path))
 
 
 def load_report(loaded: Loaded, delivery: Delivery) -> DataFrame:

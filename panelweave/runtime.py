@@ -19,7 +19,7 @@ import panelweave
 from panelweave.settings import recommended_settings
 from panelweave.sources.storage import Storage
 
-# The few functions that run inside tasks travel with the job: executors need not install us.
+# The few functions that run inside tasks travel with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(panelweave)
 
 Key = TypeVar("Key")

@@ -41,10 +41,12 @@ class LineIngest(StreamJob):
 
         parsed = concurrently(self.spark, {role: partial(parse, role) for role in Role})
         with cached(*parsed.values()):
-            outputs = {self.tables[role]: accepted_rows(parsed[role]) for role in Role}
-            outputs[self.quarantine] = pool(rejected_lines(parsed[role], role) for role in Role)
-            merges = {table: partial(table.merge, rows, batch_id) for table, rows in outputs.items()}
+            merges = {
+                role: partial(table.merge, accepted_rows(parsed[role]), batch_id)
+                for role, table in self.tables.items()
+            }
             concurrently(self.spark, merges)
+            self.quarantine.merge(pool(rejected_lines(parsed[role], role) for role in Role), batch_id)
 
     def result(self) -> DataFrame:
         """Per file: lines accepted and rejected, filled cells and distinct households."""
