@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from panelweave.functions import delimited
+from panelweave.operators.assemble import build_panel
 from panelweave.plans.ingest import RejectedLineError, ingest, load_report
-from panelweave.presets import CORE
+from panelweave.presets import CORE, FULL
 from panelweave.settings import overriding
 from panelweave.sources.checksums import file_checksums
 from panelweave.sources.delivery import ExpectedFile, FileDelivery, load_waves
@@ -128,6 +129,21 @@ def test_a_load_accounts_for_every_line(spark, tmp_path):
     assert_rows(load_report(loaded, delivery).drop("wave"), counts)
 
 
+def test_the_whole_questionnaire_is_loaded_and_joined(spark, tmp_path):
+    prefixes = {"FK": Role.PERSON_ROSTER, "HK": Role.HOUSEHOLD_REGISTER, "H": Role.HOUSEHOLD_SURVEY}
+    answers = {code: n % 100 for n, code in enumerate(FULL.types) if code not in FULL.years.values()}
+    cells = {role: dict.fromkeys(FULL.key_names(role), 2024) for role in Role}
+    for code, value in answers.items():
+        cells[prefixes.get(code[:2]) or prefixes.get(code[0], Role.PERSON_SURVEY)][code] = value
+    files = {(WAVE, r.value): [",".join(row), ",".join(map(str, row.values()))] for r, row in cells.items()}
+
+    loaded = ingest(table_delivery(spark, tmp_path, files), FULL, str(tmp_path / "out"), strict=True)
+    panel = build_panel(loaded.roles(FULL), FULL).select(*answers)
+
+    assert dict(panel.dtypes) == {code: FULL.types[code] for code in answers}
+    assert_rows(panel, [answers.values()])
+
+
 def test_a_strict_load_stops_at_a_bad_cell_or_an_absent_file(spark, tmp_path):
     def load(name, files):
         delivery = table_delivery(spark, tmp_path / name, files)

@@ -132,6 +132,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_a_local_session_makes_its_own_shared_folder():
+    chosen = []
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert runtime.shared_folder(named) == "hdfs:///shared"
+    assert chosen == [folder, "hdfs:///shared"]
+
+
 def test_jobs_leave_the_session_as_they_found_it(spark, odd):
     before = spark.conf.getAll
     households.household_sample(spark, odd).collect()
