@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +23,10 @@ _CODEGEN = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 RECOMMENDED = {**_JOINS, **_CODEGEN}
 
+# For each session and group of defaults, the number of running blocks that rely on them.
+_holders: Counter[tuple] = Counter()
+_holders_lock = threading.Lock()
+
 
 @contextmanager
 def overriding(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -43,8 +49,32 @@ def unless_chosen(spark: SparkSession, values: Mapping[str, str]) -> dict[str, s
     return {} if any(spark.conf.get(key, None) for key in values) else dict(values)
 
 
+@contextmanager
+def defaulting(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that belong together for a block, unless the session has set any of them itself.
+
+    Jobs that share a session may overlap in any order: the settings stay until the last block ends.
+    """
+    group = (spark, *values.items())
+    with _holders_lock:
+        applied = values if _holders[group] else unless_chosen(spark, values)
+        for key, value in applied.items():
+            spark.conf.set(key, value)
+        if applied:
+            _holders[group] += 1
+    try:
+        yield
+    finally:
+        with _holders_lock:
+            _holders[group] -= bool(applied)
+            if not _holders[group]:
+                del _holders[group]
+                for key in applied:
+                    spark.conf.unset(key)
+
+
 @contextmanager
 def recommended_settings(spark: SparkSession) -> Iterator[None]:
     """Apply :data:`RECOMMENDED` for a block, as far as the session has not chosen otherwise."""
-    with overriding(spark, unless_chosen(spark, _JOINS) | unless_chosen(spark, _CODEGEN)):
+    with defaulting(spark, _JOINS), defaulting(spark, _CODEGEN):
         yield
