@@ -5,6 +5,7 @@ Each pass ends in a checkpoint, so plans stay short and a lost executor costs at
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,22 +16,31 @@ from panelweave.functions.sql import exprs
 from panelweave.operators.joins import join_on
 from panelweave.runtime import checkpointed
 
+# So many edges are contracted together in a task's memory.
+BATCH_EDGES = 250_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Label each ``node`` that is linked to another with one member of its ``component``.
 
-    ``links`` has two text columns. The graph is contracted until no edge is left: in each pass the
-    nodes get pseudo-random ranks, and each merges into the lowest-ranked node that it reaches within
-    any one batch of edges. However the edges are batched, a pass is expected to remove at least a
-    quarter of the nodes, so the edges of a hub never have to meet in one task.
+    ``links`` has two columns of text or of whole numbers. The graph is contracted until no edge is
+    left: in each pass the nodes get pseudo-random ranks, and each merges into the lowest-ranked node
+    that it reaches within any one batch of about ``batch_edges`` edges. However the edges are batched,
+    a pass is expected to remove at least a quarter of the nodes, so the edges of a hub never have to
+    meet in one task.
     """
     edges = checkpointed(_simple_edges(links.toDF("a", "b")))
+    node_type = edges.schema["a"].dataType.simpleString()
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
+    while n_edges := edges.count():
         ranks = (f"xxhash64({end}, {len(merges)}) AS rank_{end}" for end in "ab")
         leaders = checkpointed(
-            edges.selectExpr("a", "b", *ranks)
-            .mapInPandas(_batch_leaders, "node string, leader string, rank long")
+            edges.coalesce(math.ceil(n_edges / batch_edges))
+            .selectExpr("a", "b", *ranks)
+            .mapInPandas(
+                lambda parts: map(_batch_leaders, _batches(parts, batch_edges)),
+                f"node {node_type}, leader {node_type}, rank long",
+            )
             .groupBy("node")
             .agg(*exprs("min(struct(rank, leader)).leader AS leader"))
         )
@@ -47,6 +57,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest node that each node reaches, once the links ``a``-``b`` join the trees of ``root``."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def shortest_paths(steps: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that directed steps join, with the least ``distance``.
 
@@ -74,17 +95,21 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _batch_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _batches(parts: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    waiting: list[pd.DataFrame] = []
+    for part in parts:
+        waiting.append(part)
+        if sum(map(len, waiting)) >= rows:
+            yield pd.concat(waiting)
+            waiting = []
+    if waiting:
+        yield pd.concat(waiting)
+
+
+def _batch_leaders(edges: pd.DataFrame) -> pd.DataFrame:
     """For each node of a batch of edges, the lowest-ranked node that the batch connects it to."""
-    for edges in batches:
-        ends = pd.DataFrame(
-            {"node": np.r_[edges.a, edges.b], "rank": np.r_[edges.rank_a, edges.rank_b]}
-        )
-        nodes = ends.drop_duplicates("node").sort_values(["rank", "node"], ignore_index=True)
-        a, b = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield nodes.assign(leader=nodes.node.to_numpy()[root], rank=nodes["rank"].to_numpy()[root])
+    ends = pd.DataFrame({"node": np.r_[edges.a, edges.b], "rank": np.r_[edges.rank_a, edges.rank_b]})
+    nodes = ends.drop_duplicates("node").sort_values(["rank", "node"], ignore_index=True)
+    a, b = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
+    root = merge_roots(np.arange(len(nodes)), a, b)
+    return nodes.assign(leader=nodes.node.to_numpy()[root], rank=nodes["rank"].to_numpy()[root])

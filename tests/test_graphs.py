@@ -36,15 +36,15 @@ def components_by_search(edges):
         yield component
 
 
-@pytest.mark.parametrize("edges_per_batch", ["10000", "7"])
+@pytest.mark.parametrize("edges_per_batch", [10000, 7])
 def test_components_of_a_chain_a_hub_and_scattered_links(spark, edges_per_batch):
     random = Random(3)
     chain = [f"c{number}" for number in random.sample(range(150), 150)]
     edges = [*zip(chain, chain[1:], strict=False), *(("hub", f"s{n}") for n in range(100))]
     edges += [tuple(f"r{n}" for n in random.sample(range(150), 2)) for _ in range(70)]
     links = spark.createDataFrame([*edges, *edges[:9], ("alone", "alone"), ("hub", None)], ["x", "y"])
-    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
-        labelled = connected_components(links).collect()
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        labelled = connected_components(links, edges_per_batch).collect()
     members = neighbours_of((component, node) for node, component in labelled)
     assert set(map(frozenset, members.values())) == set(components_by_search(edges))
     assert len(labelled) == len({node for edge in edges for node in edge})
