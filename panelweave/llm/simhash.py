@@ -4,6 +4,9 @@ Two fingerprints at most ``r`` bits apart share a variant halfway between them.
 fingerprint emits its variants within half the radius, the variants are shuffled, and the fingerprints
 that collide are verified and linked. Copies collapse into one fingerprint beforehand, which bounds
 the fingerprints at any variant by the size of a ball, however large a group of documents is.
+
+Variants are shuffled by their upper 48 bits. Those of one fingerprint that differ only in the lower 16
+are bound for the same bucket, so they travel as one record and are unfolded there.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelweave.llm.arrays import mix, ranges, repeated, runs
+from panelweave.llm.arrays import ranges, repeated, runs, starts_of
 from panelweave.llm.buckets import BLOCK_SCHEMA, RECORDS_PER_BUCKET, as_records, bucket_count, pack, unpack
 from panelweave.llm.frames import fresh_name, map_batches, row_key, settled, text_or_empty, with_computed
 from panelweave.operators.graphs import connected_components
@@ -32,8 +35,11 @@ _SEED = 42
 _SHINGLES_PER_COUNT = 1 << 15
 _BUCKETS_PER_TASK = 4
 
-# A variant is its fingerprint with the bits of one numbered mask flipped.
-_VARIANT = np.dtype([("fingerprint", "<u8"), ("mask", "<u2")])
+_LOW_BITS = 0xFFFF
+_ODD_FACTOR = 0x9E3779B97F4A7C15
+
+# A variant with its upper bits scattered, and the number of the mask that leads back to its fingerprint.
+_VARIANT = np.dtype([("key", "<u8"), ("mask", "<u2")])
 
 
 def near_duplicate_groups(
@@ -71,15 +77,15 @@ def drop_near_duplicates(
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs ``a``, ``b`` of close values of ``fingerprint`` that connect all that close pairs connect."""
-    masks, ball_size = _half_radius_masks(max_distance)
+    ball = _Ball(max_distance)
     distinct = settled(fingerprints.select("fingerprint").distinct())
-    n_buckets = bucket_count(distinct.count() * (len(masks) + ball_size) / 2)
+    n_buckets = bucket_count(distinct.count() * ball.mean_size)
     spread = distinct.repartition(math.ceil(n_buckets / _BUCKETS_PER_TASK), "fingerprint")
 
     def colliding(bucket: pa.Table) -> pa.Table:
-        return _verified_collisions(unpack(bucket, _VARIANT), masks, max_distance)
+        return _verified_collisions(*ball.unfold(unpack(bucket, _VARIANT)), max_distance)
 
-    variants = map_batches(spread, partial(_variants, masks, ball_size, n_buckets), BLOCK_SCHEMA)
+    variants = map_batches(spread, partial(_deal_variants, ball, n_buckets), BLOCK_SCHEMA)
     return settled(variants.groupBy("bucket").applyInArrow(colliding, "a long, b long").distinct())
 
 
@@ -125,28 +131,61 @@ def _half_radius_masks(max_distance: int) -> tuple[np.ndarray, int]:
     return np.array(ball + further, np.uint64), len(ball)
 
 
-def _variants(
-    masks: np.ndarray, ball_size: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+class _Ball:
+    """The variants that fingerprints emit, folded into records and unfolded from them."""
+
+    def __init__(self, max_distance: int):
+        self._masks, n_common = _half_radius_masks(max_distance)
+        self.mean_size = (len(self._masks) + n_common) // 2
+        # Masks with the same upper bits are a family, headed by the one that flips no lower bit.
+        numbers = {mask: number for number, mask in enumerate(self._masks.tolist())}
+        families = np.array([numbers[mask & ~_LOW_BITS] for mask in numbers])
+        self._heads, self._members = np.unique(families), np.argsort(families, kind="stable")
+        by_parity = families, families[:n_common]
+        self._sizes = np.array([np.bincount(used, minlength=len(families)) for used in by_parity])
+
+    def fold(self, fingerprints: np.ndarray) -> np.ndarray:
+        """A record for each family of variants. They are sorted, so their keys' first bytes compress."""
+        counts = np.count_nonzero(self._sizes, axis=1)[np.bitwise_count(fingerprints) % 2]
+        heads = self._heads[ranges(0, counts)]
+        keys = _scatter(np.repeat(fingerprints, counts) ^ self._masks[heads], _ODD_FACTOR)
+        order = np.argsort(keys)
+        return as_records(_VARIANT, keys[order], heads[order])
+
+    def unfold(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All variants that the records stand for, and the fingerprint of each."""
+        heads = records["mask"]
+        fingerprints = _scatter(records["key"], pow(_ODD_FACTOR, -1, 1 << 64)) ^ self._masks[heads]
+        counts = self._sizes[np.bitwise_count(fingerprints) % 2, heads]
+        origins = np.repeat(fingerprints, counts)
+        return origins ^ self._masks[self._members[ranges(starts_of(self._sizes[0])[heads], counts)]], origins
+
+
+def _scatter(values: np.ndarray, factor: int) -> np.ndarray:
+    low = values & _LOW_BITS
+    return (values - low) * factor + low
+
+
+def _deal_variants(
+    ball: _Ball, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    step = max(1, RECORDS_PER_BUCKET // len(masks))
+    step = max(1, 2 * RECORDS_PER_BUCKET // ball.mean_size)
     for batch in batches:
         for start in range(0, batch.num_rows, step):
-            centres = batch["fingerprint"].slice(start, step).to_numpy().view(np.uint64)
-            counts = np.where(np.bitwise_count(centres) % 2, ball_size, len(masks))
-            origins, numbers = np.repeat(centres, counts), ranges(0, counts)
-            yield pack(as_records(_VARIANT, origins, numbers), mix(origins ^ masks[numbers]) % n_buckets)
+            records = ball.fold(batch["fingerprint"].slice(start, step).to_numpy().view(np.uint64))
+            yield pack(records, (records["key"] >> 32) * n_buckets >> 32)
 
 
-def _verified_collisions(records: np.ndarray, masks: np.ndarray, max_distance: int) -> pa.Table:
+def _verified_collisions(variants: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.Table:
     """Pair the fingerprints that meet at a variant with the one nearest to it.
 
     Where a close pair meets, that one is within half the radius of the variant, and so within the
     radius of all the others. A star around it therefore connects as much as all pairs would.
     """
-    variants = records["fingerprint"] ^ masks[records["mask"]]
     met = repeated(variants)
-    met = met[np.lexsort((records["mask"][met], variants[met]))]
-    members = records["fingerprint"][met]
+    members = fingerprints[met]
+    met = met[np.lexsort((members, np.bitwise_count(members ^ variants[met]), variants[met]))]
+    members = fingerprints[met]
     starts, lengths = runs(variants[met])
     nearest = np.repeat(members[starts], lengths)
     close = (members != nearest) & (np.bitwise_count(members ^ nearest) <= max_distance)
