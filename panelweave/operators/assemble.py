@@ -4,6 +4,9 @@ The roles are pooled first and ``wave`` is part of every key, so the number of j
 on the number of waves. Null keys match each other and repeated keys multiply rows; the checks
 report both afterwards.
 
+The keys are counted first, in one narrow scan of each role. The counts tell which keys would overload
+a task in which join, which households have no members, and each person's panel length and flags.
+
 On the way through the joins each role's variables are packed into one struct. Spark copies a struct
 as a block of bytes, where it would otherwise read and write every column again at every step.
 """
@@ -11,21 +14,21 @@ as a block of bytes, where it would otherwise read and write every column again
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Set
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelweave.functions.sql import identifier, is_one_of
+from panelweave.functions.sql import exprs, identifier, is_one_of
 from panelweave.operators.columns import mask_incomparable, pool, rename
-from panelweave.operators.joins import hot_keys, join_on, salted_join
-from panelweave.operators.people import person_facts, row_panel_length, with_person_facts
-from panelweave.operators.row_counts import person_year_counts
+from panelweave.operators.joins import HotKeys, hot_keys, join_on, salted_join
+from panelweave.operators.keys import flag_duplicate_ids
+from panelweave.operators.people import PERSON_IN_WAVE, person_facts, row_panel_length
+from panelweave.operators.row_counts import RoleCounts
+from panelweave.runtime import checkpointed
 from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, PanelSpec, Role, Roles
 
-# The hot keys of a join's left and right side.
-Hot = tuple[Set[int], Set[int]]
-NONE_HOT: Hot = (frozenset(), frozenset())
+NONE_HOT = HotKeys()
 
 # The panel's keys, its derived columns and the measures that most users start from.
 HEADLINE_COLUMNS = (
@@ -64,27 +67,28 @@ def separate_shared_variables(roles: Roles) -> dict[Role, DataFrame]:
     return {role: rename(table, names[role]) for role, table in tables.items()}
 
 
-def join_roster(roster: DataFrame, person_survey: DataFrame, hot: Hot = NONE_HOT) -> DataFrame:
+def join_roster(roster: DataFrame, person_survey: DataFrame, hot: HotKeys = NONE_HOT) -> DataFrame:
     """Attach personal answers to the roster. Answers of people who are not on it are lost."""
     # The answers grow like the roster, so they are never broadcast, however small their files look.
-    return salted_join(roster, person_survey.hint("merge"), MEMBER_YEAR, "left", *hot)
+    return salted_join(roster, person_survey.hint("merge"), MEMBER_YEAR, "left", hot)
 
 
-def join_household(rows: DataFrame, household_survey: DataFrame, hot: Hot = NONE_HOT) -> DataFrame:
+def join_household(rows: DataFrame, household_survey: DataFrame, hot: HotKeys = NONE_HOT) -> DataFrame:
     """Copy a household's answers onto each of its rows."""
-    return salted_join(rows, household_survey, HOUSEHOLD_YEAR, "left", *hot)
+    return salted_join(rows, household_survey, HOUSEHOLD_YEAR, "left", hot)
 
 
 def join_register(
-    people: DataFrame, register: DataFrame, how: str = "inner", hot: Hot = NONE_HOT
+    people: DataFrame, register: DataFrame, how: str = "inner", hot: HotKeys = NONE_HOT
 ) -> DataFrame:
     """Attach the register to people. Only a ``left`` join keeps unregistered households."""
-    return salted_join(people, register, HOUSEHOLD_YEAR, how, *hot)
+    return salted_join(people, register, HOUSEHOLD_YEAR, how, hot)
 
 
-def memberless_households(register: DataFrame, roster: DataFrame) -> DataFrame:
+def memberless_households(register: DataFrame, counts: RoleCounts, hot: HotKeys = NONE_HOT) -> DataFrame:
     """The register rows whose household has nobody on the roster that year."""
-    return join_on(register, roster.select(*HOUSEHOLD_YEAR).distinct(), HOUSEHOLD_YEAR, "left_anti")
+    empty = counts.households.where("n_member_rows = 0").select(*HOUSEHOLD_YEAR)
+    return salted_join(register, empty, HOUSEHOLD_YEAR, "inner", hot)
 
 
 def assemble_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
@@ -96,7 +100,10 @@ def assemble_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
     spread a collective dwelling over several tasks. The two household tables meet first, so that
     person rows are shuffled by household only once.
     """
-    return _unpacked(_assemble_packed(roles, spec))
+    tables, counts = _packed_roles(roles, spec), RoleCounts.stored(roles, spec)
+    hot = _hot_keys(counts, "answers", "homes", "members")
+    memberless = memberless_households(tables[Role.HOUSEHOLD_REGISTER], counts, hot["homes"])
+    return _unpacked(pool([_members(tables, hot), memberless]))
 
 
 def assemble_keeping_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
@@ -104,12 +111,12 @@ def assemble_keeping_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
 
     ``registered`` tells whether the register has the row's household.
     """
-    tables, people, hot = _people_with_answers(roles, spec)
-    crowded, repeated = _hot_people(hot), hot[Role.HOUSEHOLD_SURVEY]
-    housed = join_household(people, tables[Role.HOUSEHOLD_SURVEY], (crowded, repeated))
+    tables = _packed_roles(roles, spec)
+    hot = _hot_keys(RoleCounts.stored(roles, spec), "answers", "housed", "registered")
+    people = join_roster(tables[Role.PERSON_ROSTER], tables[Role.PERSON_SURVEY], hot["answers"])
+    housed = join_household(people, tables[Role.HOUSEHOLD_SURVEY], hot["housed"])
     register = tables[Role.HOUSEHOLD_REGISTER].withColumn("registered", F.lit(True))
-    hot_sides = crowded | repeated, hot[Role.HOUSEHOLD_REGISTER]
-    rows = join_register(housed, register, "left", hot_sides)
+    rows = join_register(housed, register, "left", hot["registered"])
     return _unpacked(rows.withColumn("registered", F.expr("registered IS NOT NULL")))
 
 
@@ -123,10 +130,25 @@ def registered_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
     return join_on(roster, households, HOUSEHOLD_YEAR, "left_semi")
 
 
-def flagged_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
-    """:func:`build_panel` with ``duplicate_in_wave``, from which flags can be settled anew."""
-    facts = person_facts(person_year_counts(roles, spec))
-    return _unpacked(with_person_facts(_assemble_packed(roles, spec), facts))
+def flagged_panel(roles: Roles, spec: PanelSpec, duplicated_elsewhere: DataFrame | None = None) -> DataFrame:
+    """:func:`build_panel` with ``duplicate_in_wave``, from which flags can be settled anew.
+
+    ``duplicated_elsewhere`` lists people who are flagged on account of waves that ``roles`` lacks.
+    The roster gets each person's facts before the joins widen and multiply its rows.
+    """
+    tables, counts = _packed_roles(roles, spec), RoleCounts.stored(roles, spec)
+    hot = _hot_keys(counts, "answers", "homes", "members", "people", "nobody")
+    facts = person_facts(counts.person_years(hot["members"]))
+    if duplicated_elsewhere is not None:
+        inherited = flag_duplicate_ids(facts.withColumnRenamed("is_duplicate", "here"), duplicated_elsewhere)
+        facts = inherited.withColumn("is_duplicate", F.expr("here OR is_duplicate")).drop("here")
+    facts = checkpointed(facts)
+
+    roster = tables[Role.PERSON_ROSTER].drop("row_length")
+    tables[Role.PERSON_ROSTER] = salted_join(roster, facts, PERSON_IN_WAVE, "left", hot["people"])
+    memberless = memberless_households(tables[Role.HOUSEHOLD_REGISTER], counts, hot["homes"])
+    nobody = salted_join(memberless, facts.where("individual_id IS NULL"), ["wave"], "left", hot["nobody"])
+    return _unpacked(pool([_members(tables, hot), nobody]))
 
 
 def build_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
@@ -146,32 +168,38 @@ def split_age_bands(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     return mask_incomparable(both, "age", spec.banded_age_waves)
 
 
-def _assemble_packed(roles: Roles, spec: PanelSpec) -> DataFrame:
-    tables, people, hot = _people_with_answers(roles, spec)
-    roster, register = tables[Role.PERSON_ROSTER], tables[Role.HOUSEHOLD_REGISTER]
-    hot_homes = hot[Role.HOUSEHOLD_REGISTER], hot[Role.HOUSEHOLD_SURVEY]
-    homes = join_household(register, tables[Role.HOUSEHOLD_SURVEY], hot_homes)
-    members = join_register(people, homes, "inner", (_hot_people(hot), set().union(*hot_homes)))
-    return pool([members, memberless_households(register, roster)])
+def _members(tables: Roles, hot: Mapping[str, HotKeys]) -> DataFrame:
+    people = join_roster(tables[Role.PERSON_ROSTER], tables[Role.PERSON_SURVEY], hot["answers"])
+    homes = join_household(tables[Role.HOUSEHOLD_REGISTER], tables[Role.HOUSEHOLD_SURVEY], hot["homes"])
+    return join_register(people, homes, "inner", hot["members"])
 
 
-def _people_with_answers(
-    roles: Roles, spec: PanelSpec
-) -> tuple[Roles, DataFrame, dict[Role, set[int]]]:
-    """The roles ready to be joined, the first join, and each role's hot household-years."""
-    roster = row_panel_length(roles[Role.PERSON_ROSTER], spec)
-    separated = separate_shared_variables({**roles, Role.PERSON_ROSTER: roster})
-    tables = {role: _packed(table, role) for role, table in separated.items()}
-    sides = (Role.PERSON_ROSTER, Role.PERSON_SURVEY)
-    keys = [*((role, MEMBER_YEAR) for role in sides), *((role, HOUSEHOLD_YEAR) for role in Role)]
-    hot = hot_keys({(role, key): roles[role].selectExpr(*key) for role, key in keys})
-    hot_members = hot[Role.PERSON_ROSTER, MEMBER_YEAR], hot[Role.PERSON_SURVEY, MEMBER_YEAR]
-    people = join_roster(tables[Role.PERSON_ROSTER], tables[Role.PERSON_SURVEY], hot_members)
-    return tables, people, {role: hot[role, HOUSEHOLD_YEAR] for role in Role}
+def _hot_keys(counts: RoleCounts, *joins: str) -> dict[str, HotKeys]:
+    """The hot keys of some of the joins, from the rows that each key will have on either side."""
 
+    def by_household(n_left: str, n_right: str) -> DataFrame:
+        return counts.households.selectExpr(*HOUSEHOLD_YEAR, f"{n_left} AS n_left", f"{n_right} AS n_right")
 
-def _hot_people(hot_households: dict[Role, set[int]]) -> set[int]:
-    return hot_households[Role.PERSON_ROSTER] | hot_households[Role.PERSON_SURVEY]
+    def summed(rows: DataFrame, n_left: str, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(*exprs(f"sum({n_left}) AS n_left", "1 AS n_right"))
+
+    surveyed = "greatest(n_household_survey, 1)"
+    sides = {
+        "answers": counts.members.selectExpr(*MEMBER_YEAR, "n_roster AS n_left", "n_person_survey AS n_right"),
+        "homes": by_household("n_register", "n_household_survey"),
+        "members": by_household("n_member_rows", f"n_register * {surveyed}"),
+        "housed": by_household("n_member_rows", "n_household_survey"),
+        "registered": by_household(f"n_member_rows * {surveyed}", "n_register"),
+        "people": summed(counts.members, "n_roster", *PERSON_IN_WAVE),
+        "nobody": summed(counts.households.where("n_member_rows = 0"), "n_register", "wave"),
+    }
+    return hot_keys({name: sides[name] for name in joins})
+
+
+def _packed_roles(roles: Roles, spec: PanelSpec) -> dict[Role, DataFrame]:
+    roster = row_panel_length(roles[Role.PERSON_ROSTER], spec)
+    separated = separate_shared_variables({**roles, Role.PERSON_ROSTER: roster})
+    return {role: _packed(table, role) for role, table in separated.items()}
 
 
 def _packed(table: DataFrame, role: Role) -> DataFrame:

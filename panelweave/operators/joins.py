@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence, Set
-from typing import TypeVar
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelweave.functions.sql import identifier, literal
 from panelweave.operators.columns import ids_first, pool, rename
 from panelweave.runtime import shuffle_partitions
 
-Name = TypeVar("Name", bound=Hashable)
-
-_SAMPLE_SHARE = 0.01
-
-# A key with fewer rows than this is not worth splitting, whatever its share.
+# A key that gives fewer rows than this is not worth splitting, whatever its share.
 _MIN_HOT_ROWS = 10_000
 
 # Only so many keys are salted. Any other has at most a thousandth of the rows, and is joined as usual.
 _MAX_HOT_KEYS = 1000
 
+# Slices are hashed to partitions, which evens out only if each partition gets several.
+_SLICES_PER_PARTITION = 16
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """By the hash of a key, the number of slices into which a join cuts its left or its right rows."""
+
+    left: dict[int, int] = field(default_factory=dict)
+    right: dict[int, int] = field(default_factory=dict)
+
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null keys matching each other.
@@ -35,56 +44,61 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(rename(right, aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def hot_keys(keys: Mapping[Name, DataFrame]) -> dict[Name, set[int]]:
-    """For each table of key columns, hashes of the keys that would overload a shuffle partition.
+def hot_keys(joins: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
+    """For each named join, the keys whose result would overload a shuffle partition.
 
-    One job samples all tables. The answer only steers :func:`salted_join`, whose result is the same
-    whichever keys are found.
+    A join is given as a table of its keys, with the rows that each has on either side in ``n_left``
+    and ``n_right``. A key is judged by their product, and its larger side is cut. The answer only steers
+    :func:`salted_join`, whose result is the same whichever keys are found.
     """
-    names = list(keys)
-    sample = pool(
-        table.sample(_SAMPLE_SHARE, seed=0).selectExpr(f"{side} AS side", f"{_hash(table.columns)} AS hash")
-        for side, table in enumerate(keys.values())
-    )
-    counts = sample.groupingSets([["side", "hash"], []], "side", "hash").count()
-    heaviest = counts.orderBy(F.desc("count"), "side").take(_MAX_HOT_KEYS + 1)
-    total = heaviest.pop(0)["count"] if heaviest else 0
-    even_share = total / len(names) / shuffle_partitions(sample.sparkSession)
-    found: dict[Name, set[int]] = {name: set() for name in names}
-    for side, key_hash, count in heaviest:
-        if count > max(even_share, _MIN_HOT_ROWS * _SAMPLE_SHARE):
-            found[names[side]].add(key_hash)
+    sizes = pool(
+        table.selectExpr(
+            f"{literal(name)} AS name",
+            f"{_hash(table.drop('n_left', 'n_right').columns)} AS hash",
+            "double(n_left) AS n_left",
+            "double(n_right) AS n_right",
+        )
+        for name, table in joins.items()
+    ).selectExpr("*", "n_left * greatest(n_right, 1) + n_right AS load")
+    found = {name: HotKeys() for name in joins}
+    if heaviest := sizes.where(f"load > {_MIN_HOT_ROWS}").orderBy(F.desc("load")).take(_MAX_HOT_KEYS):
+        totals = dict(sizes.groupBy("name").sum("load").collect())
+        partitions = shuffle_partitions(sizes.sparkSession)
+        for name, key_hash, n_left, n_right, load in heaviest:
+            if (even_shares := load / totals[name] * partitions) > 1:
+                side = found[name].left if n_left >= n_right else found[name].right
+                side[key_hash] = math.ceil(min(even_shares * _SLICES_PER_PARTITION, max(n_left, n_right)))
     return found
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
-    how: str,
-    hot_left: Set[int],
-    hot_right: Set[int],
-) -> DataFrame:
-    """An ``inner`` or ``left`` :func:`join_on` that spreads each side's :func:`hot_keys`.
+def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    """An ``inner`` or ``left`` :func:`join_on` that spreads its :func:`hot_keys`.
 
-    Every task sends its rows of a hot key to a partition of its own, and the other side's rows of
-    that key go to all of them. Unlike a random salt, this is the same when a lost task is run again.
+    One side's rows of a hot key are dealt out to its slices, and the other side's go to all of them.
     """
-    if not hot_left and not hot_right:
+    if not hot.left and not hot.right:
         return join_on(left, right, key, how)
-    hot_right = hot_right - hot_left
-    partners = _salted(right, key, hot_right, hot_left).withColumn("_matched", F.lit(True))
-    joined = join_on(_salted(left, key, hot_left, hot_right), partners, [*key, "_salt"], how)
-    # A key that is hot on the right has partners, so a copy that met none is not an unmatched row.
-    return joined.where(f"_matched OR NOT {_is_among(key, hot_right)}").drop("_salt", "_matched")
-
-
-def _salted(rows: DataFrame, key: Sequence[str], spread: Set[int], copied: Set[int]) -> DataFrame:
-    ways = shuffle_partitions(rows.sparkSession)
-    salts = f"""CASE WHEN {_is_among(key, spread)} THEN array(_task % {ways})
-        WHEN {_is_among(key, copied)} THEN sequence(0, {ways - 1}) ELSE array(0) END"""
-    numbered = rows.withColumn("_task", F.spark_partition_id())
-    return numbered.selectExpr("*", f"explode({salts}) AS _salt").drop("_task")
+    partners = _salted(right, key, hot.right, hot.left).drop(*key).withColumn("_matched", F.lit(True))
+    joined = _salted(left, key, hot.left, hot.right).join(partners, ["_slot", "_slice"], how)
+    # A key that is cut on the right has partners, so a copy that met none is not an unmatched row.
+    return joined.where(f"_matched OR NOT {_is_among(key, hot.right)}").drop("_slot", "_slice", "_matched")
+
+
+def _salted(rows: DataFrame, key: Sequence[str], cut: Mapping[int, int], copied: Mapping[int, int]) -> DataFrame:
+    if cut:
+        # Dealing by position spreads even identical rows. Sorted, they fall the same way in a repeated task.
+        content = ", ".join(f"string({identifier(name)})" for name in rows.columns)
+        rows = rows.sortWithinPartitions(F.expr(f"IF({_is_among(key, cut)}, xxhash64({_hash(key)}, {content}), 0)"))
+    salts = f"""CASE WHEN {_is_among(key, cut)} THEN array(int(pmod(xxhash64(_turn), {_slices(key, cut)})))
+        WHEN {_is_among(key, copied)} THEN sequence(0, {_slices(key, copied)} - 1) ELSE array(0) END"""
+    # With the number of partitions given, Spark does not merge those whose few bytes give very many rows.
+    return (
+        rows.withColumn("_turn", F.monotonically_increasing_id())
+        .selectExpr("*", f"explode({salts}) AS _salt")
+        .selectExpr("*", f"xxhash64({_hash(key)}, _salt) AS _slot", f"struct({', '.join(key)}, _salt) AS _slice")
+        .drop("_turn", "_salt")
+        .repartition(shuffle_partitions(rows.sparkSession), "_slot", "_slice")
+    )
 
 
 def _hash(key: Sequence[str]) -> str:
@@ -92,5 +106,10 @@ def _hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in sorted(key))})"
 
 
-def _is_among(key: Sequence[str], hashes: Set[int]) -> str:
-    return f"({_hash(key)} IN ({', '.join(map(str, sorted(hashes)))}))" if hashes else "false"
+def _is_among(key: Sequence[str], slices: Mapping[int, int]) -> str:
+    return f"({_hash(key)} IN ({', '.join(map(str, sorted(slices)))}))" if slices else "false"
+
+
+def _slices(key: Sequence[str], slices: Mapping[int, int]) -> str:
+    entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in slices.items())
+    return f"map({entries})[{_hash(key)}]" if slices else "1"

@@ -12,7 +12,7 @@ from panelweave.functions.sql import exprs, identifier
 from panelweave.operators.joins import join_on
 from panelweave.spec import PANEL_KEY, PANEL_LENGTHS, PanelSpec
 
-_PERSON_IN_WAVE = ("individual_id", "wave")
+PERSON_IN_WAVE = ("individual_id", "wave")
 
 
 def row_panel_length(roster: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -28,7 +28,7 @@ def row_panel_length(roster: DataFrame, spec: PanelSpec) -> DataFrame:
 
 def max_panel_length(rows: DataFrame) -> DataFrame:
     """One row per wave and person with their highest ``row_length``. The null id has none."""
-    return rows.groupBy(*_PERSON_IN_WAVE).agg(*exprs(_person_length()))
+    return rows.groupBy(*PERSON_IN_WAVE).agg(*exprs(_person_length()))
 
 
 def person_facts(person_years: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def person_facts(person_years: DataFrame) -> DataFrame:
     """
     return (
         person_years.repartition("individual_id")
-        .groupBy(*_PERSON_IN_WAVE)
+        .groupBy(*PERSON_IN_WAVE)
         .agg(*exprs(_person_length(), "max(n_rows) > 1 AS duplicate_in_wave"))
         .selectExpr("*", "max(duplicate_in_wave) OVER (PARTITION BY individual_id) AS is_duplicate")
     )
@@ -48,7 +48,7 @@ def person_facts(person_years: DataFrame) -> DataFrame:
 
 def with_person_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Replace ``row_length`` by the columns of :func:`person_facts` or :func:`max_panel_length`."""
-    return join_on(rows.drop("row_length"), facts, _PERSON_IN_WAVE, "left")
+    return join_on(rows.drop("row_length"), facts, PERSON_IN_WAVE, "left")
 
 
 def key_counts(panel: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ make the join itself explode.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import exprs
 from panelweave.operators.columns import pool
-from panelweave.operators.joins import join_on
+from panelweave.operators.joins import HotKeys, salted_join
 from panelweave.operators.people import row_panel_length
-from panelweave.runtime import local_table
+from panelweave.runtime import checkpointed, local_table
 from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, PERSON_YEAR, PanelSpec, Role, Roles
 
 _ROLE_COUNTS = {
@@ -29,37 +30,47 @@ _MEMBER_ROWS = "n_roster * greatest(n_person_survey, 1)"
 _ROWS_PER_MEMBER_ROW = "n_register * greatest(n_household_survey, 1)"
 
 
-def person_year_counts(roles: Roles, spec: PanelSpec) -> DataFrame:
-    """Per wave, person and year of the panel: ``n_rows``, ``n_households`` and ``row_length``."""
-    roster = row_panel_length(roles[Role.PERSON_ROSTER], spec)
-    listed = roster.selectExpr(*MEMBER_YEAR, "1L AS n_roster", "row_length")
-    members = (
-        pool([listed, _marks(roles, Role.PERSON_SURVEY, MEMBER_YEAR)])
-        .groupBy(*MEMBER_YEAR)
-        .agg(*exprs(*_summed("n_roster", "n_person_survey"), "max(row_length) AS row_length"))
-        .where("n_roster > 0")
-    )
-    by_household = (Role.PERSON_ROSTER, Role.HOUSEHOLD_SURVEY, Role.HOUSEHOLD_REGISTER)
-    households = (
-        _sums(pool(_marks(roles, role, HOUSEHOLD_YEAR) for role in by_household), HOUSEHOLD_YEAR)
-        .where("n_register > 0")
-        .selectExpr(
+@dataclass(frozen=True)
+class RoleCounts:
+    """How many rows the roles have of each key.
+
+    Attributes:
+        members: per member-year on the roster, ``n_roster``, ``n_person_survey`` and ``row_length``.
+        households: per household-year, ``n_household_survey``, ``n_register`` and ``n_member_rows``,
+            which is what the roster and the person survey give when they are joined.
+    """
+
+    members: DataFrame
+    households: DataFrame
+
+    @classmethod
+    def stored(cls, roles: Roles, spec: PanelSpec) -> RoleCounts:
+        """Count in one narrow scan of each role, for a caller that needs the counts several times."""
+        members = checkpointed(_member_counts(roles, spec))
+        joined = members.selectExpr(*HOUSEHOLD_YEAR, f"{_MEMBER_ROWS} AS n_member_rows")
+        return cls(members, checkpointed(_with_home_counts(joined, roles)))
+
+    def person_years(self, hot: HotKeys = HotKeys()) -> DataFrame:
+        """Per wave, person and year of the panel: ``n_rows``, ``n_households`` and ``row_length``."""
+        registered = self.households.where("n_register > 0").selectExpr(
             *HOUSEHOLD_YEAR,
-            "n_roster = 0 AS memberless",
-            f"IF(n_roster = 0, n_register, {_ROWS_PER_MEMBER_ROW}) AS copies",
+            "n_member_rows = 0 AS memberless",
+            f"IF(n_member_rows = 0, n_register, {_ROWS_PER_MEMBER_ROW}) AS copies",
         )
-    )
-    return (
-        pool([join_on(members, households, HOUSEHOLD_YEAR), households.where("memberless")])
-        .groupBy(*PERSON_YEAR)
-        .agg(
-            *exprs(
-                f"sum(copies * coalesce({_MEMBER_ROWS}, 1)) AS n_rows",
-                "count(household_id) AS n_households",
-                "max(row_length) AS row_length",
-            )
+        housed = salted_join(self.members, registered, HOUSEHOLD_YEAR, "inner", hot)
+        totals = exprs(
+            f"sum(copies * coalesce({_MEMBER_ROWS}, 1)) AS n_rows",
+            "count(household_id) AS n_households",
+            "max(row_length) AS row_length",
         )
-    )
+        return pool([housed, registered.where("memberless")]).groupBy(*PERSON_YEAR).agg(*totals)
+
+
+def person_year_counts(roles: Roles, spec: PanelSpec) -> DataFrame:
+    """:meth:`RoleCounts.person_years` in one plan that stores nothing."""
+    # That asks only whether a household has members, which the roster alone tells.
+    listed = roles[Role.PERSON_ROSTER].selectExpr(*HOUSEHOLD_YEAR, "1L AS n_member_rows")
+    return RoleCounts(_member_counts(roles, spec), _with_home_counts(listed, roles)).person_years()
 
 
 def table_sizes(roles: Roles) -> DataFrame:
@@ -105,8 +116,23 @@ def _household_counts(roles: Roles) -> DataFrame:
         "IF(n_roster = 0, n_person_survey, 0) AS n_survey_off_roster",
         "IF(n_person_survey = 0, n_roster, 0) AS n_roster_no_survey",
     )
+    return _with_home_counts(members.drop("individual_id"), roles)
+
+
+def _member_counts(roles: Roles, spec: PanelSpec) -> DataFrame:
+    roster = row_panel_length(roles[Role.PERSON_ROSTER], spec)
+    listed = roster.selectExpr(*MEMBER_YEAR, "1L AS n_roster", "row_length")
+    return (
+        pool([listed, _marks(roles, Role.PERSON_SURVEY, MEMBER_YEAR)])
+        .groupBy(*MEMBER_YEAR)
+        .agg(*exprs(*_summed("n_roster", "n_person_survey"), "max(row_length) AS row_length"))
+        .where("n_roster > 0")
+    )
+
+
+def _with_home_counts(counts: DataFrame, roles: Roles) -> DataFrame:
     homes = (_marks(roles, role, HOUSEHOLD_YEAR) for role in Role if not role.lists_people)
-    return _sums(pool([members.drop("individual_id"), *homes]), HOUSEHOLD_YEAR)
+    return _sums(pool([counts, *homes]), HOUSEHOLD_YEAR)
 
 
 def _marks(roles: Roles, role: Role, key: Sequence[str]) -> DataFrame:

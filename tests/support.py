@@ -14,6 +14,17 @@ from pyspark.sql import DataFrame
 
 from panelweave.queries.sql import statement
 
+# As on a cluster, where no table is small and no two partitions are merged.
+LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+SPLIT_EARLY = {
+    **LARGE_TABLES,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+}
+
 
 def run_sql(tables: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a folder."""
@@ -37,19 +48,21 @@ def assert_matches(frame: DataFrame, expected: pa.Table) -> None:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and bag of rows."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    _assert_same_bag(_tuples(actual), _tuples(expected))
+    assert_same_bag(_tuples(actual), _tuples(expected))
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence[Any]]) -> None:
     """Same bag of rows, floating-point values to nine digits."""
-    _assert_same_bag([tuple(row) for row in frame.collect()], [tuple(row) for row in expected])
+    assert_same_bag([tuple(row) for row in frame.collect()], [tuple(row) for row in expected])
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def _assert_same_bag(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_bag(actual: list[tuple], expected: list[tuple]) -> None:
+    """Same tuples in any order, floating-point values to nine digits."""
+
     def order(row: tuple) -> list[str]:
         return [f"{float(v) + 0:.6e}" if isinstance(v, float) else _plain(v) for v in row]
 

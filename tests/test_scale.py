@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelweave import runtime
 from panelweave.analysis.income import equivalised_income, household_incomes
-from panelweave.operators.assemble import assemble_keeping_roster, assemble_panel
+from panelweave.operators.assemble import assemble_keeping_roster, assemble_panel, build_panel
 from panelweave.operators.joins import hot_keys, join_on, salted_join
 from panelweave.operators.row_counts import person_year_counts
 from panelweave.presets import CORE
@@ -17,21 +17,10 @@ from panelweave.queries.sql import statement
 from panelweave.settings import overriding, recommended_settings
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import Role
-from tests.support import assert_matches, assert_rows, run_sql
+from tests.support import LARGE_TABLES, SPLIT_EARLY, assert_matches, assert_rows, run_sql
 
 HOT_ROWS = 40_000
 
-# As on a cluster, where no table is small and no two partitions are merged.
-LARGE_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-SPLIT_EARLY = {
-    **LARGE_TABLES,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
-}
-
 
 def plan_of(frame, capsys):
     capsys.readouterr()
@@ -39,9 +28,8 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
-def largest_partition_share(frame):
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+def partition_sizes(frame):
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
 
 
 def roles_with_hot_rows(spark, hot_role, hot_person):
@@ -65,21 +53,49 @@ def test_salting_does_not_change_a_join(spark, how):
 
     left = side("l", (30_000, "NULL"), (60_000, 1), (60_002, 2), (60_003, 4), (60_004, 5))
     right = side("r", (30_000, 2), (60_000, 3), (60_002, "NULL"), (60_003, 4))
-    hot = hot_keys({"left": left.select("key"), "right": right.select("key")})
-    assert [len(hashes) for hashes in hot.values()] == [2, 2]
-    salted = salted_join(left, right, ["key"], how, hot["left"], hot["right"])
+    sizes = [(None, 30_000, 2), (1, 30_000, 0), (2, 2, 30_000), (3, 0, 30_000), (4, 1, 1), (5, 1, 0)]
+    hot = hot_keys({"test": runtime.local_table(spark, sizes, "key int, n_left long, n_right long")})["test"]
+    assert (len(hot.left), len(hot.right)) == (2, 2)
+    salted = salted_join(left, right, ["key"], how, hot)
     assert_matches(salted, join_on(left, right, ["key"], how).toArrow())
 
 
-@pytest.mark.parametrize("assemble", [assemble_panel, assemble_keeping_roster])
+@pytest.mark.parametrize("assemble", [build_panel, assemble_keeping_roster])
 @pytest.mark.parametrize(
-    ("hot_role", "hot_person"), [(Role.PERSON_ROSTER, "-id - 1"), *((role, 0) for role in Role)]
+    ("hot_role", "hot_person"),
+    [(Role.PERSON_ROSTER, "-id - 1"), (Role.PERSON_ROSTER, "NULL"), *((role, 0) for role in Role)],
 )
 def test_a_hot_key_in_any_role_is_spread_over_tasks(spark, assemble, hot_role, hot_person):
     with overriding(spark, LARGE_TABLES):
         rows = assemble(roles_with_hot_rows(spark, hot_role, hot_person), CORE)
-        assert rows.count() == 1000 + HOT_ROWS
-        assert largest_partition_share(rows) < 0.55
+        sizes = partition_sizes(rows)
+    assert sum(sizes) == 1000 + HOT_ROWS and max(sizes) < 0.3 * sum(sizes)
+
+
+@pytest.mark.parametrize("assemble", [assemble_panel, build_panel, assemble_keeping_roster])
+def test_a_key_that_multiplies_is_spread_even_from_one_small_split(spark, assemble):
+    def rows(role, count):
+        person = ["string(id) AS individual_id"] if role.lists_people else []
+        keys = "'21222324' AS wave", *person, "string(NULL) AS household_id", "2024S AS survey_year"
+        return runtime.checkpointed(spark.range(0, count, numPartitions=1).selectExpr(*keys))
+
+    roles = {role: rows(role, count) for role, count in zip(Role, (0, 2000, 50, 50), strict=True)}
+    sizes = partition_sizes(assemble(roles, CORE))
+    assert sum(sizes) == 2000 * 50 * 50 and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_building_the_panel_reads_no_role_more_than_three_times(spark, sample, capsys, monkeypatch):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def recording(frame):
+        plans.append(plan_of(frame, capsys))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording)
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        panel = build_panel(Warehouse(spark, sample).typed_roles(), CORE)
+        plans.append(plan_of(panel, capsys))
+    assert ["".join(plans).count(f"/{role.table}.parquet") for role in Role] == [2, 2, 2, 3]
 
 
 def test_key_counts_do_not_build_an_exploding_join(spark):
