@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import exprs, identifier, literal
 from panelweave.operators.columns import ids_first, pool, variables
+from panelweave.operators.joins import join_on
 
 # No floating-point column is among these, so that any tool can reproduce a fingerprint.
 FINGERPRINT_COLUMNS = (
@@ -34,6 +35,43 @@ def panel_fingerprint(panel: DataFrame, columns: Sequence[str] = FINGERPRINT_COL
     )
 
 
+def bag_digest(rows: DataFrame) -> DataFrame:
+    """One row with a ``digest`` that changes with the table's columns or rows, but not with their order."""
+    names = sorted(rows.columns)
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, names))
+    total = f"sum(CAST(xxhash64({cells}) AS decimal(28, 0)))"
+    return rows.selectExpr(f"sha2(concat_ws(' ', {literal(str(sorted(rows.dtypes)))}, count(*), {total}), 256) AS digest")
+
+
+def changed_columns(before: DataFrame, after: DataFrame, n_keys: int) -> DataFrame:
+    """Each ``variable_code`` whose set of values, null included, differs under a key that both versions have.
+
+    The first ``n_keys`` columns are the key. The others are matched by name, and one that a version
+    lacks is null there. Only the keys whose whole rows differ are looked at cell by cell.
+    """
+    names = list(dict.fromkeys([*before.columns[n_keys:], *after.columns[n_keys:]]))
+
+    def hashed(rows: DataFrame, side: int) -> DataFrame:
+        key = ", ".join(f"string({identifier(name)})" for name in rows.columns[:n_keys])
+        present = set(rows.columns)
+        cells = ", ".join(f"xxhash64({identifier(name) if name in present else 'NULL'})" for name in names)
+        return rows.selectExpr(f"to_json(array({key})) AS key", f"array({cells}) AS cells", f"{side} AS sides")
+
+    seen_in = exprs("bit_or(sides) AS sides")
+    rows = hashed(before, 1).union(hashed(after, 2))
+    kinds = rows.groupBy(*exprs("key", "xxhash64(cells)")).agg(*seen_in)
+    differing = kinds.groupBy("key").agg(*seen_in, *exprs("min(sides) AS least")).where("sides = 3 AND least < 3")
+    return (
+        join_on(rows, differing.select("key"), ["key"], "left_semi")
+        .selectExpr("key", "sides", "posexplode(cells) AS (position, cell)")
+        .groupBy("key", "position", "cell")
+        .agg(*seen_in)
+        .where("sides < 3")
+        .selectExpr(f"array({', '.join(map(literal, names))})[position] AS variable_code")
+        .distinct()
+    )
+
+
 def diff_versions(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose bags of rows differ: ``added``, ``removed`` or ``changed``. Nulls are equal.
 

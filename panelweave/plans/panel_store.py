@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from panelweave.functions.sql import exprs, is_one_of
 from panelweave.operators.assemble import flagged_panel
+from panelweave.operators.columns import pool
 from panelweave.operators.keys import flag_duplicate_ids
+from panelweave.operators.versions import bag_digest
 from panelweave.runtime import collect_small
 from panelweave.sources.commits import Commit, CommitLog
 from panelweave.sources.storage import Storage, read_tables, write_table
@@ -87,21 +89,32 @@ class PanelStore:
             self._settle(commit)
 
     def merge_wave(self, roles: Roles, wave: str) -> None:
-        """Insert or replace one wave, joining only its rows, and update the other waves' flags."""
+        """Insert or replace one wave, joining only its rows, and update the other waves' flags.
+
+        A digest of the wave's input is recorded with it. Merging the same input again writes nothing.
+        """
         commit = self._log.latest()
         if "visible" not in commit.state:
             raise IncompletePanelError(f"finish the build of {self._log.root} before merging")
-        self._settle(self._join(commit, roles, [wave], _next_run(commit)))
-
-    def _join(self, commit: Commit, roles: Roles, waves: Sequence[str], run: int) -> Commit:
-        selected = {role: table.where(is_one_of("wave", waves)) for role, table in roles.items()}
-        rows = flagged_panel(selected, self._spec)
-        fields = {field.name: field for field in [*_schema(commit), *rows.schema]}
+        digests = pool(map(bag_digest, _of_waves(roles, [wave]).values()))
+        inputs = {wave: sorted(row.digest for row in digests.collect())}
+        if not inputs.items() <= commit.state.get("inputs", {}).items():
+            commit = self._join(commit, roles, [wave], _next_run(commit), inputs)
+        self._settle(commit)
+
+    def _join(
+        self, commit: Commit, roles: Roles, waves: Sequence[str], run: int, inputs: dict | None = None
+    ) -> Commit:
+        """Write some waves, already with the flags that the stored ones pass on to them."""
         others = {wave: folder for wave, folder in _joined(commit).items() if wave not in waves}
+        duplicated = self._rows(commit, others).where("duplicate_in_wave") if others else None
+        rows = flagged_panel(_of_waves(roles, waves), self._spec, duplicated)
+        fields = {field.name: field for field in [*_schema(commit), *rows.schema]}
         return self._log.commit(
             commit,
             joined=others | self._write_waves(rows),
             runs=commit.state.get("runs", {}) | dict.fromkeys(waves, run),
+            inputs=commit.state.get("inputs", {}) | (inputs or {}),
             last_run=run,
             schema=StructType(list(fields.values())).jsonValue(),
         )
@@ -133,6 +146,10 @@ class PanelStore:
         return read_tables(self._spark, self._log.paths(folders.values()), _schema(commit))
 
 
+def _of_waves(roles: Roles, waves: Sequence[str]) -> Roles:
+    return {role: table.where(is_one_of("wave", waves)) for role, table in roles.items()}
+
+
 def _joined(commit: Commit) -> dict[str, str]:
     return commit.state.get("joined", {})
 

@@ -11,7 +11,7 @@ from panelweave.plans.panel_store import IncompletePanelError, PanelStore, regis
 from panelweave.plans.reissue import apply_reissue
 from panelweave.presets import CORE
 from panelweave.queries.panel import build_panel as build_and_store
-from panelweave.queries.panel import release_diff
+from panelweave.queries.panel import add_newest_wave, release_diff
 from panelweave.sources.commits import CommitLog, VersionedTable
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import PERSON_YEAR, Role
@@ -73,11 +73,27 @@ def test_merging_a_wave_sets_and_clears_flags_in_just_the_waves_concerned(spark,
     assert [before[wave] == folders()[wave] for wave in waves[:2]] == [True, False]
     assert_rows(earlier_reader.select("is_duplicate"), [(False,), (False,)])
 
+    files, runs = sorted(tmp_path.rglob("*")), store.joined_in_run()
+    store.merge_wave({role: table.repartition(2) for role, table in twice.items()}, WAVE)
+    assert (sorted(tmp_path.rglob("*")), store.joined_in_run()) == (files, runs)
+
     corrected = roles_with("corrected", "b,h,2009")
     store.merge_wave(corrected, WAVE)
     assert_holds_panel(store, corrected)
 
 
+def test_a_new_wave_that_inherits_a_flag_is_written_once(spark, tmp_path):
+    old, header = "20212223", "fkimlik,hkimlik,fk010"
+    tables = write_tables(
+        tmp_path / "in",
+        person_roster=[*rows_of(header, "a,h,2023", "a,h,2023", wave=old), *rows_of(header, "a,h,2023", "b,h,2023")],
+        household_register=[{"wave": wave, "hkimlik": "h", "hk010": 2023} for wave in (old, WAVE)],
+    )
+    summary = add_newest_wave(spark, tables, output=str(tmp_path / "store"))
+    assert_rows(summary, [(old, 2, 1, 2, 2), (WAVE, 2, 2, None, 1)])
+    assert len(list(tmp_path.rglob("wave_label=*"))) == 2
+
+
 def test_a_reissue_replaces_whole_rows_and_can_be_applied_again(spark, tmp_path):
     lines = ["fkimlik,fk010,fk070,extra", "a,2024,30,x", "b,2024,1,y", "b,2024,.,y", "d,2024,4,z"]
     # These two lines are made up to be set aside.
