@@ -22,15 +22,17 @@ def backfill(
 ) -> None:
     """Stream whole tables, one per input of the job, in the order of their ``arrival`` column.
 
-    The rows go to an inbox in the job's folder, in instalments of about equal size. The query is
+    The rows go through a temporary inbox, in instalments of about equal size. The query is
     stopped after the first instalment and resumed from its checkpoint for the others, so a job that
     cannot be restarted fails at once rather than after the whole history.
     """
+    with Storage(job.spark, job.folder).staging_folder(job.folder) as folder:
+        inboxes = [_Inbox(table, f"{folder}/{n}", arrival, instalments) for n, table in enumerate(tables)]
+        _stream_instalments(job, inboxes, instalments)
+
+
+def _stream_instalments(job: StreamJob, inboxes: Sequence[_Inbox], instalments: int) -> None:
     spark = job.spark
-    inboxes = [
-        _Inbox(table, f"{job.folder}/inbox-{number}", arrival, instalments)
-        for number, table in enumerate(tables)
-    ]
     n_rows = sum(inbox.n_rows for inbox in inboxes)
     partitions = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
     for run in filter(None, (range(1), range(1, instalments))):

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelweave.operators.columns import has_key, name_measures, pool, type_role
 from panelweave.operators.joins import join_on
 from panelweave.operators.records import latest_per_key
+from panelweave.runtime import collect_small
 from panelweave.sources.commits import VersionedTable
 from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, PanelSpec, Role
 from panelweave.streaming.job import StreamJob, first_sightings
 from panelweave.streaming.tables import BatchTable
 
-MATCH_WINDOW = "INTERVAL 168 HOURS"
+MATCH_HOURS = 168
+
+# Time is cut into stretches as long as the window, so partners lie in the same one or in neighbours.
+_WEEK = f"floor(timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01 00:00:00', sent_at) / {MATCH_HOURS})"
 
 
 class HouseholdUpsert(StreamJob):
@@ -51,7 +56,7 @@ class RegisterMatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec):
         super().__init__(spark, folder, spec)
-        self._records = BatchTable(spark, f"{folder}/records")
+        self._records = BatchTable(spark, f"{folder}/records", sort_by=["week"])
         self.matches = BatchTable(spark, f"{folder}/matches")
         self.unmatched = VersionedTable(spark, f"{folder}/unmatched")
 
@@ -67,27 +72,19 @@ class RegisterMatch(StreamJob):
         return first_sightings(pool(sides))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._records.merge(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        self._records.merge(batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{_WEEK} AS week"), batch_id)
+        self.matches.merge(self.new_matches(batch_id), batch_id)
+
+    def new_matches(self, batch_id: int) -> DataFrame:
+        """The batch's roster records with all of the register, and its register records with the older roster."""
         records = self._records.unfolded()
-        new = records.where(f"batch_id = {batch_id}")
-        first, last = new.selectExpr(
-            f"string(min(sent_at) - {MATCH_WINDOW})", f"string(max(sent_at) + {MATCH_WINDOW})"
-        ).first()
-        near = records.where(f"sent_at >= '{first}' AND sent_at <= '{last}'" if first else "false")
-        register = near.where("NOT on_roster").selectExpr(
-            *HOUSEHOLD_YEAR,
-            "record_id AS register_record_id",
-            "sent_at AS registered_at",
-            "batch_id AS register_batch_id",
-            "household_state",
-        )
-        pairs = join_on(_roster_side(near), register, HOUSEHOLD_YEAR).where(
-            f"""greatest(batch_id, register_batch_id) = {batch_id}
-                AND registered_at >= sent_at - {MATCH_WINDOW}
-                AND registered_at <= sent_at + {MATCH_WINDOW}"""
-        )
-        ids = ["roster_record_id", "register_record_id"]
-        self.matches.merge(pairs.select(*ids, *MEMBER_YEAR, "household_state"), batch_id)
+        new = records.where(f"batch_id = {batch_id}").withColumn("week", F.expr("explode(sequence(week - 1, week + 1))"))
+        weeks = [week for (week,) in collect_small(new.select("week").distinct(), "the weeks of a batch")]
+        near = records.where(F.col("week").isin(weeks))
+        sides = (new, near), (near.where(f"batch_id < {batch_id}"), new)
+        pairs = pool(join_on(_roster_side(a), _register_side(b), [*HOUSEHOLD_YEAR, "week"]) for a, b in sides)
+        close = pairs.where(f"abs(registered_at - sent_at) <= INTERVAL {MATCH_HOURS} HOURS")
+        return close.select("roster_record_id", "register_record_id", *MEMBER_YEAR, "household_state")
 
     def finish(self) -> None:
         """Declare the input ended, and store the roster records that have found no match."""
@@ -101,6 +98,10 @@ class RegisterMatch(StreamJob):
 
 
 def _roster_side(records: DataFrame) -> DataFrame:
-    return records.where("on_roster").selectExpr(
-        "record_id AS roster_record_id", *MEMBER_YEAR, "sent_at", "batch_id"
+    return records.where("on_roster").selectExpr("record_id AS roster_record_id", *MEMBER_YEAR, "sent_at", "week")
+
+
+def _register_side(records: DataFrame) -> DataFrame:
+    return records.where("NOT on_roster").selectExpr(
+        "record_id AS register_record_id", *HOUSEHOLD_YEAR, "sent_at AS registered_at", "week", "household_state"
     )

@@ -6,13 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelweave.functions.sql import all_present, exprs, is_one_of
+from panelweave.functions.sql import all_present, exprs
 from panelweave.functions.waves import IN_LABEL_YEARS
 from panelweave.operators.columns import ids_first, type_role
 from panelweave.operators.joins import join_on
 from panelweave.operators.people import row_panel_length
 from panelweave.operators.records import latest_per_key
-from panelweave.runtime import broadcast_if_small, collect_small
+from panelweave.runtime import broadcast_if_small
 from panelweave.spec import MEMBER_YEAR, PERSON_YEAR, PanelSpec, Role
 from panelweave.streaming.job import StreamJob, first_sightings
 from panelweave.streaming.tables import BatchTable
@@ -61,53 +61,34 @@ class DuplicateAlerts(StreamJob):
     """An alert for each person who stands in several households in one wave and year.
 
     An alert is stored by the batch that brings the second household, and again by each later batch
-    that changes it. To total a person-year, a batch reads the stored tallies of the waves it touches.
+    that changes it. A person-year's tally is a few values in keyed state, so a batch reads no history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec):
         super().__init__(spark, folder, spec)
-        self._tallies = BatchTable(spark, f"{folder}/tallies", self._add_up)
         self.alerts = BatchTable(spark, f"{folder}/alerts", _newest_by(PERSON_YEAR))
 
     def changes(self, roster: DataFrame) -> DataFrame:
-        """Each record, and each household of a person-year, when first seen."""
+        """The new tally of each person-year of which a batch has a new record or household."""
         rows = type_role(roster, Role.PERSON_ROSTER, self.spec).where(all_present(MEMBER_YEAR))
         either = "stack(2, record_id, NULL, NULL, household_id) AS (record_id, household_id)"
-        return first_sightings(rows.selectExpr(*PERSON_YEAR, either))
+        tally = exprs(
+            "int(count(household_id)) AS n_households",
+            "min(household_id) AS lowest_household",
+            "max(household_id) AS highest_household",
+            "count(record_id) AS n_records",
+        )
+        sightings = rows.selectExpr(*PERSON_YEAR, either).dropDuplicates()
+        return sightings.groupBy(*ids_first(PERSON_YEAR)).agg(*tally)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.selectExpr(
-            *PERSON_YEAR,
-            "int(household_id IS NOT NULL) AS n_households",
-            "household_id AS lowest_household",
-            "household_id AS highest_household",
-            "int(record_id IS NOT NULL) AS n_records",
-            f"{batch_id}L AS batch_id",
-        )
-        self._tallies.merge(added, batch_id)
-        tallies = self._tallies.unfolded()
-        touched = tallies.where(f"batch_id = {batch_id}").select(*PERSON_YEAR)
-        waves = collect_small(touched.select("wave").distinct(), "the list of waves")
-        nearby = tallies.where(is_one_of("wave", (row.wave for row in waves)))
-        totals = self._add_up(nearby.join(touched, ids_first(PERSON_YEAR), "left_semi"))
-        self.alerts.merge(totals.where("n_households > 1"), batch_id)
+        raised = batch.where("n_households > 1").selectExpr("*", f"{batch_id}L AS batch_id")
+        self.alerts.merge(raised, batch_id)
 
     def result(self) -> DataFrame:
         households = ["n_households", "lowest_household", "highest_household"]
         return self.alerts.read().select(*PERSON_YEAR, *households, "n_records")
 
-    @staticmethod
-    def _add_up(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(*ids_first(PERSON_YEAR)).agg(
-            *exprs(
-                "int(sum(n_households)) AS n_households",
-                "min(lowest_household) AS lowest_household",
-                "max(highest_household) AS highest_household",
-                "sum(n_records) AS n_records",
-                "max(batch_id) AS batch_id",
-            )
-        )
-
 
 class PanelLengths(StreamJob):
     """Each person's panel length and span of years per wave. Their state is a few numbers."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from panelweave.sources.commits import CommitLog
 from panelweave.sources.storage import read_tables, write_table
 
-MAX_SEGMENTS = 16
+MAX_SEGMENTS = 4
 
 
 class BatchTable:
@@ -19,9 +19,12 @@ class BatchTable:
     A batch that is run again after a failure finds its id and changes nothing. Without ``fold`` the
     table is the union of its segments. With it, rows of one key are merged, for instance by summing
     them or by taking the newest; folding rows that are already folded must change nothing. A batch
-    then costs its own size, not the table's: segments are folded when they are read, and are
-    rewritten as one only when there would be more than ``max_segments``. With a limit of 1, which
-    suits a small table, every batch stores the whole folded table.
+    then costs its own size, not the table's, because segments are folded only when they are read.
+
+    Segments are compacted in tiers. When a tier would have more than ``max_segments``, they become one
+    segment of the next. Both the number of segments and the times that a row is rewritten therefore
+    grow with the logarithm of the number of batches. Files are sorted by ``sort_by``, so that a filter
+    on those columns skips most of their pages.
     """
 
     def __init__(
@@ -30,11 +33,13 @@ class BatchTable:
         root: str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
         max_segments: int = MAX_SEGMENTS,
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._log = CommitLog(spark, root)
         self._fold = fold
         self._max_segments = max_segments
+        self._sort_by = sort_by
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless that batch is in the table already."""
@@ -43,13 +48,21 @@ class BatchTable:
             # Spark saves a stream's state only if the batch is computed to its end.
             rows.write.format("noop").mode("append").save()
             return
-        kept = commit.state.get("segments", [])
-        if self._fold and len(kept) >= self._max_segments:
-            kept, rows = [], rows.unionByName(self.unfolded())
+        kept = list(commit.state.get("segments", []))
+        tiers, tier, merged = list(commit.state.get("tiers", [0] * len(kept))), 0, []
+        newest = slice(-self._max_segments, None)
+        while tiers[newest] == [tier] * self._max_segments:
+            merged += kept[newest]
+            del kept[newest], tiers[newest]
+            tier += 1
+        if merged:
+            rows = rows.unionByName(self._segments(commit.state, merged))
         segment, folded = self._log.new_folder(), self._folded(rows)
+        if self._sort_by:
+            folded = folded.sortWithinPartitions(*self._sort_by)
         write_table(folded, self._log.path(segment))
-        schema = folded.schema.jsonValue()
-        self._log.commit(commit, segments=[*kept, segment], batch_id=batch_id, schema=schema)
+        state = {"segments": [*kept, segment], "tiers": [*tiers, tier], "schema": folded.schema.jsonValue()}
+        self._log.commit(commit, batch_id=batch_id, **state)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -60,8 +73,10 @@ class BatchTable:
         state = self._log.latest().state
         if not state:
             raise FileNotFoundError(f"no batch has been written to {self._log.root}")
-        schema = StructType.fromJson(state["schema"])
-        return read_tables(self._spark, self._log.paths(state["segments"]), schema)
+        return self._segments(state, state["segments"])
+
+    def _segments(self, state: dict, names: Sequence[str]) -> DataFrame:
+        return read_tables(self._spark, self._log.paths(names), StructType.fromJson(state["schema"]))
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self._fold(rows) if self._fold else rows

@@ -6,6 +6,7 @@ import pytest
 
 from panelweave.presets import CORE
 from panelweave.queries.sql import statement
+from panelweave.settings import overriding
 from panelweave.sources.commits import CommitLog
 from panelweave.sources.warehouse import Warehouse
 from panelweave.streaming.backfill import backfill
@@ -13,7 +14,7 @@ from panelweave.streaming.households import HouseholdUpsert, RegisterMatch
 from panelweave.streaming.lines import LineIngest
 from panelweave.streaming.roster import DailyQuality, DuplicateAlerts, PanelLengths, RosterCounts
 from panelweave.streaming.tables import BatchTable
-from tests.support import assert_matches, assert_rows, run_sql
+from tests.support import SPLIT_EARLY, assert_matches, assert_rows, run_sql
 from tests.tables import SENT_AT, WAVE, delivery_of, write_tables
 
 
@@ -128,6 +129,44 @@ def test_records_match_whichever_side_comes_first(spark, tmp_path):
     assert_rows(job.result().select(*ids), [(1, 2), (3, 1), (2, None)])
 
 
+def match_records(spark, first, count, on_roster, household, day):
+    return spark.range(first, first + count, numPartitions=min(count // 100 + 1, 8)).selectExpr(
+        f"{on_roster} AS on_roster",
+        "id AS record_id",
+        f"timestampadd(DAY, {day}, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS sent_at",
+        f"'{WAVE}' AS wave",
+        "string(id) AS individual_id",
+        f"string({household}) AS household_id",
+        "2024S AS survey_year",
+        "1Y AS household_state",
+    )
+
+
+def test_many_batches_of_late_rows_give_each_pair_once_in_few_segments(spark, tmp_path):
+    job = RegisterMatch(spark, str(tmp_path), CORE)
+    for batch_id in range(30):
+        job.store(match_records(spark, 4 * batch_id, 4, "id % 2 = 0", "id % 3", "id * 37 % 200"), batch_id)
+    pairs = [
+        (person, home)
+        for person in range(0, 120, 2)
+        for home in range(1, 120, 2)
+        if person % 3 == home % 3 and abs(person * 37 % 200 - home * 37 % 200) <= 7
+    ]
+    assert_rows(job.matches.read().select("roster_record_id", "register_record_id"), pairs)
+    for table in ("records", "matches"):
+        assert len(CommitLog(spark, str(tmp_path / table)).latest().state["segments"]) == 2
+
+
+def test_matching_splits_a_collective_household(spark, tmp_path, capsys):
+    job = RegisterMatch(spark, str(tmp_path), CORE)
+    job.store(match_records(spark, 0, 40_000, "id >= 1000", "IF(id < 2000, id % 1000, 0)", 0), 0)
+    with overriding(spark, SPLIT_EARLY):
+        matches = job.new_matches(0)
+        assert len(matches.toArrow()) == 39_000
+        matches.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_no_line_is_stored_twice(spark, tmp_path):
     files = write_tables(tmp_path / "files", **delivery_of({(WAVE, "hk"): ["hkimlik,hk010"]}))
     job = LineIngest(spark, str(tmp_path / "job"), CORE, Warehouse(spark, files).delivery())
