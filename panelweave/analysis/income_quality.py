@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelweave.analysis.income import WAVE_YEAR
-from panelweave.functions.sql import exprs
+from panelweave.functions import exact
+from panelweave.functions.sql import computed_once, exprs
 from panelweave.operators.joins import join_on
 from panelweave.operators.quantiles import exact_median
 from panelweave.runtime import broadcast_if_small, checkpointed
@@ -19,35 +20,49 @@ OUTLIER_SCORE = 3.5
 def income_reconciliation(person_survey: DataFrame, household_survey: DataFrame) -> DataFrame:
     """The households whose income is off the sum of its parts by over 1 and over 1 percent.
 
-    Amounts are added as decimals, so a gap of exactly the tolerance passes. Only where an amount is
-    too large for a decimal do doubles decide.
+    Amounts of any size are added and compared exactly, so a gap of just the tolerance passes.
     """
-    members = person_survey.groupBy(*HOUSEHOLD_YEAR).agg(
+    homes = household_survey.where("hh_income IS NOT NULL")
+    own = homes.selectExpr(*HOUSEHOLD_YEAR, "stack(2, 'reported', hh_income, 'shared', shared_income) AS (kind, amount)")
+    members = person_survey.selectExpr(*HOUSEHOLD_YEAR, "'member' AS kind", "personal_income AS amount")
+    digits, exponent = exact.digits_and_exponent("text")
+    by_place = (
+        own.union(members)
+        .selectExpr("*", "string(coalesce(amount, 0D)) AS text")
+        .selectExpr("*", f"{digits} AS digits", f"{exponent} AS exponent")
+        .selectExpr("*", exact.limbs("digits", "exponent"))
+        .groupBy(*HOUSEHOLD_YEAR, "place")
+        .agg(
+            *exprs(
+                "sum(IF(kind = 'reported', limb, 0)) AS stated",
+                "sum(IF(kind = 'reported', 0, limb)) AS parts",
+                "max(amount) FILTER (WHERE kind = 'reported') AS reported",
+                "count_if(kind = 'member') AS member_limbs",
+                "count_if(kind = 'member' AND amount IS NULL) AS unknown_limbs",
+            )
+        )
+    )
+    households = by_place.groupBy(*HOUSEHOLD_YEAR).agg(
         *exprs(
-            "count(*) AS n_members",
-            "count_if(personal_income IS NULL) AS n_unknown",
-            "sum(personal_income) AS personal",
-            f"sum({_exact('personal_income')}) AS personal_exact",
-            f"count(personal_income) - count({_exact('personal_income')}) AS n_too_large",
+            "max(reported) AS reported",
+            f"sum(member_limbs) DIV {exact.LIMBS} AS n_members",
+            f"sum(unknown_limbs) DIV {exact.LIMBS} AS n_unknown",
+            "map_from_entries(collect_list(struct(place, struct(stated, parts)))) AS sums",
+            "sequence(greatest(max(place), 0), least(min(place), 0)) AS places",
         )
     )
-    exact_sum = f"{_exact('shared_income')} + coalesce(personal_exact, 0)"
+    stated, parts = (f"CAST(coalesce(sums[place].{name}, 0) AS decimal(20, 0))" for name in ("stated", "parts"))
+    size_of_gap = f"IF(gap.digits < 0, -1, 1) * ({stated} - {parts})"
+    excesses = f"{size_of_gap} - int(place = 0)", f"100 * {size_of_gap} - IF(reported < 0, -1, 1) * {stated}"
     return (
-        household_survey.where("hh_income IS NOT NULL")
-        .selectExpr(*HOUSEHOLD_YEAR, "hh_income AS reported", "shared_income")
-        .join(members, list(HOUSEHOLD_YEAR), "left")
-        .fillna(0, ["shared_income", "personal", "n_members", "n_unknown", "n_too_large"])
-        .selectExpr(
-            "*",
-            "shared_income + personal AS rough",
-            f"CASE WHEN n_too_large = 0 THEN {_exact(exact_sum)} END AS exact",
-        )
-        .where(f"coalesce({_disagree(_exact('reported'), 'exact')}, {_disagree('reported', 'rough')})")
+        households.where("reported IS NOT NULL")
+        .selectExpr("*", f"{computed_once(exact.total('places', f'{stated} - {parts}'))} AS gap")
+        .where(" AND ".join(f"{exact.total('places', excess)}.digits > 0" for excess in excesses))
+        .selectExpr("*", f"{exact.total('places', parts)} AS expected")
         .selectExpr(
             *HOUSEHOLD_YEAR,
             "reported",
-            "coalesce(double(exact), rough) AS expected",
-            f"coalesce(double({_exact('reported')} - exact), reported - rough) AS gap",
+            *(f"{exact.as_double(name)} AS {name}" for name in ("expected", "gap")),
             "n_members",
             "n_unknown",
         )
@@ -92,12 +107,3 @@ def mean_income_standard_errors(roster: DataFrame, person_survey: DataFrame) ->
             )
         )
     )
-
-
-def _exact(amount: str) -> str:
-    return f"try_cast({amount} AS decimal(26, 10))"
-
-
-def _disagree(reported: str, expected: str) -> str:
-    gap = f"abs({reported} - {expected})"
-    return f"({gap} > 1 AND {gap} * 100 > abs({reported}))"

@@ -1,5 +1,8 @@
 """Income figures at their boundaries, worked out by hand."""
 
+from fractions import Fraction
+from random import Random
+
 from panelweave.queries import incomes
 from tests.support import assert_rows
 from tests.tables import WAVE, rows_of, write_tables
@@ -35,3 +38,26 @@ def test_a_gap_of_exactly_the_tolerance_passes_and_huge_amounts_still_compare(sp
     )
     found = incomes.income_reconciliation(spark, tables)
     assert_rows(found.select("household_id", "gap"), [("over", 1.04), ("huge and off", -1e30)])
+
+
+def test_amounts_of_any_size_are_reconciled_exactly(spark, tmp_path):
+    random = Random(1)
+    amounts = [f"{sign}{size}" for sign in "+-" for size in "0 1 0.1 1.1 99 100 1e-300 1e18 1.5e300 123.456".split()]
+    cases = [["1.00000000001", "0"], ["50", "1e18", "-1e18", "50"], ["1", "-1e-300"], ["1e300", "9.9e299", "-1e-9"]]
+    cases += [random.choices(amounts, k=random.randint(2, 5)) for _ in range(1500)]
+    tables = write_tables(
+        tmp_path,
+        household_survey=[{"hkimlik": n, "hb010": 2024, "hg110": c[0], "hg070": c[1]} for n, c in enumerate(cases)],
+        person_survey=[
+            {"fkimlik": f"{n}-{member}", "hkimlik": n, "fb010": 2024, "fg140": amount}
+            for n, case in enumerate(cases)
+            for member, amount in enumerate(case[2:])
+        ],
+    )
+    expected = {}
+    for number, (reported, *parts) in enumerate(map(Fraction, case) for case in cases):
+        if abs(gap := reported - sum(parts)) > max(1, abs(reported) / 100):
+            expected[number] = str(number), float(sum(parts)), float(gap)
+    assert [number in expected for number in range(4)] == [True, False, True, True]
+    found = incomes.income_reconciliation(spark, tables)
+    assert_rows(found.select("household_id", "expected", "gap"), expected.values())
