@@ -25,6 +25,10 @@ def poverty_or_exclusion(
     People are poor below the poverty line and deprived with four of the nine hardships. Those under
     60 have low work intensity if their household's members of working age worked at most a fifth of
     their reported months. That needs ages in years, so it and the total are null in banded waves.
+
+    Of the ``n_people`` with a weight, each risk leaves out only those for whom it cannot be judged:
+    ``n_no_income``, ``n_no_hardships`` (no household answers) and ``n_no_work`` (not under 60, or nobody
+    of working age reported a month). The total leaves out the ``n_unjudged``, for whom none can be.
     """
     members = checkpointed(roster.select(*PERSON_YEAR, "household_id", "needs_share", "weight", "age"))
     homes = checkpointed(
@@ -32,35 +36,41 @@ def poverty_or_exclusion(
             *HOUSEHOLD_YEAR, "hh_income", f"{HARDSHIP_COUNT} >= {DEPRIVED_FROM} AS deprived"
         )
     )
-    distribution = checkpointed(income_distribution(household_incomes(members, homes)))
-    households = (
-        join_on(distribution, poverty_lines(distribution), WAVE_YEAR)
-        .join(homes, list(HOUSEHOLD_YEAR))
-        .join(_low_work_weights(members, person_survey), list(HOUSEHOLD_YEAR))
+    incomes = checkpointed(household_incomes(members, homes))
+    lines = poverty_lines(income_distribution(incomes))
+    poverty = join_on(incomes, lines, WAVE_YEAR).selectExpr(*HOUSEHOLD_YEAR, "income < poverty_line AS poor")
+    groups = (
+        mask_incomparable(_age_groups(members, person_survey), "low_work", spec.banded_age_waves)
+        .join(poverty, list(HOUSEHOLD_YEAR), "left")
+        .join(homes, list(HOUSEHOLD_YEAR), "left")
+        .selectExpr("*", "greatest(poor, deprived, low_work) AS at_risk")
     )
-    affected = {
-        "pct_poor": "IF(income < poverty_line, weight, 0)",
-        "pct_deprived": "IF(deprived, weight, 0)",
-        "pct_low_work": "low_work_weight",
-        "pct_at_risk": "IF(income < poverty_line OR deprived, weight, low_work_weight)",
-    }
-    percents = (f"100 * sum({weight}) / sum(weight) AS {name}" for name, weight in affected.items())
-    rates = households.groupBy(*WAVE_YEAR).agg(*exprs("sum(n_people) AS n_people", *percents))
-    for by_age in ("pct_low_work", "pct_at_risk"):
-        rates = mask_incomparable(rates, by_age, spec.banded_age_waves)
-    return rates
+    left_out = {"poor": "n_no_income", "deprived": "n_no_hardships", "low_work": "n_no_work", "at_risk": "n_unjudged"}
+    percents = (f"100 * sum(weight * int({r})) / sum(IF({r} IS NULL, NULL, weight)) AS pct_{r}" for r in left_out)
+    counts = (f"sum(IF({risk} IS NULL, n_people, 0)) AS {name}" for risk, name in left_out.items())
+    rates = groups.groupBy(*WAVE_YEAR).agg(*exprs("sum(n_people) AS n_people", *percents, *counts))
+    return mask_incomparable(rates, "pct_at_risk", spec.banded_age_waves)
 
 
-def _low_work_weights(members: DataFrame, person_survey: DataFrame) -> DataFrame:
-    """Per household-year, the weight of those of its members who have low work intensity."""
+def _age_groups(members: DataFrame, person_survey: DataFrame) -> DataFrame:
+    """Per household-year, its weighted members under 60 and its others, each with their ``low_work``."""
     work = person_survey.selectExpr(
         *PERSON_YEAR, "activity", f"{_MONTHS_WORKED} AS worked", f"{months_in(*ACTIVITIES)} AS reported"
     )
-    nearly_jobless = "5 * sum(worked) FILTER (WHERE able) <= sum(reported) FILTER (WHERE able)"
-    under_sixty = "sum(IF(age < 60 AND weight > 0, weight, 0))"
+    in_household = f"OVER (PARTITION BY {', '.join(HOUSEHOLD_YEAR)})"
+    nearly_jobless = f"5 * sum(worked) {in_household} <= sum(reported) {in_household}"
     return (
         members.join(work, list(PERSON_YEAR), "left")
-        .selectExpr("*", f"{_CAN_WORK} AND reported > 0 AS able")
-        .groupBy(*HOUSEHOLD_YEAR)
-        .agg(*exprs(f"IF({nearly_jobless}, {under_sixty}, 0) AS low_work_weight"))
+        .selectExpr("*", f"{_CAN_WORK} AND reported > 0 AS able", "age < 60 AS young")
+        .groupBy(*HOUSEHOLD_YEAR, "young")
+        .agg(
+            *exprs(
+                "count_if(weight > 0) AS n_people",
+                "sum(weight) FILTER (WHERE weight > 0) AS weight",
+                "sum(worked) FILTER (WHERE able) AS worked",
+                "sum(reported) FILTER (WHERE able) AS reported",
+            )
+        )
+        .selectExpr("*", f"IF(young AND household_id IS NOT NULL, {nearly_jobless}, NULL) AS low_work")
+        .where("n_people > 0")
     )
