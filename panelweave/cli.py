@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from panelweave.plans.manifest import ReleaseInfo
+from panelweave.plans.ingest import BlockedFileError
+from panelweave.plans.manifest import Change, ReleaseInfo
 from panelweave.plans.release import current_release, release_from_files
-from panelweave.presets import PRESETS
+from panelweave.presets import CORE, FULL, PRESETS
 from panelweave.queries import all_queries
+from panelweave.sources.delivery import FileDelivery, expected_files
 from panelweave.sources.sheets import scan_codebook, scan_published_sizes, scan_sheet
 from panelweave.sources.storage import store_table
+from panelweave.spec import PanelSpec
 
 _PROVENANCE = ("dataset", "source_org", "created_by", "repository", "git_branch", "git_commit")
 
@@ -21,24 +25,37 @@ _PROVENANCE = ("dataset", "source_org", "created_by", "repository", "git_branch"
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except BlockedFileError as error:
+        print(f"nothing was published: {error}", file=sys.stderr)
+        return 1
 
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("panelweave").getOrCreate()
 
 
+def _questionnaire(delivery: FileDelivery) -> PanelSpec:
+    """The full questionnaire if any header has its upper-case codes, as the agency's own files do."""
+    headers = (layout.header for layouts in delivery.layouts.values() for layout in layouts)
+    return FULL if any(FULL.household in header for header in headers) else CORE
+
+
 def _release(options: argparse.Namespace) -> int:
     spark = _session()
     known = {name: getattr(options, name) for name in _PROVENANCE if getattr(options, name)}
+    change = Change(options.change_type, options.description, options.rationale, options.variables_affected)
+    catalog = scan_sheet(spark, options.catalog)
+    delivery = FileDelivery(spark, options.input, expected_files(catalog))
     release = release_from_files(
         input_folder=options.input,
         output_folder=options.output,
-        info=ReleaseInfo(options.version, options.previous_version, **known),
+        info=ReleaseInfo(options.version, options.previous_version, change=change, **known),
         codebook=scan_codebook(spark, options.codebook),
-        catalog=scan_sheet(spark, options.catalog),
+        catalog=catalog,
         published_sizes=options.published and scan_published_sizes(spark, options.published),
-        spec=PRESETS[options.questionnaire],
+        spec=PRESETS.get(options.questionnaire) or _questionnaire(delivery),
         strict=options.strict,
     )
     release.table("validation/report").orderBy("check_name").show(truncate=100)
@@ -48,9 +65,11 @@ def _release(options: argparse.Namespace) -> int:
 
 def _verify(options: argparse.Namespace) -> int:
     release = current_release(_session(), options.output)
-    faults = release.verify().where("state != 'intact'").select("file_name", "state").collect()
-    for file_name, state in sorted(faults):
+    damaged = release.verify().where("state != 'intact'").select("file_name", "state")
+    faults = 0
+    for file_name, state in damaged.toLocalIterator(prefetchPartitions=True):
         print(f"{state}: {file_name}")
+        faults += 1
     print(f"{release.path('panel')} is {'damaged' if faults else 'intact'}")
     return 1 if faults else 0
 
@@ -84,7 +103,11 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("--codebook", required=True, help="workbook, or folder with its two sheets")
     release.add_argument("--catalog", required=True, help="sheet that lists the waves")
     release.add_argument("--published", help="sheet of the agency's sample sizes")
-    release.add_argument("--questionnaire", choices=PRESETS, default="core")
+    release.add_argument("--questionnaire", choices=PRESETS, help="by default chosen from the headers")
+    release.add_argument("--change-type", help="for the changelog; by default initial or revision")
+    release.add_argument("--description", default="", help="for the changelog: what changed")
+    release.add_argument("--rationale", default="", help="for the changelog: why it changed")
+    release.add_argument("--variables-affected", help="for the changelog, in place of the computed list")
     release.add_argument("--strict", action="store_true", help="stop at an absent file or bad line")
     for name in _PROVENANCE:
         release.add_argument(f"--{name.replace('_', '-')}", help="recorded with the release")

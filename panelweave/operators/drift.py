@@ -49,18 +49,19 @@ def panel_length_shares(keys: DataFrame) -> DataFrame:
 
 def share_drift(shares: DataFrame, threshold: float = SHARE_THRESHOLD) -> DataFrame:
     """The panel-length shares that move by more than ``threshold`` points."""
+    return share_changes(shares).where(f"abs(delta) > {threshold}D")
+
+
+def share_changes(shares: DataFrame) -> DataFrame:
+    """Each panel-length share beside that of the wave before, if there is one."""
     earlier = "OVER (PARTITION BY panel_length ORDER BY wave)"
-    return (
-        shares.selectExpr(
-            "wave",
-            "panel_length",
-            f"lag(wave) {earlier} AS previous_wave",
-            f"lag(pct) {earlier} AS previous_pct",
-            "pct",
-        )
-        .selectExpr("*", "pct - previous_pct AS delta")
-        .where(f"abs(delta) > {threshold}D")
-    )
+    return shares.selectExpr(
+        "wave",
+        "panel_length",
+        f"lag(wave) {earlier} AS previous_wave",
+        f"lag(pct) {earlier} AS previous_pct",
+        "pct",
+    ).selectExpr("*", "pct - previous_pct AS delta")
 
 
 def latest_years(rows: DataFrame) -> DataFrame:
@@ -108,6 +109,11 @@ def metric_drift(
 
     A pair of waves with a null on either side is skipped, not bridged.
     """
+    return metric_changes(profile, thresholds).where("abs(delta) > threshold")
+
+
+def metric_changes(profile: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
+    """Each measure of a wave profile beside that of the wave before, with its threshold."""
     metrics = ", ".join(f"{literal(name)}, {name}, {limit}D" for name, limit in thresholds.items())
     earlier = "OVER (PARTITION BY metric ORDER BY wave)"
     return (
@@ -123,5 +129,4 @@ def metric_drift(
             f"metric_value - lag(metric_value) {earlier} AS delta",
             "threshold",
         )
-        .where("abs(delta) > threshold")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, count
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ _RESERVED = (
     *LOAD_COLUMNS,
     *MEMBER_YEAR,
     "rejection",
+    "accepted",
     "file_role",
     "n_filled",
     "action",
@@ -60,6 +61,15 @@ class FileLayout:
             seen[name] += 1
         return found
 
+    def spelled_as(self, spec: PanelSpec) -> FileLayout:
+        """The layout with the spec's spelling of each column that differs from it only in ASCII case."""
+        codes = {code.encode().lower(): code for code in spec.declared_codes()}
+        return replace(self, header=tuple(codes.get(name.encode().lower(), name) for name in self.header))
+
+    def lacking(self, spec: PanelSpec) -> list[str]:
+        """The variables that the join needs and the header does not have, ascending."""
+        return sorted(set(spec.required_codes(self.role)) - set(self.header))
+
 
 def parse_lines(
     lines: DataFrame,
@@ -122,6 +132,17 @@ def pick_cells(lines: DataFrame, layouts: Sequence[FileLayout], codes: Sequence[
     )
 
 
+def mark_keyless(lines: DataFrame, layouts: Sequence[FileLayout], role: Role, spec: PanelSpec) -> DataFrame:
+    """For each non-empty line, its wave and whether it can be split but lacks a usable key cell."""
+    codes = list(spec.key_names(role))
+    unusable = " OR ".join(
+        f"{cells.typed(_cell(index), spec.type_of(code), spec.missing_tokens)} IS NULL"
+        for index, code in enumerate(codes)
+    )
+    split = _split(lines, layouts, [(code, 0) for code in codes])
+    return split.selectExpr("wave", f"NOT ({_BROKEN} OR {_TOO_LONG}) AND ({unusable}) AS keyless")
+
+
 def _split(lines: DataFrame, layouts: Sequence[FileLayout], wanted: list[Heading]) -> DataFrame:
     """Add each line's ``pieces``, its file's width and the ``positions`` of the wanted columns."""
     files = local_table(

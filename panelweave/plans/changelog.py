@@ -39,18 +39,23 @@ def record_changes(previous: DataFrame, new: DataFrame, spec: PanelSpec, folder:
         spark,
         {name: partial(store_table, rows, f"{folder}/{name}.parquet") for name, rows in panels.items()},
     )
-    before, after = (select_measures(stored[name], HEADLINE_COLUMNS, spec) for name in panels)
-    changes = store_table(diff_versions(before, after, MEMBER_YEAR), f"{folder}/changes.parquet")
+    changes = store_table(headline_changes(*stored.values(), spec), f"{folder}/changes.parquet")
     entry = json.dumps(changelog_entry(changes), indent=2)
     Storage(spark, folder).create_text(f"{folder}/changelog.json", entry)
     return changes
 
 
+def headline_changes(previous: DataFrame, new: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The keys whose rows differ between two panels, in number or in a headline column."""
+    return diff_versions(*(select_measures(rows, HEADLINE_COLUMNS, spec) for rows in (previous, new)), MEMBER_YEAR)
+
+
+def count_changes(changes: DataFrame) -> dict[str, int]:
+    """``n_added``, ``n_removed`` and ``n_changed`` of a table of differences."""
+    return changes.selectExpr(*(f"count_if(change = '{k}') AS n_{k}" for k in _KINDS)).first().asDict()
+
+
 def changelog_entry(changes: DataFrame) -> dict[str, Any]:
     """The counts of each kind of change, in the form that a release's changelog takes."""
-    counts = changes.selectExpr(*(f"count_if(change = '{k}') AS n_{k}" for k in _KINDS)).first()
-    return {
-        "type": "correction",
-        "description": "Rows and corrections that came after their wave's first release.",
-        **counts.asDict(),
-    }
+    description = "Rows and corrections that came after their wave's first release."
+    return {"type": "correction", "description": description, **count_changes(changes)}

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import exprs
 from panelweave.operators.columns import align_keys, pool
-from panelweave.operators.lines import accepted_rows, rejected_lines
-from panelweave.runtime import cached, concurrently
-from panelweave.sources.delivery import Delivery
-from panelweave.sources.storage import store_table
+from panelweave.operators.lines import mark_keyless, rejected_lines
+from panelweave.runtime import concurrently, local_table
+from panelweave.sources.delivery import Delivery, lines_of_files
+from panelweave.sources.storage import Storage, read_tables, store_table, write_table
 from panelweave.spec import PanelSpec, Role
 
 QUARANTINE = "quarantine"
@@ -23,6 +23,10 @@ class RejectedLineError(ValueError):
     """A strict load met a line that cannot be loaded."""
 
 
+class BlockedFileError(ValueError):
+    """A file with lines lacks a column that the join needs."""
+
+
 @dataclass(frozen=True)
 class Loaded:
     """The stored outcome of a load. Every non-empty line is in a role table or the quarantine."""
@@ -38,26 +42,88 @@ class Loaded:
 def ingest(delivery: Delivery, spec: PanelSpec, folder: str, strict: bool = False) -> Loaded:
     """Write the four typed role tables and the quarantine to a new folder.
 
+    Each line is parsed once, and written with the accepted or the rejected lines of its role.
+
     Raises:
         FileNotFoundError: in strict mode, if a file of the catalog is absent.
+        BlockedFileError: in strict mode, as in :func:`require_join_columns`.
         RejectedLineError: in strict mode, if any line is rejected. Only the quarantine is written.
     """
     if strict and (absent := delivery.absent_files()):
         raise FileNotFoundError(f"not delivered: {', '.join(file.name for file in absent)}")
+    if strict:
+        require_join_columns(delivery, spec)
+    spark, storage = delivery.spark, Storage(delivery.spark, folder)
     parsed = {role: delivery.parse(role, spec) for role in Role}
-    quarantine_path = f"{folder}/{QUARANTINE}.parquet"
-    with cached(*parsed.values()):
-        rejected = pool(rejected_lines(lines, role) for role, lines in parsed.items())
-        if strict and not rejected.isEmpty():
-            line = store_table(rejected, quarantine_path).first()
+    with storage.staging_folder(folder) as staging:
+
+        def sort_out(role: Role) -> DataFrame:
+            path, lines = f"{staging}/{role.table}", parsed[role]
+            write_table(lines.selectExpr("*", "rejection IS NULL AS accepted"), path, partition_by="accepted")
+            set_aside = list(filter(storage.exists, [f"{path}/accepted=false"]))
+            return rejected_lines(read_tables(spark, set_aside, lines.schema), role)
+
+        def keep(role: Role) -> DataFrame:
+            staged, path = f"{staging}/{role.table}/accepted=true", f"{folder}/{role.table}.parquet"
+            schema = parsed[role].drop("rejection").schema
+            if not storage.exists(staged):
+                return store_table(read_tables(spark, [], schema), path)
+            storage.move(staged, path)
+            return read_tables(spark, [path], schema)
+
+        rejected = concurrently(spark, {role: partial(sort_out, role) for role in Role})
+        quarantine = store_table(pool(rejected.values()), f"{folder}/{QUARANTINE}.parquet")
+        if strict and (line := quarantine.first()):
             cell = f" in {line.variable_code}" if line.variable_code else ""
             raise RejectedLineError(f"{line.reason}{cell} in file {line.file_role} of wave {line.wave}")
-        writes = {
-            role: partial(store_table, accepted_rows(lines), f"{folder}/{role.table}.parquet")
-            for role, lines in parsed.items()
-        }
-        tables = concurrently(delivery.spark, writes)
-        return Loaded(tables, store_table(rejected, quarantine_path))
+        return Loaded({role: keep(role) for role in Role}, quarantine)
+
+
+def require_join_columns(delivery: Delivery, spec: PanelSpec) -> None:
+    """Stop if a file with lines lacks a key or panel weight, naming each such file and what it lacks.
+
+    Null keys match each other, so files without keys would join to every combination of their lines.
+    """
+    names = {(file.wave, file.role): file.name for file in delivery.expected}
+    faults = [
+        f"{names[layout.wave, role]} lacks {', '.join(lacking)}"
+        for role, layouts in delivery.layouts.items()
+        for layout in layouts
+        if (lacking := layout.lacking(spec))
+        and not lines_of_files(delivery.lines(role), [layout.file_id]).where("line_text != ''").isEmpty()
+    ]
+    if faults:
+        raise BlockedFileError("; ".join(faults))
+
+
+def delivery_report(delivery: Delivery, spec: PanelSpec) -> DataFrame:
+    """Per expected file, its ``status``, the required columns that it lacks, and its lines without a key.
+
+    A file is ``absent``, ``empty``, ``blocked`` by a lacking column, or else ``ready``.
+    """
+    delivered = {(f.wave, f.role): f for layouts in delivery.layouts.values() for f in layouts}
+    files = local_table(
+        delivery.spark,
+        (
+            (file.wave, file.role.value, layout and ", ".join(layout.lacking(spec)).lower())
+            for file in delivery.expected
+            for layout in [delivered.get((file.wave, file.role))]
+        ),
+        "wave string, file_role string, lacking string",
+    )
+    marked = pool(
+        mark_keyless(delivery.lines(role), layouts, role, spec).selectExpr("*", f"'{role.value}' AS file_role")
+        for role, layouts in delivery.layouts.items()
+    )
+    counts = marked.groupBy("wave", "file_role").agg(*exprs("count(*) AS n_lines", "count_if(keyless) AS n_keyless"))
+    return files.join(counts, ["wave", "file_role"], "left").selectExpr(
+        "wave",
+        "file_role",
+        """CASE WHEN lacking IS NULL THEN 'absent' WHEN n_lines IS NULL THEN 'empty'
+                WHEN lacking != '' THEN 'blocked' ELSE 'ready' END AS status""",
+        "nullif(lacking, '') AS missing_columns",
+        *(f"IF(lacking IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in ("n_lines", "n_keyless")),
+    )
 
 
 def load_report(loaded: Loaded, delivery: Delivery) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 import panelweave
 from panelweave.functions.waves import DISPLAY_LABEL
@@ -45,14 +45,30 @@ _SCHEMA = """
     schema struct<codebook_ref: string, n_rows: long, n_cols: int, unit_of_observation: string,
         panel_waves: array<string>, key_variables: map<string, string>,
         weight_variables: map<string, string>, derived_variables: map<string, string>>,
-    changelog array<map<string, string>>,
+    changelog array<struct<version: string, previous_version: string, type: string, description: string,
+        rationale: string, variables_affected: string, n_added: long, n_removed: long, n_changed: long>>,
     quality struct<null_keys: map<string, long>, duplicates: map<string, long>,
         known_issues: map<string, string>,
         validation: map<string, struct<status: string, n_violations: long, n_findings: long,
-            detail: string>>>
+            detail: string, note: string, n_compared: long, thresholds: map<string, double>,
+            waves_compared: map<string, array<string>>, waves_skipped: map<string, array<string>>>>>
 """
 
 
+@dataclass(frozen=True)
+class Change:
+    """The publisher's words for a release's changelog entry.
+
+    Unless they are given, the type is ``initial`` or ``revision``, and the variables affected are
+    found by comparing the panel with that of the release before.
+    """
+
+    type: str | None = None
+    description: str = ""
+    rationale: str = ""
+    variables_affected: str | None = None
+
+
 @dataclass(frozen=True)
 class ReleaseInfo:
     """What only the publisher knows about a release."""
@@ -66,7 +82,7 @@ class ReleaseInfo:
     git_branch: str = "unknown"
     git_commit: str = "unknown"
     created_at: datetime = field(default_factory=lambda: datetime.now(UTC))
-    changelog: Sequence[Mapping[str, Any]] = ()
+    change: Change = Change()
 
 
 def dataset_metadata(info: ReleaseInfo, waves: Sequence[str]) -> dict[str, str]:
@@ -91,6 +107,7 @@ def release_manifest(
     validation: Validation,
     data_checksums: DataFrame,
     source_checksums: DataFrame | None,
+    changelog: Sequence[Mapping[str, Any]],
 ) -> dict[str, Any]:
     """The manifest's five sections, from summaries of a few rows each.
 
@@ -137,7 +154,7 @@ def release_manifest(
             "weight_variables": published(weight_notes),
             "derived_variables": published(_DERIVED_NOTES),
         },
-        "changelog": [dict(entry) for entry in info.changelog] or [_plain_change(info, waves)],
+        "changelog": list(changelog),
         "quality": _quality(validation, spec),
     }
 
@@ -178,11 +195,21 @@ def _raw_sources(checksums: DataFrame) -> list[dict[str, Any]]:
     return list(waves.values())
 
 
-def _plain_change(info: ReleaseInfo, waves: Sequence[str]) -> dict[str, str]:
+def _coverage(evidence: Sequence[Row]) -> dict[str, Any]:
+    """What the parts of one check compared, by which thresholds, and which waves they had to skip."""
+    parts = sorted({row.check_name for row in evidence})
+
+    def waves(compared: bool) -> dict[str, list[str]]:
+        chosen = [row for row in evidence if (row.n_compared > 0) == compared]
+        return {part: sorted(row.wave for row in chosen if row.check_name == part) for part in parts}
+
+    n_compared = sum(row.n_compared for row in evidence)
     return {
-        "version": info.version,
-        "type": "rebuild" if info.previous_version else "initial",
-        "description": f"All variables built from the {len(waves)} waves of the catalog.",
+        "note": None if n_compared else "Nothing was compared.",
+        "n_compared": n_compared,
+        "thresholds": {row.check_name: row.threshold for row in evidence if row.threshold is not None},
+        "waves_compared": waves(True),
+        "waves_skipped": waves(False),
     }
 
 
@@ -190,6 +217,9 @@ def _quality(validation: Validation, spec: PanelSpec) -> dict[str, Any]:
     nulls = validation.tables["null_keys"].select("column_name", "n_null")
     null_keys = dict(collect_small(nulls, "the null profile"))
     checks = {row.check_name: row.asDict() for row in collect_small(validation.report, "the report")}
+    evidence: dict[str, list[Row]] = {name: [] for name in CHECKS}
+    for row in collect_small(validation.tables["evidence"], "the evidence"):
+        evidence.get(row.check_name, evidence["metric_drift"]).append(row)
     issues = {
         "household_only_rows": (
             f"{null_keys['individual_id']:,} rows have no person: a registered household stays in"
@@ -207,6 +237,7 @@ def _quality(validation: Validation, spec: PanelSpec) -> dict[str, Any]:
         "known_issues": issues,
         "validation": {
             name: {key: value for key, value in checks[name].items() if key != "check_name"}
+            | _coverage(evidence[name])
             for name in CHECKS
         },
     }

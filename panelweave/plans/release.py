@@ -1,14 +1,15 @@
 """Publishing the panel, and reading a release back.
 
 A release is put together in a folder that no reader knows. Only when its data, checks, codebook
-and manifest are all there does one commit make it replace the release before.
+and manifest are all there does one commit make it replace the release before. The file
+``current.json`` in the output folder is then pointed at it, for readers who do not use this library.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
@@ -16,21 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.operators.assemble import build_panel
 from panelweave.operators.codebook import annotate_columns, variable_dictionary
-from panelweave.plans import manifest
+from panelweave.operators.versions import changed_columns
+from panelweave.plans import changelog, manifest
 from panelweave.plans.build import with_readable_names
-from panelweave.plans.ingest import QUARANTINE, ingest, load_report
+from panelweave.plans.ingest import QUARANTINE, ingest, load_report, require_join_columns
 from panelweave.plans.manifest import CODEBOOK_FOLDER, MANIFEST_FILE, ReleaseInfo
 from panelweave.plans.validate import DEFAULT_QUALITY, QualitySpec, Validation, quality_report
 from panelweave.presets import CORE
-from panelweave.runtime import concurrently, local_table, temporary_folder
+from panelweave.runtime import checkpointed, collect_small, concurrently, local_table, meanwhile, temporary_folder
 from panelweave.sources.annotated import read_dataset_metadata, write_annotated
 from panelweave.sources.checksums import compare_checksums, file_checksums, folder_checksums
 from panelweave.sources.commits import CommitLog
 from panelweave.sources.delivery import FileDelivery, expected_files, scan_roster_keys
 from panelweave.sources.sheets import Codebook, write_codebook
 from panelweave.sources.storage import Storage, literal_path, store_table, write_table
-from panelweave.spec import PanelSpec, Roles
+from panelweave.spec import MEMBER_YEAR, PanelSpec, Roles
 
+POINTER = "current.json"
 PANEL = "panel"
 VALIDATION = "validation"
 DATA_CHECKSUMS = "data_checksums"
@@ -65,6 +68,12 @@ class Release:
         """The manifest, as one row."""
         return manifest.read_manifest(self.spark, f"{self.folder}/{MANIFEST_FILE}")
 
+    def changelog(self) -> list[dict[str, Any]]:
+        """The manifest's entries, oldest first. A release without a manifest has none."""
+        path = f"{self.folder}/{MANIFEST_FILE}"
+        storage = Storage(self.spark, path)
+        return json.loads(storage.read_bytes(path))["changelog"] if storage.exists(path) else []
+
     def verify(self) -> DataFrame:
         """Hash the data files anew and give each its state against the digests on record."""
         found = folder_checksums(self.spark, self.path(PANEL))
@@ -80,6 +89,7 @@ class ReleaseInput:
         raw_roster_keys: the roster's keys, read apart from ``roles`` as a control.
         published_sizes: the agency's cumulative sample sizes.
         waves: the labels of the catalog, ascending.
+        source_checksums: gives the digests of the delivered files. It is called last of all.
     """
 
     spec: PanelSpec
@@ -88,6 +98,7 @@ class ReleaseInput:
     codebook: Codebook
     published_sizes: DataFrame
     waves: Sequence[str]
+    source_checksums: Callable[[], DataFrame] | None = None
 
 
 def current_release(spark: SparkSession, output_folder: str) -> Release:
@@ -99,6 +110,13 @@ def current_release(spark: SparkSession, output_folder: str) -> Release:
     return Release(spark, log.path(state["folder"]), state["working_names"])
 
 
+def follow_pointer(spark: SparkSession, output_folder: str) -> dict[str, str]:
+    """The paths of the ``folder`` and the ``panel`` of the release in force, as any reader finds them."""
+    root = output_folder.rstrip("/")
+    relative = json.loads(Storage(spark, root).read_bytes(f"{root}/{POINTER}"))
+    return {name: f"{root}/{path}" for name, path in relative.items()}
+
+
 def write_release(panel: DataFrame, output_folder: str) -> Release:
     """Publish a table as it is, with its checksums but no checks, codebook or manifest."""
     draft = _Draft(panel, output_folder)
@@ -117,7 +135,8 @@ def publish_release(
     """Build, describe, check and publish the panel. A failed check is recorded but does not block.
 
     The panel is written once, and the checks run on those very files before anyone can see them.
-    ``attachments`` are stored beside it; ``source_checksums`` among them also enters the manifest.
+    It is compared with the release that it replaces, for the changelog. ``attachments`` are stored
+    beside it.
     """
     panel = build_panel(source.roles, source.spec)
     readable = with_readable_names(panel, source.codebook.values, source.spec)
@@ -131,12 +150,15 @@ def publish_release(
     def validate() -> Validation:
         controls = source.raw_roster_keys, source.published_sizes
         folder = f"{release.folder}/{VALIDATION}"
-        return quality_report(release.working_panel(), *controls, source.spec, folder, quality)
+        waves = local_table(spark, zip(source.waves), "wave string")
+        return quality_report(release.working_panel(), *controls, source.spec, folder, quality, waves)
 
     writes = {name: partial(store_table, table, release.path(name)) for name, table in attachments.items()}
     copy_codebook = partial(write_codebook, source.codebook, f"{release.folder}/{CODEBOOK_FOLDER}")
     written = concurrently(spark, {PANEL: write_panel, CODEBOOK_FOLDER: copy_codebook, **writes})
-    examined = concurrently(spark, {VALIDATION: validate, DATA_CHECKSUMS: draft.record_checksums})
+    compare = partial(_changelog, draft.previous, release, info, source.spec)
+    examined = concurrently(spark, {VALIDATION: validate, DATA_CHECKSUMS: draft.record_checksums, "log": compare})
+    digests = source.source_checksums and store_table(source.source_checksums(), release.path(SOURCE_CHECKSUMS))
     draft.record_manifest(
         manifest.release_manifest(
             info,
@@ -146,7 +168,8 @@ def publish_release(
             n_rows=written[PANEL],
             validation=examined[VALIDATION],
             data_checksums=examined[DATA_CHECKSUMS],
-            source_checksums=written.get(SOURCE_CHECKSUMS),
+            source_checksums=digests,
+            changelog=examined["log"],
         )
     )
     return draft.commit()
@@ -162,6 +185,7 @@ def release_from_files(
     spec: PanelSpec = CORE,
     quality: QualitySpec = DEFAULT_QUALITY,
     strict: bool = False,
+    check_columns: bool = True,
 ) -> Release:
     """Go from delivered files to a published release: ingest, join, clean, validate and publish.
 
@@ -173,12 +197,19 @@ def release_from_files(
         catalog: each wave's ``folder``, ``file_prefix`` and ``field_sep``.
         published_sizes: the agency's sample sizes, if there are any to compare with.
         strict: stop at an absent file or a rejected line instead of going on without it.
+        check_columns: match headers regardless of case, and stop before any join if a file lacks a
+            key or a panel weight. Otherwise names must match exactly and a lacking column is null.
     """
     spark = catalog.sparkSession
     if published_sizes is None:
         published_sizes = local_table(spark, [], "wave string, panel_length int, published long")
     delivery = FileDelivery(spark, input_folder, expected_files(catalog))
-    with temporary_folder(spark) as scratch:
+    if check_columns:
+        delivery = delivery.spelled_as(spec)
+        require_join_columns(delivery, spec)
+    # A file's digest cannot be split over tasks, so hashing starts first and is awaited last.
+    hashing = meanwhile(spark, partial(checkpointed, file_checksums(delivery)))
+    with hashing as source_checksums, temporary_folder(spark) as scratch:
         loaded = ingest(delivery, spec, scratch, strict)
         source = ReleaseInput(
             spec=spec,
@@ -187,15 +218,24 @@ def release_from_files(
             codebook=codebook,
             published_sizes=published_sizes,
             waves=delivery.waves,
+            source_checksums=source_checksums,
         )
-        attachments = {
-            QUARANTINE: loaded.quarantine,
-            "load_report": load_report(loaded, delivery),
-            SOURCE_CHECKSUMS: file_checksums(delivery),
-        }
+        attachments = {QUARANTINE: loaded.quarantine, "load_report": load_report(loaded, delivery)}
         return publish_release(source, info, output_folder, quality, **attachments)
 
 
+def _changelog(previous: Release | None, new: Release, info: ReleaseInfo, spec: PanelSpec) -> list[dict[str, Any]]:
+    """The entries of the release before, and one for the new release, in which the publisher's words win."""
+    entry = {"version": info.version, "previous_version": info.previous_version}
+    entry |= {"type": "revision" if previous or info.previous_version else "initial", "variables_affected": "all"}
+    if previous:
+        affected = collect_small(changed_columns(previous.table(), new.table(), len(MEMBER_YEAR)), "the columns")
+        entry["variables_affected"] = ", ".join(sorted(name for (name,) in affected))
+        entry |= changelog.count_changes(changelog.headline_changes(previous.working_panel(), new.working_panel(), spec))
+    entry |= {name: value for name, value in asdict(info.change).items() if value is not None}
+    return [*(previous.changelog() if previous else ()), entry]
+
+
 class _Draft:
     """A release that is being put together and that readers cannot find yet."""
 
@@ -203,6 +243,10 @@ class _Draft:
         self._log = CommitLog(panel.sparkSession, output_folder)
         self._base, self._folder = self._log.latest(), self._log.new_folder()
         self.release = Release(panel.sparkSession, self._log.path(self._folder), panel.columns)
+        self.previous = current_release(panel.sparkSession, output_folder) if self._base.state else None
+        self._storage, self._pointer = Storage(panel.sparkSession, output_folder), f"{self._log.root}/{POINTER}"
+        if not self.previous and self._storage.exists(self._pointer):
+            raise FileExistsError(f"{self._pointer} belongs to no release")
 
     def record_checksums(self) -> DataFrame:
         checksums = folder_checksums(self.release.spark, self.release.path(PANEL))
@@ -211,8 +255,10 @@ class _Draft:
     def record_manifest(self, content: dict[str, Any]) -> None:
         path = f"{self.release.folder}/{MANIFEST_FILE}"
         text = json.dumps(content, ensure_ascii=False, indent=2)
-        Storage(self.release.spark, path).create_text(path, text)
+        self._storage.create_text(path, text)
 
     def commit(self) -> Release:
         self._log.commit(self._base, folder=self._folder, working_names=self.release.working_names)
-        return current_release(self.release.spark, self._log.root)
+        pointer = {"folder": self._folder, PANEL: f"{self._folder}/{PANEL}.parquet"}
+        self._storage.update_text(self._pointer, json.dumps(pointer, indent=2))
+        return self.release

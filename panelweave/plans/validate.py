@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from panelweave.operators import drift, keys, sizes
+from panelweave.operators import drift, evidence, keys, sizes
 from panelweave.operators.columns import select_measures
 from panelweave.operators.findings import CHECKS, describe_findings
 from panelweave.operators.people import key_counts
@@ -44,8 +44,9 @@ def quality_report(
     spec: PanelSpec,
     folder: str,
     quality: QualitySpec = DEFAULT_QUALITY,
+    waves: DataFrame | None = None,
 ) -> Validation:
-    """Check a panel, and write the report, the findings and the summaries to a new folder.
+    """Check a panel, and write the report, its evidence, the findings and the summaries to a new folder.
 
     The panel is first reduced to its key counts. The summaries are taken side by side from
     those and from narrow scans, and the comparisons read only the summaries.
@@ -54,6 +55,7 @@ def quality_report(
         panel: a stored panel under its key names and source codes.
         raw_roster_keys: wave, person and year of the roster, read apart from the panel.
         published: the agency's cumulative sample sizes.
+        waves: further waves that the evidence should list, even if nothing of them was compared.
     """
     spark = panel.sparkSession
 
@@ -67,24 +69,31 @@ def quality_report(
     with temporary_folder(spark) as scratch:
         counts = store_table(key_counts(panel), f"{scratch}/key_counts")
         summaries = store_all(
-            wave_range=lambda: keys.out_of_range_counts(counts),
+            key_strata=lambda: evidence.key_strata(counts),
             raw_counts=lambda: sizes.reconcile_raw_counts(counts, raw_roster_keys),
-            null_keys=lambda: keys.null_profile(counts),
             duplicates=lambda: keys.duplicate_summary(counts),
             duplicate_keys=lambda: keys.duplicate_keys(counts),
             duplicate_examples=lambda: keys.duplicate_examples(
                 counts, quality.example_count, quality.example_seed
             ),
             panel_lengths=lambda: sizes.panel_length_pivot(counts),
-            length_shares=lambda: drift.panel_length_shares(counts),
             wave_profile=lambda: drift.wave_profile(profiled, spec),
             snapshot_profile=lambda: drift.snapshot_profile(drift.latest_snapshot(profiled), spec),
         )
     sample_sizes = sizes.cumulative_sample_sizes(summaries["panel_lengths"])
+    reconciled = {"published_sizes": sizes.reconcile_published(sample_sizes, published)}
+    strata = summaries["key_strata"]
+    shares = drift.panel_length_shares(strata)
+    thresholds = quality.share_threshold, quality.metric_thresholds
+    listed = strata if waves is None else waves
     tables = summaries | store_all(
+        evidence=lambda: evidence.validation_evidence(listed, summaries | reconciled, *thresholds),
+        wave_range=lambda: keys.out_of_range_counts(strata),
+        null_keys=lambda: keys.null_profile(strata),
+        length_shares=lambda: shares,
         sample_sizes=lambda: sample_sizes,
-        published_sizes=lambda: sizes.reconcile_published(sample_sizes, published),
-        share_drift=lambda: drift.share_drift(summaries["length_shares"], quality.share_threshold),
+        published_sizes=lambda: reconciled["published_sizes"],
+        share_drift=lambda: drift.share_drift(shares, quality.share_threshold),
         metric_drift=lambda: drift.metric_drift(summaries["wave_profile"], quality.metric_thresholds),
     )
     report = describe_findings({name: tables[name] for name in CHECKS})

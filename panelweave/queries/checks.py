@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.operators import assemble, drift, findings, keys, people, row_counts, sizes
-from panelweave.operators.columns import select_measures
-from panelweave.plans.validate import quality_report
+from panelweave.operators.columns import pool, select_measures
+from panelweave.operators.joins import join_on
+from panelweave.plans.validate import Validation, quality_report
 from panelweave.queries import panel
-from panelweave.runtime import checkpointed, temporary_folder, work_folder
+from panelweave.runtime import broadcast_if_small, checkpointed, temporary_folder, work_folder
 from panelweave.sources.storage import store_table
 from panelweave.sources.warehouse import Warehouse
-from panelweave.spec import MEMBER_YEAR, Role
+from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, Role
 
 
 def validate_panel(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
@@ -19,19 +20,18 @@ def validate_panel(spark: SparkSession, tables: str, *, output: str | None = Non
 
     Stores the report with each check's findings, the sample sizes, duplicate examples and profiles.
     """
-    data = Warehouse(spark, tables)
-    folder = output or work_folder(spark, "validation")
-    built = assemble.build_panel(data.headline_roles(), data.spec)
-    with temporary_folder(spark) as scratch:
-        stored = store_table(built, f"{scratch}/panel")
-        report = quality_report(
-            stored, data.raw_roster_keys(), data.table("published_sizes"), data.spec, folder
-        ).report
-    return report.selectExpr(
+    return _validate(Warehouse(spark, tables), output).report.selectExpr(
         "check_name", "status", "n_violations", "coalesce(detail, 'no findings') AS detail"
     )
 
 
+def validation_evidence(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+    """Record what each release check compared in each wave, to tell a pass from nothing checked."""
+    data = Warehouse(spark, tables)
+    waves = pool(table.select("wave") for table in data.raw_roles().values()).distinct()
+    return _validate(data, output, waves).tables["evidence"]
+
+
 def describe_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Word the findings on year ranges, published sizes, null keys and drift for the manifest."""
     data = Warehouse(spark, tables)
@@ -108,10 +108,16 @@ def duplicate_case_files(spark: SparkSession, tables: str) -> DataFrame:
 
     Seeing a person's households and values side by side tells a move from a repeated record.
     """
-    flagged = Warehouse(spark, tables).headline_panel().where("is_duplicate")
-    rows = checkpointed(assemble.person_rows(flagged))
-    sample = keys.sample_duplicate_ids(people.key_counts(rows))
-    return keys.rows_for_ids(keys.mark_duplicate_rows(rows), sample).drop("is_duplicate")
+    data = Warehouse(spark, tables)
+    sample = broadcast_if_small(keys.sample_duplicate_ids(assemble.person_rows(_key_counts(data))))
+    roles = data.headline_roles()
+    for role in (Role.PERSON_ROSTER, Role.PERSON_SURVEY):
+        roles[role] = checkpointed(keys.rows_for_ids(roles[role], sample))
+    homes = broadcast_if_small(roles[Role.PERSON_ROSTER].select(*HOUSEHOLD_YEAR).distinct())
+    for role in (Role.HOUSEHOLD_SURVEY, Role.HOUSEHOLD_REGISTER):
+        roles[role] = checkpointed(join_on(roles[role], homes, HOUSEHOLD_YEAR, "left_semi"))
+    rows = select_measures(assemble.build_panel(roles, data.spec), assemble.HEADLINE_COLUMNS, data.spec)
+    return keys.mark_duplicate_rows(checkpointed(rows)).drop("is_duplicate")
 
 
 def panel_length_shares(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,6 +147,14 @@ def metric_drift(spark: SparkSession, tables: str) -> DataFrame:
     return drift.metric_drift(wave_profile(spark, tables))
 
 
+def _validate(data: Warehouse, output: str | None, waves: DataFrame | None = None) -> Validation:
+    folder = output or work_folder(data.spark, "validation")
+    controls = data.raw_roster_keys(), data.table("published_sizes")
+    with temporary_folder(data.spark) as scratch:
+        stored = store_table(assemble.build_panel(data.headline_roles(), data.spec), f"{scratch}/panel")
+        return quality_report(stored, *controls, data.spec, folder, waves=waves)
+
+
 def _joined(data: Warehouse) -> DataFrame:
     rows = assemble.assemble_panel(data.headline_roles(), data.spec)
     return select_measures(rows, [*MEMBER_YEAR, *drift.PROFILE_MEASURES], data.spec)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelweave.operators import cell_quality, headers, lines, sizes
 from panelweave.operators.columns import align_keys, pool, select_measures, with_filled_count
 from panelweave.operators.records import current_records
-from panelweave.plans.ingest import ingest, load_report
+from panelweave.plans.ingest import delivery_report, ingest, load_report
 from panelweave.plans.reissue import apply_reissue, preview_reissue
 from panelweave.runtime import checkpointed, work_folder
 from panelweave.sources import checksums
@@ -41,9 +41,9 @@ def ingest_wave_files(spark: SparkSession, tables: str, *, output: str | None =
     """
     data = Warehouse(spark, tables)
     output = output or work_folder(spark, "ingest")
-    delivery = data.delivery().lay_out(f"{output}/delivery")
-    loaded = ingest(delivery, data.spec, output)
-    store_table(load_report(loaded, delivery), f"{output}/load_report.parquet")
+    with data.delivery().as_files() as files:
+        loaded = ingest(files, data.spec, output)
+        store_table(load_report(loaded, files), f"{output}/load_report.parquet")
     rows = pool(
         align_keys(with_filled_count(table), role, data.spec).selectExpr(
             "*", f"'{role.value}' AS file_role"
@@ -64,15 +64,23 @@ def rejected_lines(spark: SparkSession, tables: str, *, output: str | None = Non
 def raw_file_roster_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count lines and people per wave and year in the roster files, as a control on the load."""
     data = Warehouse(spark, tables)
-    files = data.delivery().lay_out(work_folder(spark, "rosters"), [Role.PERSON_ROSTER])
-    counts = sizes.distinct_by_wave_year(scan_roster_keys(files, data.spec))
+    with data.delivery().as_files([Role.PERSON_ROSTER]) as files:
+        counts = checkpointed(sizes.distinct_by_wave_year(scan_roster_keys(files, data.spec)))
     return counts.selectExpr("wave", "survey_year", "n_rows AS n_lines", "n_people AS n_raw")
 
 
 def file_checksums(spark: SparkSession, tables: str) -> DataFrame:
     """Hash every file that the catalog announces, for provenance, and mark the absent ones."""
-    files = Warehouse(spark, tables).delivery().lay_out(work_folder(spark, "delivery"))
-    return checksums.file_checksums(files)
+    with Warehouse(spark, tables).delivery().as_files() as files:
+        return checkpointed(checksums.file_checksums(files))
+
+
+def check_delivery(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+    """Check every delivered file for the columns that the join needs, and count its lines without a key."""
+    data = Warehouse(spark, tables)
+    with data.delivery().as_files() as files:
+        report = delivery_report(files.spelled_as(data.spec), data.spec)
+        return store_table(report, f"{output or work_folder(spark, 'delivery-check')}/delivery_report.parquet")
 
 
 def header_drift(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,17 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelweave.functions.sql import identifier
 from panelweave.operators.assemble import build_panel
-from panelweave.operators.columns import select_measures
+from panelweave.operators.columns import melt, pool, rewrite, select_measures, type_role
+from panelweave.operators.sizes import roster_keys
 from panelweave.plans import release
-from panelweave.plans.manifest import ReleaseInfo, manifest_summary
-from panelweave.runtime import work_folder
+from panelweave.plans.changelog import as_first_released
+from panelweave.plans.manifest import CODEBOOK_FOLDER, Change, ReleaseInfo, manifest_summary
+from panelweave.runtime import local_table, work_folder
 from panelweave.sources import checksums
 from panelweave.sources.annotated import describe_release
+from panelweave.sources.sheets import Codebook, scan_codebook, scan_sheet
 from panelweave.sources.warehouse import Warehouse
-from panelweave.spec import MEMBER_YEAR
+from panelweave.spec import MEMBER_YEAR, Role, Roles
 
 DEFAULT_VERSION = "unversioned"
+FIRST_RELEASE = Change("initial", "Every wave as the agency first released it.", "First publication.")
+LATE_ROWS = Change(
+    "revision",
+    "Adds the rows and corrections that were sent after their wave's release.",
+    "Users should work with the agency's latest records.",
+)
 
 
 def publish_release(
@@ -25,19 +35,42 @@ def publish_release(
     Returns the data dictionary that the written files themselves give.
     """
     data = Warehouse(spark, tables)
-    source = release.ReleaseInput(
-        spec=data.spec,
-        roles=data.typed_roles(),
-        raw_roster_keys=data.raw_roster_keys(),
-        codebook=data.codebook(),
-        published_sizes=data.table("published_sizes"),
-        waves=data.catalog_waves(),
-    )
+    source = _release_input(data, data.raw_roles())
     folder = output or work_folder(spark, "release")
     published = release.publish_release(source, info or ReleaseInfo(DEFAULT_VERSION), folder)
     return describe_release(spark, published.path(release.PANEL))
 
 
+def publish_next_release(
+    spark: SparkSession,
+    tables: str,
+    *,
+    output: str | None = None,
+    first: Change = FIRST_RELEASE,
+    revision: Change = LATE_ROWS,
+) -> DataFrame:
+    """Publish the waves as first released, then a revision with all rows over it, with a changelog.
+
+    Returns the changelog of the final manifest. Beside each version stand the panel rows and the
+    codebook cells that the folder's fixed pointer led to right after it was published.
+    """
+    data = Warehouse(spark, tables)
+    folder, raw = output or work_folder(spark, "release"), data.raw_roles()
+    versions = (
+        (ReleaseInfo("v1", change=first), as_first_released(raw, data.table("wave_catalog"))),
+        (ReleaseInfo("v2", "v1", change=revision), raw),
+    )
+    found = []
+    for info, roles in versions:
+        release.publish_release(_release_input(data, roles), info, folder)
+        paths = release.follow_pointer(spark, folder)
+        codebook = scan_codebook(spark, f"{paths['folder']}/{CODEBOOK_FOLDER}")
+        found.append((info.version, scan_sheet(spark, paths["panel"]).count(), _filled_cells(codebook)))
+    entries = release.current_release(spark, folder).manifest().selectExpr("inline(changelog)")
+    counts = local_table(spark, found, "version string, n_rows long, n_codebook_cells long")
+    return entries.withColumnRenamed("type", "change_type").join(counts, "version")
+
+
 def release_from_files(
     spark: SparkSession, tables: str, *, output: str | None = None, info: ReleaseInfo | None = None
 ) -> DataFrame:
@@ -73,13 +106,31 @@ def output_checksum(spark: SparkSession, tables: str, *, output: str | None = No
 def _release_delivery(
     data: Warehouse, output: str | None, info: ReleaseInfo | None
 ) -> release.Release:
-    files = data.delivery().lay_out(work_folder(data.spark, "delivery"))
-    return release.release_from_files(
-        input_folder=files.root,
-        output_folder=output or work_folder(data.spark, "release"),
-        info=info or ReleaseInfo(DEFAULT_VERSION),
+    with data.delivery().as_files() as files:
+        return release.release_from_files(
+            input_folder=files.root,
+            output_folder=output or work_folder(data.spark, "release"),
+            info=info or ReleaseInfo(DEFAULT_VERSION),
+            codebook=data.codebook(),
+            catalog=data.table("wave_catalog"),
+            published_sizes=data.table("published_sizes"),
+            spec=data.spec,
+            check_columns=False,
+        )
+
+
+def _release_input(data: Warehouse, raw: Roles) -> release.ReleaseInput:
+    return release.ReleaseInput(
+        spec=data.spec,
+        roles={role: type_role(table, role, data.spec) for role, table in raw.items()},
+        raw_roster_keys=roster_keys(raw[Role.PERSON_ROSTER], data.spec),
         codebook=data.codebook(),
-        catalog=data.table("wave_catalog"),
         published_sizes=data.table("published_sizes"),
-        spec=data.spec,
+        waves=data.catalog_waves(),
     )
+
+
+def _filled_cells(codebook: Codebook) -> int:
+    sheets = (sheet.drop("row_no") for sheet in (codebook.values, codebook.variables))
+    texts = (rewrite(sheet, {name: f"string({identifier(name)})" for name in sheet.columns}) for sheet in sheets)
+    return pool(melt(sheet, [], sheet.columns, "cell") for sheet in texts).where("cell != ''").count()

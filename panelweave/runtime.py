@@ -113,3 +113,10 @@ def concurrently(
             key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()
         }
         return {key: future.result() for key, future in running.items()}
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], Result]) -> Iterator[Callable[[], Result]]:
+    """Run a Spark job beside a block, which gets a function that waits for the job's result."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(step)).result

@@ -10,12 +10,13 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.runtime import local_table
 from panelweave.sources.arrow_files import resolve
 from panelweave.sources.delivery import FileDelivery
-from panelweave.sources.storage import data_files
+from panelweave.sources.storage import data_files, natural_order
 
 NOT_FOUND = "file-not-found"
 
@@ -32,8 +33,8 @@ def file_checksums(delivery: FileDelivery) -> DataFrame:
     )
     found = local_table(
         spark,
-        ((delivery.expected[file_id].name, paths) for file_id, paths in delivery.parts.items()),
-        "file_name string, parts array<string>",
+        ((delivery.expected[file_id].name, path) for file_id, path in delivery.paths.items()),
+        "file_name string, path string",
     )
     return expected.join(_hashed(found), "file_name", "left").selectExpr(
         *expected.columns, f"coalesce(sha256, '{NOT_FOUND}') AS sha256", "n_bytes"
@@ -43,7 +44,7 @@ def file_checksums(delivery: FileDelivery) -> DataFrame:
 def folder_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``sha256`` and ``n_bytes`` of each data file in a table's folder."""
     listing = data_files(spark, folder)
-    return _hashed(listing.selectExpr("substring_index(path, '/', -1) AS file_name", "array(path) AS parts"))
+    return _hashed(listing.selectExpr("substring_index(path, '/', -1) AS file_name", "path"))
 
 
 def output_checksum(checksums: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for file in batch.to_pylist():
             digest, size = hashlib.sha256(), 0
-            for file_system, path in map(resolve, file["parts"]):
+            file_system, location = resolve(file["path"])
+            for path in _parts(file_system, location):
                 with file_system.open_input_stream(path, compression=None) as stream:
                     while block := stream.read(_BLOCK_BYTES):
                         digest.update(block)
@@ -85,3 +87,10 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist(
                 [{"file_name": file["file_name"], "sha256": digest.hexdigest(), "n_bytes": size}]
             )
+
+
+def _parts(file_system: fs.FileSystem, path: str) -> list[str]:
+    if file_system.get_file_info(path).is_file:
+        return [path]
+    names = (entry.base_name for entry in file_system.get_file_info(fs.FileSelector(path)))
+    return [f"{path}/{name}" for name in sorted(names, key=natural_order) if name[0] not in "._"]

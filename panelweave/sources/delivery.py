@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelweave.functions.delimited import BYTE_ORDER_MARK, header_names
-from panelweave.functions.sql import exprs
+from panelweave.functions.delimited import header_names
+from panelweave.functions.sql import literal
+from panelweave.operators.columns import pool
 from panelweave.operators.lines import FileLayout, accepted_rows, parse_lines, pick_cells
 from panelweave.operators.sizes import roster_keys
-from panelweave.runtime import collect_small, local_table
+from panelweave.runtime import collect_small, local_table, temporary_folder
 from panelweave.sources.storage import Storage, literal_path
 from panelweave.spec import PanelSpec, Role
 
-# A file with more lines than this is laid out in parts, by several tasks.
-MAX_LINES_UNSPLIT = 500_000
+# A file that is laid out is a folder: its first line under this name, then its parts.
+HEADER_PART = "header"
+
+# A part is read whole, so it has at most so many lines.
+LINES_PER_PART = 100_000
 
-_COPIES_PER_ROW = 100_000
 _HEADERS = "file_id long, wave string, file_role string, field_sep string, header_line string"
 
 
@@ -84,6 +90,12 @@ class Delivery(ABC):
             found[Role(code)].append(FileLayout(file_id, wave, Role(code), separator, tuple(header)))
         return found
 
+    def spelled_as(self, spec: PanelSpec) -> Self:
+        """The delivery with its headers matched to the spec's codes regardless of ASCII case."""
+        matched = copy(self)
+        matched.layouts = {role: [f.spelled_as(spec) for f in files] for role, files in self.layouts.items()}
+        return matched
+
     def absent_files(self) -> list[ExpectedFile]:
         """The expected files that did not come."""
         came = {(file.wave, file.role) for files in self.layouts.values() for file in files}
@@ -97,7 +109,8 @@ class Delivery(ABC):
 class FileDelivery(Delivery):
     """Files under their catalog paths below ``root``.
 
-    A very large file may be a folder of parts, whose bytes in name order are the file's.
+    At such a path lies a plain file, as the agency sends it, or a folder as :meth:`TableDelivery.lay_out`
+    makes it, whose entries' bytes in name order are the file's. Either is read by many tasks.
     """
 
     def __init__(self, spark: SparkSession, root: str, expected: list[ExpectedFile]):
@@ -106,75 +119,50 @@ class FileDelivery(Delivery):
         self.root = self._storage.qualified(root)
 
     @cached_property
-    def parts(self) -> dict[int, list[str]]:
-        """The paths that make up each delivered file, by its place among the expected ones."""
-        found = {}
-        for file_id, file in enumerate(self.expected):
-            path = file.path(self.root)
-            if self._storage.is_file(path):
-                found[file_id] = [path]
-            elif names := self._storage.names(path):
-                found[file_id] = [f"{path}/{name}" for name in names]
-        return found
+    def paths(self) -> dict[int, str]:
+        """The path of each delivered file, by its place among the expected ones."""
+        paths = dict(enumerate(file.path(self.root) for file in self.expected))
+        return {file_id: path for file_id, path in paths.items() if self._storage.exists(path)}
 
     @cached_property
-    def _first_lines(self) -> dict[int, str]:
-        return {file_id: self._storage.first_line(parts[0]) for file_id, parts in self.parts.items()}
+    def _plain(self) -> set[int]:
+        return {file_id for file_id, path in self.paths.items() if self._storage.is_file(path)}
 
     def headers(self) -> DataFrame:
-        files = ((i, self.expected[i], line) for i, line in self._first_lines.items())
-        rows = ((i, file.wave, file.role.value, file.separator, line) for i, file, line in files)
-        return local_table(self.spark, rows, _HEADERS)
+        def row(file_id: int) -> tuple:
+            file, path = self.expected[file_id], self.paths[file_id]
+            header = self._storage.first_line(path if file_id in self._plain else f"{path}/{HEADER_PART}")
+            return file_id, file.wave, file.role.value, file.separator, header
 
-    def lines(self, role: Role) -> DataFrame:
-        """The lines of a role's files, each file split across tasks.
+        return local_table(self.spark, map(row, self.paths), _HEADERS)
 
-        Such a scan cannot number lines, so it cannot tell which is the first either. All lines that
-        equal their file's header are left out, and those repeated in mid-file are put back.
-        """
-        file_ids = [file_id for file_id in self.parts if self.expected[file_id].role is role]
-        body = self._scan(file_ids).where("NOT like_header").drop("like_header")
-        runs = (
-            (file_id, self._scanned_header(file_id), min(copies - done, _COPIES_PER_ROW))
-            for file_id, copies in self._header_copies.items()
-            if file_id in file_ids
-            for done in range(1, copies, _COPIES_PER_ROW)
+    def lines(self, role: Role) -> DataFrame:
+        file_ids = {file_id for file_id in self.paths if self.expected[file_id].role is role}
+        for file_id in file_ids:
+            if self.expected[file_id].name[0] in "._":
+                raise OSError(f"Spark skips names that start with . or _, as in {self.paths[file_id]}")
+        plain_files = map(self._lines_of_plain_file, sorted(file_ids & self._plain))
+        return pool([self._lines_of_folders(sorted(file_ids - self._plain)), *plain_files])
+
+    def _lines_of_plain_file(self, file_id: int) -> DataFrame:
+        """The header is the first row of the task that reads the file from its first byte."""
+        row_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+        return (
+            self.spark.read.text(literal_path(self.paths[file_id]))
+            .selectExpr("value", f"_metadata.file_block_start = 0 AND {row_in_task} = 0 AS is_header")
+            .where("NOT is_header")
+            .selectExpr(f"{file_id}L AS file_id", "value AS line_text")
         )
-        repeats = local_table(self.spark, runs, "file_id long, header string, copies int")
-        return body.union(repeats.selectExpr("file_id", "explode(array_repeat(header, copies))"))
 
-    @cached_property
-    def _header_copies(self) -> dict[int, int]:
-        copies = self._scan(list(self.parts)).where("like_header").groupBy("file_id").count()
-        counted = dict(collect_small(copies, "the file list"))
-        for file_id, parts in self.parts.items():
-            if self._scanned_header(file_id) and file_id not in counted:
-                raise OSError(f"Spark finds no header in {parts[0]}; it skips names that start with . or _")
-        return counted
-
-    def _scanned_header(self, file_id: int) -> str:
-        return self._first_lines[file_id].removeprefix(BYTE_ORDER_MARK)
-
-    def _scan(self, file_ids: list[int]) -> DataFrame:
-        parts = local_table(
-            self.spark,
-            (
-                (self._storage.uri(part), file_id, self._scanned_header(file_id))
-                for file_id in file_ids
-                for part in self.parts[file_id]
-            ),
-            "uri string, file_id long, header string",
-        )
-        paths = [literal_path(self.expected[file_id].path(self.root)) for file_id in file_ids]
+    def _lines_of_folders(self, file_ids: list[int]) -> DataFrame:
+        """Parts are read whole, as the line reader would take a leading U+FEFF for a byte-order mark."""
+        paths = [literal_path(self.paths[file_id]) for file_id in file_ids]
+        ids = ", ".join(f"{literal(self.paths[file_id].rpartition('/')[2])}, {file_id}" for file_id in file_ids)
+        folder = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
         return (
-            self.spark.read.text(paths)
-            .selectExpr("_metadata.file_path AS uri", "value AS line_text")
-            .join(F.broadcast(parts), "uri", "left")
-            .selectExpr(
-                "coalesce(file_id, raise_error('a file came during the load: ' || uri)) AS file_id",
-                "line_text",
-                "line_text <=> header AS like_header",
-            )
+            self.spark.read.text(paths, wholetext=True, pathGlobFilter="part-*")
+            .selectExpr(f"CAST(map({ids}) AS map<string, long>)[{folder}] AS file_id", "value")
+            .selectExpr("file_id", r"explode(split(value, '\n')) AS line_text")
         )
 
 
@@ -198,39 +186,38 @@ class TableDelivery(Delivery):
     def lines(self, role: Role) -> DataFrame:
         return lines_of_files(self._lines, [layout.file_id for layout in self.layouts[role]])
 
-    def lay_out(
-        self, root: str, roles: Iterable[Role] = Role, max_lines_unsplit: int = MAX_LINES_UNSPLIT
-    ) -> FileDelivery:
+    def lay_out(self, root: str, roles: Iterable[Role] = Role) -> FileDelivery:
         """Restore the files, byte for byte, under their catalog paths in a new folder.
 
-        Lines are sorted by range. A large file spans several ranges and becomes a folder of parts,
-        so no task has to write more than its share.
+        Every file, whatever its size, becomes a folder of its header and its parts. The lines are
+        sorted by range, so no task has to write more than its share.
         """
         wanted = {role.value for role in roles}
         files = {file.file_id: file for file in self._files if file.file_role in wanted}
-        lines = lines_of_files(self._lines, list(files))
-        sizes = dict(collect_small(lines.groupBy("file_id").count(), "the file list"))
-        headers = local_table(
-            self.spark,
-            ((i, None, f.header_line) for i, f in files.items() if f.header_line or i in sizes),
-            "file_id long, line_id long, line_text string",
-        )
-        large = [file_id for file_id, size in sizes.items() if size > max_lines_unsplit]
         storage = Storage(self.spark, root)
         with storage.staging_folder(root) as staging:
             (
-                headers.union(lines)
-                .repartitionByRange("file_id", F.when(F.col("file_id").isin(large), F.col("line_id")))
-                .sortWithinPartitions(*exprs("file_id", "line_id"))
+                lines_of_files(self._lines, list(files))
+                .repartitionByRange("file_id", "line_id")
+                .sortWithinPartitions("file_id", "line_id")
                 .drop("line_id")
                 .write.partitionBy("file_id")
+                .option("maxRecordsPerFile", LINES_PER_PART)
                 .text(f"{staging}/lines", compression="none")
             )
             for file_id, file in files.items():
-                target = self._by_wave_and_role[file.wave, file.file_role].path(root)
-                _place_file(storage, f"{staging}/lines/file_id={file_id}", target)
+                folder = f"{staging}/lines/file_id={file_id}"
+                has_content = file.header_line or storage.exists(folder)
+                storage.create_text(f"{folder}/{HEADER_PART}", f"{file.header_line}\n" if has_content else "")
+                storage.move(folder, self._by_wave_and_role[file.wave, file.file_role].path(root))
         return FileDelivery(self.spark, root, [f for f in self.expected if f.role.value in wanted])
 
+    @contextmanager
+    def as_files(self, roles: Iterable[Role] = Role) -> Iterator[FileDelivery]:
+        """Lay the files out in the shared folder for the length of a block."""
+        with temporary_folder(self.spark) as folder:
+            yield self.lay_out(folder, roles)
+
 
 def lines_of_files(lines: DataFrame, file_ids: list[int]) -> DataFrame:
     """The lines of some files, as a filter that reaches the scan."""
@@ -247,11 +234,3 @@ def scan_roster_keys(delivery: Delivery, spec: PanelSpec) -> DataFrame:
     role = Role.PERSON_ROSTER
     text = pick_cells(delivery.lines(role), delivery.layouts[role], [spec.person, spec.years[role]])
     return roster_keys(text, spec)
-
-
-def _place_file(storage: Storage, written: str, target: str) -> None:
-    parts = storage.names(written)
-    if not parts:
-        storage.create_text(target, "")
-    else:
-        storage.move(written if len(parts) > 1 else f"{written}/{parts[0]}", target)

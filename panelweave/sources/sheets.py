@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from panelweave.functions.sql import identifier
 from panelweave.operators.columns import rename
 from panelweave.sources.storage import Storage, literal_path, write_table
 
@@ -54,6 +55,7 @@ def scan_sheet(spark: SparkSession, path: str) -> DataFrame:
 def scan_codebook(spark: SparkSession, path: str) -> Codebook:
     """Both sheets, from a folder with ``codebook_values`` and ``codebook_variables`` or a workbook.
 
+    Every column is kept. Those that the library uses get its names for them, and are null if absent.
     A workbook, whose name ends in ``.xlsx``, can be read only where ``openpyxl`` is installed.
     """
     storage = Storage(spark, path)
@@ -64,7 +66,7 @@ def scan_codebook(spark: SparkSession, path: str) -> Codebook:
         else:
             extension = "parquet" if storage.exists(f"{path}/{name}.parquet") else "csv"
             cells = scan_sheet(spark, f"{path}/{name}.{extension}")
-        return _in_sheet_order(rename(cells, _WORKBOOK_HEADINGS), columns)
+        return _in_sheet_order(rename(cells, _working_names(cells.columns, columns)), columns)
 
     return Codebook(sheet(VALUE_SHEET, _VALUE_COLUMNS), sheet(VARIABLE_SHEET, _VARIABLE_COLUMNS))
 
@@ -83,17 +85,24 @@ def scan_published_sizes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _workbook_sheet(spark: SparkSession, workbook: bytes, title: str) -> DataFrame:
-    cells = pd.read_excel(BytesIO(workbook), sheet_name=title, dtype=str).filter(_WORKBOOK_HEADINGS)
-    texts = {heading: pa.array(cells[heading], pa.string(), from_pandas=True) for heading in cells}
+    cells = pd.read_excel(BytesIO(workbook), sheet_name=title, dtype=str)
+    texts = {str(heading): pa.array(cells[heading], pa.string(), from_pandas=True) for heading in cells}
     return spark.createDataFrame(pa.table({"row_no": range(1, len(cells) + 1), **texts}))
 
 
+def _working_names(headings: Sequence[str], columns: Sequence[str]) -> dict[str, str]:
+    """For each of the columns that the sheet does not have by name, the first heading that means it."""
+    meanings = {_WORKBOOK_HEADINGS.get(h, h.lower().replace(" ", "_")): h for h in reversed(headings)}
+    return {meanings[name]: name for name in columns if name in meanings and name not in headings}
+
+
 def _in_sheet_order(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select a sheet's columns, and number its rows in file order unless it has ``row_no``."""
+    """Put the given columns first, and number the rows in file order unless they have ``row_no``."""
     if not {"variable_code", "variable_name"} <= set(sheet.columns):
         raise ValueError(f"a codebook sheet needs variable codes and names, not {sheet.columns}")
     row_no = "bigint(row_no)" if "row_no" in sheet.columns else "monotonically_increasing_id() + 1"
     return sheet.selectExpr(
         f"{row_no} AS row_no",
         *(f"string({name if name in sheet.columns else 'NULL'}) AS {name}" for name in columns),
+        *(identifier(name) for name in sheet.columns if name not in ("row_no", *columns)),
     )

@@ -44,7 +44,7 @@ class Storage:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
+        self._jvm, self._gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -52,10 +52,6 @@ class Storage:
         """The path with its scheme and authority, so that it means the same on every machine."""
         return self._files.makeQualified(self._path(path)).toString()
 
-    def uri(self, path: str) -> str:
-        """The escaped URI under which a scan reports a file."""
-        return self._path(self.qualified(path)).toUri().toString()
-
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
@@ -70,7 +66,7 @@ class Storage:
         if not self._files.exists(location):
             return []
         found = (entry.getPath().getName() for entry in self._files.listStatus(location))
-        return sorted((name for name in found if name[0] not in "._"), key=_natural_order)
+        return sorted((name for name in found if name[0] not in "._"), key=natural_order)
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, or the empty string if the file is empty."""
@@ -86,10 +82,21 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all."""
+        self.move(self._draft(path, text), path)
+
+    def update_text(self, path: str, text: str) -> None:
+        """Give a small UTF-8 file new content. Readers see the old or the new one, never a part."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._path(self._draft(path, text)), self._path(path), options)
+
+    def _draft(self, path: str, text: str) -> str:
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         with closing(self._files.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        self.move(draft, path)
+        return draft
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Whatever is at the target already is never replaced."""
@@ -111,5 +118,6 @@ class Storage:
             self._files.delete(self._path(folder), True)
 
 
-def _natural_order(name: str) -> list[str | int]:
+def natural_order(name: str) -> list[str | int]:
+    """A sort key under which ``part-9`` comes before ``part-10``."""
     return [int(run) if index % 2 else run for index, run in enumerate(re.split("([0-9]+)", name))]

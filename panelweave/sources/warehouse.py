@@ -15,7 +15,7 @@ from panelweave.operators.sizes import roster_keys
 from panelweave.presets import CORE
 from panelweave.runtime import collect_small, concurrently
 from panelweave.sources.delivery import TableDelivery
-from panelweave.sources.sheets import VALUE_SHEET, VARIABLE_SHEET, Codebook
+from panelweave.sources.sheets import Codebook, scan_codebook
 from panelweave.sources.storage import literal_path
 from panelweave.spec import PanelSpec, Role
 
@@ -88,7 +88,7 @@ class Warehouse:
 
     def codebook(self) -> Codebook:
         """Both sheets of the codebook."""
-        return Codebook(self.table(VALUE_SHEET), self.table(VARIABLE_SHEET))
+        return scan_codebook(self.spark, self._folder)
 
     def catalog_waves(self) -> list[str]:
         """The labels of the announced waves, ascending."""

@@ -83,3 +83,12 @@ class PanelSpec:
         """The common name of each of a role's key variables, by code."""
         person = {self.person: "individual_id"} if role.lists_people else {}
         return {**person, self.household: "household_id", self.years[role]: "survey_year"}
+
+    def required_codes(self, role: Role) -> list[str]:
+        """The variables without which a role cannot be joined: its keys, and the roster's panel weights."""
+        weighted = PANEL_LENGTHS if role is Role.PERSON_ROSTER else ()
+        return [*self.key_names(role), *(self.measures[f"panel_weight_{n}y"] for n in weighted)]
+
+    def declared_codes(self) -> list[str]:
+        """Every variable that this description names."""
+        return [self.person, self.household, *self.years.values(), *self.types, *self.measures.values()]

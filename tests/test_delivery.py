@@ -8,7 +8,7 @@ import pytest
 
 from panelweave.functions import delimited
 from panelweave.operators.assemble import build_panel
-from panelweave.plans.ingest import RejectedLineError, ingest, load_report
+from panelweave.plans.ingest import BlockedFileError, RejectedLineError, ingest, load_report
 from panelweave.presets import CORE, FULL
 from panelweave.settings import overriding
 from panelweave.sources.checksums import file_checksums
@@ -20,7 +20,7 @@ from tests.tables import WAVE, delivery_of, write_tables
 
 COMPLETE = {
     (WAVE, "f"): ["fkimlik,hkimlik,fb010", "p,h,2024"],
-    (WAVE, "fk"): ["fkimlik,hkimlik,fk010,fk070", "p,h,2024,30"],
+    (WAVE, "fk"): ["fkimlik,hkimlik,fk010,fk070,fk060_2,fk060_3,fk060_4", "p,h,2024,30"],
     (WAVE, "h"): ["hkimlik,hb010", "h,2024"],
     (WAVE, "hk"): ["hkimlik,hk010", "h,2024"],
 }
@@ -59,16 +59,19 @@ def test_every_short_line_is_split_as_by_hand(spark, separator):
         assert (None if broken else pieces[:-1]) == split_by_hand(line, separator), line
 
 
-@pytest.mark.parametrize("max_lines_unsplit", [10**6, 10])
-def test_files_come_back_byte_for_byte(spark, tmp_path, max_lines_unsplit):
-    lines = ["\ufeffhkimlik,hk900", *(f"{n},ç {n}" if n % 7 else "" for n in range(500))]
+@pytest.mark.parametrize(("partitions", "lines_per_part"), [(1, 1000), (3, 1000), (8, 1000), (2, 20)])
+def test_files_come_back_byte_for_byte(spark, tmp_path, monkeypatch, partitions, lines_per_part):
+    monkeypatch.setattr("panelweave.sources.delivery.LINES_PER_PART", lines_per_part)
+    lines = ["\ufeffhkimlik,hk900", *(f"\ufeff{n},ç {n}" if n % 7 else "" for n in range(1, 500))]
     content = "".join(f"{line}\n" for line in lines).encode()
     delivery = table_delivery(spark, tmp_path, {(WAVE, "hk"): lines, (WAVE, "h"): [""]})
-    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        files = delivery.lay_out(str(tmp_path / "files"), max_lines_unsplit=max_lines_unsplit)
+    layout = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+    with overriding(spark, layout):
+        files = delivery.lay_out(str(tmp_path / "files"))
 
     stored = tmp_path / "files" / "in" / WAVE / f"p{WAVE}_hk.csv"
-    parts = sorted(stored.glob("part-*")) if max_lines_unsplit == 10 else [stored]
+    parts = sorted(stored.glob("[!.]*"))
+    assert len(parts) > partitions
     assert b"".join(map(Path.read_bytes, parts)) == content
     assert_rows(
         file_checksums(files).select("file_role", "sha256", "n_bytes"),
@@ -80,7 +83,7 @@ def test_files_come_back_byte_for_byte(spark, tmp_path, max_lines_unsplit):
         ],
     )
     loaded = load_waves(files, CORE)[Role.HOUSEHOLD_REGISTER].select("hkimlik", "hk900")
-    assert_rows(loaded, [(str(n), f"ç {n}") for n in range(500) if n % 7])
+    assert_rows(loaded, [(f"\ufeff{n}", f"ç {n}") for n in range(500) if n % 7])
 
 
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
@@ -94,7 +97,7 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
 def test_a_file_that_spark_takes_for_hidden_is_not_skipped_silently(spark, tmp_path):
     file = ExpectedFile(WAVE, Role.HOUSEHOLD_REGISTER, "", "_", ",")
     (tmp_path / file.name).write_text("hkimlik\n1\n")
-    with pytest.raises(OSError, match="finds no header"):
+    with pytest.raises(OSError, match="skips names"):
         load_waves(FileDelivery(spark, str(tmp_path), [file]), CORE)
 
 
@@ -114,14 +117,14 @@ def test_columns_whose_names_are_taken_are_kept_as_text(spark, tmp_path):
 
 
 def test_a_load_accounts_for_every_line(spark, tmp_path):
-    roster = [*COMPLETE[WAVE, "fk"], "", "short", "p,h,x,200", "p,h,2024,1,", 'p",h,x,1,2']
+    roster = [*COMPLETE[WAVE, "fk"], "", "short", "p,h,x,200", "p,h,2024,1,,,,", 'p",h,x,1,2']
     delivery = table_delivery(spark, tmp_path, {**COMPLETE, (WAVE, "fk"): roster})
     loaded = ingest(delivery, CORE, str(tmp_path / "out"))
     assert_rows(
         loaded.quarantine.select("reason", "variable_code", "line_text"),
         [
             ("bad_cell", "fk010", "p,h,x,200"),
-            ("too_many_fields", None, "p,h,2024,1,"),
+            ("too_many_fields", None, "p,h,2024,1,,,,"),
             ("broken_quoting", None, 'p",h,x,1,2'),
         ],
     )
@@ -157,6 +160,22 @@ def test_a_strict_load_stops_at_a_bad_cell_or_an_absent_file(spark, tmp_path):
         load("absent", {key: lines for key, lines in COMPLETE.items() if key[1] != "hk"})
 
 
+def test_a_strict_load_names_every_file_with_lines_that_lacks_a_key(spark, tmp_path):
+    keyless = {(WAVE, "h"): ["HKIMLIK,HB010", "h,2024"], (WAVE, "hk"): ["hk010", "2024"], (WAVE, "f"): ["x", ""]}
+    message = f"^p{WAVE}_h.csv lacks hb010, hkimlik; p{WAVE}_hk.csv lacks hkimlik$"
+    with pytest.raises(BlockedFileError, match=message):
+        ingest(table_delivery(spark, tmp_path, COMPLETE | keyless), CORE, str(tmp_path / "out"), strict=True)
+    assert not (tmp_path / "out").exists()
+
+
+def test_files_laid_out_for_a_block_may_have_any_name_and_are_removed(spark, tmp_path):
+    tables = delivery_of(COMPLETE)
+    tables["wave_catalog"][0]["file_prefix"] = "Ç a+b%20[1]'"
+    with Warehouse(spark, write_tables(tmp_path, **tables)).delivery().as_files() as files:
+        assert_rows(load_waves(files, CORE)[Role.HOUSEHOLD_SURVEY], [(WAVE, "h", 2024)])
+    assert not Path(files.root.removeprefix("file:")).exists()
+
+
 def test_a_catalog_cannot_point_outside_the_delivery():
     with pytest.raises(ValueError, match="leaves the delivery"):
         ExpectedFile(WAVE, Role.PERSON_ROSTER, "a/../../b", "p", ",").path("/delivery")

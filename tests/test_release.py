@@ -85,6 +85,17 @@ def test_the_manifest_agrees_with_the_files(published, sample):
     assert list(manifest["schema"]["weight_variables"]) == [f"panel_weight_{n}y" for n in (2, 3, 4)]
 
 
+def test_the_evidence_adds_up_to_the_report_and_enters_the_manifest(published):
+    release, _ = published
+    parts = dict(release.table("validation/evidence").groupBy("check_name").sum("n_violations").collect())
+    parts["metric_drift"] = sum(map(parts.pop, ["pct_female", "mean_age", "pct_urban"]))
+    assert parts == dict(release.table("validation/report").select("check_name", "n_violations").collect())
+    drift = release.manifest().first().quality.validation["metric_drift"]
+    assert drift.thresholds == {"pct_female": 2.0, "mean_age": 1.0, "pct_urban": 3.0}
+    assert drift.waves_skipped["mean_age"][:2] == ["06070809", "08091011"]
+    assert drift.waves_compared["pct_female"][0] == "08091011"
+
+
 def test_codebook_and_quarantine_lie_beside_the_data(spark, published, sample):
     release, _ = published
     codebook = scan_codebook(spark, f"{release.folder}/codebook")
@@ -118,15 +129,25 @@ def test_verification_names_altered_missing_and_added_files(spark, tmp_path):
 
 
 def test_a_release_is_replaced_only_by_one_that_was_finished(spark, tmp_path):
+    def rows_behind_pointer():
+        return pq.read_table(tmp_path / json.loads((tmp_path / "current.json").read_text())["panel"]).num_rows
+
     output = str(tmp_path)
     with pytest.raises(FileNotFoundError):
         current_release(spark, output)
     write_release(spark.range(3), output)
     with pytest.raises(Exception, match="disk full"):
         write_release(spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) id"), output)
-    assert current_release(spark, output).table().count() == 3
+    assert current_release(spark, output).table().count() == rows_behind_pointer() == 3
     write_release(spark.range(5), output)
-    assert current_release(spark, output).table().count() == 5
+    assert current_release(spark, output).table().count() == rows_behind_pointer() == 5
+
+
+def test_a_file_that_only_has_the_pointers_name_is_left_alone(spark, tmp_path):
+    (tmp_path / "current.json").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_release(spark.range(3), str(tmp_path))
+    assert (tmp_path / "current.json").read_text() == "mine"
 
 
 def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tmp_path, monkeypatch):
@@ -158,13 +179,15 @@ def test_annotated_files_never_go_into_an_existing_folder(spark, tmp_path):
 def test_the_command_line_publishes_agency_files_with_csv_sheets(spark, tmp_path, capsys):
     # This one-person delivery is made up for the test.
     files = {
-        "raw/ilk dalga/Q06070809_fk.csv": "FKIMLIK;HKIMLIK;FK010;FK060_3;FK150\r\n0 1;01;2009;2;1999",
+        "raw/ilk dalga/Q06070809_fk.csv": "FKIMLIK;HKIMLIK;FK010;FK060_3;FK150;FK060_2;FK060_4\r\n0 1;01;2009;2;1999",
         "raw/ilk dalga/Q06070809_f.csv": "FB010;HKIMLIK;FKIMLIK;FG125\r\n2009;01;0 1;.\r\n",
         "raw/ilk dalga/Q06070809_h.csv": "HKIMLIK;HB010;HG030A\r\n01;2009;12.5\r\n",
-        "raw/ilk dalga/Q06070809_hk.csv": "HKIMLIK;HK010\r\n01;2009\r\n",
+        "raw/ilk dalga/Q06070809_hk.csv": "hkimlik;Hk010\r\n01;2009\r\n",
         "waves.csv": "wave,folder,file_prefix,field_sep\n06070809,ilk dalga/,Q,;\n",
         "sizes.csv": "wave,panel_length,published\n06070809,3,1\n",
-        "book/codebook_values.csv": "Variable code,Variable name\nFKIMLIK,person\nFKIMLIK,other\n",
+        "book/codebook_values.csv": (
+            "Variable code,Variable name,Wave,Value code,Note (v1.2)\nFKIMLIK,person,all,1,x\nFKIMLIK,other\n"
+        ),
         "book/codebook_variables.csv": (
             'Variable name,Variable code,Variable label (EN)\nperson,FKIMLIK,"Who,\n""exactly"""\n'
         ),
@@ -174,7 +197,7 @@ def test_the_command_line_publishes_agency_files_with_csv_sheets(spark, tmp_path
         (tmp_path / name).write_bytes(content.encode())
     paths = {"input": "raw", "output": "out", "codebook": "book", "catalog": "waves.csv"}
     options = [f"--{key}={tmp_path / name}" for key, name in {**paths, "published": "sizes.csv"}.items()]
-    options += ["--version=2", "--previous-version=1", "--git-commit=abc", "--questionnaire=full"]
+    options += ["--version=2", "--previous-version=1", "--git-commit=abc", "--rationale=Asked for."]
 
     assert cli.main(["release", "--strict", *options]) == 0
 
@@ -187,6 +210,17 @@ def test_the_command_line_publishes_agency_files_with_csv_sheets(spark, tmp_path
     manifest = release.manifest().first()
     assert (manifest.dataset.previous_version, manifest.provenance.commit) == ("1", "abc")
     assert {check.status for check in manifest.quality.validation.values()} == {"PASSED"}
+    assert manifest.quality.validation["published_sizes"].note is None
+    assert manifest.quality.validation["metric_drift"].note == "Nothing was compared."
+    assert [(entry.type, entry.rationale) for entry in manifest.changelog] == [("revision", "Asked for.")]
+    values = scan_codebook(spark, f"{release.folder}/codebook").values
+    assert_rows(values.select("wave", "value_code", "`Note (v1.2)`"), [("all", "1", "x"), (None, None, None)])
+
+    (tmp_path / "raw/ilk dalga/Q06070809_h.csv").write_text("HOME;HB010\n01;2009\n")
+    before = sorted((tmp_path / "out").rglob("*"))
+    assert cli.main(["release", *options]) == 1
+    assert "Q06070809_h.csv lacks HKIMLIK" in capsys.readouterr().err
+    assert sorted((tmp_path / "out").rglob("*")) == before
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, sample, tmp_path, capsys):
