@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from panelweave.functions.sql import exprs, identifier
 from panelweave.operators.graphs import shortest_paths
 from panelweave.operators.joins import join_on
 from panelweave.runtime import checkpointed
@@ -46,3 +49,23 @@ def ancestor_links(roster_rows: DataFrame) -> DataFrame:
     """Every person with each of their recorded ancestors, and the generations between them."""
     steps = roster_rows.selectExpr("individual_id", "explode(array(father_id, mother_id))")
     return shortest_paths(steps).toDF("individual_id", "ancestor_id", "generations")
+
+
+def attach_relatives(roster: DataFrame, person_survey: DataFrame, answers: Mapping[str, str]) -> DataFrame:
+    """Each roster record with its own answers and those of its father, mother and spouse in that year.
+
+    ``answers`` gives the survey's column for each name in the result. A relative's columns have the
+    relation in front. Only the links that exist are joined, so the many null ids never meet in a task.
+    """
+    pointers = {"": "individual_id", **{f"{r}_": f"nullif({r}_id, individual_id)" for r in ("father", "mother", "spouse")}}
+    targets = ", ".join(f"'{prefix}', {target}" for prefix, target in pointers.items())
+    links = roster.selectExpr(*PERSON_YEAR, f"stack({len(pointers)}, {targets}) AS (prefix, target_id)")
+    values = ", ".join(f"{identifier(column)} AS {identifier(name)}" for name, column in answers.items())
+    given = person_survey.selectExpr("wave", "individual_id AS target_id", "survey_year", f"struct({values}) AS answers")
+    columns = (
+        f"first(answers.{identifier(name)}) FILTER (WHERE prefix = '{prefix}') AS {identifier(prefix + name)}"
+        for prefix in pointers
+        for name in answers
+    )
+    joined = join_on(links.where("target_id IS NOT NULL"), given, ["wave", "target_id", "survey_year"], "left")
+    return joined.groupBy(*PERSON_YEAR).agg(*exprs(*columns))

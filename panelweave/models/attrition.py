@@ -18,6 +18,9 @@ from panelweave.spec import HOUSEHOLD_YEAR, PanelSpec
 
 LAST_TRAINING_YEAR = 2017
 
+# A model that has seen only dropouts is certain, which would make a stayer's weight infinite.
+MAX_DROPOUT_PROBABILITY = 1 - 1e-9
+
 FEATURES = {
     **LIVING_CONDITIONS,
     **bounded("head_age", "head_age", 15, 110),
@@ -34,27 +37,30 @@ def attrition_examples(roster: DataFrame, household_survey: DataFrame, spec: Pan
 
     Features come from that year alone and include no weight or id.
     """
-    following = "lead(survey_year) OVER (PARTITION BY household_id, wave ORDER BY survey_year)"
-    visits = (
-        household_survey.repartition("household_id")
-        .selectExpr("*", f"NOT ({following} <=> survey_year + 1) AS dropped_out")
-        .where(f"{YEAR_OF_WAVE} BETWEEN 1 AND {WAVE_SPAN - 1}")
-        .selectExpr("*", "max(wave) OVER (PARTITION BY household_id, survey_year) AS newest_wave")
-        .where("wave = newest_wave")
-    )
-    members = (
-        mask_incomparable(roster, "age", spec.banded_age_waves)
-        .groupBy(*HOUSEHOLD_YEAR)
-        .agg(
-            *exprs(
-                f"count_if(NOT {HAS_LEFT}) AS n_members",
-                f"count_if({HAS_LEFT}) AS n_left",
-                f"count_if({HAS_JOINED}) AS n_joined",
-                "avg(age) FILTER (WHERE tie_to_head = 1) AS head_age",
-            )
-        )
+    newest = "max(wave) OVER (PARTITION BY household_id, survey_year) AS newest_wave"
+    return _described(_visits(household_survey).selectExpr("*", newest).where("wave = newest_wave"), roster, spec)
+
+
+def nonresponse_weights(
+    model: PipelineModel | None, roster: DataFrame, household_survey: DataFrame, spec: PanelSpec
+) -> DataFrame:
+    """Score every wave's visits, and raise the weight of those who stay by their odds of having left."""
+    examples = _described(_visits(household_survey), roster, spec)
+    scored = predict_attrition(model, examples, "base_weight").selectExpr(
+        *HOUSEHOLD_YEAR,
+        "NOT dropped_out AS stayed",
+        f"least(probability, {MAX_DROPOUT_PROBABILITY}D) AS probability",
+        "base_weight",
     )
-    return with_features(visits.join(members, list(HOUSEHOLD_YEAR), "left"), _EXAMPLE, FEATURES)
+    factors = scored.selectExpr("*", "IF(stayed, 1 / (1 - probability), NULL) AS factor")
+    return factors.selectExpr("*", "base_weight * factor AS adjusted_weight")
+
+
+def weight_report(weights: DataFrame) -> DataFrame:
+    """Per wave and year, the households, those who stay, and the sum and maximum of their factors."""
+    counts = "count(*) AS n_households", "count_if(stayed) AS n_stayers"
+    factors = "sum(factor) AS factor_sum", "max(factor) AS factor_max"
+    return weights.groupBy("wave", "survey_year").agg(*exprs(*counts, *factors))
 
 
 def fit_attrition(training: DataFrame) -> PipelineModel | None:
@@ -68,12 +74,12 @@ def fit_attrition(training: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=stages).fit(training.selectExpr("*", "double(dropped_out) AS label"))
 
 
-def predict_attrition(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+def predict_attrition(model: PipelineModel | None, examples: DataFrame, *kept: str) -> DataFrame:
     """Each example with its ``probability`` of dropping out. Without a model the odds are even."""
     if model is None:
-        return examples.select(*_EXAMPLE, F.lit(0.5).alias("probability"))
+        return examples.select(*_EXAMPLE, *kept, F.lit(0.5).alias("probability"))
     probability = vector_to_array("chances")[1].alias("probability")
-    return model.transform(examples).select(*_EXAMPLE, probability)
+    return model.transform(examples).select(*_EXAMPLE, *kept, probability)
 
 
 def attrition_quality(predictions: DataFrame) -> DataFrame:
@@ -97,3 +103,30 @@ def attrition_quality(predictions: DataFrame) -> DataFrame:
         "sum(squared_error) / sum(lost + kept) AS brier_score",
         "try_divide(sum(lost * kept_below), double(sum(lost)) * sum(kept)) AS area_under_roc",
     )
+
+
+def _visits(household_survey: DataFrame) -> DataFrame:
+    """The records of each wave's years but the last, with whether the next year's is lacking."""
+    following = "lead(survey_year) OVER (PARTITION BY household_id, wave ORDER BY survey_year)"
+    return (
+        household_survey.repartition("household_id")
+        .selectExpr("*", f"NOT ({following} <=> survey_year + 1) AS dropped_out")
+        .where(f"{YEAR_OF_WAVE} BETWEEN 1 AND {WAVE_SPAN - 1}")
+    )
+
+
+def _described(visits: DataFrame, roster: DataFrame, spec: PanelSpec) -> DataFrame:
+    members = (
+        mask_incomparable(roster, "age", spec.banded_age_waves)
+        .groupBy(*HOUSEHOLD_YEAR)
+        .agg(
+            *exprs(
+                f"count_if(NOT {HAS_LEFT}) AS n_members",
+                f"count_if({HAS_LEFT}) AS n_left",
+                f"count_if({HAS_JOINED}) AS n_joined",
+                "avg(age) FILTER (WHERE tie_to_head = 1) AS head_age",
+                "avg(weight) FILTER (WHERE weight > 0) AS base_weight",
+            )
+        )
+    )
+    return with_features(visits.join(members, list(HOUSEHOLD_YEAR), "left"), (*_EXAMPLE, "base_weight"), FEATURES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelweave.analysis import bootstrap, exclusion, income, income_quality, inequality
+from panelweave.analysis import bootstrap, exclusion, income, income_quality, inequality, prices
 from panelweave.runtime import checkpointed
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import PERSON_YEAR, Role
@@ -27,6 +27,19 @@ def poverty_rates(spark: SparkSession, tables: str) -> DataFrame:
     return income.poverty_rates(_distribution(spark, tables))
 
 
+def anchored_poverty(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate poverty against the line of each wave's first year, carried forward with prices."""
+    levels = prices.Prices.from_index(Warehouse(spark, tables).table("price_index"))
+    return prices.anchored_poverty(_distribution(spark, tables), levels)
+
+
+def job_loss_event_study(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate how real income moves around the loss of a job, against employees who stay in work."""
+    data = Warehouse(spark, tables)
+    levels = prices.Prices.from_index(data.table("price_index"))
+    return prices.job_loss_event_study(data.current(Role.PERSON_SURVEY), levels)
+
+
 def poverty_or_exclusion(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate who is poor, deprived or in a nearly jobless household, which income alone misses."""
     data = Warehouse(spark, tables)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.models import attrition, careers, imputation, segments, wages
 from panelweave.runtime import checkpointed, work_folder
-from panelweave.sources.storage import store_table
+from panelweave.sources.storage import Storage, store_table
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import Role
 
@@ -29,6 +30,23 @@ def attrition_model(spark: SparkSession, tables: str, *, output: str | None = No
     return predictions
 
 
+def nonresponse_weights(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+    """Turn the stored attrition model's probabilities into weights for the households that stay.
+
+    Stores those weights and a report per wave and year beside the model.
+    """
+    data = Warehouse(spark, tables)
+    folder = output or work_folder(spark, "nonresponse")
+    attrition_model(spark, tables, output=folder)
+    was_fitted = Storage(spark, folder).exists(f"{folder}/model")
+    model = PipelineModel.load(f"{folder}/model") if was_fitted else None
+    roster, homes = data.current(Role.PERSON_ROSTER), data.current(Role.HOUSEHOLD_SURVEY)
+    weights = checkpointed(attrition.nonresponse_weights(model, roster, homes, data.spec))
+    store_table(weights.where("stayed"), f"{folder}/weights.parquet")
+    store_table(attrition.weight_report(weights), f"{folder}/weight_report.parquet")
+    return weights
+
+
 def impute_household_income(
     spark: SparkSession, tables: str, *, output: str | None = None
 ) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelweave.functions.sql import is_one_of
+from panelweave.analysis import prices
+from panelweave.functions.sql import exprs, is_one_of
 from panelweave.operators import assemble, cell_quality, drift, people, row_counts, versions
 from panelweave.operators.columns import select_measures, variables
 from panelweave.plans import changelog
 from panelweave.plans.build import store_panel, with_key_codes
 from panelweave.plans.panel_store import PanelStore, registered_waves, wave_summary
-from panelweave.runtime import checkpointed, work_folder
+from panelweave.runtime import checkpointed, local_table, work_folder
+from panelweave.sources.storage import store_table, write_table
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import MEMBER_YEAR, Role
 
@@ -28,6 +30,26 @@ def build_panel(spark: SparkSession, tables: str, *, output: str | None = None)
     return select_measures(stored, assemble.HEADLINE_COLUMNS, data.spec)
 
 
+def deflate_panel(
+    spark: SparkSession, tables: str, *, output: str | None = None, base_year: int | None = None
+) -> DataFrame:
+    """Restate the panel's money in one year's prices, by default the latest, to compare across years.
+
+    Stores the full-width panel with real amounts beside the nominal ones, the price levels used, and
+    each wave's rows without a deflator.
+    """
+    data = Warehouse(spark, tables)
+    folder = output or work_folder(spark, "real-panel")
+    levels = prices.Prices.from_index(data.table("price_index"), base_year)
+    real = prices.deflate(assemble.build_panel(data.typed_roles(), data.spec), levels, data.spec)
+    stored = store_table(real, f"{folder}/panel.parquet")
+    used = ((year, level, levels.base_year) for year, level in levels.levels.items())
+    write_table(local_table(spark, used, "price_year int, cpi double, base_year int"), f"{folder}/price_levels.parquet")
+    gaps = stored.groupBy("wave").agg(*exprs("count(*) AS n_rows", "count_if(deflator IS NULL) AS n_not_deflated"))
+    write_table(gaps, f"{folder}/deflation_report.parquet")
+    return stored.select(*MEMBER_YEAR, "base_year", "deflator", *(f"real_{name}" for name in prices.MONEY_MEASURES))
+
+
 def panel_keeping_roster(spark: SparkSession, tables: str) -> DataFrame:
     """Build the variant that keeps people of unregistered households and adds no empty ones."""
     data = Warehouse(spark, tables)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.analysis import histories, identity, kinship, labour, weights
@@ -9,6 +11,8 @@ from panelweave.operators.people import row_panel_length
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import Role
 
+FAMILY_ANSWERS = {"schooling": "schooling", "activity": "activity", "income": "personal_income"}
+
 
 def overlap_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Find the person-years on whose household, age, birth year or sex the waves disagree."""
@@ -79,6 +83,12 @@ def family_pointer_audit(spark: SparkSession, tables: str) -> DataFrame:
     return kinship.family_pointer_audit(Warehouse(spark, tables).current(Role.PERSON_ROSTER))
 
 
+def attach_relatives(spark: SparkSession, tables: str, *, answers: Mapping[str, str] = FAMILY_ANSWERS) -> DataFrame:
+    """Put the father's, mother's and spouse's answers beside each person's own, for family studies."""
+    data = Warehouse(spark, tables)
+    return kinship.attach_relatives(data.current(Role.PERSON_ROSTER), data.current(Role.PERSON_SURVEY), answers)
+
+
 def ancestor_links(spark: SparkSession, tables: str) -> DataFrame:
     """Link everyone with all their recorded ancestors, for studies across generations."""
     return kinship.ancestor_links(Warehouse(spark, tables).rows(Role.PERSON_ROSTER))

@@ -37,17 +37,19 @@ _COLUMNS = {
         "row_no variable_name variable_code variable_label topic value_labels".split()
     ),
     "published_sizes": "wave panel_length published".split(),
+    "price_index": "entry_id price_year cpi".split(),
 }
 
 _TYPES = {
-    **dict.fromkeys(["record_id", "file_id", "line_id", "row_no", "published"], pa.int64()),
+    **dict.fromkeys(["record_id", "file_id", "line_id", "row_no", "published", "entry_id"], pa.int64()),
     **dict.fromkeys(["sent_at", "released_at"], pa.timestamp("us")),
-    "panel_length": pa.int32(),
+    **dict.fromkeys(["panel_length", "price_year"], pa.int32()),
+    "cpi": pa.float64(),
 }
 
 
 def write_tables(folder: Path, **tables: Sequence[dict[str, Any]]) -> str:
-    """Write all ten tables, those not given empty. Ids, wave and time of sending have defaults."""
+    """Write all tables, those not given empty. Ids, wave and time of sending have defaults."""
     folder.mkdir(parents=True, exist_ok=True)
     assert set(tables) <= set(_COLUMNS)
     for name, columns in _COLUMNS.items():

@@ -42,6 +42,22 @@ def test_attrition(spark, tables, tmp_path):
         assert len(PipelineModel.load(str(tmp_path / "model")).stages) == 2
 
 
+def test_nonresponse_weights_make_the_stayers_stand_for_all(spark, tables, tmp_path):
+    found = models.nonresponse_weights(spark, tables, output=str(tmp_path)).toPandas()
+    homes, roster = stated(tables, "current_homes"), stated(tables, "current_roster")
+    weights = roster[roster.fk060 > 0].groupby(HOUSEHOLD_YEAR, as_index=False).fk060.mean()
+    rows = found.merge(homes, on=HOUSEHOLD_YEAR).merge(weights, "left", on=HOUSEHOLD_YEAR)
+    assert len(rows) == len(found) == homes.year_of_wave.between(1, 3).sum()
+    assert rows.probability.between(0, 1, inclusive="left").all()
+    expected = (rows.fk060 / (1 - rows.probability)).where(rows.stayed)
+    assert np.allclose(rows.adjusted_weight, expected, equal_nan=True)
+    assert spark.read.parquet(str(tmp_path / "weights.parquet")).count() == rows.stayed.sum()
+    if len(rows) >= 5000:
+        assert rows.factor.sum() == pytest.approx(len(rows), rel=0.03)
+        renting = rows.hh020 == 2
+        assert rows.factor[renting].sum() / rows.factor.sum() == pytest.approx(renting.mean(), abs=0.015)
+
+
 def test_imputation(spark, tables, tmp_path):
     found = models.impute_household_income(spark, tables, output=str(tmp_path)).toPandas()
     homes = stated(tables, "current_homes")
