@@ -7,12 +7,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelweave.llm.crf import LanguageField
 from panelweave.llm.frames import PerWorker, text_or_empty, with_computed
-from panelweave.runtime import collect_small, local_table
+from panelweave.runtime import broadcast_if_small
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 1000
@@ -39,14 +39,14 @@ def train_language_field(
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
     texts = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
 
-    # Ranking only the hashes finds each language's cut-off without sorting or shuffling any text.
-    drawn = _first_per_language(texts.select("lang", "draw").distinct(), F.col("draw"), texts_per_language)
-    limits = collect_small(drawn.groupBy("lang").agg(F.max("draw")), "the list of languages", MAX_LANGUAGES)
-    cut_offs = local_table(labelled.sparkSession, limits, "lang string, cut_off long")
-    sample = texts.join(F.broadcast(cut_offs), "lang").where("draw <= cut_off").select("lang", "text").distinct()
+    # Drawing among the hashes alone shuffles no text but that of the sample.
+    drawn = broadcast_if_small(_draw(texts, "draw", texts_per_language))
+    if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    sample = texts.join(drawn, ["lang", "draw"], "left_semi").distinct()
 
-    passages = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
-    rows = sorted(_first_per_language(passages.distinct(), F.xxhash64("passage"), passages_per_language).collect())
+    passages = sample.withColumn("passage", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)))
+    rows = sorted(_draw(passages, "passage", passages_per_language).collect())
     return LanguageField.fit([row.passage for row in rows], [row.lang for row in rows])
 
 
@@ -69,10 +69,11 @@ def label_words(documents: DataFrame, field: LanguageField) -> DataFrame:
     return _apply(documents, field, _word_labels, schema)
 
 
-def _first_per_language(rows: DataFrame, order: Column, count: int) -> DataFrame:
-    # Spark applies such a limit in every task before it shuffles.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+def _draw(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """At most ``count`` values for each ``lang``: they fall into so many lots, and each lot keeps one."""
+    lot = F.expr(f"pmod(xxhash64({column}), {count})")
+    winner = F.expr(f"min(struct(xxhash64({column}), {column})).{column} AS {column}")
+    return rows.groupBy("lang", lot).agg(winner).select("lang", column)
 
 
 def _apply(
