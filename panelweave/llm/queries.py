@@ -140,7 +140,8 @@ WITH texts AS (
     SELECT doc_id, item_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)),
+    FROM (SELECT doc_id, text FROM documents
+          UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)),
 windows AS (
     SELECT item_id, least(len(words), 13) AS width,
            unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase

@@ -23,7 +23,7 @@ from panelweave.llm.arrays import starts_of
 from panelweave.llm.frames import PerWorker, map_batches, text_or_empty
 from panelweave.llm.tokenizer import ID_BYTES, Codec, id_lists, shared_codec
 from panelweave.runtime import broadcast_if_small
-from panelweave.sources.storage import literal_path, store_table, write_table
+from panelweave.sources.storage import literal_path, write_table
 
 # The list of so many files takes about 50 MB; it is broadcast up to that size and shuffled beyond.
 _BROADCAST_SHARDS = 2_000_000

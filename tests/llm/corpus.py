@@ -28,8 +28,8 @@ ODD_TEXTS = [
     "one",
     " Two  WORDS\n",
     "12 34 ?!",
-    "ÉCOLE école İstanbul ΟΔΟΣ straße café ́x",
-    "no break em　wide\x1cfile\x85next\x00nul   end",
+    "ÉCOLE école İstanbul ΟΔΟΣ straße cafe\u0301 \u0301x",
+    "no\u00a0break\u2003em\u3000wide\x1cfile\x85next\x00nul \u00a0 end",
     "it's we'LL 's <|endoftext|>x<|startoftext|> <|ENDOFTEXT|>!! 😀👍🏽 漢字かな",
 ]
 

@@ -9,7 +9,7 @@ from panelweave.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, runs_python, with_clashing_columns
 from tests.support import assert_matches, assert_rows, run_sql
 
-AWKWARD = ["<turn>", "</turn>", "</turn>\n", "<say>", "&", "amp;", "lt;", "&lt;", "&amp;", "<", "turn>", "\\", "\n", "é😀"]
+AWKWARD = ["<turn>", "</turn>", "</turn>\n", "<say>", "amp;", "lt;", "&lt;", "&amp;", "turn>", *"&<\\\né😀"]
 
 
 def turns(spark, rows):

@@ -24,7 +24,7 @@ from tests.llm.corpus import (
 from tests.support import assert_rows
 
 TOKENIZERS = [DEFAULT_TOKENIZER, "byte_bpe_50k.json"]
-AWKWARD = [*"aAéÉßİΣÿ1'.!<́漢😀\n\t\x1c  ", " ", " ", " ", "'s", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*"aAéÉßİΣÿ1'.!<\u0301漢😀\n\t\x1c\u00a0\u2003", " ", " ", " ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def as_bytes(ids):

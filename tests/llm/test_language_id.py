@@ -32,7 +32,8 @@ def test_forward_backward_sums_over_all_labellings():
     marginals, pairs = np.zeros_like(potentials), np.zeros_like(transitions)
     for words in np.split(np.arange(lengths.sum()), np.cumsum(lengths)[:-1]):
         paths = list(product(range(3), repeat=len(words)))
-        odds = [potentials[path, words].prod() * np.exp(sum(transitions[step] for step in pairwise(path))) for path in paths]
+        moves = np.exp([sum(transitions[step] for step in pairwise(path)) for path in paths])
+        odds = moves * [potentials[path, words].prod() for path in paths]
         for path, probability in zip(paths, odds / np.sum(odds)):
             marginals[path, words] += probability
             for step in pairwise(path):
@@ -71,7 +72,8 @@ def test_whole_texts_count_and_odd_rows_are_undetermined(spark, field):
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([("aa", "ka")], ("aa", 1.0))])
 def test_learning_from_next_to_nothing(spark, rows, expected):
     field = train_language_field(labelled(spark, rows))
-    assert_rows(identify_languages(documents(spark, [(1, "some text")]), field).select("lang_pred", "score"), [expected])
+    found = identify_languages(documents(spark, [(1, "some text")]), field)
+    assert_rows(found.select("lang_pred", "score"), [expected])
     assert identify_languages(documents(spark, []), field).isEmpty()
 
 

@@ -67,9 +67,11 @@ def test_without_both_labels_every_score_is_the_prior(spark, tmp_path, texts, la
 def test_held_out_documents_are_classified_and_their_labels_unused(spark, sample, tmp_path):
     report = queries.quality_scores(spark, sample)
     judged = report.join(queries.read_table(spark, sample, "labels"), "doc_id")
-    recalls = judged.where("held_out").selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality").avg("hit")
+    hits = judged.where("held_out").selectExpr("quality", "int(predicted = quality) AS hit")
+    recalls = hits.groupBy("quality").avg("hit")
     assert min(row[1] for row in recalls.collect()) > 0.85
 
     queries.read_table(spark, sample, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    judged.selectExpr("doc_id", "if(held_out, 1 - quality, quality) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    falsified = judged.selectExpr("doc_id", "if(held_out, 1 - quality, quality) AS quality")
+    falsified.write.parquet(f"{tmp_path}/labels.parquet")
     assert_rows(queries.quality_scores(spark, str(tmp_path)), report.collect())

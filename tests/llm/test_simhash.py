@@ -51,7 +51,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, monkeypatch, distance
 def test_the_report_on_near_copies_and_odd_texts(spark, tmp_path):
     random = Random(1)
     base = prose(random, 400)
-    texts = [*ODD_TEXTS, "a b c d", "A b C d", prose(random, 40_000), *(f"{base} {prose(random, n)}" for n in range(30))]
+    texts = [*ODD_TEXTS, "a b c d", "A b C d", prose(random, 40_000)]
+    texts += [f"{base} {prose(random, n)}" for n in range(30)]
     ids = random.sample(range(-50, 50), len(texts))
     with_clashing_columns(documents(spark, zip(ids, texts))).write.parquet(f"{tmp_path}/documents.parquet")
 
@@ -62,7 +63,8 @@ def test_the_report_on_near_copies_and_odd_texts(spark, tmp_path):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(5, "a b c"), (5, "a b c"), (None, "a b c"), (7, "A B C"), (5, "d e f"), (None, "g h i"), (9, None), (8, "")]
+    rows = [(5, "a b c"), (5, "a b c"), (None, "a b c"), (7, "A B C"), (5, "d e f"), (None, "g h i")]
+    rows += [(9, None), (8, "")]
     table = with_clashing_columns(documents(spark, rows))
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns

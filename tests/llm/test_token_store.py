@@ -17,7 +17,9 @@ from tests.support import assert_rows
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_files_hold_the_stream_in_order_and_can_be_read_in_part(spark, tmp_path, encoding, stored_as):
     random = Random(1)
     texts = [*(prose(random, 400) for _ in range(150)), *ODD_TEXTS, prose(random, 30_000)]
