@@ -22,8 +22,9 @@ def income_reconciliation(person_survey: DataFrame, household_survey: DataFrame)
 
     Amounts of any size are added and compared exactly, so a gap of just the tolerance passes.
     """
-    homes = household_survey.where("hh_income IS NOT NULL")
-    own = homes.selectExpr(*HOUSEHOLD_YEAR, "stack(2, 'reported', hh_income, 'shared', shared_income) AS (kind, amount)")
+    own = household_survey.where("hh_income IS NOT NULL").selectExpr(
+        *HOUSEHOLD_YEAR, "stack(2, 'reported', hh_income, 'shared', shared_income) AS (kind, amount)"
+    )
     members = person_survey.selectExpr(*HOUSEHOLD_YEAR, "'member' AS kind", "personal_income AS amount")
     digits, exponent = exact.digits_and_exponent("text")
     by_place = (

@@ -57,11 +57,14 @@ def attach_relatives(roster: DataFrame, person_survey: DataFrame, answers: Mappi
     ``answers`` gives the survey's column for each name in the result. A relative's columns have the
     relation in front. Only the links that exist are joined, so the many null ids never meet in a task.
     """
-    pointers = {"": "individual_id", **{f"{r}_": f"nullif({r}_id, individual_id)" for r in ("father", "mother", "spouse")}}
+    relatives = {f"{name}_": f"nullif({name}_id, individual_id)" for name in ("father", "mother", "spouse")}
+    pointers = {"": "individual_id", **relatives}
     targets = ", ".join(f"'{prefix}', {target}" for prefix, target in pointers.items())
     links = roster.selectExpr(*PERSON_YEAR, f"stack({len(pointers)}, {targets}) AS (prefix, target_id)")
     values = ", ".join(f"{identifier(column)} AS {identifier(name)}" for name, column in answers.items())
-    given = person_survey.selectExpr("wave", "individual_id AS target_id", "survey_year", f"struct({values}) AS answers")
+    given = person_survey.selectExpr(
+        "wave", "individual_id AS target_id", "survey_year", f"struct({values}) AS answers"
+    )
     columns = (
         f"first(answers.{identifier(name)}) FILTER (WHERE prefix = '{prefix}') AS {identifier(prefix + name)}"
         for prefix in pointers

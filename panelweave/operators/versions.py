@@ -40,7 +40,8 @@ def bag_digest(rows: DataFrame) -> DataFrame:
     names = sorted(rows.columns)
     cells = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, names))
     total = f"sum(CAST(xxhash64({cells}) AS decimal(28, 0)))"
-    return rows.selectExpr(f"sha2(concat_ws(' ', {literal(str(sorted(rows.dtypes)))}, count(*), {total}), 256) AS digest")
+    schema = literal(str(sorted(rows.dtypes)))
+    return rows.selectExpr(f"sha2(concat_ws(' ', {schema}, count(*), {total}), 256) AS digest")
 
 
 def changed_columns(before: DataFrame, after: DataFrame, n_keys: int) -> DataFrame:

@@ -231,7 +231,8 @@ def _changelog(previous: Release | None, new: Release, info: ReleaseInfo, spec:
     if previous:
         affected = collect_small(changed_columns(previous.table(), new.table(), len(MEMBER_YEAR)), "the columns")
         entry["variables_affected"] = ", ".join(sorted(name for (name,) in affected))
-        entry |= changelog.count_changes(changelog.headline_changes(previous.working_panel(), new.working_panel(), spec))
+        changes = changelog.headline_changes(previous.working_panel(), new.working_panel(), spec)
+        entry |= changelog.count_changes(changes)
     entry |= {name: value for name, value in asdict(info.change).items() if value is not None}
     return [*(previous.changelog() if previous else ()), entry]
 

@@ -78,7 +78,8 @@ class RegisterMatch(StreamJob):
     def new_matches(self, batch_id: int) -> DataFrame:
         """The batch's roster records with all of the register, and its register records with the older roster."""
         records = self._records.unfolded()
-        new = records.where(f"batch_id = {batch_id}").withColumn("week", F.expr("explode(sequence(week - 1, week + 1))"))
+        neighbouring = F.expr("explode(sequence(week - 1, week + 1))")
+        new = records.where(f"batch_id = {batch_id}").withColumn("week", neighbouring)
         weeks = [week for (week,) in collect_small(new.select("week").distinct(), "the weeks of a batch")]
         near = records.where(F.col("week").isin(weeks))
         sides = (new, near), (near.where(f"batch_id < {batch_id}"), new)

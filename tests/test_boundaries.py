@@ -232,7 +232,7 @@ CASES = {
         ],
     ),
     "header_drift": Case(
-        delivery_of({(BANDED, "h"): ["﻿a,b"], (BEFORE, "h"): ['a"'], (WAVE, "h"): ['"B",a,a']}),
+        delivery_of({(BANDED, "h"): ["\ufeffa,b"], (BEFORE, "h"): ['a"'], (WAVE, "h"): ['"B",a,a']}),
         [("h", WAVE, "B", BANDED, "added"), ("h", WAVE, "b", BANDED, "dropped")],
     ),
     "reissue_preview": Case(
