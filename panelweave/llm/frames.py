@@ -19,7 +19,7 @@ from panelweave.sources.storage import store_table
 Built = TypeVar("Built")
 
 # A task needs some thirty times the size of a batch of text while it works on it.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 # Once a result is stored, the shuffle files behind it only take up the executors' disks.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -125,4 +125,6 @@ def _limit_batches(spark: SparkSession) -> None:
 
 def _record_batch(columns: Iterable[Any], schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+    # Workers live on from task to task, and Arrow would keep the most memory that any batch needed.
+    pa.default_memory_pool().release_unused()
     return pa.record_batch(arrays, schema=schema)
