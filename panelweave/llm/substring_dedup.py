@@ -62,11 +62,11 @@ def remove_repeated_passages(
     stop exclusive). Fewer ``key_bits`` shuffle less and leave more to step 5, with the same result.
 
     Null texts, empty ones and those shorter than a window stay as they are, and so does a passage
-    that repeats only within one document. Rows that share an id are one document with the greatest of
-    their texts: the rows with that text all get its result. A row with another text, or with a null
-    id, neither loses words nor causes a loss. An empty table gives an empty one.
+    that repeats only within one document. Rows that share an id take nothing from each other, but each
+    loses to smaller ids and makes larger ones lose. A row with a null id neither loses words nor causes
+    a loss. An empty table gives an empty one.
     """
-    corpus = _one_text_per_id(documents)
+    corpus, further = _one_text_per_id(documents)
     with staging(documents.sparkSession) as stage:
         fragments = stage(_repeated_edges(corpus, window_words, key_bits), "fragments")
         walks = stage(_glue(fragments), "walks")
@@ -78,6 +78,8 @@ def remove_repeated_passages(
         if not disputed.isEmpty():
             concerned = corpus.join(broadcast_if_small(disputed.distinct()), "doc_id", "left_semi")
             repeats = repeats.union(_repeats_word_for_word(concerned, window_words))
+        if further is not None:
+            repeats = repeats.union(_repeats_of_further_texts(corpus, further, window_words))
         cuts = settled(repeats.groupBy("row_key").agg(F.collect_list(F.struct("start", "edges"))))
 
     key, paths = fresh_name(documents, "key"), fresh_name(documents, "paths")
@@ -86,13 +88,16 @@ def remove_repeated_passages(
     return with_computed(marked, partial(_cut_batch, window_words), _RESULT_SCHEMA, *inputs).drop(key, paths)
 
 
-def _one_text_per_id(documents: DataFrame) -> DataFrame:
+def _one_text_per_id(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The greatest text of each id, to which coordinates refer, and the further texts if an id has any."""
     rows = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).dropna()
     shared_ids = broadcast_if_small(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if shared_ids.isEmpty():
-        return rows
-    merged = rows.join(shared_ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text"))
-    return rows.join(shared_ids, "doc_id", "left_anti").union(merged)
+        return rows, None
+    sharing = settled(rows.join(shared_ids, "doc_id", "left_semi").distinct())
+    greatest = settled(sharing.groupBy("doc_id").agg(F.max("text").alias("text")))
+    further = settled(sharing.subtract(greatest))
+    return rows.join(shared_ids, "doc_id", "left_anti").union(greatest), None if further.isEmpty() else further
 
 
 def _repeated_edges(corpus: DataFrame, width: int, key_bits: int) -> DataFrame:
@@ -168,12 +173,27 @@ def _repeats_word_for_word(corpus: DataFrame, width: int) -> DataFrame:
     An edge that got a false source has its first occurrence either in that source, or in a document
     that got the same false source. So the documents of the failed walks suffice.
     """
+    return _later_windows(_windows(corpus, width))
+
+
+def _repeats_of_further_texts(corpus: DataFrame, further: DataFrame, width: int) -> DataFrame:
+    """The later occurrences, in any text, of the windows of texts that have no coordinates."""
+    # The hashes only keep other windows out of the shuffle; words decide.
+    hashed = F.xxhash64("edge").alias("hash")
+    wanted = broadcast_if_small(_windows(further, width).select(hashed).distinct())
+    return _later_windows(_windows(corpus.union(further), width).select("*", hashed).join(wanted, "hash", "left_semi"))
+
+
+def _windows(texts: DataFrame, width: int) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    windows = (
-        corpus.select("doc_id", row_key().alias("row_key"), words.alias("words"))
+    return (
+        texts.select("doc_id", row_key().alias("row_key"), words.alias("words"))
         .withColumn("start", F.expr(f"explode(if(size(words) < {width}, NULL, sequence(0, size(words) - {width})))"))
         .selectExpr("doc_id", "row_key", "start", f"array_join(slice(words, start + 1, {width}), ' ') AS edge")
     )
+
+
+def _later_windows(windows: DataFrame) -> DataFrame:
     sources = windows.groupBy("edge").agg(F.min("doc_id").alias("source_id"))
     later = join_on(windows, sources, ["edge"]).where("doc_id > source_id")
     return later.selectExpr("row_key", "start", "1 AS edges")

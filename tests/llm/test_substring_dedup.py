@@ -49,6 +49,18 @@ def test_exactly_the_words_of_earlier_windows_go(spark, monkeypatch, width, key_
     assert found == kept_words(rows, width)
 
 
+def test_every_text_of_a_shared_id_takes_part(spark):
+    random = Random(4)
+    rows = [(random.choice([9, random.randrange(40)]), text) for _, text in tangled_corpus(random)]
+    expected = [
+        (doc_id, *kept_words([*(row for row in rows if row[0] < doc_id), (doc_id, text)], 13)[doc_id])
+        for doc_id, text in rows
+    ]
+    cut = remove_repeated_passages(documents(spark, rows)).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, (row.text or "").encode().split()) for row in cut]
+    assert sorted(found) == sorted(expected)
+
+
 def test_edges_of_a_batch_are_told_apart_even_if_all_hashes_collide():
     edges = substring_dedup._Edges(pa.array(["a b a b c", "b c a"]), 2)
     assert edges.first_equal(np.zeros(6, np.uint64)).tolist() == [0, 1, 0, 3, 3, 5]
@@ -73,9 +85,9 @@ def test_spacing_spans_and_odd_ids(spark):
             (2, " x\ty ", 5, 3, "[{1, 4}]", "extra"),
             (3, "z", 4, 3, "[{1, 4}]", "extra"),
             (3, "z", 4, 3, "[{1, 4}]", "extra"),
-            (3, "a b c d e f", 6, 0, "[]", "extra"),
+            (3, "d e f", 6, 3, "[{0, 3}]", "extra"),
             (None, "a b c d e f", 6, 0, "[]", "extra"),
-            (4, "d e f", 3, 0, "[]", "extra"),
+            (4, "", 3, 3, "[{0, 3}]", "extra"),
             (5, None, 0, 0, "[]", "extra"),
         ],
     )
