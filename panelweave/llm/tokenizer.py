@@ -23,6 +23,9 @@ ID_BYTES = 4
 # A worker remembers the ids of at most so many words, in about 100 MB.
 MEMO_WORDS = 600_000
 
+# Longer runs without a space, such as sentences of Chinese or encoded blobs, seldom recur and are not kept.
+MEMO_WORD_BYTES = 48
+
 # The letters of Latin-1, and punctuation that commonly ends a word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100)))) + string.ascii_letters
 _MARKS = "!#$%&*,.:;?"
@@ -101,6 +104,8 @@ class _WordMemo(dict):
         else:
             piece = text if text.isascii() else text.translate(self._spelling)
             ids = _packed([token.id for token in self._tokenize(piece)])
+        if len(word) > MEMO_WORD_BYTES:
+            return ids
         if len(self) >= self._capacity:
             # The words that were seen last are the rarest.
             for _ in range(self._capacity // 8 + 1):

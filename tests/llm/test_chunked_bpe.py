@@ -43,6 +43,13 @@ def test_joins_are_repaired_wherever_the_cuts_fall(name):
         assert chunked_bpe._join_chunks(codec, data, bounds, parts) == as_bytes(library_ids(text, name)), text
 
 
+def test_long_runs_without_a_space_are_encoded_but_not_remembered():
+    codec = Codec(Path(tokenizer_path()).read_text("utf-8"))
+    text = f"short {'漢字かな' * 200} {'Kalo' * 200}?! short"
+    assert codec.encode(text.encode()) == as_bytes(library_ids(text))
+    assert set(codec._memo) == {b"short", b"?!"}
+
+
 def test_a_passage_gives_the_same_chunks_wherever_it_stands():
     passage = prose(Random(2), 3000, "bb").encode()
 
