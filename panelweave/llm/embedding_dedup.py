@@ -13,6 +13,7 @@ vectors that fill many dimensions evenly visit most cells, as they must in any e
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -24,11 +25,14 @@ from panelweave.functions.sql import exprs
 from panelweave.llm.frames import PerWorker, settled, with_computed
 from panelweave.operators.graphs import connected_components, merge_roots
 from panelweave.operators.joins import join_on
+from panelweave.runtime import broadcast_if_small
 
 MIN_COSINE = 0.93
 CELL_VECTORS = 1000
 TILE_VECTORS = 2048
-MAX_PIVOTS = 1024
+
+# The pivots of all labels together are broadcast: 32 KB for each dimension.
+MAX_PIVOTS = 4096
 
 # Rounding may only ever cause a visit too many.
 _SLACK = 1e-6
@@ -48,18 +52,20 @@ def near_duplicate_vectors(
     """Link the rows of equal ``label`` whose ``embedding`` has a cosine of ``min_cosine`` or more.
 
     Returns for each row its ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
-    smallest id that links reach, its own included) and ``kept`` (whether that is its own). A label gets
-    a pivot for every ``cell_vectors`` distinct vectors, up to ``max_pivots``, and a tile has about
-    ``tile_vectors`` a side. None of these three changes the result.
+    smallest id that links reach, its own included) and ``kept`` (whether that is its own). One in
+    ``cell_vectors`` distinct vectors is drawn as a pivot for its own label, up to ``max_pivots`` in all, and
+    a tile has about ``tile_vectors`` a side. None of these three changes the result.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or has
     a null or non-finite component. Vectors of different lengths never link. Repeated rows link with
     each other, a shared id links nothing, and an empty table gives an empty one.
     """
     rows = embeddings.selectExpr("vec_id", "label", f"if({_COMPARABLE}, embedding, NULL) AS embedding")
+    # Results find their way back to the rows by this digest, so the vectors need not travel with them.
+    rows = rows.withColumn("digest", F.expr("unhex(sha2(string(embedding), 256))"))
     points = settled(
         rows.where("embedding IS NOT NULL")
-        .groupBy("label", "embedding")
+        .groupBy("label", "digest", "embedding")
         .agg(*exprs("count(*) AS copies", "min(vec_id) AS first_id"))
         .withColumn("point", F.monotonically_increasing_id())
     )
@@ -75,12 +81,13 @@ def near_duplicate_vectors(
     degrees = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("point", "leader")).toDF("point", "component")
     linked = (
-        points.join(degrees, "point", "left")
+        points.drop("embedding")
+        .join(degrees, "point", "left")
         .join(components, "point", "left")
         .withColumn("component", F.coalesce("component", "point"))
     )
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return join_on(rows, join_on(linked, names, ["component"]), ["label", "embedding"], "left").selectExpr(
+    return join_on(rows, join_on(linked, names, ["component"]), ["label", "digest"], "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
         "bigint(coalesce(component_id, vec_id)) AS component_id",
@@ -90,13 +97,14 @@ def near_duplicate_vectors(
 
 def _place(points: DataFrame, radius: float, cell_vectors: int, max_pivots: int) -> DataFrame:
     """Add ``cells``: the point's own cell, followed by those that it visits."""
-    drawn = points.orderBy(F.xxhash64("embedding")).select("embedding").take(max_pivots)
-    pivots = PerWorker(points.sparkSession, list, [np.array(row.embedding, np.float64) for row in drawn])
-    wanted = points.groupBy("label").agg(F.ceil(F.count("*") / cell_vectors).alias("n_pivots"))
-    inputs = F.col("embedding"), F.col("n_pivots")
-    return with_computed(
-        join_on(points, wanted, ["label"]), partial(_cells, pivots, radius), "cells array<int>", *inputs
-    )
+    n_pivots = min(math.ceil(points.count() / cell_vectors), max_pivots)
+    inputs = F.xxhash64("label"), F.col("embedding")
+    drawn = defaultdict(list)
+    for label, vector in points.orderBy(F.xxhash64("label", "embedding")).select(*inputs).take(n_pivots):
+        drawn[label, len(vector)].append(vector)
+    centres = {space: _unit(np.array(vectors, np.float64)) for space, vectors in drawn.items()}
+    pivots = PerWorker(points.sparkSession, dict, centres)
+    return with_computed(points, partial(_cells, pivots, radius), "cells array<int>", *inputs)
 
 
 def _tiles(placed: DataFrame, tile_vectors: int) -> DataFrame:
@@ -109,7 +117,7 @@ def _tiles(placed: DataFrame, tile_vectors: int) -> DataFrame:
             f"ceil(count_if(visit > 0) / {tile_vectors}) AS n_away",
         )
     )
-    sliced = join_on(members, sizes.where("n_home > 0"), cell).selectExpr(
+    sliced = join_on(members, broadcast_if_small(sizes.where("n_home > 0")), cell).selectExpr(
         "*",
         "if(visit = 0, pmod(xxhash64(point), n_home), n_home + pmod(xxhash64(point), n_away)) AS slice",
         "explode(sequence(0, if(visit = 0, n_home + n_away, n_home) - 1)) AS other",
@@ -120,22 +128,23 @@ def _tiles(placed: DataFrame, tile_vectors: int) -> DataFrame:
 
 
 def _cells(
-    pivots: PerWorker[list[np.ndarray]], radius: float, vectors: pa.ListArray, n_pivots: pa.Array
+    pivots: PerWorker[dict[tuple[int, int], np.ndarray]], radius: float, labels: pa.Array, vectors: pa.ListArray
 ) -> list[list[list[int]]]:
-    cells: list[list[int]] = [[] for _ in range(len(vectors))]
-    shapes = np.column_stack([vectors.value_lengths(), n_pivots])
-    for dimensions, count in np.unique(shapes, axis=0):
-        rows = np.flatnonzero((shapes == (dimensions, count)).all(axis=1))
-        # Any point can be a pivot, so one of another length is simply cut or repeated.
-        centres = _unit(np.array([np.resize(pivot, dimensions) for pivot in pivots.get()[:count]]))
-        apart = _distances(centres, centres)
+    """The cells of each vector among the pivots of its label and length. Without any there is one cell."""
+    cells = [[0] for _ in range(len(vectors))]
+    spaces = defaultdict(list)
+    for row, space in enumerate(zip(labels.to_pylist(), vectors.value_lengths().to_pylist(), strict=True)):
+        if space in pivots.get():
+            spaces[space].append(row)
+    for space, rows in spaces.items():
+        centres = pivots.get()[space]
         for strip in np.array_split(rows, math.ceil(len(rows) / _STRIP_ROWS)):
             away = _distances(_unit(_matrix(vectors.take(strip))), centres)
             home, near = away.argmin(axis=1), away.min(axis=1, keepdims=True)
             # A partner is no further from its pivot than from ours, and is within the radius of us.
             visits = away - near <= 2 * radius + _SLACK
             # Euclidean space sharpens that: the plane between the pivots must be within the radius.
-            visits &= away**2 - near**2 <= 2 * radius * apart[home] + _SLACK
+            visits &= away**2 - near**2 <= 2 * radius * _distances(centres[home], centres) + _SLACK
             visits &= np.arange(len(centres)) >= home[:, None]
             for row, visited in zip(strip, visits, strict=True):
                 cells[row] = np.flatnonzero(visited).tolist()

@@ -40,6 +40,16 @@ def test_vectors_visit_only_the_cells_near_them(spark):
     assert 1 < np.mean([len(row.cells) for row in placed]) < 2
 
 
+def test_each_label_is_divided_by_pivots_of_its_own(spark):
+    random = np.random.default_rng(1)
+    patches = np.eye(3)[:, None] + random.normal(scale=0.05, size=(3, 600, 3))
+    rows = [(0, vector, label) for label, patch in enumerate(patches.tolist()) for vector in patch]
+    placed = embedding_dedup._place(local_table(spark, rows, SCHEMA), radius=0.002, cell_vectors=30, max_pivots=100)
+    homes = placed.selectExpr("label", "cells[0] AS home").groupBy("label", "home").count().collect()
+    assert len(homes) == 60
+    assert max(row["count"] for row in homes) < 150
+
+
 def test_odd_rows(spark):
     unlinked = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(20 + number, vector, 1) for number, vector in enumerate(unlinked * 2)]
@@ -54,6 +64,8 @@ def test_odd_rows(spark):
         ((6, [1.0, 1.0], None), (6, 0, 6, True)),
         ((7, [1.0, 1.0], None), (7, 0, 7, True)),
         ((None, [1.0, 1.0], 1), (None, 0, None, True)),
+        ((10, [0.0, 1.0], 3), (10, 1, 10, True)),
+        ((11, [-0.0, 1.0], 3), (11, 1, 10, False)),
         # The second has length 100, so their cosine is exactly the threshold.
         ((8, [1.0, 0.0, 0.0, 0.0, 0.0], 2), (8, 1, 8, True)),
         ((9, [93.0, 35.0, 11.0, 2.0, 1.0], 2), (9, 1, 8, False)),
