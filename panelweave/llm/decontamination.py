@@ -1,7 +1,11 @@
 """Finding benchmark questions and answers in documents with an Aho-Corasick automaton.
 
-The automaton holds every window of consecutive words of every item. Each document is normalised and
-scanned once where it lies, with no shuffle, and the matches are mapped back to its original text.
+Each document is normalised and scanned once where it lies, with no shuffle, and the matches are mapped
+back to its original text.
+
+An item's windows overlap, so an automaton of them all would spell each word as often as a window is
+long. This one spells it once: items are cut into anchors of half a window, of which every window holds
+at least one whole. The windows around an anchor that the scan finds are then compared exactly.
 """
 
 from __future__ import annotations
@@ -9,7 +13,6 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
@@ -22,13 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelweave.llm.arrays import covered, true_spans
-from panelweave.llm.frames import PerWorker, settled, text_or_empty, with_computed
+from panelweave.llm.frames import PerWorker, fresh_name, row_key, settled, text_or_empty, with_computed
+from panelweave.operators.columns import pool
+from panelweave.operators.joins import join_on
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# The automaton needs up to 80 bytes of memory in each Python worker for a byte of its windows.
-AUTOMATON_BYTES = 4 << 20
+# Each Python worker needs about 100 bytes of memory for a byte of the benchmark.
+AUTOMATON_BYTES = 3 << 20
+
+# A long item is handed out in stretches of so many windows, so that it need not fit one automaton.
+_STRETCH_WINDOWS = 1024
 
 # A word is a run of anything but ASCII controls, spaces and punctuation, once A to Z are in lower case.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,48 +64,59 @@ def mark_contamination(
     and its answers. One with a null id marks words but is not listed. Null and empty texts have no
     words, an empty benchmark hits nothing, and each row of ``documents`` is judged by itself.
 
-    At most about ``automaton_bytes`` of windows are broadcast at a time. A larger benchmark takes
-    several passes over the documents, with the same result.
+    About ``automaton_bytes`` of normalised items are broadcast at a time. A larger benchmark takes
+    several passes over the documents, which store only their hits and give the same result.
     """
-    windows = settled(_windows(benchmark, window_words))
-    n_bytes = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0]
+    stretches = settled(_stretches(benchmark, window_words))
+    n_bytes = stretches.agg(F.sum(F.octet_length(F.concat_ws(" ", "stretch", "item_id")))).first()[0]
     n_passes = math.ceil((n_bytes or 1) / automaton_bytes)
 
-    marked = documents.withColumns({"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
-    for number in range(n_passes):
-        part = windows.where(f"pmod(xxhash64(window, item_id), {n_passes}) = {number}")
-        matcher = PerWorker(documents.sparkSession, _Matcher, list(map(tuple, part.collect())))
-        inputs = text_or_empty().cast("binary"), F.col("hit_spans"), F.col("item_ids")
-        so_far = settled(marked) if number else marked
-        marked = with_computed(so_far, partial(_scan_batch, matcher), _RESULT_SCHEMA, *inputs)
-    return marked.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words"))
+    def scanned(rows: DataFrame, number: int) -> DataFrame:
+        part = stretches.where(f"pmod(xxhash64(stretch, item_id), {n_passes}) = {number}")
+        matcher = PerWorker(rows.sparkSession, partial(_Matcher, window_words), list(map(tuple, part.collect())))
+        inputs = text_or_empty().cast("binary"), *(F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids"))
+        return with_computed(rows, partial(_scan_batch, matcher), _RESULT_SCHEMA, *inputs)
+
+    blank = documents.withColumns({"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
+    further = (scanned(blank, number) for number in range(1, n_passes))
+    rows = _with_hits(documents, further) if n_passes > 1 else blank
+    contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words")
+    return scanned(rows, 0).withColumn("contaminated", contaminated)
 
 
-def _windows(benchmark: DataFrame, width: int) -> DataFrame:
+def _stretches(benchmark: DataFrame, width: int) -> DataFrame:
+    """The normalised items, long ones in stretches that overlap enough to keep every window."""
     lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    firsts = f"sequence(1, greatest(size(words) - {width} + 1, 1), {_STRETCH_WINDOWS})"
     return (
         benchmark.select(F.col("item_id").cast("string"), words.alias("words"))
         .where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {width} + 1, 1))) AS first")
-        .selectExpr(f"array_join(slice(words, first, {width}), ' ') AS window", "item_id")
+        .selectExpr("*", f"explode({firsts}) AS first")
+        .selectExpr(f"array_join(slice(words, first, {_STRETCH_WINDOWS + width - 1}), ' ') AS stretch", "item_id")
         .distinct()
     )
 
 
+def _with_hits(documents: DataFrame, passes: Iterable[DataFrame]) -> DataFrame:
+    """Add the ``hit_spans`` and ``item_ids`` that any of the passes found, or nulls."""
+    key, found = fresh_name(documents, "key"), ("hit_spans", "item_ids")
+    hits = pool(settled(one.where("n_hit > 0").select(row_key().alias(key), *found).distinct()) for one in passes)
+    merged = hits.groupBy(key).agg(
+        *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in found)
+    )
+    return join_on(documents.drop(*found).withColumn(key, row_key()), merged, [key], "left").drop(key)
+
+
 class _Matcher:
-    """The automaton over windows. A space on either side makes them match whole words only."""
-
-    def __init__(self, windows: Iterable[tuple[str, str | None]]):
-        items: dict[str, set[str | None]] = defaultdict(set)
-        for window, item_id in windows:
-            items[window].add(item_id)
-        self._items = [ids - {None} for ids in items.values()]
-        self._widths = np.array([window.count(" ") + 1 for window in items], np.int64)
+    """The automaton over anchors and short items. A space on either side makes them match whole words only."""
+
+    def __init__(self, width: int, stretches: Iterable[tuple[str, str | None]]):
+        self._width, self._anchor = width, (width + 1) // 2
+        self._items: dict[bytes, set[str | None] | frozenset[str | None]] = {}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(items):
-            # Read as Latin-1, each byte of UTF-8 is one character.
-            self._automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
+        for stretch, item_id in stretches:
+            self._add(stretch.encode().split(b" "), frozenset([item_id]))
         self._automaton.make_automaton()
 
     def scan(self, text: bytes, spans: list[dict[str, int]], item_ids: list[str]) -> tuple[Any, ...]:
@@ -106,13 +125,20 @@ class _Matcher:
         words = in_place.split()
         normal = b" %b " % b" ".join(words)
         found = self._automaton.iter(normal.decode("latin-1")) if self._items else ()
-        ends, numbers = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
+        ends, lengths = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
         if not len(ends) and not spans:
             return len(words), 0, [], item_ids
 
         # A match ends on a space, and the spaces before that one count the words up to there.
-        stops = np.searchsorted(np.flatnonzero(np.frombuffer(normal, np.uint8) == _SPACE), ends)
-        hit = covered(len(words), stops - self._widths[numbers], stops)
+        spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == _SPACE)
+        starts, stops = self._candidates(np.searchsorted(spaces, ends), lengths, len(words))
+        bounds = zip((spaces[starts] + 1).tolist(), spaces[stops].tolist(), strict=True)
+        confirmed, windows = np.zeros(len(starts), bool), set()
+        for number, (start, stop) in enumerate(bounds):
+            if (window := normal[start:stop]) in self._items:
+                confirmed[number] = True
+                windows.add(window)
+        hit = covered(len(words), starts[confirmed], stops[confirmed])
 
         # Without the continuation bytes of UTF-8, one byte is left for each character of the original.
         data = np.frombuffer(in_place, np.uint8)
@@ -121,9 +147,29 @@ class _Matcher:
             hit[slice(*np.searchsorted(word_starts, [span["start"], span["stop"]]))] = True
         firsts, afters = true_spans(hit)
         merged = list(zip(word_starts[firsts].tolist(), word_stops[afters - 1].tolist(), strict=True))
-        items = set(item_ids).union(*(self._items[number] for number in set(numbers.tolist())))
+        items = set(item_ids).union(*map(self._items.get, windows)) - {None}
         return len(words), int(hit.sum()), merged, sorted(items)
 
+    def _add(self, words: list[bytes], owner: frozenset[str | None]) -> None:
+        step = self._anchor if len(words) >= self._width else len(words)
+        for start in range(0, len(words) - step + 1, step):
+            # Read as Latin-1, each byte of UTF-8 is one character.
+            self._automaton.add_word((b" %b " % b" ".join(words[start : start + step])).decode("latin-1"), step)
+        for start in range(max(len(words) - self._width + 1, 1)):
+            window = b" ".join(words[start : start + self._width])
+            # The windows of one item share a set. Only a window that several items have gets its own.
+            owners = self._items.setdefault(window, owner)
+            if isinstance(owners, set):
+                owners |= owner
+            elif owners != owner:
+                self._items[window] = {*owners, *owner}
+
+    def _candidates(self, stops: np.ndarray, lengths: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and stop of what may be a window: each match itself, and the windows around anchors."""
+        around = np.unique(stops[lengths == self._anchor, None] - np.arange(self._anchor, self._width + 1))
+        around = around[(around >= 0) & (around + self._width <= n_words)]
+        return np.r_[stops - lengths, around], np.r_[stops, around + self._width]
+
 
 def _scan_batch(matcher: PerWorker[_Matcher], *columns: pa.Array) -> Iterator[tuple[Any, ...]]:
     return zip(*map(matcher.get().scan, *(column.to_pylist() for column in columns)), strict=True)

@@ -1,8 +1,10 @@
 """Benchmark matches against rows worked out by hand and against SQL. The items are made up."""
 
+from random import Random
+
 import pytest
 
-from panelweave.llm import queries
+from panelweave.llm import decontamination, queries
 from panelweave.llm.decontamination import AUTOMATON_BYTES, mark_contamination
 from panelweave.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -48,6 +50,42 @@ def test_hits_point_into_the_original_text(spark, automaton_bytes):
     )
 
 
+def by_all_windows(text, items, width):
+    words, hit, item_ids = text.split(), set(), set()
+    for item_id, item in items:
+        size = min(width, len(item.split()))
+        for start in range(len(words) - size + 1):
+            if f" {' '.join(words[start : start + size])} " in f" {item} ":
+                hit.update(range(start, start + size))
+                item_ids.add(str(item_id))
+    return len(hit), sorted(item_ids)
+
+
+@pytest.mark.parametrize(("width", "automaton_bytes"), [(13, AUTOMATON_BYTES), (13, 1000), (8, 1000), (1, 1000)])
+def test_anchors_lead_to_every_window_and_to_nothing_else(spark, monkeypatch, width, automaton_bytes):
+    monkeypatch.setattr(decontamination, "_STRETCH_WINDOWS", 10)
+    random = Random(width)
+
+    def noise(n_words):
+        return " ".join(random.choices("abc", k=n_words))
+
+    template = noise(15)
+    items = list(enumerate([*map(noise, (6, 7, 12, 13, 14, 20, 45)), *(f"{template} {noise(9)}" for _ in range(3))]))
+    quotes = [
+        " ".join(item.split()[start : start + length])
+        for _, item in items
+        for start in range(len(item.split()))
+        for length in (width - 1, width, width + 4)
+    ]
+    rows = [(number, f"{noise(number % 3)} {quote} {noise(number % 4)}") for number, quote in enumerate(quotes)]
+    marked = mark_contamination(documents(spark, rows), benchmark(spark, items), width, automaton_bytes=automaton_bytes)
+    assert marked.columns[:2] == ["doc_id", "text"]
+    assert_rows(
+        marked.select("doc_id", "n_hit", "item_ids"),
+        [(doc_id, *by_all_windows(text, items, width)) for doc_id, text in rows],
+    )
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark)).isEmpty()
     marked = mark_contamination(documents(spark, enumerate(ODD_TEXTS)), benchmark(spark, []))
