@@ -16,7 +16,7 @@ from panelweave.llm.arrays import Pieces, characters, mix, ranges, split_words,
 
 FEATURE_BITS = 17
 
-# A longer text is labelled as several chains, so that all chains of a batch advance together.
+# A longer text is swept as several linked chains, so that all chains of a batch advance together.
 CHAIN_WORDS = 256
 
 _NGRAM_LETTERS, _AFFIX_LETTERS = 3, 4
@@ -101,11 +101,8 @@ class LanguageField:
         words, spellings = _lettered_words(texts)
         if not self.languages or not len(words.codes):
             return words, np.zeros((len(self.languages), len(words.codes)))
-        n_chains = -(-words.counts // CHAIN_WORDS)
-        # Each text is cut into chains whose lengths differ by one at most.
-        lengths = (np.repeat(words.counts, n_chains) + ranges(0, n_chains)) // np.repeat(n_chains, n_chains)
         potentials = self._potentials(self._features(spellings))
-        return words, forward_backward(potentials.take(words.codes, axis=1), lengths, self.transitions)[0]
+        return words, text_marginals(potentials.take(words.codes, axis=1), words.counts, self.transitions)
 
     @classmethod
     def fit(cls, passages: list[str], passage_languages: list[str]) -> LanguageField:
@@ -151,6 +148,31 @@ class LanguageField:
         return np.exp(scores - scores.max(axis=0))
 
 
+def text_marginals(potentials: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The marginals of :func:`forward_backward` over whole texts of ``counts`` words, in few steps.
+
+    Texts are cut into short chains, which pass forward and backward messages over the cuts until these
+    stop changing. That takes at most a sweep for each chain of a text, and in practice two.
+    """
+    n_chains = -(-counts // CHAIN_WORDS)
+    places = ranges(0, n_chains)
+    # The lengths of a text's chains differ by one at most.
+    lengths = (np.repeat(counts, n_chains) + places) // np.repeat(n_chains, n_chains)
+    cuts, moves = starts_of(lengths)[places > 0], np.exp(transitions)
+    messages = np.ones((2, len(moves), len(cuts)))
+    for _ in range(n_chains.max()):
+        forward, backward = messages
+        linked = potentials.copy()
+        linked[:, cuts] *= forward
+        linked[:, cuts - 1] *= backward
+        marginals, _ = forward_backward(linked, lengths, transitions)
+        messages = np.array([moves.T @ (marginals[:, cuts - 1] / backward), moves @ (marginals[:, cuts] / forward)])
+        messages /= messages.sum(axis=1, keepdims=True)
+        if np.allclose(messages, (forward, backward), rtol=1e-12, atol=0):
+            break
+    return marginals
+
+
 def forward_backward(
     potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from panelweave.llm import queries
-from panelweave.llm.crf import forward_backward
+from panelweave.llm.crf import CHAIN_WORDS, forward_backward, text_marginals
 from panelweave.llm.language_id import identify_languages, label_words, train_language_field
 from panelweave.runtime import local_table
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
@@ -86,3 +86,13 @@ def test_held_out_documents_are_recognised_and_their_labels_unused(spark, sample
     falsified = judged.selectExpr("doc_id", "text", "if(held_out, 'xx', lang) AS lang").repartition(3)
     falsified.write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(queries.document_languages(spark, str(tmp_path)), report.collect())
+
+
+@pytest.mark.parametrize("stickiness", [1, 12])
+def test_evidence_crosses_the_cuts_of_a_long_text(stickiness):
+    random = np.random.default_rng(stickiness)
+    counts = np.array([0, 1, CHAIN_WORDS, CHAIN_WORDS + 1, 0, 7 * CHAIN_WORDS + 3])
+    potentials = random.uniform(0.9, 1, (3, counts.sum()))
+    transitions = random.normal(size=(3, 3)) + stickiness * np.eye(3)
+    uncut, _ = forward_backward(potentials, counts, transitions)
+    assert text_marginals(potentials, counts, transitions) == pytest.approx(uncut, abs=1e-9)
