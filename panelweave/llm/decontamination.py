@@ -32,8 +32,8 @@ from panelweave.operators.joins import join_on
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# Each Python worker needs about 100 bytes of memory for a byte of the benchmark.
-AUTOMATON_BYTES = 3 << 20
+# Each Python worker needs about 60 bytes of memory for a byte of the benchmark.
+AUTOMATON_BYTES = 4 << 20
 
 # A long item is handed out in stretches of so many windows, so that it need not fit one automaton.
 _STRETCH_WINDOWS = 1024
