@@ -75,12 +75,23 @@ def chat_example_digests(turns: DataFrame) -> DataFrame:
 
 CONVERSATION_DIGESTS_SQL = """
 WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+sized AS (
+    SELECT *, role || chr(10) || text || chr(10) AS lines,
+           length('<turn>' || role || '<say>' || text || '</turn>' || chr(10))
+           + 3 * len(regexp_extract_all(lines, '<turn>|<say>|</turn>'))
+           + 4 * len(regexp_extract_all(lines, '&amp;|&lt;')) AS n_chars
+    FROM turns),
+prefixes AS (
+    SELECT *, row_number() OVER so_far AS place, sum(n_chars) OVER so_far AS prefix_chars,
+           role = 'assistant' OR place = count(*) OVER (PARTITION BY conv_id) AS ends_example
+    FROM sized WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING)),
 joined AS (
-    SELECT conv_id, count(*) AS n_turns,
-           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS whole,
-           coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text) FILTER (role = 'assistant'), '') AS said
-    FROM turns GROUP BY conv_id)
-SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(said) AS loss_chars, sha256(said) AS loss_sha256
+    SELECT conv_id, count(*) AS n_turns, string_agg(lines, '' ORDER BY place) AS whole,
+           coalesce(string_agg(text, '' ORDER BY place) FILTER (role = 'assistant'), '') AS said,
+           sum(prefix_chars) FILTER (ends_example) AS n_chars, count(*) FILTER (ends_example) AS n_examples
+    FROM prefixes GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(said) AS loss_chars, sha256(said) AS loss_sha256,
+       n_chars::BIGINT AS formatted_chars, n_examples
 FROM joined
 """
 

@@ -51,7 +51,7 @@ def test_turns_and_replies_are_read_back_exactly(spark, sample, tmp_path):
     for tables in (sample, str(tmp_path)):
         expected = run_sql(tables, queries.CONVERSATION_DIGESTS_SQL)
         digests = queries.chat_example_digests(queries.read_table(spark, tables, "conversations"))
-        assert_matches(digests.select(expected.column_names), expected)
+        assert_matches(digests, expected)
 
 
 def test_an_empty_table(spark):
