@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelweave import runtime
+from panelweave.analysis import weights
+from panelweave.analysis.histories import unique_person_years
 from panelweave.analysis.income import equivalised_income, household_incomes
 from panelweave.operators.assemble import assemble_keeping_roster, assemble_panel, build_panel
 from panelweave.operators.joins import hot_keys, join_on, salted_join
@@ -115,6 +117,30 @@ def test_adaptive_execution_splits_a_collective_household(spark, capsys):
             assert "skew=true" in plan_of(frame, capsys)
 
 
+def collective_household(spark):
+    """The roster, answers and household answers of tables in which one household has nearly all people."""
+    roles = roles_with_hot_rows(spark, Role.PERSON_ROSTER, "-id - 1")
+    return (
+        roles[Role.PERSON_ROSTER].selectExpr("*", "1 AS sex", "40 AS age", "2D AS weight", "1D AS panel_weight_4y"),
+        roles[Role.PERSON_SURVEY].selectExpr("*", "1D AS wage"),
+        roles[Role.HOUSEHOLD_SURVEY].selectExpr("*", "1D AS hh_income", "1 AS urban_rural"),
+    )
+
+
+def test_a_collective_household_is_spread_when_overlap_is_removed(spark):
+    with overriding(spark, SPLIT_EARLY):
+        sizes = partition_sizes(runtime.checkpointed(unique_person_years(*collective_household(spark), CORE)))
+    assert sum(sizes) == 1000 + HOT_ROWS and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_a_collective_household_is_spread_when_weights_are_raked(spark):
+    roster, _, homes = collective_household(spark)
+    with overriding(spark, SPLIT_EARLY):
+        raked = weights.rake_panel_weights(roster, homes, CORE)
+        sizes = partition_sizes(raked.where("raked_weight = 2"))
+    assert sum(sizes) == 1000 + HOT_ROWS and max(sizes) < 0.3 * sum(sizes)
+
+
 def test_copies_of_a_record_shrink_before_the_shuffle(spark, sample, capsys):
     plan = plan_of(Warehouse(spark, sample).current(Role.PERSON_ROSTER), capsys)
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
