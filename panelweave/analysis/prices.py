@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from panelweave.analysis.income import WAVE_YEAR, poverty_lines
+from panelweave.analysis.histories import in_year
+from panelweave.analysis.income import WAVE_YEAR, income_deciles, poverty_lines
 from panelweave.analysis.labour import FULL_TIME, PART_TIME, UNEMPLOYED
 from panelweave.functions.sql import exprs, identifier
-from panelweave.functions.waves import FIRST_YEAR, IN_LABEL_YEARS
+from panelweave.functions.waves import FIRST_YEAR, IN_LABEL_YEARS, WAVE_SPAN, YEAR_OF_WAVE
 from panelweave.operators.joins import join_on
 from panelweave.runtime import collect_small
 from panelweave.spec import PanelSpec
@@ -74,6 +75,29 @@ def anchored_poverty(distribution: DataFrame, prices: Prices) -> DataFrame:
     )
 
 
+def real_income_growth(distribution: DataFrame, prices: Prices) -> DataFrame:
+    """Per wave, each decile of income in its first and last year at base-year prices, and the percent between.
+
+    The deciles are those of each year's own people, so this compares ranks and follows nobody. A wave that
+    lacks either year has no rows. A year without a price level has null amounts, and growth from a decile
+    that is not above zero is null.
+    """
+    real = f"cut_point * {prices.deflator()}"
+    ends = exprs(
+        f"{in_year(1, real)} AS first_income", f"{in_year(WAVE_SPAN, real)} AS last_income", "count(*) AS n_years"
+    )
+    deciles = income_deciles(distribution.where(f"{YEAR_OF_WAVE} IN (1, {WAVE_SPAN})"))
+    compared = deciles.groupBy("wave", "decile").agg(*ends).where("n_years = 2")
+    return compared.selectExpr(
+        "wave",
+        "decile",
+        f"{prices.base()} AS base_year",
+        "first_income",
+        "last_income",
+        "CASE WHEN first_income > 0 THEN 100 * (last_income / first_income - 1) END AS pct_growth",
+    )
+
+
 def job_loss_event_study(person_survey: DataFrame, prices: Prices) -> DataFrame:
     """How real income moved for employees who lost their job in an event year, less those who kept it.
 

@@ -33,6 +33,12 @@ def anchored_poverty(spark: SparkSession, tables: str) -> DataFrame:
     return prices.anchored_poverty(_distribution(spark, tables), levels)
 
 
+def real_income_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Show whether low or high incomes gained more over each wave, once prices are allowed for."""
+    levels = prices.Prices.from_index(Warehouse(spark, tables).table("price_index"))
+    return prices.real_income_growth(_distribution(spark, tables), levels)
+
+
 def job_loss_event_study(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate how real income moves around the loss of a job, against employees who stay in work."""
     data = Warehouse(spark, tables)

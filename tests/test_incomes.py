@@ -20,6 +20,31 @@ def test_an_income_on_the_poverty_line_is_not_poor(spark, tmp_path):
     assert_rows(incomes.poverty_rates(spark, tables), [(WAVE, 2024, 6, 60, 100 / 6, 80)])
 
 
+def test_real_growth_needs_both_ends_their_prices_and_a_positive_start(spark, tmp_path):
+    unpriced, unfinished = "20212223", "22232425"
+    amounts = [(WAVE, 2021, 0), (WAVE, 2021, 100), (WAVE, 2022, 9999), (WAVE, 2024, 50), (WAVE, 2024, 300)]
+    amounts += [(unpriced, 2020, 10), (unpriced, 2023, 20), (unfinished, 2022, 10)]
+    tables = write_tables(
+        tmp_path,
+        person_roster=[
+            {"wave": wave, "fkimlik": n, "hkimlik": n, "fk010": year, "fk060": 1, "fk250": 1}
+            for n, (wave, year, _) in enumerate(amounts)
+        ],
+        household_survey=[
+            {"wave": wave, "hkimlik": n, "hb010": year, "hg110": amount}
+            for n, (wave, year, amount) in enumerate(amounts)
+        ],
+        price_index=[
+            {"entry_id": n, "price_year": year, "cpi": cpi}
+            for n, (year, cpi) in enumerate([(2021, 90.0), (2021, 100.0), (2023, 160.0), (2024, 200.0), (2024, 0.0)])
+        ],
+    )
+    expected = [(WAVE, decile, 2024, 0, 50, None) for decile in range(1, 6)]
+    expected += [(WAVE, decile, 2024, 200, 300, 50) for decile in range(6, 10)]
+    expected += [(unpriced, decile, 2024, None, 25, None) for decile in range(1, 10)]
+    assert_rows(incomes.real_income_growth(spark, tables), expected)
+
+
 def test_gini_at_its_extremes(spark, tmp_path):
     cases = [("equal", [7.7] * 4, 0), ("one has all", [0, 0, 0, 8], 0.75), ("in debt", [-9, 1], None)]
     for name, amounts, gini in cases:
