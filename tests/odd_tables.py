@@ -35,6 +35,7 @@ def odd_tables(seed: int) -> dict[str, list[Row]]:
         **roles,
         **_delivery(random, _roles(random)),
         **_codebook(random),
+        **_prices(),
         "published_sizes": [
             {"wave": wave, "panel_length": length, "published": random.choice([0, 30, 1234567])}
             for wave in ("08091011", "30313233")
@@ -196,3 +197,12 @@ def _codebook(random: Random) -> dict[str, list[Row]]:
     ]
     variables.append({"variable_name": "hg110"})
     return {"codebook_values": values, "codebook_variables": variables}
+
+
+def _prices() -> dict[str, list[Row]]:
+    """An index with gaps, revisions, later figures that cannot be used, and a last year without any."""
+    figures = [(year, 100 * 1.1 ** (year - 2015)) for year in range(2005, 2025) if year not in (2008, 2022)]
+    figures += [(2009, 50.0), (2024, 250.0), (2024, None), (2023, 0.0), (2006, -1.0)]
+    figures += [(2021, float("nan")), (2007, float("inf")), (2025, None)]
+    entries = [{"entry_id": n, "price_year": year, "cpi": cpi} for n, (year, cpi) in enumerate(figures)]
+    return {"price_index": entries[::-1]}
