@@ -69,8 +69,7 @@ def separate_shared_variables(roles: Roles) -> dict[Role, DataFrame]:
 
 def join_roster(roster: DataFrame, person_survey: DataFrame, hot: HotKeys = NONE_HOT) -> DataFrame:
     """Attach personal answers to the roster. Answers of people who are not on it are lost."""
-    # The answers grow like the roster, so they are never broadcast, however small their files look.
-    return salted_join(roster, person_survey.hint("merge"), MEMBER_YEAR, "left", hot)
+    return salted_join(roster, person_survey, MEMBER_YEAR, "left", hot)
 
 
 def join_household(rows: DataFrame, household_survey: DataFrame, hot: HotKeys = NONE_HOT) -> DataFrame:

@@ -44,6 +44,15 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(rename(right, aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_on` for two tables that both grow, so that neither is ever broadcast.
+
+    Spark judges a table by its compressed files, and takes a few columns of millions of rows for
+    small. A merge join holds neither table whole, and can spill.
+    """
+    return join_on(left, right.hint("merge"), key, how)
+
+
 def hot_keys(joins: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
     """For each named join, the keys whose result would overload a shuffle partition.
 
@@ -72,14 +81,14 @@ def hot_keys(joins: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
-    """An ``inner`` or ``left`` :func:`join_on` that spreads its :func:`hot_keys`.
+    """An ``inner`` or ``left`` :func:`shuffled_join` that spreads its :func:`hot_keys`.
 
     One side's rows of a hot key are dealt out to its slices, and the other side's go to all of them.
     """
     if not hot.left and not hot.right:
-        return join_on(left, right, key, how)
+        return shuffled_join(left, right, key, how)
     partners = _salted(right, key, hot.right, hot.left).drop(*key).withColumn("_matched", F.lit(True))
-    joined = _salted(left, key, hot.left, hot.right).join(partners, ["_slot", "_slice"], how)
+    joined = _salted(left, key, hot.left, hot.right).join(partners.hint("merge"), ["_slot", "_slice"], how)
     # A key that is cut on the right has partners, so a copy that met none is not an unmatched row.
     return joined.where(f"_matched OR NOT {_is_among(key, hot.right)}").drop("_slot", "_slice", "_matched")
 
