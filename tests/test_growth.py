@@ -3,7 +3,7 @@
 import pytest
 
 from panelweave.operators.joins import HotKeys, salted_join
-from panelweave.queries import panel
+from panelweave.queries import checks, panel
 from tests.support import assert_rows
 from tests.tables import WAVE, rows_of, write_tables
 
@@ -36,3 +36,9 @@ def test_the_fingerprint_broadcasts_no_role(spark, survey, capsys):
 def test_a_salted_join_broadcasts_neither_side(spark, capsys):
     joined = salted_join(spark.range(9), spark.range(3), ["id"], "inner", HotKeys(left={1: 2}))
     assert "Broadcast" not in plan_of(joined, capsys)
+
+
+def test_the_wave_profile_broadcasts_no_role(spark, survey, capsys):
+    found = checks.wave_profile(spark, survey)
+    assert "Broadcast" not in plan_of(found, capsys)
+    assert_rows(found, [(WAVE, 1, 2024, 2, 100.0, 30.0, 100.0)])
