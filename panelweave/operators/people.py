@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import exprs, identifier
-from panelweave.operators.joins import join_on
+from panelweave.operators.joins import shuffled_join
 from panelweave.spec import PANEL_KEY, PANEL_LENGTHS, PanelSpec
 
 PERSON_IN_WAVE = ("individual_id", "wave")
@@ -48,7 +48,7 @@ def person_facts(person_years: DataFrame) -> DataFrame:
 
 def with_person_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Replace ``row_length`` by the columns of :func:`person_facts` or :func:`max_panel_length`."""
-    return join_on(rows.drop("row_length"), facts, PERSON_IN_WAVE, "left")
+    return shuffled_join(rows.drop("row_length"), facts, PERSON_IN_WAVE, "left")
 
 
 def key_counts(panel: DataFrame) -> DataFrame:

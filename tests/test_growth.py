@@ -42,3 +42,9 @@ def test_the_wave_profile_broadcasts_no_role(spark, survey, capsys):
     found = checks.wave_profile(spark, survey)
     assert "Broadcast" not in plan_of(found, capsys)
     assert_rows(found, [(WAVE, 1, 2024, 2, 100.0, 30.0, 100.0)])
+
+
+def test_keeping_the_roster_broadcasts_neither_roles_nor_panel_lengths(spark, survey, capsys):
+    found = panel.panel_keeping_roster(spark, survey)
+    assert "Broadcast" not in plan_of(found, capsys)
+    assert_rows(found.select("individual_id", "registered", "max_panel_length"), [("a", True, 3), ("b", False, 3)])
