@@ -48,3 +48,9 @@ def test_keeping_the_roster_broadcasts_neither_roles_nor_panel_lengths(spark, su
     found = panel.panel_keeping_roster(spark, survey)
     assert "Broadcast" not in plan_of(found, capsys)
     assert_rows(found.select("individual_id", "registered", "max_panel_length"), [("a", True, 3), ("b", False, 3)])
+
+
+def test_the_analysis_rows_broadcast_no_role(spark, survey, capsys):
+    found = panel.person_analysis_rows(spark, survey)
+    assert "Broadcast" not in plan_of(found, capsys)
+    assert_rows(found, [(WAVE, "a", "h", 2024, 3, False, 30, None, 2, 7.0, 9.0)])
