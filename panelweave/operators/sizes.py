@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from panelweave.functions.sql import exprs, identifier
 from panelweave.operators.columns import align_keys, coerce_numeric, normalize_missing, type_role
-from panelweave.operators.joins import join_on
+from panelweave.operators.joins import shuffled_join
 from panelweave.spec import HOUSEHOLD_YEAR, PANEL_LENGTHS, PanelSpec, Role
 
 
@@ -60,7 +60,7 @@ def people_lost_in_join(raw_roster: DataFrame, register: DataFrame, spec: PanelS
     rows = coerce_numeric(type_role(text, role, spec), "raw_year")
     registered = register.select(*HOUSEHOLD_YEAR).distinct().selectExpr("*", "true AS registered")
     return (
-        join_on(rows.dropna(subset=["individual_id", "raw_year"]), registered, HOUSEHOLD_YEAR, "left")
+        shuffled_join(rows.dropna(subset=["individual_id", "raw_year"]), registered, HOUSEHOLD_YEAR, "left")
         .groupBy("wave", "individual_id", "raw_year")
         .agg(
             *exprs(

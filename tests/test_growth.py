@@ -54,3 +54,9 @@ def test_the_analysis_rows_broadcast_no_role(spark, survey, capsys):
     found = panel.person_analysis_rows(spark, survey)
     assert "Broadcast" not in plan_of(found, capsys)
     assert_rows(found, [(WAVE, "a", "h", 2024, 3, False, 30, None, 2, 7.0, 9.0)])
+
+
+def test_lost_people_are_found_without_the_whole_register_in_a_task(spark, survey, capsys):
+    found = checks.people_lost_in_join(spark, survey)
+    assert "Broadcast" not in plan_of(found, capsys)
+    assert_rows(found, [(WAVE, "b", 2024, 1, "unregistered_household")])
