@@ -60,3 +60,9 @@ def test_lost_people_are_found_without_the_whole_register_in_a_task(spark, surve
     found = checks.people_lost_in_join(spark, survey)
     assert "Broadcast" not in plan_of(found, capsys)
     assert_rows(found, [(WAVE, "b", 2024, 1, "unregistered_household")])
+
+
+def test_sample_sizes_are_counted_without_the_whole_register_in_a_task(spark, survey, capsys):
+    found = checks.cumulative_sample_sizes(spark, survey)
+    assert "Broadcast" not in plan_of(found, capsys)
+    assert_rows(found, [(WAVE, 2, 1), (WAVE, 3, 1), (WAVE, 4, 0)])
