@@ -66,3 +66,9 @@ def test_sample_sizes_are_counted_without_the_whole_register_in_a_task(spark, su
     found = checks.cumulative_sample_sizes(spark, survey)
     assert "Broadcast" not in plan_of(found, capsys)
     assert_rows(found, [(WAVE, 2, 1), (WAVE, 3, 1), (WAVE, 4, 0)])
+
+
+def test_reconciling_published_sizes_broadcasts_no_households(spark, survey, capsys):
+    found = checks.reconcile_published(spark, survey)
+    assert not any("Broadcast" in line and "household_id" in line for line in plan_of(found, capsys).splitlines())
+    assert_rows(found, [(WAVE, 3, 2, 1, -1, True)])
