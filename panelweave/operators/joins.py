@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelweave.functions.sql import identifier, literal
 from panelweave.operators.columns import ids_first, pool, rename
-from panelweave.runtime import shuffle_partitions
+from panelweave.runtime import SMALL_TABLE_ROWS, shuffle_partitions
 
 # A key that gives fewer rows than this is not worth splitting, whatever its share.
 _MIN_HOT_ROWS = 10_000
@@ -53,6 +53,25 @@ def shuffled_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: st
     return join_on(left, right.hint("merge"), key, how)
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that may have one of the keys and those that do not.
+
+    Each key sets one bit in a table of bounded size. More keys only let more other rows into the
+    first part, so an exact join on that part has to follow.
+    """
+    digest = f"xxhash64({', '.join(f'string({name})' for name in keys.columns)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {SMALL_TABLE_ROWS})", f"shiftleft(1L, int({digest} & 63))"
+    bits = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")).hint("broadcast")
+    is_set = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return rows.join(bits, is_set, "left_semi"), rows.join(bits, is_set, "left_anti")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys. Where those are a small part, little else is shuffled."""
+    likely, _ = sieve(rows, keys)
+    return shuffled_join(likely, keys, keys.columns, "left_semi")
+
+
 def hot_keys(joins: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
     """For each named join, the keys whose result would overload a shuffle partition.
 

@@ -44,6 +44,29 @@ def bag_digest(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"sha2(concat_ws(' ', {schema}, count(*), {total}), 256) AS digest")
 
 
+def differing_keys(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose bags of rows differ in any column. One that a version lacks is null there.
+
+    Only the key and a 64-bit hash of each row are shuffled. Those of equal bags cancel out.
+    """
+    names = [name for name in dict.fromkeys([*before.columns, *after.columns]) if name not in key]
+
+    def hashed(rows: DataFrame, sign: int) -> DataFrame:
+        present = set(rows.columns)
+        cells = (identifier(name) if name in present else "NULL" for name in names)
+        content = "".join(f", {cell}, {cell} IS NULL" for cell in cells)
+        return rows.selectExpr(*key, f"xxhash64(0{content}) AS digest", f"{sign} AS sign")
+
+    # Summed in halves, the hashes of a repeated key do not overflow.
+    balances = exprs(
+        "sum(sign) AS surplus",
+        "sum(sign * shiftright(digest, 32)) AS high",
+        f"sum(sign * (digest & {2**32 - 1})) AS low",
+    )
+    totals = hashed(before, -1).union(hashed(after, 1)).groupBy(*key).agg(*balances)
+    return totals.where("surplus != 0 OR high != 0 OR low != 0").select(*key)
+
+
 def changed_columns(before: DataFrame, after: DataFrame, n_keys: int) -> DataFrame:
     """Each ``variable_code`` whose set of values, null included, differs under a key that both versions have.
 

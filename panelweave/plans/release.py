@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelweave.operators.assemble import build_panel
 from panelweave.operators.codebook import annotate_columns, variable_dictionary
-from panelweave.operators.versions import changed_columns
+from panelweave.operators.columns import rename
+from panelweave.operators.joins import rows_with_keys
+from panelweave.operators.versions import changed_columns, differing_keys
 from panelweave.plans import changelog, manifest
 from panelweave.plans.build import with_readable_names
 from panelweave.plans.ingest import QUARANTINE, ingest, load_report, require_join_columns
@@ -229,14 +231,30 @@ def _changelog(previous: Release | None, new: Release, info: ReleaseInfo, spec:
     entry = {"version": info.version, "previous_version": info.previous_version}
     entry |= {"type": "revision" if previous or info.previous_version else "initial", "variables_affected": "all"}
     if previous:
-        affected = collect_small(changed_columns(previous.table(), new.table(), len(MEMBER_YEAR)), "the columns")
-        entry["variables_affected"] = ", ".join(sorted(name for (name,) in affected))
-        changes = changelog.headline_changes(previous.working_panel(), new.working_panel(), spec)
-        entry |= changelog.count_changes(changes)
+        entry |= _comparison(previous, new, spec)
     entry |= {name: value for name, value in asdict(info.change).items() if value is not None}
     return [*(previous.changelog() if previous else ()), entry]
 
 
+def _comparison(previous: Release, new: Release, spec: PanelSpec) -> dict[str, Any]:
+    """The variables affected and the counts of changes, both from just the keys that differ at full width."""
+    spark, old_names, new_names = new.spark, previous.table().columns, new.table().columns
+    # To readers, a column whose name has changed is another variable.
+    renamed = set(zip(previous.working_names, old_names)) - set(zip(new.working_names, new_names))
+    former = {code: f"former {code}" for code, _ in renamed if code not in MEMBER_YEAR}
+    panels = {"previous": previous.working_panel(), "new": new.working_panel()}
+    keys = checkpointed(differing_keys(rename(panels["previous"], former), panels["new"], MEMBER_YEAR))
+    with temporary_folder(spark) as scratch:
+        extracts = {
+            name: partial(store_table, rows_with_keys(rows, keys), f"{scratch}/{name}") for name, rows in panels.items()
+        }
+        before, after = concurrently(spark, extracts).values()
+        columns = changed_columns(before.toDF(*old_names), after.toDF(*new_names), len(MEMBER_YEAR))
+        affected = sorted(name for (name,) in collect_small(columns, "the columns"))
+        counts = changelog.count_changes(changelog.headline_changes(before, after, spec))
+    return {"variables_affected": ", ".join(affected), **counts}
+
+
 class _Draft:
     """A release that is being put together and that readers cannot find yet."""
 

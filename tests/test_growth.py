@@ -2,8 +2,14 @@
 
 import pytest
 
-from panelweave.operators.joins import HotKeys, salted_join
+from panelweave.operators import joins
+from panelweave.operators.joins import HotKeys, rows_with_keys, salted_join, sieve
+from panelweave.operators.versions import differing_keys
+from panelweave.plans import release
+from panelweave.plans.manifest import ReleaseInfo
+from panelweave.presets import CORE
 from panelweave.queries import checks, panel
+from panelweave.runtime import local_table
 from tests.support import assert_rows
 from tests.tables import WAVE, rows_of, write_tables
 
@@ -72,3 +78,43 @@ def test_reconciling_published_sizes_broadcasts_no_households(spark, survey, cap
     found = checks.reconcile_published(spark, survey)
     assert not any("Broadcast" in line and "household_id" in line for line in plan_of(found, capsys).splitlines())
     assert_rows(found, [(WAVE, 3, 2, 1, -1, True)])
+
+
+def test_keys_differ_by_a_value_a_moved_null_a_repeat_or_a_new_column(spark):
+    same = [(None, 1, 1), (None, 2, 2), (0, None, None)]
+    old = [*same, (1, 1, 1), (2, 5, None), (3, 1, 1), (4, 1, 1), (6, 1, 1), (6, 1, 1), (6, 2, 2), (7, 1, 1)]
+    new = [*same, (1, 1, 2), (2, None, 5), (3, 1, 1), (3, 1, 1), (5, 1, 1), (6, 1, 1), (6, 2, 2), (6, 2, 2)]
+    before = local_table(spark, old, "k int, a int, b int")
+    after = local_table(spark, [*((*row, None) for row in new), (7, 1, 1, 1)], "k int, a int, b int, c int")
+    assert_rows(differing_keys(before, after, ["k"]), zip(range(1, 8)))
+
+
+def test_an_overfull_sieve_still_finds_exactly_the_rows_of_the_keys(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS k")
+    keys = spark.range(50).selectExpr("int(nullif(id, 0)) AS k")
+    assert [part.count() for part in sieve(rows, keys)] == [50, 950]
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 1)
+    assert_rows(rows_with_keys(rows, keys), keys.collect())
+
+
+@pytest.mark.parametrize(("age_name", "affected", "n_compared"), [("age", "age", 1), ("years", "age, years", 100)])
+def test_releases_are_compared_cell_by_cell_only_where_they_differ(
+    spark, tmp_path, monkeypatch, age_name, affected, n_compared
+):
+    def stored(version, age, name):
+        keys = f"'{WAVE}' AS wave", "string(id) AS individual_id", "'h' AS household_id", "2024S AS survey_year"
+        rows = spark.range(100).selectExpr(*keys, f"{age} AS fk070", "2Y AS max_panel_length", "false AS is_duplicate")
+        published = release.Release(spark, str(tmp_path / version), rows.columns)
+        rows.withColumnRenamed("fk070", name).write.parquet(published.path(release.PANEL))
+        return published
+
+    def counting(before, after, n_keys):
+        compared.extend([before.count(), after.count()])
+        return changed_columns(before, after, n_keys)
+
+    compared, changed_columns = [], release.changed_columns
+    monkeypatch.setattr(release, "changed_columns", counting)
+    versions = stored("v1", "30Y", "age"), stored("v2", "IF(id = 7, 31Y, 30Y)", age_name)
+    (entry,) = release._changelog(*versions, ReleaseInfo("v2"), CORE)
+    assert (entry["variables_affected"], entry["n_changed"], entry["n_added"]) == (affected, 1, 0)
+    assert compared == [n_compared, n_compared]
