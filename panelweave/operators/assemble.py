@@ -21,15 +21,21 @@ from pyspark.sql import functions as F
 
 from panelweave.functions.sql import exprs, identifier, is_one_of
 from panelweave.operators.columns import mask_incomparable, pool, rename
-from panelweave.operators.joins import HotKeys, hot_keys, salted_join, shuffled_join
+from panelweave.operators.joins import HotKeys, hot_keys, placed, salted_join, shuffled_join
 from panelweave.operators.keys import flag_duplicate_ids
 from panelweave.operators.people import PERSON_IN_WAVE, person_facts, row_panel_length
 from panelweave.operators.row_counts import RoleCounts
 from panelweave.runtime import checkpointed
+from panelweave.settings import shares_shuffles
 from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, PanelSpec, Role, Roles
 
 NONE_HOT = HotKeys()
 
+_HOUSEHOLD_IN_WAVE = ("wave", "household_id")
+
+# If a household's own rows multiply its members more often than this, dealing out whole people may not spread it.
+_MAX_PLAIN_COPIES = 8
+
 # The panel's keys, its derived columns and the measures that most users start from.
 HEADLINE_COLUMNS = (
     *MEMBER_YEAR,
@@ -134,9 +140,13 @@ def flagged_panel(roles: Roles, spec: PanelSpec, duplicated_elsewhere: DataFrame
 
     ``duplicated_elsewhere`` lists people who are flagged on account of waves that ``roles`` lacks.
     The roster gets each person's facts before the joins widen and multiply its rows.
+
+    Within :func:`panelweave.settings.shared_shuffles` all joins use one shuffle by household,
+    unless a single person or a repeated record is hot and each join has to be salted on its own.
     """
     tables, counts = _packed_roles(roles, spec), RoleCounts.stored(roles, spec)
-    hot = _hot_keys(counts, "answers", "homes", "members", "people", "nobody")
+    shared = ("dwellings", "copies") if shares_shuffles(counts.members.sparkSession) else ()
+    hot = _hot_keys(counts, "answers", "homes", "members", "people", "nobody", *shared)
     facts = person_facts(counts.person_years(hot["members"]))
     if duplicated_elsewhere is not None:
         inherited = flag_duplicate_ids(facts.withColumnRenamed("is_duplicate", "here"), duplicated_elsewhere)
@@ -144,10 +154,16 @@ def flagged_panel(roles: Roles, spec: PanelSpec, duplicated_elsewhere: DataFrame
     facts = checkpointed(facts)
 
     roster = tables[Role.PERSON_ROSTER].drop("row_length")
-    tables[Role.PERSON_ROSTER] = salted_join(roster, facts, PERSON_IN_WAVE, "left", hot["people"])
+    if shared and all(hot[name] == NONE_HOT for name in ("answers", "homes", "people", "copies")):
+        stays = counts.members.select(*_HOUSEHOLD_IN_WAVE, "individual_id").distinct()
+        residents = shuffled_join(stays, facts, PERSON_IN_WAVE)
+        members = _members_by_household({**tables, Role.PERSON_ROSTER: roster}, residents, hot["dwellings"])
+    else:
+        flagged = salted_join(roster, facts, PERSON_IN_WAVE, "left", hot["people"])
+        members = _members({**tables, Role.PERSON_ROSTER: flagged}, hot)
     memberless = memberless_households(tables[Role.HOUSEHOLD_REGISTER], counts, hot["homes"])
     nobody = salted_join(memberless, facts.where("individual_id IS NULL"), ["wave"], "left", hot["nobody"])
-    return _unpacked(pool([_members(tables, hot), nobody]))
+    return _unpacked(pool([members, nobody]))
 
 
 def build_panel(roles: Roles, spec: PanelSpec) -> DataFrame:
@@ -173,6 +189,18 @@ def _members(tables: Roles, hot: Mapping[str, HotKeys]) -> DataFrame:
     return join_register(people, homes, "inner", hot["members"])
 
 
+def _members_by_household(tables: Roles, residents: DataFrame, hot: HotKeys) -> DataFrame:
+    """:func:`_members` with the facts of the ``residents``, in one shuffle of each table."""
+
+    def at_home(rows: DataFrame) -> DataFrame:
+        return placed(rows, _HOUSEHOLD_IN_WAVE, hot.left, "individual_id")
+
+    housed = {role: at_home(table) for role, table in tables.items()}
+    stay = [*_HOUSEHOLD_IN_WAVE, "individual_id"]
+    housed[Role.PERSON_ROSTER] = shuffled_join(housed[Role.PERSON_ROSTER], at_home(residents), stay, "left")
+    return _members(housed, defaultdict(HotKeys)).drop("_place")
+
+
 def _hot_keys(counts: RoleCounts, *joins: str) -> dict[str, HotKeys]:
     """The hot keys of some of the joins, from the rows that each key will have on either side."""
 
@@ -183,10 +211,14 @@ def _hot_keys(counts: RoleCounts, *joins: str) -> dict[str, HotKeys]:
         return rows.groupBy(*key).agg(*exprs(f"sum({n_left}) AS n_left", "1 AS n_right"))
 
     surveyed = "greatest(n_household_survey, 1)"
+    copies = f"n_register * {surveyed}"
+    load = f"n_member_rows * greatest({copies}, 1) + n_person_survey"
     sides = {
         "answers": counts.members.selectExpr(*MEMBER_YEAR, "n_roster AS n_left", "n_person_survey AS n_right"),
         "homes": by_household("n_register", "n_household_survey"),
-        "members": by_household("n_member_rows", f"n_register * {surveyed}"),
+        "members": by_household("n_member_rows", copies),
+        "copies": by_household(f"IF({copies} > {_MAX_PLAIN_COPIES}, n_member_rows, 0)", copies),
+        "dwellings": summed(counts.households, load, *_HOUSEHOLD_IN_WAVE),
         "housed": by_household("n_member_rows", "n_household_survey"),
         "registered": by_household(f"n_member_rows * {surveyed}", "n_register"),
         "people": summed(counts.members, "n_roster", *PERSON_IN_WAVE),

@@ -48,9 +48,28 @@ def shuffled_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: st
     """:func:`join_on` for two tables that both grow, so that neither is ever broadcast.
 
     Spark judges a table by its compressed files, and takes a few columns of millions of rows for
-    small. A merge join holds neither table whole, and can spill.
+    small. A merge join holds neither table whole, and can spill. Tables that were :func:`placed`
+    alike are joined where they lie.
     """
-    return join_on(left, right.hint("merge"), key, how)
+    if "_place" not in right.columns:
+        return join_on(left, right.hint("merge"), key, how)
+    # With the person last, rows that are sorted for a join of people are sorted for one of households too.
+    aliases = {name: f"_right_{name}" for name in ("_place", *sorted(key, key=lambda name: name == "individual_id"))}
+    condition = " AND ".join(f"{name} {'=' if name == '_place' else '<=>'} {alias}" for name, alias in aliases.items())
+    return left.join(rename(right, aliases).hint("merge"), F.expr(condition), how).drop(*aliases.values())
+
+
+def placed(rows: DataFrame, key: Sequence[str], slices: Mapping[int, int], cut_by: str) -> DataFrame:
+    """Shuffle rows once for several joins whose keys all include ``key``, and add their ``_place``.
+
+    The rows of a hot key are dealt out to its ``slices`` by the column ``cut_by``. Those of a table
+    without that column go to all of them.
+    """
+    count = _slices(key, slices)
+    dealt = f"array(int(pmod(xxhash64({cut_by}), {count})))" if cut_by in rows.columns else f"sequence(0, {count} - 1)"
+    salt = f"explode(IF({_is_among(key, slices)}, {dealt}, array(0)))" if slices else "0"
+    salted = rows.selectExpr("*", f"{salt} AS _salt")
+    return salted.selectExpr("*", f"xxhash64({_hash(key)}, _salt) AS _place").drop("_salt").repartition("_place")
 
 
 def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

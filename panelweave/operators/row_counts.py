@@ -37,7 +37,8 @@ class RoleCounts:
     Attributes:
         members: per member-year on the roster, ``n_roster``, ``n_person_survey`` and ``row_length``.
         households: per household-year, ``n_household_survey``, ``n_register`` and ``n_member_rows``,
-            which is what the roster and the person survey give when they are joined.
+            which is what the roster and the person survey give when they are joined. Stored counts
+            also have ``n_person_survey``, on the roster or not.
     """
 
     members: DataFrame
@@ -46,9 +47,9 @@ class RoleCounts:
     @classmethod
     def stored(cls, roles: Roles, spec: PanelSpec) -> RoleCounts:
         """Count in one narrow scan of each role, for a caller that needs the counts several times."""
-        members = checkpointed(_member_counts(roles, spec))
-        joined = members.selectExpr(*HOUSEHOLD_YEAR, f"{_MEMBER_ROWS} AS n_member_rows")
-        return cls(members, checkpointed(_with_home_counts(joined, roles)))
+        people = checkpointed(_person_counts(roles, spec))
+        joined = people.selectExpr(*HOUSEHOLD_YEAR, f"{_MEMBER_ROWS} AS n_member_rows", "n_person_survey")
+        return cls(people.where("n_roster > 0"), checkpointed(_with_home_counts(joined, roles)))
 
     def person_years(self, hot: HotKeys = HotKeys()) -> DataFrame:
         """Per wave, person and year of the panel: ``n_rows``, ``n_households`` and ``row_length``."""
@@ -70,7 +71,8 @@ def person_year_counts(roles: Roles, spec: PanelSpec) -> DataFrame:
     """:meth:`RoleCounts.person_years` in one plan that stores nothing."""
     # That asks only whether a household has members, which the roster alone tells.
     listed = roles[Role.PERSON_ROSTER].selectExpr(*HOUSEHOLD_YEAR, "1L AS n_member_rows")
-    return RoleCounts(_member_counts(roles, spec), _with_home_counts(listed, roles)).person_years()
+    members = _person_counts(roles, spec).where("n_roster > 0")
+    return RoleCounts(members, _with_home_counts(listed, roles)).person_years()
 
 
 def table_sizes(roles: Roles) -> DataFrame:
@@ -119,14 +121,13 @@ def _household_counts(roles: Roles) -> DataFrame:
     return _with_home_counts(members.drop("individual_id"), roles)
 
 
-def _member_counts(roles: Roles, spec: PanelSpec) -> DataFrame:
+def _person_counts(roles: Roles, spec: PanelSpec) -> DataFrame:
     roster = row_panel_length(roles[Role.PERSON_ROSTER], spec)
     listed = roster.selectExpr(*MEMBER_YEAR, "1L AS n_roster", "row_length")
     return (
         pool([listed, _marks(roles, Role.PERSON_SURVEY, MEMBER_YEAR)])
         .groupBy(*MEMBER_YEAR)
         .agg(*exprs(*_summed("n_roster", "n_person_survey"), "max(row_length) AS row_length"))
-        .where("n_roster > 0")
     )
 
 

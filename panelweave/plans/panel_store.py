@@ -13,6 +13,7 @@ from panelweave.operators.columns import pool
 from panelweave.operators.keys import flag_duplicate_ids
 from panelweave.operators.versions import bag_digest
 from panelweave.runtime import collect_small
+from panelweave.settings import shared_shuffles
 from panelweave.sources.commits import Commit, CommitLog
 from panelweave.sources.storage import Storage, read_tables, write_table
 from panelweave.spec import PanelSpec, Role, Roles
@@ -108,11 +109,13 @@ class PanelStore:
         """Write some waves, already with the flags that the stored ones pass on to them."""
         others = {wave: folder for wave, folder in _joined(commit).items() if wave not in waves}
         duplicated = self._rows(commit, others).where("duplicate_in_wave") if others else None
-        rows = flagged_panel(_of_waves(roles, waves), self._spec, duplicated)
+        with shared_shuffles(self._spark):
+            rows = flagged_panel(_of_waves(roles, waves), self._spec, duplicated)
+            written = self._write_waves(rows)
         fields = {field.name: field for field in [*_schema(commit), *rows.schema]}
         return self._log.commit(
             commit,
-            joined=others | self._write_waves(rows),
+            joined=others | written,
             runs=commit.state.get("runs", {}) | dict.fromkeys(waves, run),
             inputs=commit.state.get("inputs", {}) | (inputs or {}),
             last_run=run,

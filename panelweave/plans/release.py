@@ -27,6 +27,7 @@ from panelweave.plans.manifest import CODEBOOK_FOLDER, MANIFEST_FILE, ReleaseInf
 from panelweave.plans.validate import DEFAULT_QUALITY, QualitySpec, Validation, quality_report
 from panelweave.presets import CORE
 from panelweave.runtime import checkpointed, collect_small, concurrently, local_table, meanwhile, temporary_folder
+from panelweave.settings import shared_shuffles
 from panelweave.sources.annotated import read_dataset_metadata, write_annotated
 from panelweave.sources.checksums import compare_checksums, file_checksums, folder_checksums
 from panelweave.sources.commits import CommitLog
@@ -140,14 +141,17 @@ def publish_release(
     It is compared with the release that it replaces, for the changelog. ``attachments`` are stored
     beside it.
     """
-    panel = build_panel(source.roles, source.spec)
+    spark = source.raw_roster_keys.sparkSession
+    with shared_shuffles(spark):
+        panel = build_panel(source.roles, source.spec)
     readable = with_readable_names(panel, source.codebook.values, source.spec)
     draft = _Draft(panel, output_folder)
-    spark, release = panel.sparkSession, draft.release
+    release = draft.release
 
     def write_panel() -> int:
         described = annotate_columns(readable, variable_dictionary(source.codebook.variables))
-        return write_annotated(described, release.path(PANEL), manifest.dataset_metadata(info, source.waves))
+        with shared_shuffles(spark):
+            return write_annotated(described, release.path(PANEL), manifest.dataset_metadata(info, source.waves))
 
     def validate() -> Validation:
         controls = source.raw_roster_keys, source.published_sizes

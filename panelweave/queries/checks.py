@@ -10,6 +10,7 @@ from panelweave.operators.joins import join_on
 from panelweave.plans.validate import Validation, quality_report
 from panelweave.queries import panel
 from panelweave.runtime import broadcast_if_small, checkpointed, temporary_folder, work_folder
+from panelweave.settings import shared_shuffles
 from panelweave.sources.storage import store_table
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import HOUSEHOLD_YEAR, MEMBER_YEAR, Role
@@ -151,7 +152,8 @@ def _validate(data: Warehouse, output: str | None, waves: DataFrame | None = Non
     folder = output or work_folder(data.spark, "validation")
     controls = data.raw_roster_keys(), data.table("published_sizes")
     with temporary_folder(data.spark) as scratch:
-        stored = store_table(assemble.build_panel(data.headline_roles(), data.spec), f"{scratch}/panel")
+        with shared_shuffles(data.spark):
+            stored = store_table(assemble.build_panel(data.headline_roles(), data.spec), f"{scratch}/panel")
         return quality_report(stored, *controls, data.spec, folder, waves=waves)
 
 

@@ -12,6 +12,7 @@ from panelweave.plans import changelog
 from panelweave.plans.build import store_panel, with_key_codes
 from panelweave.plans.panel_store import PanelStore, registered_waves, wave_summary
 from panelweave.runtime import checkpointed, local_table, work_folder
+from panelweave.settings import shared_shuffles
 from panelweave.sources.storage import store_table, write_table
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import MEMBER_YEAR, Role
@@ -24,9 +25,10 @@ def build_panel(spark: SparkSession, tables: str, *, output: str | None = None)
     headline columns of the stored rows.
     """
     data = Warehouse(spark, tables)
-    panel = assemble.build_panel(data.typed_roles(), data.spec)
     folder = output or work_folder(spark, "panel")
-    stored = store_panel(panel, data.table("codebook_values"), data.spec, folder)
+    with shared_shuffles(spark):
+        panel = assemble.build_panel(data.typed_roles(), data.spec)
+        stored = store_panel(panel, data.table("codebook_values"), data.spec, folder)
     return select_measures(stored, assemble.HEADLINE_COLUMNS, data.spec)
 
 
@@ -41,8 +43,9 @@ def deflate_panel(
     data = Warehouse(spark, tables)
     folder = output or work_folder(spark, "real-panel")
     levels = prices.Prices.from_index(data.table("price_index"), base_year)
-    real = prices.deflate(assemble.build_panel(data.typed_roles(), data.spec), levels, data.spec)
-    stored = store_table(real, f"{folder}/panel.parquet")
+    with shared_shuffles(spark):
+        real = prices.deflate(assemble.build_panel(data.typed_roles(), data.spec), levels, data.spec)
+        stored = store_table(real, f"{folder}/panel.parquet")
     used = ((year, level, levels.base_year) for year, level in levels.levels.items())
     write_table(local_table(spark, used, "price_year int, cpi double, base_year int"), f"{folder}/price_levels.parquet")
     gaps = stored.groupBy("wave").agg(*exprs("count(*) AS n_rows", "count_if(deflator IS NULL) AS n_not_deflated"))
@@ -132,5 +135,6 @@ def release_diff(spark: SparkSession, tables: str, *, output: str | None = None)
     data = Warehouse(spark, tables)
     roles = data.typed_roles()
     released = changelog.as_first_released(roles, data.table("wave_catalog"))
-    previous, new = (assemble.build_panel(version, data.spec) for version in (released, roles))
-    return changelog.record_changes(previous, new, data.spec, output or work_folder(spark, "diff"))
+    with shared_shuffles(spark):
+        previous, new = (assemble.build_panel(version, data.spec) for version in (released, roles))
+        return changelog.record_changes(previous, new, data.spec, output or work_folder(spark, "diff"))

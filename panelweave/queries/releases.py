@@ -12,6 +12,7 @@ from panelweave.plans import release
 from panelweave.plans.changelog import as_first_released
 from panelweave.plans.manifest import CODEBOOK_FOLDER, Change, ReleaseInfo, manifest_summary
 from panelweave.runtime import local_table, work_folder
+from panelweave.settings import shared_shuffles
 from panelweave.sources import checksums
 from panelweave.sources.annotated import describe_release
 from panelweave.sources.sheets import Codebook, scan_codebook, scan_sheet
@@ -96,8 +97,9 @@ def output_checksum(spark: SparkSession, tables: str, *, output: str | None = No
     stored files again finds all of them unchanged and no others.
     """
     data = Warehouse(spark, tables)
-    panel = build_panel(data.typed_roles(), data.spec)
-    written = release.write_release(panel, output or work_folder(spark, "release"))
+    with shared_shuffles(spark):
+        panel = build_panel(data.typed_roles(), data.spec)
+        written = release.write_release(panel, output or work_folder(spark, "release"))
     intact = written.verify().selectExpr("count_if(state != 'intact') = 0")
     recorded = checksums.output_checksum(written.table(release.DATA_CHECKSUMS))
     return recorded.withColumn("verified", intact.scalar())

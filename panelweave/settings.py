@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,8 @@ _CODEGEN = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 RECOMMENDED = {**_JOINS, **_CODEGEN}
 
+_WHOLE_KEY_SHUFFLES = "spark.sql.requireAllClusterKeysForCoPartition"
+
 # For each session and group of defaults, the number of running blocks that rely on them.
 _holders: Counter[tuple] = Counter()
 _holders_lock = threading.Lock()
@@ -78,3 +80,16 @@ def recommended_settings(spark: SparkSession) -> Iterator[None]:
     """Apply :data:`RECOMMENDED` for a block, as far as the session has not chosen otherwise."""
     with defaulting(spark, _JOINS), defaulting(spark, _CODEGEN):
         yield
+
+
+def shared_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block, let joins use an earlier shuffle by a part of their key.
+
+    A panel that is built and written within the block moves each role's variables only once.
+    """
+    return defaulting(spark, {_WHOLE_KEY_SHUFFLES: "false"})
+
+
+def shares_shuffles(spark: SparkSession) -> bool:
+    """Whether joins use an earlier shuffle by a part of their key, as in :func:`shared_shuffles`."""
+    return spark.conf.get(_WHOLE_KEY_SHUFFLES).lower() == "false"

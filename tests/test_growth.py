@@ -1,8 +1,11 @@
 """Tables that grow with the survey are not broadcast, held whole or shuffled more often than needed."""
 
+import re
+
 import pytest
 
 from panelweave.operators import joins
+from panelweave.operators.assemble import build_panel
 from panelweave.operators.joins import HotKeys, rows_with_keys, salted_join, sieve
 from panelweave.operators.versions import differing_keys
 from panelweave.plans import release
@@ -10,8 +13,12 @@ from panelweave.plans.manifest import ReleaseInfo
 from panelweave.presets import CORE
 from panelweave.queries import checks, panel
 from panelweave.runtime import local_table
-from tests.support import assert_rows
+from panelweave.settings import overriding, shared_shuffles
+from panelweave.sources.warehouse import Warehouse
+from panelweave.spec import Role
+from tests.support import LARGE_TABLES, assert_matches, assert_rows
 from tests.tables import WAVE, rows_of, write_tables
+from tests.test_scale import HOT_ROWS, partition_sizes, plan_of, roles_with_hot_rows
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +34,6 @@ def survey(tmp_path_factory):
     )
 
 
-def plan_of(frame, capsys):
-    capsys.readouterr()
-    frame.explain()
-    return capsys.readouterr().out
-
-
 def test_the_fingerprint_broadcasts_no_role(spark, survey, capsys):
     found = panel.panel_fingerprint(spark, survey)
     assert "Broadcast" not in plan_of(found, capsys)
@@ -118,3 +119,24 @@ def test_releases_are_compared_cell_by_cell_only_where_they_differ(
     (entry,) = release._changelog(*versions, ReleaseInfo("v2"), CORE)
     assert (entry["variables_affected"], entry["n_changed"], entry["n_added"]) == (affected, 1, 0)
     assert compared == [n_compared, n_compared]
+
+
+def test_one_shuffle_of_each_role_gives_the_same_panel(spark, odd, capsys):
+    roles = Warehouse(spark, odd).typed_roles()
+    expected = build_panel(roles, CORE).toArrow()
+    with shared_shuffles(spark):
+        rows = build_panel(roles, CORE)
+        shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows, capsys))
+        assert_matches(rows, expected)
+    # Three narrow ones bring the facts of people to their households, and four serve the memberless households.
+    assert shuffles.count("_place") == 5 and len(shuffles) == 5 + 3 + 4
+
+
+@pytest.mark.parametrize(
+    ("hot_role", "hot_person"),
+    [(Role.PERSON_ROSTER, "-id - 1"), (Role.PERSON_ROSTER, "NULL"), (Role.HOUSEHOLD_SURVEY, 0)],
+)
+def test_a_hot_key_is_spread_when_joins_share_a_shuffle(spark, hot_role, hot_person):
+    with overriding(spark, LARGE_TABLES), shared_shuffles(spark):
+        sizes = partition_sizes(build_panel(roles_with_hot_rows(spark, hot_role, hot_person), CORE))
+    assert sum(sizes) == 1000 + HOT_ROWS and max(sizes) < 0.3 * sum(sizes)
