@@ -107,14 +107,20 @@ def hot_keys(joins: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
         )
         for name, table in joins.items()
     ).selectExpr("*", "n_left * greatest(n_right, 1) + n_right AS load")
-    found = {name: HotKeys() for name in joins}
-    if heaviest := sizes.where(f"load > {_MIN_HOT_ROWS}").orderBy(F.desc("load")).take(_MAX_HOT_KEYS):
-        totals = dict(sizes.groupBy("name").sum("load").collect())
-        partitions = shuffle_partitions(sizes.sparkSession)
-        for name, key_hash, n_left, n_right, load in heaviest:
-            if (even_shares := load / totals[name] * partitions) > 1:
-                side = found[name].left if n_left >= n_right else found[name].right
-                side[key_hash] = math.ceil(min(even_shares * _SLICES_PER_PARTITION, max(n_left, n_right)))
+    # All light keys of a join fall into one group, so one pass gives both the heavy keys and the total.
+    described = ("hash", "n_left", "n_right", "load")
+    heaviest = (
+        sizes.groupBy("name", *(F.expr(f"IF(load > {_MIN_HOT_ROWS}, {c}, NULL) AS {c}") for c in described))
+        .agg(F.sum(sizes["load"]).alias("part"))
+        .selectExpr("name", *described, "sum(part) OVER (PARTITION BY name) AS total")
+        .where("load IS NOT NULL")
+        .orderBy(F.desc("load"))
+    )
+    found, partitions = {name: HotKeys() for name in joins}, shuffle_partitions(sizes.sparkSession)
+    for name, key_hash, n_left, n_right, load, total in heaviest.take(_MAX_HOT_KEYS):
+        if (even_shares := load / total * partitions) > 1:
+            side = found[name].left if n_left >= n_right else found[name].right
+            side[key_hash] = math.ceil(min(even_shares * _SLICES_PER_PARTITION, max(n_left, n_right)))
     return found
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from panelweave.functions.sql import exprs
 from panelweave.functions.text import sampling_digest
 from panelweave.functions.waves import FIRST_YEAR, IN_LABEL_YEARS, LAST_YEAR
-from panelweave.operators.columns import melt
-from panelweave.operators.joins import join_on
+from panelweave.operators.columns import melt, pool
+from panelweave.operators.joins import join_on, sieve
 from panelweave.spec import PANEL_KEY
 
 EXAMPLE_COUNT = 30
@@ -113,6 +113,13 @@ def flag_duplicate_ids(rows: DataFrame, duplicated: DataFrame) -> DataFrame:
     return _mark(rows.drop("is_duplicate"), people, "is_duplicate")
 
 
+def reflag_duplicate_ids(rows: DataFrame, duplicated: DataFrame) -> DataFrame:
+    """:func:`flag_duplicate_ids` for stored rows: those of most unlisted people are not shuffled."""
+    likely, others = sieve(rows, duplicated.select("individual_id"))
+    flagged = flag_duplicate_ids(likely, duplicated.hint("merge"))
+    return pool([flagged, others.withColumn("is_duplicate", F.lit(False))])
+
+
 def _mark(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
     marked = join_on(rows, listed.withColumn(flag, F.lit(True)), listed.columns, "left")
     return marked.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))

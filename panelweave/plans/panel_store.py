@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from panelweave.functions.sql import exprs, is_one_of
 from panelweave.operators.assemble import flagged_panel
 from panelweave.operators.columns import pool
-from panelweave.operators.keys import flag_duplicate_ids
+from panelweave.operators.keys import reflag_duplicate_ids
 from panelweave.operators.versions import bag_digest
-from panelweave.runtime import collect_small
+from panelweave.runtime import checkpointed, collect_small
 from panelweave.settings import shared_shuffles
 from panelweave.sources.commits import Commit, CommitLog
 from panelweave.sources.storage import Storage, read_tables, write_table
@@ -128,13 +128,13 @@ class PanelStore:
         if folders == commit.state.get("visible"):
             return
         rows = self._rows(commit, folders)
-        duplicated = rows.where("duplicate_in_wave")
+        duplicated = checkpointed(rows.where("duplicate_in_wave").select("individual_id").distinct())
         stored = rows.selectExpr("wave", "individual_id", "is_duplicate AS stored_flag")
-        wrong = flag_duplicate_ids(stored, duplicated).where("is_duplicate != stored_flag")
+        wrong = reflag_duplicate_ids(stored, duplicated).where("is_duplicate != stored_flag")
         stale = collect_small(wrong.select("wave").distinct(), "the list of waves")
         if stale:
             outdated = self._rows(commit, {row.wave: folders[row.wave] for row in stale})
-            folders = folders | self._write_waves(flag_duplicate_ids(outdated, duplicated))
+            folders = folders | self._write_waves(reflag_duplicate_ids(outdated, duplicated))
         self._log.commit(commit, joined=folders, visible=folders)
 
     def _write_waves(self, rows: DataFrame) -> dict[str, str]:

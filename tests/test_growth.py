@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from panelweave.operators import joins
+from panelweave.operators import joins, keys
 from panelweave.operators.assemble import build_panel
 from panelweave.operators.joins import HotKeys, rows_with_keys, salted_join, sieve
 from panelweave.operators.versions import differing_keys
 from panelweave.plans import release
 from panelweave.plans.manifest import ReleaseInfo
+from panelweave.plans.panel_store import PanelStore
 from panelweave.presets import CORE
 from panelweave.queries import checks, panel
 from panelweave.runtime import local_table
@@ -92,10 +93,10 @@ def test_keys_differ_by_a_value_a_moved_null_a_repeat_or_a_new_column(spark):
 
 def test_an_overfull_sieve_still_finds_exactly_the_rows_of_the_keys(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("nullif(id, 0) AS k")
-    keys = spark.range(50).selectExpr("int(nullif(id, 0)) AS k")
-    assert [part.count() for part in sieve(rows, keys)] == [50, 950]
+    listed = spark.range(50).selectExpr("int(nullif(id, 0)) AS k")
+    assert [part.count() for part in sieve(rows, listed)] == [50, 950]
     monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 1)
-    assert_rows(rows_with_keys(rows, keys), keys.collect())
+    assert_rows(rows_with_keys(rows, listed), listed.collect())
 
 
 @pytest.mark.parametrize(("age_name", "affected", "n_compared"), [("age", "age", 1), ("years", "age, years", 100)])
@@ -103,8 +104,8 @@ def test_releases_are_compared_cell_by_cell_only_where_they_differ(
     spark, tmp_path, monkeypatch, age_name, affected, n_compared
 ):
     def stored(version, age, name):
-        keys = f"'{WAVE}' AS wave", "string(id) AS individual_id", "'h' AS household_id", "2024S AS survey_year"
-        rows = spark.range(100).selectExpr(*keys, f"{age} AS fk070", "2Y AS max_panel_length", "false AS is_duplicate")
+        key = f"'{WAVE}' AS wave", "string(id) AS individual_id", "'h' AS household_id", "2024S AS survey_year"
+        rows = spark.range(100).selectExpr(*key, f"{age} AS fk070", "2Y AS max_panel_length", "false AS is_duplicate")
         published = release.Release(spark, str(tmp_path / version), rows.columns)
         rows.withColumnRenamed("fk070", name).write.parquet(published.path(release.PANEL))
         return published
@@ -140,3 +141,25 @@ def test_a_hot_key_is_spread_when_joins_share_a_shuffle(spark, hot_role, hot_per
     with overriding(spark, LARGE_TABLES), shared_shuffles(spark):
         sizes = partition_sizes(build_panel(roles_with_hot_rows(spark, hot_role, hot_person), CORE))
     assert sum(sizes) == 1000 + HOT_ROWS and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_settling_flags_joins_only_the_rows_of_duplicated_people(spark, tmp_path, monkeypatch):
+    old, header = "20212223", "fkimlik,hkimlik,fk010"
+    earlier = rows_of(header, *(f"{person},h,2023" for person in range(50)), wave=old)
+    tables = write_tables(
+        tmp_path / "in",
+        person_roster=[*earlier, *rows_of(header, "7,h,2023", "7,h,2023")],
+        household_register=[{"wave": wave, "hkimlik": "h", "hk010": 2023} for wave in (old, WAVE)],
+    )
+
+    def counting(rows, duplicated):
+        joined.append(rows.count())
+        return flag_duplicate_ids(rows, duplicated)
+
+    joined, flag_duplicate_ids = [], keys.flag_duplicate_ids
+    monkeypatch.setattr(keys, "flag_duplicate_ids", counting)
+    store = PanelStore(spark, str(tmp_path / "store"), CORE)
+    store.build(Warehouse(spark, tables).headline_roles(), waves_per_step=1)
+    flags = store.read().groupBy("wave", "is_duplicate").count()
+    assert_rows(flags, [(old, False, 49), (old, True, 1), (WAVE, True, 2)])
+    assert joined == [3, 1]
