@@ -25,9 +25,11 @@ from panelweave.sources.arrow_files import resolve
 from panelweave.sources.storage import Storage, data_files, literal_path
 
 _SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 _ENTRY = "label string, topic string, source_code string, value_labels map<string, string>"
 
+# Every core's Python worker holds a row group uncompressed, outside the memory that Spark manages.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 def write_annotated(frame: DataFrame, folder: str, dataset_metadata: Mapping[str, str]) -> int:
     """Write Snappy Parquet with column and dataset metadata to a new folder; return the row count.
@@ -155,6 +157,8 @@ def _write_file(folder: str, number: int, schema: pa.Schema, groups: Iterator[pa
         while group is not None:
             writer.write_table(group.rename_columns(schema.names).cast(schema))
             n_rows += group.num_rows
+            # Let go of this group before the next one is gathered.
+            del group
             group = next(groups, None)
     file_system.move(draft, f"{path}/part-{number:06d}.snappy.parquet")
     return n_rows

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from panelweave.operators import joins, keys
@@ -15,6 +16,7 @@ from panelweave.presets import CORE
 from panelweave.queries import checks, panel
 from panelweave.runtime import local_table
 from panelweave.settings import overriding, shared_shuffles
+from panelweave.sources import annotated
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import Role
 from tests.support import LARGE_TABLES, assert_matches, assert_rows
@@ -163,3 +165,16 @@ def test_settling_flags_joins_only_the_rows_of_duplicated_people(spark, tmp_path
     flags = store.read().groupBy("wave", "is_duplicate").count()
     assert_rows(flags, [(old, False, 49), (old, True, 1), (WAVE, True, 2)])
     assert joined == [3, 1]
+
+
+def test_the_writer_holds_only_a_small_part_of_a_large_partition(tmp_path):
+    held, start, megabyte = [], pa.total_allocated_bytes(), 2**20
+
+    def batches():
+        for number in range(100):
+            held.append(pa.total_allocated_bytes() - start)
+            yield pa.record_batch({"id": pa.repeat(number, megabyte // 8)})
+
+    schema = pa.schema({"id": pa.int64()})
+    n_rows = annotated._write_file(f"file:{tmp_path}", 0, schema, annotated._row_groups(batches()))
+    assert n_rows == 100 * megabyte // 8 and max(held) < 24 * megabyte
