@@ -13,13 +13,16 @@ from panelweave.operators.columns import pool
 from panelweave.operators.keys import reflag_duplicate_ids
 from panelweave.operators.versions import bag_digest
 from panelweave.runtime import checkpointed, collect_small
-from panelweave.settings import shared_shuffles
+from panelweave.settings import defaulting, shared_shuffles
 from panelweave.sources.commits import Commit, CommitLog
 from panelweave.sources.storage import Storage, read_tables, write_table
 from panelweave.spec import PanelSpec, Role, Roles
 
 WAVES_PER_STEP = 6
 
+# With a file open for each wave, a task need not sort its wide rows by wave. Beyond this many, Spark sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
 
 class IncompletePanelError(RuntimeError):
     """The panel's first build has not finished."""
@@ -81,12 +84,16 @@ class PanelStore:
         commit = self._log.latest()
         pending = [wave for wave in registered_waves(roles) if wave not in _joined(commit)]
         now, run = pending[:max_waves], _next_run(commit)
+        all_at_once = not _joined(commit) and 0 < len(now) == len(pending) <= waves_per_step
         for start in range(0, len(now), waves_per_step):
             commit = self._join(commit, roles, now[start : start + waves_per_step], run)
         if not commit.state:
             # With no wave to join, the table still gets its columns.
             commit = self._join(commit, roles, [], run)
-        if now == pending:
+        if all_at_once:
+            # Waves that were joined together already have each other's flags.
+            self._log.commit(commit, visible=_joined(commit))
+        elif now == pending:
             self._settle(commit)
 
     def merge_wave(self, roles: Roles, wave: str) -> None:
@@ -141,7 +148,8 @@ class PanelStore:
         # The folders go by a copy of the label, so that `wave` stays in the files as text.
         folder = self._log.new_folder()
         path = self._log.path(folder)
-        write_table(rows.selectExpr("*", "wave AS wave_label"), path, partition_by="wave_label")
+        with defaulting(self._spark, _OPEN_FILES):
+            write_table(rows.selectExpr("*", "wave AS wave_label"), path, partition_by="wave_label")
         names = Storage(self._spark, path).names(path)
         return {name.removeprefix("wave_label="): f"{folder}/{name}" for name in names}
 

@@ -178,3 +178,11 @@ def test_the_writer_holds_only_a_small_part_of_a_large_partition(tmp_path):
     schema = pa.schema({"id": pa.int64()})
     n_rows = annotated._write_file(f"file:{tmp_path}", 0, schema, annotated._row_groups(batches()))
     assert n_rows == 100 * megabyte // 8 and max(held) < 24 * megabyte
+
+
+def test_waves_that_are_joined_together_are_not_read_again_for_their_flags(spark, survey, tmp_path, monkeypatch):
+    store = PanelStore(spark, str(tmp_path), CORE)
+    with monkeypatch.context() as patch:
+        patch.setattr(PanelStore, "_rows", lambda *_: pytest.fail("the stored waves were read"))
+        store.build(Warehouse(spark, survey).headline_roles())
+    assert_rows(store.read().select("household_id", "is_duplicate"), [("h", False), ("e", False)])
