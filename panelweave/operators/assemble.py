@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelweave.functions.sql import exprs, identifier, is_one_of
 from panelweave.operators.columns import mask_incomparable, pool, rename
-from panelweave.operators.joins import HotKeys, hot_keys, placed, salted_join, shuffled_join
+from panelweave.operators.joins import HotKeys, hot_keys, placed, rows_with_partner, salted_join, shuffled_join
 from panelweave.operators.keys import flag_duplicate_ids
 from panelweave.operators.people import PERSON_IN_WAVE, person_facts, row_panel_length
 from panelweave.operators.row_counts import RoleCounts
@@ -130,9 +130,9 @@ def registered_roster(roles: Roles, spec: PanelSpec) -> DataFrame:
 
     They hold the same people and weights as the panel, so counts of people need neither survey.
     """
-    households = roles[Role.HOUSEHOLD_REGISTER].select(*HOUSEHOLD_YEAR).distinct()
+    households = roles[Role.HOUSEHOLD_REGISTER].select(*HOUSEHOLD_YEAR)
     roster = row_panel_length(roles[Role.PERSON_ROSTER], spec)
-    return shuffled_join(roster, households, HOUSEHOLD_YEAR, "left_semi")
+    return rows_with_partner(roster, households)
 
 
 def flagged_panel(roles: Roles, spec: PanelSpec, duplicated_elsewhere: DataFrame | None = None) -> DataFrame:

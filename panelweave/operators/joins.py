@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelweave.functions.sql import identifier, literal
+from panelweave.functions.sql import exprs, identifier, literal
 from panelweave.operators.columns import ids_first, pool, rename
 from panelweave.runtime import SMALL_TABLE_ROWS, shuffle_partitions
 
@@ -22,6 +22,9 @@ _MAX_HOT_KEYS = 1000
 # Slices are hashed to partitions, which evens out only if each partition gets several.
 _SLICES_PER_PARTITION = 16
 
+# So many rows of a few columns take some tens of megabytes to sort or to group.
+_ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -91,6 +94,21 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return shuffled_join(likely, keys, keys.columns, "left_semi")
 
 
+def rows_with_partner(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys, where most do. More rows give more tasks, not larger ones.
+
+    Adaptive execution merges partitions by their compressed bytes, and a few megabytes of short keys
+    are millions of rows to sort. It leaves a given number of partitions alone, but then it splits
+    none either, so hot keys are counted and salted.
+    """
+    key, needed = keys.columns, math.ceil(rows.count() / _ROWS_PER_TASK)
+    if needed <= 1:
+        return shuffled_join(rows, keys.distinct(), key, "left_semi")
+    sizes = rows.groupBy(*key).agg(*exprs("count(*) AS n_left", "1 AS n_right"))
+    partitions = max(needed, shuffle_partitions(rows.sparkSession))
+    return salted_join(rows, keys.distinct(), key, "inner", hot_keys({"rows": sizes})["rows"], partitions)
+
+
 def hot_keys(joins: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
     """For each named join, the keys whose result would overload a shuffle partition.
 
@@ -124,20 +142,26 @@ def hot_keys(joins: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
     return found
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, hot: HotKeys, partitions: int | None = None
+) -> DataFrame:
     """An ``inner`` or ``left`` :func:`shuffled_join` that spreads its :func:`hot_keys`.
 
     One side's rows of a hot key are dealt out to its slices, and the other side's go to all of them.
+    If ``partitions`` is given, the join runs in that many tasks, with or without hot keys.
     """
-    if not hot.left and not hot.right:
+    if not hot.left and not hot.right and not partitions:
         return shuffled_join(left, right, key, how)
-    partners = _salted(right, key, hot.right, hot.left).drop(*key).withColumn("_matched", F.lit(True))
-    joined = _salted(left, key, hot.left, hot.right).join(partners.hint("merge"), ["_slot", "_slice"], how)
+    partitions = partitions or shuffle_partitions(left.sparkSession)
+    partners = _salted(right, key, hot.right, hot.left, partitions).drop(*key).withColumn("_matched", F.lit(True))
+    joined = _salted(left, key, hot.left, hot.right, partitions).join(partners.hint("merge"), ["_slot", "_slice"], how)
     # A key that is cut on the right has partners, so a copy that met none is not an unmatched row.
     return joined.where(f"_matched OR NOT {_is_among(key, hot.right)}").drop("_slot", "_slice", "_matched")
 
 
-def _salted(rows: DataFrame, key: Sequence[str], cut: Mapping[int, int], copied: Mapping[int, int]) -> DataFrame:
+def _salted(
+    rows: DataFrame, key: Sequence[str], cut: Mapping[int, int], copied: Mapping[int, int], partitions: int
+) -> DataFrame:
     if cut:
         # Dealing by position spreads even identical rows. Sorted, they fall the same way in a repeated task.
         content = ", ".join(f"string({identifier(name)})" for name in rows.columns)
@@ -150,7 +174,7 @@ def _salted(rows: DataFrame, key: Sequence[str], cut: Mapping[int, int], copied:
         .selectExpr("*", f"explode({salts}) AS _salt")
         .selectExpr("*", f"xxhash64({_hash(key)}, _salt) AS _slot", f"struct({', '.join(key)}, _salt) AS _slice")
         .drop("_turn", "_salt")
-        .repartition(shuffle_partitions(rows.sparkSession), "_slot", "_slice")
+        .repartition(partitions, "_slot", "_slice")
     )
 
 

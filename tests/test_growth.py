@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from panelweave.operators import joins, keys
-from panelweave.operators.assemble import build_panel
+from panelweave.operators.assemble import build_panel, registered_roster
 from panelweave.operators.joins import HotKeys, rows_with_keys, salted_join, sieve
 from panelweave.operators.versions import differing_keys
 from panelweave.plans import release
@@ -14,12 +14,13 @@ from panelweave.plans.manifest import ReleaseInfo
 from panelweave.plans.panel_store import PanelStore
 from panelweave.presets import CORE
 from panelweave.queries import checks, panel
+from panelweave.queries.sql import statement
 from panelweave.runtime import local_table
 from panelweave.settings import overriding, shared_shuffles
 from panelweave.sources import annotated
 from panelweave.sources.warehouse import Warehouse
 from panelweave.spec import Role
-from tests.support import LARGE_TABLES, assert_matches, assert_rows
+from tests.support import LARGE_TABLES, assert_matches, assert_rows, run_sql
 from tests.tables import WAVE, rows_of, write_tables
 from tests.test_scale import HOT_ROWS, partition_sizes, plan_of, roles_with_hot_rows
 
@@ -84,6 +85,26 @@ def test_reconciling_published_sizes_broadcasts_no_households(spark, survey, cap
     assert_rows(found, [(WAVE, 3, 2, 1, -1, True)])
 
 
+@pytest.mark.parametrize(
+    ("hot_role", "hot_person", "n_rows"),
+    [
+        (Role.HOUSEHOLD_REGISTER, 0, 1000),
+        (Role.PERSON_ROSTER, "-id - 1", 1000 + HOT_ROWS),
+        (Role.PERSON_ROSTER, "NULL", 1000 + HOT_ROWS),
+    ],
+)
+def test_a_long_roster_meets_the_register_in_many_small_tasks(spark, monkeypatch, hot_role, hot_person, n_rows):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", n_rows // 25)
+    sizes = partition_sizes(registered_roster(roles_with_hot_rows(spark, hot_role, hot_person), CORE))
+    assert sum(sizes) == n_rows and len(sizes) == 25 and max(sizes) < 0.15 * n_rows
+
+
+@pytest.mark.parametrize("query", [checks.reconcile_published, checks.panel_length_pivot, panel.latest_snapshot])
+def test_panel_lengths_do_not_depend_on_the_size_of_tasks(spark, odd, monkeypatch, query):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", Warehouse(spark, odd).table("person_roster").count() // 10)
+    assert_matches(query(spark, odd), run_sql(odd, statement(query.__name__)))
+
+
 def test_keys_differ_by_a_value_a_moved_null_a_repeat_or_a_new_column(spark):
     same = [(None, 1, 1), (None, 2, 2), (0, None, None)]
     old = [*same, (1, 1, 1), (2, 5, None), (3, 1, 1), (4, 1, 1), (6, 1, 1), (6, 1, 1), (6, 2, 2), (7, 1, 1)]
